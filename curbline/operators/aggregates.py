@@ -1,0 +1,53 @@
+"""Grouped aggregates, and exact percentiles that hold no group in memory."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_BAND_BITS = 16
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+    """Group by SQL expressions and compute the named SQL aggregates."""
+    columns = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+    return frame.groupBy(*map(F.expr, keys)).agg(*columns)
+
+
+def exact_percentiles(
+    frame: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per key, ``row_count`` and exact discrete percentiles of an integer column.
+
+    ``percents`` maps output names to percents. Each result is the least value that at least that
+    percent of the key's rows do not exceed. Null values are skipped.
+
+    Rows are first counted per value, before any shuffle. The counts are then gathered in bands of
+    65,536 consecutive values, so a task holds one band at a time however many rows a key has,
+    and only the band in which a percentile falls is walked.
+    """
+    by_key = f"PARTITION BY {', '.join(keys)}"
+    histogram = aggregate(frame.where(f"{value} IS NOT NULL"), [*keys, value], n="count(*)")
+    bands = aggregate(
+        histogram,
+        [*keys, f"shiftright({value}, {_BAND_BITS}) AS band"],
+        in_band="sum(n)",
+        counts=f"sort_array(collect_list(struct({value} AS value, n)))",
+    ).selectExpr(
+        "*",
+        f"sum(in_band) OVER ({by_key} ORDER BY band) - in_band AS below",
+        f"sum(in_band) OVER ({by_key}) AS row_count",
+    )
+
+    def percentile(percent: int) -> str:
+        rank = f"((row_count * {percent} + 99) div 100)"
+        walk = f"""aggregate(
+            counts, struct(counts[0].value AS value, below AS n),
+            (seen, next) -> if(seen.n >= {rank}, seen, struct(next.value, seen.n + next.n AS n))
+        ).value"""
+        return f"max({walk}) FILTER (WHERE {rank} > below AND {rank} <= below + in_band)"
+
+    results = {name: percentile(percent) for name, percent in percents.items()}
+    return aggregate(bands, keys, row_count="max(row_count)", **results)

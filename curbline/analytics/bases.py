@@ -1,20 +1,15 @@
 """Reports on the bases that dispatch for-hire vehicles."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbline.functions.codes import clean_base, is_base
+from curbline.functions.codes import clean_base, licensed_base
 from curbline.functions.numbers import to_amount
 from curbline.functions.times import month_start
-from curbline.operators.aggregates import aggregate
 from curbline.operators.graphs import connected_components
 from curbline.storage import materialize
 
-_CLEAN_CODES = (
-    f"{clean_base('dispatching_base_num')} AS base",
-    f"{clean_base('affiliated_base_number')} AS affiliate",
-)
+_CODES = ("dispatching_base_num", "affiliated_base_number")
 
 
 def monthly_activity(trips: DataFrame) -> DataFrame:
@@ -23,43 +18,41 @@ def monthly_activity(trips: DataFrame) -> DataFrame:
     Two distinct counts would triple the rows before the shuffle. Grouping by location first, with
     the days of the month as bits of one number, gives both exactly from a single copy.
     """
-    cleaned = trips.selectExpr("*", *_CLEAN_CODES).where(
-        "base IS NOT NULL AND pickup_datetime IS NOT NULL"
-    )
-    per_location = aggregate(
-        cleaned,
-        ["base", f"{month_start('pickup_datetime')} AS trip_month", "pulocationid"],
-        trips="count(*)",
-        shared=f"count_if({to_amount('sr_flag')} = 1)",
-        borrowed=f"count_if(affiliate != base AND {is_base('affiliate')})",
-        days="bit_or(shiftleft(1L, day(pickup_datetime)))",
+    base, affiliate = map(clean_base, _CODES)
+    borrowed = (F.col("affiliate") != F.col("base")) & licensed_base("affiliate").isNotNull()
+    per_location = (
+        trips.withColumns({"base": base, "affiliate": affiliate})
+        .groupBy("base", month_start("pickup_datetime").alias("trip_month"), "pulocationid")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(to_amount("sr_flag") == 1).alias("shared"),
+            F.count_if(borrowed).alias("borrowed"),
+            F.bit_or(F.expr("shiftleft(1L, day(pickup_datetime))")).alias("days"),
+        )
     )
-    return aggregate(
-        per_location,
-        ["base", "trip_month"],
-        trips="sum(trips)",
-        shared_trips="sum(shared)",
-        other_base_trips="sum(borrowed)",
-        pickup_locations="count(pulocationid)",
-        active_days="bigint(bit_count(bit_or(days)))",
+    return (
+        per_location.dropna(subset=["base", "trip_month"])
+        .groupBy("base", "trip_month")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("shared").alias("shared_trips"),
+            F.sum("borrowed").alias("other_base_trips"),
+            F.count("pulocationid").alias("pickup_locations"),
+            F.bit_count(F.bit_or("days")).cast("bigint").alias("active_days"),
+        )
     )
 
 
 def affiliation_groups(trips: DataFrame) -> DataFrame:
     """Each base with the network it shares vehicles with: its least base and its size."""
-    valid = [f"CASE WHEN {is_base(code)} THEN {code} END" for code in ("base", "affiliate")]
-    pairs = materialize(
-        trips.select("dispatching_base_num", "affiliated_base_number")
-        .distinct()
-        .selectExpr(*_CLEAN_CODES)
-        .selectExpr(*valid)
-        .toDF("src", "dst")
-    )
-    alone = pairs.selectExpr("explode(array_compact(array(src, dst))) AS node").selectExpr(
-        "node", "node AS component"
-    )
-    members = aggregate(
-        alone.union(connected_components(pairs)), ["node AS base"], group_base="min(component)"
+    bases = [licensed_base(clean_base(code)) for code in _CODES]
+    pairs = materialize(trips.select(*_CODES).distinct().select(bases).toDF("src", "dst"))
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).dropna()
+    members = (
+        connected_components(pairs)
+        .union(nodes.select("node", "node"))
+        .groupBy(F.col("node").alias("base"))
+        .agg(F.min("component").alias("group_base"))
     )
-    sizes = aggregate(members, ["group_base"], group_size="count(*)")
+    sizes = members.groupBy("group_base").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_base").select("base", "group_base", "group_size")

@@ -4,77 +4,79 @@ Trips are counted first. Calendars, empty slots and windows are applied to the c
 depends on the number of zones and days but not on the number of trips.
 """
 
-from __future__ import annotations
-
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from curbline.functions.times import day_of, in_year, on_dates
-from curbline.operators.aggregates import aggregate
 from curbline.operators.intervals import daily_peak_overlap
 from curbline.operators.joins import join_zones, known_zones
 from curbline.schemas import FHV, GREEN, SERVICES, YELLOW
 
+LONGEST_PLAUSIBLE_TRIP = timedelta(hours=24)
+
 _HOURS_PER_WEEK = 7 * 24
 
 
 def service_shares(trips: DataFrame, zones: DataFrame, year: int) -> DataFrame:
     """Every zone's pickups of a year by service, the for-hire share and the leading service."""
-    counts = {f"{s.name}_trips": f"count_if(service_type = '{s.label}')" for s in SERVICES}
-    per_zone = aggregate(
-        trips.where(in_year("pickup_datetime", year)),
-        ["pulocationid AS locationid"],
-        **counts,
-        total="count(*)",
-    )
-    leaders = " ".join(f"WHEN {s.name}_trips THEN '{s.label}'" for s in (FHV, GREEN, YELLOW))
-    return zones.join(per_zone, "locationid", "left").selectExpr(
-        "locationid",
-        "borough",
-        "zone",
-        *(f"coalesce({name}, 0) AS {name}" for name in counts),
-        "fhv_trips / total AS fhv_share",
-        f"CASE greatest({', '.join(counts)}) {leaders} END AS leading_service",
+    names = {service: f"{service.name}_trips" for service in SERVICES}
+    counts = [
+        F.count_if(F.col("service_type") == service.label).alias(name)
+        for service, name in names.items()
+    ]
+    most = F.greatest(*names.values())
+    leaders = [F.when(most == F.col(names[tied]), tied.label) for tied in (FHV, GREEN, YELLOW)]
+    per_zone = (
+        trips.where(in_year("pickup_datetime", year))
+        .groupBy(F.col("pulocationid").alias("locationid"))
+        .agg(*counts, F.count("*").alias("total"))
+        .withColumn("fhv_share", F.col(names[FHV]) / F.col("total"))
+        .withColumn("leading_service", F.coalesce(*leaders))
+        .drop("total")
     )
+    listed = zones.select("locationid", "borough", "zone")
+    return listed.join(per_zone, "locationid", "left").fillna(0, list(names.values()))
 
 
 def weekly_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups in each of the week's 168 hours, per service and known borough. Monday is day 1."""
-    dated = trips.where("pickup_datetime IS NOT NULL")
-    hour_of_week = "weekday(pickup_datetime) * 24 + hour(pickup_datetime) AS slot"
-    counts = aggregate(
-        join_zones(dated, known_zones(zones), pickup="pulocationid"),
-        ["service_type", "pickup_borough AS borough", hour_of_week],
-        trips="count(*)",
+    dated = trips.where(F.isnotnull("pickup_datetime"))
+    hour_of_week = F.weekday("pickup_datetime") * 24 + F.hour("pickup_datetime")
+    weeks = (
+        join_zones(dated, known_zones(zones), pickup="pulocationid")
+        .groupBy("service_type", "pickup_borough", hour_of_week.alias("slot"))
+        .count()
+        .groupBy("service_type", "pickup_borough")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("by_slot"),
+            F.sum("count").alias("total"),
+        )
     )
-    weeks = aggregate(
-        counts,
-        ["service_type", "borough"],
-        by_slot="map_from_entries(collect_list(struct(slot, trips)))",
-        total="sum(trips)",
-    )
-    return weeks.selectExpr("*", f"explode(sequence(0, {_HOURS_PER_WEEK - 1})) AS slot").selectExpr(
+    every_slot = F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1)))
+    slot = F.col("slot")
+    pickups = F.coalesce(F.col("by_slot")[slot], F.lit(0))
+    return weeks.withColumn("slot", every_slot).select(
         "service_type",
-        "borough",
-        "int(slot div 24) + 1 AS weekday_no",
-        "slot % 24 AS hour_no",
-        "coalesce(by_slot[slot], 0) AS trips",
-        "coalesce(by_slot[slot], 0) / total AS trip_share",
+        F.col("pickup_borough").alias("borough"),
+        ((slot / 24).cast("int") + 1).alias("weekday_no"),
+        (slot % 24).alias("hour_no"),
+        pickups.alias("trips"),
+        (pickups / F.col("total")).alias("trip_share"),
     )
 
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
     """``trips`` per ``locationid`` and ``pickup_day``, where there are any."""
-    keys = ["pulocationid AS locationid", f"{day_of('pickup_datetime')} AS pickup_day"]
-    return aggregate(trips, keys, trips="count(*)")
+    counts = trips.groupBy("pulocationid", day_of("pickup_datetime")).count()
+    return counts.toDF("locationid", "pickup_day", "trips")
 
 
 def fill_calendar(counts: DataFrame, zones: DataFrame, first: date, last: date) -> DataFrame:
     """``daily_pickups`` for every zone and every date of a range, with zeros for the gaps."""
-    calendar = zones.selectExpr(
-        "locationid", f"explode(sequence(DATE'{first}', DATE'{last}')) AS pickup_day"
-    )
+    every_day = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    calendar = zones.select("locationid", every_day.alias("pickup_day"))
     return calendar.join(counts, ["locationid", "pickup_day"], "left").fillna(0, "trips")
 
 
@@ -84,19 +86,17 @@ def rolling_pickups(
     """A gap-free daily series per zone, with the mean over each day and those just before it."""
     lead_in = first - timedelta(days=days - 1)
     counts = daily_pickups(trips.where(on_dates("pickup_datetime", lead_in, last)))
-    recent = f"PARTITION BY locationid ORDER BY pickup_day ROWS {days - 1} PRECEDING"
+    recent = Window.partitionBy("locationid").orderBy("pickup_day").rowsBetween(1 - days, 0)
     return (
         fill_calendar(counts, zones, lead_in, last)
-        .selectExpr("*", f"sum(trips) OVER ({recent}) / {days} AS mean_{days}_days")
-        .where(f"pickup_day >= DATE'{first}'")
+        .withColumn(f"mean_{days}_days", F.sum("trips").over(recent) / days)
+        .where(F.col("pickup_day") >= first)
     )
 
 
 def peak_trips_under_way(trips: DataFrame) -> DataFrame:
     """Per service and day, the most trips under way at once. Trips over 24 hours are left out."""
-    plausible = trips.where(
-        "dropoff_datetime > pickup_datetime"
-        " AND dropoff_datetime <= pickup_datetime + INTERVAL 24 HOURS"
-    )
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    plausible = trips.where((dropoff > pickup) & (dropoff - pickup <= LONGEST_PLAUSIBLE_TRIP))
     peaks = daily_peak_overlap(plausible, "service_type", "pickup_datetime", "dropoff_datetime")
     return peaks.withColumnsRenamed({"day": "pickup_day", "peak": "peak_trips"})

@@ -1,17 +1,15 @@
 """The standing reports over the tables of a data folder."""
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analytics import bases, demand, questions, revenue, routes, series, sketches
+from curbline.operators.joins import union_all
 from curbline.plans.facts import fact_rows
-from curbline.plans.marts import zone_revenue_by_month
 from curbline.schemas import FHV, GREEN, SERVICES, TAXIS, YELLOW
 from curbline.sinks.warehouse import Warehouse
-from curbline.sources.tables import read_table, read_trips, read_zones, union_all
+from curbline.sources.tables import read_table, read_trips, read_zones
 
 
 def stray_month_trips(spark: SparkSession, data_dir: str, day: int = 18) -> DataFrame:
@@ -98,7 +96,7 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each zone's monthly revenue with the month before and with a year earlier."""
     facts = fact_rows(read_trips(spark, data_dir, *TAXIS), read_zones(spark, data_dir))
-    return revenue.revenue_growth(zone_revenue_by_month(facts))
+    return revenue.revenue_growth(facts)
 
 
 def zone_service_share(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
@@ -169,7 +167,8 @@ def base_affiliation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and estimate distinct routes and trip keys from them alone."""
     monthly = union_all(
-        sketches.monthly_sketches(read_trips(spark, data_dir, s), s) for s in SERVICES
+        sketches.monthly_sketches(read_trips(spark, data_dir, service), service)
+        for service in SERVICES
     )
     stored = Warehouse.for_run(spark, "sketches").replace_table("monthly_sketches", monthly)
     return sketches.distinct_estimates(stored)

@@ -1,20 +1,24 @@
 """Everyday questions about raw trips. Repeated rows count each time."""
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.numbers import finite
+from curbline.functions.numbers import finite, is_finite
 from curbline.functions.times import day_of, hours_between, on_dates, seconds_between
-from curbline.operators.aggregates import aggregate
 from curbline.operators.joins import join_zones, within_zones
 from curbline.operators.ranking import keep_first, rows_at_max, top_k, with_place
-from curbline.schemas import PARTITION_DATE, Service
+from curbline.schemas import PARTITION_DATE, ROUTE, Service
 from curbline.sources.tables import as_trips
 
+_COUNT_ON_DATE = """
+SELECT :day AS pickup_date, count(*) AS trips
+FROM IDENTIFIER(:view)
+WHERE pickup_datetime >= CAST(:day AS TIMESTAMP_NTZ)
+  AND pickup_datetime < CAST(date_add(:day, 1) AS TIMESTAMP_NTZ)
+"""
+
 
 def picked_up_between(trips: DataFrame, first: date, last: date) -> DataFrame:
     """The trips that start on the dates ``first`` to ``last``.
@@ -30,37 +34,29 @@ def picked_up_between(trips: DataFrame, first: date, last: date) -> DataFrame:
 def outside_file_month(raw: DataFrame, service: Service, day: int) -> DataFrame:
     """Raw rows picked up on a day of the month, in a month of the year other than their file's."""
     pickup = service.pickup_column
-    return raw.where(f"day({pickup}) = {day} AND month({pickup}) != month(file_month)")
+    return raw.where((F.day(pickup) == day) & (F.month(pickup) != F.month("file_month")))
 
 
 def count_within_day(trips: DataFrame, day: int) -> DataFrame:
     """How many trips start and end on a day of the month, in any month."""
-    within = trips.where(f"day(pickup_datetime) = {day} AND day(dropoff_datetime) = {day}")
-    return within.selectExpr("count(*) AS trips")
+    within = (F.day("pickup_datetime") == day) & (F.day("dropoff_datetime") == day)
+    return trips.where(within).agg(F.count("*").alias("trips"))
 
 
 def count_zero_fares(trips: DataFrame) -> DataFrame:
     """How many trips have a fare of exactly zero."""
-    return trips.where("fare_amount = 0").selectExpr("count(*) AS zero_fares")
+    return trips.where(F.col("fare_amount") == 0).agg(F.count("*").alias("zero_fares"))
 
 
 def count_on_date(trips: DataFrame, day: date) -> DataFrame:
     """How many trips start on a date."""
     on_day = picked_up_between(trips, day, day)
-    return on_day.selectExpr(f"DATE'{day}' AS pickup_date", "count(*) AS trips")
+    return on_day.agg(F.lit(day).alias("pickup_date"), F.count("*").alias("trips"))
 
 
 def count_on_date_in_view(spark: SparkSession, view: str, day: date) -> DataFrame:
     """``count_on_date`` as parameterized SQL on a published view or table."""
-    return spark.sql(
-        """
-        SELECT :day AS pickup_date, count(*) AS trips
-        FROM IDENTIFIER(:view)
-        WHERE pickup_datetime >= CAST(:day AS TIMESTAMP_NTZ)
-          AND pickup_datetime < CAST(date_add(:day, 1) AS TIMESTAMP_NTZ)
-        """,
-        args={"view": view, "day": day},
-    )
+    return spark.sql(_COUNT_ON_DATE, args={"view": view, "day": day})
 
 
 def pickup_locations(trips: DataFrame, first: date, last: date) -> DataFrame:
@@ -71,16 +67,16 @@ def pickup_locations(trips: DataFrame, first: date, last: date) -> DataFrame:
 def table_counts(raw: DataFrame, service: Service, first: date, last: date) -> DataFrame:
     """One row of counts that must agree between all layouts of the same raw trips."""
     in_range = pickup_locations(as_trips(raw, service), first, last).agg(F.count("pulocationid"))
-    return raw.selectExpr(
-        "count(*) AS row_count",
-        "count(DISTINCT pulocationid) AS distinct_pickups",
-        "count_if(fare_amount = 0) AS zero_fares",
+    return raw.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("pulocationid").alias("distinct_pickups"),
+        F.count_if(F.col("fare_amount") == 0).alias("zero_fares"),
     ).withColumn("range_distinct_pickups", in_range.scalar())
 
 
 def _with_distance(trips: DataFrame) -> DataFrame:
-    measured = trips.where(f"{finite('trip_distance')} IS NOT NULL")
-    return measured.selectExpr("*", f"{day_of('pickup_datetime')} AS pickup_day")
+    measured = trips.where(is_finite("trip_distance"))
+    return measured.withColumn("pickup_day", day_of("pickup_datetime"))
 
 
 def farthest_trips(trips: DataFrame) -> DataFrame:
@@ -91,43 +87,40 @@ def farthest_trips(trips: DataFrame) -> DataFrame:
 def farthest_trip_per_day(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each service's longest trip of each day, with its zone names. Ties go to the earliest."""
     farthest = keep_first(
-        _with_distance(trips).where("pickup_datetime IS NOT NULL"),
+        _with_distance(trips).where(F.isnotnull("pickup_datetime")),
         ["pickup_day", "service_type"],
-        [F.desc("trip_distance"), "pickup_datetime", "pulocationid", "dolocationid"],
-    )
-    return join_zones(farthest, zones, "left", pickup="pulocationid", dropoff="dolocationid").select(
-        "service_type", "pickup_day", "pickup_datetime", "trip_distance", "pickup_zone", "dropoff_zone"
+        [F.desc("trip_distance"), "pickup_datetime", *ROUTE],
     )
+    named = join_zones(farthest, zones, "left", pickup="pulocationid", dropoff="dolocationid")
+    trip = ("service_type", "pickup_day", "pickup_datetime", "trip_distance")
+    return named.select(*trip, "pickup_zone", "dropoff_zone")
 
 
 def longest_trips(trips: DataFrame, k: int) -> DataFrame:
     """The ``k`` trips that lasted longest, numbered from 1. All columns, in order, break ties."""
-    seconds = f"{seconds_between('pickup_datetime', 'dropoff_datetime')} AS duration_seconds"
-    timed = trips.selectExpr("*", seconds).where(
-        "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL"
-    )
+    times = ["pickup_datetime", "dropoff_datetime"]
+    timed = trips.dropna(subset=times).withColumn("duration_seconds", seconds_between(*times))
     order = [F.desc("duration_seconds"), *trips.columns]
-    return with_place(top_k(timed, order, k), order).selectExpr(
-        "place",
-        *timed.columns,
-        f"{hours_between('pickup_datetime', 'dropoff_datetime')} AS duration_hours",
-    )
+    longest = with_place(top_k(timed, order, k), order)
+    return longest.select("place", *timed.columns, hours_between(*times).alias("duration_hours"))
 
 
 def best_tips_from(trips: DataFrame, zones: DataFrame, pickup_zone: str) -> DataFrame:
     """Dropoff zones ranked by the largest tip on a trip from the zone with the given name."""
     leaving = within_zones(trips, zones.where(F.col("zone") == pickup_zone), "pulocationid")
-    tips = aggregate(
-        join_zones(leaving, zones, "left", dropoff="dolocationid"),
-        ["dropoff_zone"],
-        max_tip=f"max({finite('tip_amount')})",
+    tips = (
+        join_zones(leaving, zones, "left", dropoff="dolocationid")
+        .groupBy("dropoff_zone")
+        .agg(F.max(finite("tip_amount")).alias("max_tip"))
     )
     return with_place(tips, [F.desc("max_tip"), "dropoff_zone"])
 
 
 def rarest_pickup_zones(trips: DataFrame, zones: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` zone names with the fewest pickups, among those that have any."""
-    per_id = aggregate(trips, ["pulocationid"], trips="count(*)")
-    named = join_zones(per_id, zones, "left", pickup="pulocationid")
-    per_name = aggregate(named, ["pickup_zone"], trips_num="sum(trips)")
+    per_name = (
+        join_zones(trips, zones, "left", pickup="pulocationid")
+        .groupBy("pickup_zone")
+        .agg(F.count("*").alias("trips_num"))
+    )
     return top_k(per_name, ["trips_num", "pickup_zone"], k)

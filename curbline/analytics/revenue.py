@@ -1,75 +1,79 @@
 """Revenue and payment reports. All sums of money are exact."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.codes import payment_description
 from curbline.functions.numbers import exact_sum
 from curbline.functions.times import month_index, month_start
-from curbline.operators.aggregates import aggregate
 from curbline.operators.joins import join_zones, known_zones
 from curbline.operators.ranking import with_place
 
 
 def borough_takings_on_day(trips: DataFrame, zones: DataFrame, day: int) -> DataFrame:
     """Pickup boroughs ranked by their takings on a day of the month; null is all the unplaced."""
-    on_day = trips.where(f"day(pickup_datetime) = {day}")
-    takings = aggregate(
-        join_zones(on_day, zones, "left", pickup="pulocationid"),
-        ["pickup_borough AS borough"],
-        sum_total=exact_sum("total_amount"),
+    on_day = trips.where(F.day("pickup_datetime") == day)
+    takings = (
+        join_zones(on_day, zones, "left", pickup="pulocationid")
+        .groupBy(F.col("pickup_borough").alias("borough"))
+        .agg(exact_sum("total_amount").alias("sum_total"))
     )
     return with_place(takings, [F.desc("sum_total"), "borough"])
 
 
 def borough_years_above(trips: DataFrame, zones: DataFrame, threshold: int) -> DataFrame:
     """The services, years and known pickup boroughs whose takings exceed a threshold."""
-    dated = trips.where("pickup_datetime IS NOT NULL")
-    return aggregate(
-        join_zones(dated, known_zones(zones), pickup="pulocationid"),
-        ["service_type", "year(pickup_datetime) AS pickup_year", "pickup_borough AS borough"],
-        sum_total=exact_sum("total_amount"),
-    ).where(f"sum_total > {threshold}")
+    dated = trips.where(F.isnotnull("pickup_datetime"))
+    return (
+        join_zones(dated, known_zones(zones), pickup="pulocationid")
+        .groupBy(
+            "service_type",
+            F.year("pickup_datetime").alias("pickup_year"),
+            F.col("pickup_borough").alias("borough"),
+        )
+        .agg(exact_sum("total_amount").alias("sum_total"))
+        .where(F.col("sum_total") > threshold)
+    )
 
 
 def payment_mix(trips: DataFrame) -> DataFrame:
     """How each service's trips and tips of a month split over payment types."""
-    mix = aggregate(
-        trips.where("pickup_datetime IS NOT NULL"),
-        [
-            "service_type",
-            f"{month_start('pickup_datetime')} AS trip_month",
-            f"{payment_description('payment_type')} AS payment_type_description",
-        ],
-        trips="count(*)",
-        tip_total=exact_sum("tip_amount"),
-    )
-    return mix.selectExpr(
-        "* EXCEPT (tip_total)",
-        "trips / sum(trips) OVER (PARTITION BY service_type, trip_month) AS trip_share",
-        "tip_total",
+    in_month = F.sum(F.count("*")).over(Window.partitionBy("service_type", "trip_month"))
+    return (
+        trips.where(F.isnotnull("pickup_datetime"))
+        .withColumn("trip_month", month_start("pickup_datetime"))
+        .withColumn("payment_type_description", payment_description("payment_type"))
+        .groupBy("service_type", "trip_month", "payment_type_description")
+        .agg(
+            F.count("*").alias("trips"),
+            (F.count("*") / in_month).alias("trip_share"),
+            exact_sum("tip_amount").alias("tip_total"),
+        )
     )
 
 
-def revenue_growth(mart: DataFrame) -> DataFrame:
-    """Each dated row of the revenue mart against the month before and the same month a year ago.
+def revenue_growth(facts: DataFrame) -> DataFrame:
+    """Each zone's monthly revenue, from ``fact_rows``, against a month and a year earlier.
 
     Growth is null where the earlier month is missing or its revenue is not above zero.
     """
+    months = (
+        facts.where(F.isnotnull("pickup_datetime"))
+        .groupBy(
+            F.col("pickup_zone").alias("revenue_zone"),
+            "service_type",
+            month_start("pickup_datetime").alias("revenue_month"),
+        )
+        .agg(exact_sum("total_amount").alias("revenue"))
+    )
+    return months.withColumns({"month_growth": _growth_over(1), "year_growth": _growth_over(12)})
 
-    def growth(months: int) -> str:
-        earlier = f"""max(revenue) OVER (
-            PARTITION BY revenue_zone, service_type ORDER BY {month_index('revenue_month')}
-            RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING
-        )"""
-        return f"CASE WHEN {earlier} > 0 THEN double(revenue - {earlier}) / double({earlier}) END"
 
-    return (
-        mart.where("revenue_month IS NOT NULL")
-        .selectExpr(
-            "revenue_zone", "service_type", "revenue_month", "revenue_monthly_total_amount AS revenue"
-        )
-        .selectExpr("*", f"{growth(1)} AS month_growth", f"{growth(12)} AS year_growth")
+def _growth_over(months: int) -> Column:
+    that_month = (
+        Window.partitionBy("revenue_zone", "service_type")
+        .orderBy(month_index("revenue_month"))
+        .rangeBetween(-months, -months)
     )
+    earlier = F.max("revenue").over(that_month)
+    return F.when(earlier > 0, (F.col("revenue") - earlier).cast("double") / earlier.cast("double"))

@@ -1,43 +1,35 @@
 """Routes, the directed pairs of pickup and dropoff location, and the graph that they form."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.times import seconds_between
-from curbline.operators.aggregates import aggregate, exact_percentiles
 from curbline.operators.graphs import page_rank, shortest_paths
 from curbline.operators.joins import broadcast_if_small, within_zones
+from curbline.operators.percentiles import exact_percentiles
 from curbline.operators.ranking import top_k_per_group
+from curbline.schemas import ROUTE
 from curbline.storage import materialize
 
-ROUTE = ["pulocationid", "dolocationid"]
-HAS_ROUTE = "pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
-
 # Trip times outside this range, in seconds, are meter errors rather than travel.
 PLAUSIBLE_SECONDS = (60, 10_800)
 
-_EDGE = ["pulocationid AS src", "dolocationid AS dst"]
-
 
 def _timed(trips: DataFrame) -> DataFrame:
-    seconds = f"{seconds_between('pickup_datetime', 'dropoff_datetime')} AS duration_seconds"
-    timed = trips.selectExpr("service_type", "pickup_datetime", *ROUTE, seconds)
-    return timed.where(f"{HAS_ROUTE} AND duration_seconds > 0")
+    return (
+        trips.dropna(subset=ROUTE)
+        .withColumn("duration_seconds", seconds_between("pickup_datetime", "dropoff_datetime"))
+        .where(F.col("duration_seconds") > 0)
+        .select("service_type", "pickup_datetime", *ROUTE, "duration_seconds")
+    )
 
 
 def busiest_routes(facts: DataFrame, k: int) -> DataFrame:
     """The ``k`` routes with most trips out of each borough, per service, from ``fact_rows``."""
-    group = ["service_type", "pickup_borough"]
-    counts = aggregate(facts, [*group, *ROUTE], trips="count(*)")
-    return top_k_per_group(counts, group, [F.desc("trips"), *ROUTE], k).selectExpr(
-        *group,
-        "place",
-        "pulocationid AS pickup_locationid",
-        "dolocationid AS dropoff_locationid",
-        "trips",
-    )
+    group, ends = ["service_type", "pickup_borough"], ["pickup_locationid", "dropoff_locationid"]
+    counts = facts.groupBy(*group, *ROUTE).count().toDF(*group, *ends, "trips")
+    busiest = top_k_per_group(counts, group, [F.desc("trips"), *ends], k)
+    return busiest.select(*group, "place", *ends, "trips")
 
 
 def duration_percentiles(trips: DataFrame) -> DataFrame:
@@ -53,42 +45,46 @@ def duration_outliers(trips: DataFrame, factor: int = 10) -> DataFrame:
     Means are aggregated and joined back; a window would send a whole route to one task. Only
     routes that have an outlier are joined, and their limit is exact, in whole seconds.
     """
-    timed = _timed(trips)
-    total = "CAST(sum(duration_seconds) AS DECIMAL(20,0))"
-    routes = aggregate(
-        timed,
-        ROUTE,
-        route_trips="count(*)",
-        route_mean_seconds="sum(duration_seconds) / count(*)",
-        longest="max(duration_seconds)",
-        outlier_from=f"({total} * {factor} + count(*) - 1) div count(*)",
-    ).where("longest >= outlier_from")
+    timed, seconds = _timed(trips), F.col("duration_seconds")
+    count, total = F.count("*"), F.sum(seconds)
+    rounded_up = F.call_function("div", total.cast("decimal(20,0)") * factor + count - 1, count)
+    routes = (
+        timed.groupBy(*ROUTE)
+        .agg(
+            count.alias("route_trips"),
+            (total / count).alias("route_mean_seconds"),
+            F.max(seconds).alias("longest"),
+            rounded_up.alias("outlier_from"),
+        )
+        .where(F.col("longest") >= F.col("outlier_from"))
+    )
     return (
-        timed.join(broadcast_if_small(routes), ROUTE)
-        .where("duration_seconds >= outlier_from")
+        timed.join(broadcast_if_small(routes), list(ROUTE))
+        .where(seconds >= F.col("outlier_from"))
         .select(*timed.columns, "route_trips", "route_mean_seconds")
     )
 
 
 def flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
     """Every zone's trips in and out, and how likely a vehicle that follows trips is to be there."""
-    counts = aggregate(trips, _EDGE, weight="count(*)")
+    counts = trips.groupBy(*ROUTE).count().toDF("src", "dst", "weight")
     edges = materialize(within_zones(counts, zones, "src", "dst"))
-    ends = edges.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, leaving, arriving)")
-    degrees = aggregate(ends, ["node"], trips_out="sum(leaving)", trips_in="sum(arriving)")
-    scores = page_rank(zones.selectExpr("locationid AS node"), edges, damping)
-    return scores.join(degrees, "node", "left").selectExpr(
-        "node AS locationid",
-        "coalesce(trips_out, 0) AS trips_out",
-        "coalesce(trips_in, 0) AS trips_in",
-        "score",
+    leaving = edges.groupBy("src").sum("weight").toDF("locationid", "trips_out")
+    arriving = edges.groupBy("dst").sum("weight").toDF("locationid", "trips_in")
+    return (
+        page_rank(zones.select("locationid"), edges, damping)
+        .withColumnRenamed("node", "locationid")
+        .join(leaving, "locationid", "left")
+        .join(arriving, "locationid", "left")
+        .select("locationid", "trips_out", "trips_in", "score")
+        .fillna(0, ["trips_out", "trips_in"])
     )
 
 
 def travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The quickest chain of observed routes between zones, beside the direct route's mean time."""
     travelled = _timed(trips).where(F.col("duration_seconds").between(*PLAUSIBLE_SECONDS))
-    means = aggregate(travelled, _EDGE, cost="sum(duration_seconds) / count(*)").where("src != dst")
+    means = travelled.groupBy(*ROUTE).avg("duration_seconds").toDF("src", "dst", "cost")
     legs = materialize(within_zones(means, zones, "src", "dst"))
     return (
         shortest_paths(legs)

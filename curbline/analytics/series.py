@@ -1,24 +1,25 @@
 """Generated number series."""
 
-from __future__ import annotations
-
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbline.sources.tables import union_all
+from curbline.operators.joins import union_all
 
 
 def square_roots(spark: SparkSession, limit: int) -> DataFrame:
     """The ``root`` of each whole number ``n`` from 1 to ``limit``, generated in parallel."""
-    return spark.range(1, limit + 1).selectExpr("id AS n", "sqrt(id) AS root")
+    return spark.range(1, limit + 1).select("id", F.sqrt("id")).toDF("n", "root")
 
 
 def root_sums(spark: SparkSession, limits: Collection[int]) -> DataFrame:
     """For each distinct positive limit, the sum of its series of roots and the last of them."""
     return union_all(
-        square_roots(spark, limit).selectExpr(
-            "max(n) AS series_limit", "sum(root) AS root_sum", "max_by(root, n) AS last_root"
+        square_roots(spark, limit).agg(
+            F.max("n").alias("series_limit"),
+            F.sum("root").alias("root_sum"),
+            F.max_by("root", "n").alias("last_root"),
         )
         for limit in sorted(set(limits))
         if limit > 0

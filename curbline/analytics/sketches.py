@@ -1,70 +1,64 @@
-"""Estimates from fixed-size summaries: one scan, and a shuffle that does not grow with the data."""
-
-from __future__ import annotations
+"""Estimates from small summaries: one scan, and a shuffle that does not grow with the data."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from curbline.analytics.routes import HAS_ROUTE
 from curbline.functions.numbers import finite
-from curbline.operators.aggregates import aggregate
-from curbline.operators.joins import join_zones, known_zones
-from curbline.schemas import FHV, Service
+from curbline.operators.joins import join_zones, known_zones, union_all
+from curbline.schemas import FHV, ROUTE, Service
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 10_000
+_FARE_QUANTILES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
 # Counting this many routes keeps every count within 0.04% of all trips.
 _ROUTES_TRACKED = 10_000
 
 
-def monthly_sketches(trips: DataFrame, service: Service) -> DataFrame:
-    """Per monthly file of a service: its size, and HyperLogLog sketches of routes and trip keys."""
+def _distinct_pairs(first: str, second: str) -> Column:
+    pair = F.when(F.isnotnull(first) & F.isnotnull(second), F.xxhash64(first, second))
+    return F.hll_sketch_agg(pair, _DISTINCT_PRECISION)
 
-    def sketch(first: str, second: str) -> str:
-        both = f"{first} IS NOT NULL AND {second} IS NOT NULL"
-        pair = f"CASE WHEN {both} THEN xxhash64({first}, {second}) END"
-        return f"hll_sketch_agg({pair}, {_DISTINCT_PRECISION})"
 
-    return aggregate(
-        trips,
-        ["service_type", "file_month"],
-        row_count="count(*)",
-        routes=sketch("pulocationid", "dolocationid"),
-        trip_keys=sketch("pickup_datetime", "dispatching_base_num" if service == FHV else "vendorid"),
+def monthly_sketches(trips: DataFrame, service: Service) -> DataFrame:
+    """Per monthly file of a service: its size, and HyperLogLog sketches of routes and trip keys."""
+    operator = "dispatching_base_num" if service == FHV else "vendorid"
+    return trips.groupBy("service_type", "file_month").agg(
+        F.count("*").alias("row_count"),
+        _distinct_pairs(*ROUTE).alias("routes"),
+        _distinct_pairs("pickup_datetime", operator).alias("trip_keys"),
     )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """The estimates of ``monthly_sketches``, plus each service's total under a null month."""
-    overall = aggregate(
-        sketches,
-        ["service_type"],
-        row_count="sum(row_count)",
-        routes="hll_union_agg(routes)",
-        trip_keys="hll_union_agg(trip_keys)",
-    )
-    return sketches.unionByName(overall, allowMissingColumns=True).selectExpr(
-        "service_type",
-        "file_month",
-        "row_count",
-        "hll_sketch_estimate(routes) AS routes",
-        "hll_sketch_estimate(trip_keys) AS trip_keys",
+    names = ("routes", "trip_keys")
+    overall = sketches.groupBy("service_type").agg(
+        F.sum("row_count").alias("row_count"),
+        *(F.hll_union_agg(name).alias(name) for name in names),
     )
+    estimates = {name: F.hll_sketch_estimate(name) for name in names}
+    return union_all([sketches, overall]).withColumns(estimates)
 
 
 def fare_quantiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Estimated median and tail of positive fares, per service, known pickup borough and year."""
-    paid = trips.where(f"pickup_datetime IS NOT NULL AND {finite('fare_amount')} > 0")
-    return aggregate(
-        join_zones(paid, known_zones(zones), pickup="pulocationid"),
-        ["service_type", "pickup_borough AS borough", "year(pickup_datetime) AS pickup_year"],
-        trips="count(*)",
-        fares=f"percentile_approx(fare_amount, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
-    ).selectExpr(
-        "* EXCEPT (fares)", "fares[0] AS fare_p50", "fares[1] AS fare_p90", "fares[2] AS fare_p99"
+    paid = trips.where(F.isnotnull("pickup_datetime") & (finite("fare_amount") > 0))
+    fares = F.percentile_approx("fare_amount", list(_FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return (
+        join_zones(paid, known_zones(zones), pickup="pulocationid")
+        .groupBy(
+            "service_type",
+            F.col("pickup_borough").alias("borough"),
+            F.year("pickup_datetime").alias("pickup_year"),
+        )
+        .agg(
+            F.count("*").alias("trips"),
+            *(fares[index].alias(name) for index, name in enumerate(_FARE_QUANTILES)),
+        )
     )
 
 
@@ -73,18 +67,17 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
 
     With the default, every route with 0.2% of the trips is found, and none with under 0.1%.
     """
-    route = "concat(pulocationid, '>', dolocationid)"
-    summary = trips.where(HAS_ROUTE).selectExpr(
-        f"approx_top_k({route}, {math.ceil(2 / min_share)}, {_ROUTES_TRACKED}) AS routes",
-        "count(*) AS total_trips",
+    # No more than 1 / min_share routes can reach the share; twice as many leaves room for error.
+    wanted = math.ceil(2 / min_share)
+    top_routes = F.call_function(
+        "approx_top_k", F.concat_ws(">", *ROUTE), F.lit(wanted), F.lit(_ROUTES_TRACKED)
     )
+    ends = F.split("route", ">").cast("array<bigint>")
     return (
-        summary.selectExpr("inline(routes) AS (route, estimated_trips)", "total_trips")
-        .where(f"estimated_trips >= total_trips * {min_share}")
-        .selectExpr(
-            "bigint(substring_index(route, '>', 1)) AS pulocationid",
-            "bigint(substring_index(route, '>', -1)) AS dolocationid",
-            "estimated_trips",
-            "total_trips",
-        )
+        trips.dropna(subset=ROUTE)
+        .agg(top_routes.alias("routes"), F.count("*").alias("total_trips"))
+        .select(F.inline("routes").alias("route", "estimated_trips"), "total_trips")
+        .where(F.col("estimated_trips") >= F.col("total_trips") * min_share)
+        .select(ends[0], ends[1], "estimated_trips", "total_trips")
+        .toDF(*ROUTE, "estimated_trips", "total_trips")
     )

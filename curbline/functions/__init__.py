@@ -1,6 +1,4 @@
-"""Scalar and aggregate macros.
+"""Column expressions for times, amounts, codes and delivered text.
 
-Each macro takes and returns Spark SQL expression text. Macros therefore nest, work alike in
-``selectExpr``, ``F.expr`` and ``spark.sql``, and expand to built-in functions only, so no row
-ever leaves the JVM.
+All are made of Spark's built-in functions, so no row ever leaves the JVM.
 """

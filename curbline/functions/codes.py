@@ -1,10 +1,12 @@
 """Trip keys, payment types and for-hire base codes."""
 
-from __future__ import annotations
-
 from string import ascii_lowercase, ascii_uppercase
 
-from curbline.functions.text import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from curbline.functions.columns import ColumnOrName, as_column
+from curbline.functions.text import matches, non_empty
 
 # The payment type codes of a meter, and the label of any other code.
 PAYMENT_TYPES = {
@@ -19,27 +21,29 @@ OTHER_PAYMENT = "EMPTY"
 CARD_PAYMENT = 1
 
 
-def payment_description(code: str) -> str:
+def payment_description(code: ColumnOrName) -> Column:
     """The label of a payment type; never null."""
-    cases = " ".join(f"WHEN {key} THEN {literal(label)}" for key, label in PAYMENT_TYPES.items())
-    return f"CASE {code} {cases} ELSE {literal(OTHER_PAYMENT)} END"
+    code = as_column(code)
+    labels = [F.when(code == known, label) for known, label in PAYMENT_TYPES.items()]
+    return F.coalesce(*labels, F.lit(OTHER_PAYMENT))
 
 
-def surrogate_key(*parts: str) -> str:
-    """One non-null 32-character key for a combination of values.
+def trip_key(pickup_time: ColumnOrName, operator: ColumnOrName) -> Column:
+    """One non-null text for a pickup time and a vendor or base: ``2019-01-31 08:15:00|2``.
 
-    Parts are escaped, and a null differs from any text, so different combinations never hash
-    the same bytes.
+    Different pairs never share a key, and a null operator differs from an empty one. Unlike a
+    hash, the key can be read, sorts by time and compresses well.
     """
-    escaped = [f"coalesce('=' || replace(string({part}), '|', '||'), '-')" for part in parts]
-    return f"md5(concat_ws('|', {', '.join(escaped)}))"
+    time = F.coalesce(as_column(pickup_time).cast("string"), F.lit(""))
+    return F.concat_ws("|", time, as_column(operator).cast("string"))
 
 
-def clean_base(code: str) -> str:
+def clean_base(code: ColumnOrName) -> Column:
     """A base code without padding and with a to z in upper case; null if nothing is left."""
-    return f"nullif(translate(trim({code}), '{ascii_lowercase}', '{ascii_uppercase}'), '')"
+    return non_empty(F.translate(F.trim(code), ascii_lowercase, ascii_uppercase))
 
 
-def is_base(code: str) -> str:
-    """Whether a cleaned code names a licensed base: 'B' followed by digits."""
-    return matches(code, "B[0-9]+")
+def licensed_base(code: ColumnOrName) -> Column:
+    """A cleaned code if it names a licensed base, which is 'B' followed by digits; else null."""
+    code = as_column(code)
+    return F.when(matches(code, "B[0-9]+"), code)

@@ -1,52 +1,64 @@
-"""Money, distances and codes."""
+"""Money, distances and numeric codes."""
 
-from __future__ import annotations
+import math
+from decimal import Decimal
 
-AMOUNT_TYPE = "DECIMAL(38,9)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from curbline.functions.columns import ColumnOrName, as_column, quoted
+
+AMOUNT_TYPE = "decimal(38,9)"
 
 # Below this many dollars, nine trillion amounts fit in one 64-bit sum of cents.
 _EVERYDAY_AMOUNT = 10_000
+# One digit narrower than an amount, or Spark would give up a decimal place for the carry.
+_ADDEND_TYPE = "decimal(37,9)"
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """Whether a double is neither NaN nor infinite."""
+    return F.abs(value) < math.inf
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """A double, or null where it is NaN or infinite."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    value = as_column(value)
+    return F.when(is_finite(value), value)
 
 
-def to_amount(value: str) -> str:
+def to_amount(value: ColumnOrName) -> Column:
     """A number or numeric text as an exact decimal with nine places; null if it is neither."""
-    return f"try_cast({value} AS {AMOUNT_TYPE})"
+    return as_column(value).try_cast(AMOUNT_TYPE)
 
 
-def to_integer(value: str) -> str:
+def to_integer(value: ColumnOrName) -> Column:
     """A code of any type as an integer, halves away from zero; null if it is no number."""
-    return f"try_cast(round({to_amount(value)}) AS BIGINT)"
+    return F.round(to_amount(value)).try_cast("bigint")
 
 
-def is_whole_cents(value: str) -> str:
-    """Whether a double is an everyday amount that ``whole_cents`` holds without loss."""
-    return f"(rint(({value}) * 100) / 100 = ({value}) AND abs({value}) < {_EVERYDAY_AMOUNT})"
+def _is_whole_cents(name: str) -> str:
+    value = quoted(name)
+    return f"(rint({value} * 100) / 100 = {value} AND abs({value}) < {_EVERYDAY_AMOUNT})"
 
 
-def whole_cents(value: str) -> str:
-    """A double that passed ``is_whole_cents``, as a count of cents."""
-    return f"bigint(rint(({value}) * 100))"
+def whole_cents(name: str) -> Column:
+    """A column of dollars as a count of cents; null where it is unusually large or precise."""
+    return F.expr(f"if({_is_whole_cents(name)}, bigint(rint({quoted(name)} * 100)), NULL)")
 
 
-def add_cents(cents: str, amount: str) -> str:
+def add_cents(cents: Column, amount: Column) -> Column:
     """A count of cents plus a decimal amount; null only if both are null."""
-    # One digit is left free, or Spark would give up a decimal place to make room for the carry.
-    left = f"CAST(({cents}) * 0.01 AS DECIMAL(37,9))"
-    right = f"CAST({amount} AS DECIMAL(37,9))"
-    return f"coalesce({left} + {right}, {left}, {right})"
+    left, right = (cents * Decimal("0.01")).cast(_ADDEND_TYPE), amount.cast(_ADDEND_TYPE)
+    return F.coalesce(left + right, left, right)
 
 
-def exact_sum(value: str) -> str:
+def exact_sum(name: str) -> Column:
     """The exact sum of a double column, each finite value rounded to nine places.
 
-    Equal to ``sum(to_amount(value))`` and several times faster: nearly all amounts are whole
-    cents and are added as integers, so only the rest pay for wide decimal arithmetic.
+    Equal to ``sum(to_amount(name))`` and faster: nearly all amounts are whole cents and are added
+    as integers. ``FILTER``, which only SQL has, keeps those rows away from the wide decimal sum.
     """
-    cents = f"sum({whole_cents(value)}) FILTER (WHERE {is_whole_cents(value)})"
-    rest = f"sum({to_amount(finite(value))}) FILTER (WHERE NOT {is_whole_cents(value)})"
-    return add_cents(cents, rest)
+    amount = f"try_cast({quoted(name)} AS {AMOUNT_TYPE})"
+    others = F.expr(f"sum({amount}) FILTER (WHERE NOT {_is_whole_cents(name)})")
+    return add_cents(F.sum(whole_cents(name)), others)

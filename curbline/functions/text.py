@@ -1,12 +1,11 @@
-"""Strict reading of delivered text, and the naming of columns.
+"""Strict reading of delivered text.
 
 Spark's casts are lenient: they take ``'1d'`` for a double and ``'2020'`` for a time. Testing the
 shape first rejects such junk, and spares the cast the cost of failing on every empty field.
 """
 
-from __future__ import annotations
-
-import re
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The shapes that delivered numbers and times may take.
 PLAIN_INTEGER = "-?[0-9]+"
@@ -14,40 +13,27 @@ WHOLE_NUMBER = "[-+]?[0-9]+(?:[.]0*)?"
 DECIMAL_NUMBER = "[-+]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][-+]?[0-9]+)?"
 TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-_WORD_BOUNDARY = re.compile("(?<=[a-z0-9])(?=[A-Z])")
-
-
-def quoted(name: str) -> str:
-    """A name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
 
-def literal(text: str) -> str:
-    """Text as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def snake_case(name: str) -> str:
-    """A column name in snake case: ``VendorID`` becomes ``vendor_id``."""
-    return "_".join(_WORD_BOUNDARY.split(name)).lower()
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text has the shape of a regular expression."""
+    return text.rlike(rf"^(?:{pattern})\z")
 
 
-def matches(text: str, pattern: str) -> str:
-    """Whether the whole text has the shape of a regular expression."""
-    anchored = rf"^(?:{pattern})\z"
-    return f"regexp_like({text}, {literal(anchored)})"
+def non_empty(text: Column) -> Column:
+    """Text, or null where it is empty."""
+    return F.when(text != "", text)
 
 
-def parse_field(text: str, kind: str) -> str:
+def parse_field(text: Column, kind: str) -> Column:
     """Delivered text as a value of an SQL type; null if it is empty or does not fit."""
-    if kind == "string":
-        return f"nullif({text}, '')"
-    if kind in ("int", "bigint"):
-        shape, digits = WHOLE_NUMBER, f"substring_index({text}, '.', 1)"
-    elif kind == "double":
-        shape, digits = DECIMAL_NUMBER, text
-    elif kind == "timestamp_ntz":
-        shape, digits = TIME, text
-    else:
-        raise ValueError(f"Cannot read text as {kind}.")
-    return f"CASE WHEN {matches(text, shape)} THEN try_cast({digits} AS {kind}) END"
+    match kind:
+        case "string":
+            return non_empty(text)
+        case "int" | "bigint":
+            digits = F.substring_index(text, ".", 1)
+            return F.when(matches(text, WHOLE_NUMBER), digits.try_cast(kind))
+        case "double":
+            return F.when(matches(text, DECIMAL_NUMBER), text.try_cast(kind))
+        case "timestamp_ntz":
+            return F.when(matches(text, TIME), text.try_cast(kind))
+    raise ValueError(f"Cannot read text as {kind}.")

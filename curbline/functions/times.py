@@ -1,75 +1,83 @@
 """Wall-clock time arithmetic.
 
-Trip times carry no zone. Built-ins such as ``date_trunc`` and ``timestampdiff`` would first place
-them in the session's zone, and so shift them around daylight-saving changes; these macros do not.
+Trip times carry no zone. Built-ins such as ``date_trunc`` and ``timestamp_diff`` first place them
+in the session's zone, and so shift them around daylight-saving changes; these functions do not.
 """
 
-from __future__ import annotations
-
 from datetime import date, timedelta
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from curbline.functions.columns import ColumnOrName, as_column
+
+_EPOCH = date(1970, 1, 1)
+
+
+def midnight(day: Column | date) -> Column:
+    """The first instant of a date."""
+    return F.lit(day).cast("timestamp_ntz")
 
 
-def day_of(time: str) -> str:
+def day_of(time: ColumnOrName) -> Column:
     """The date of a time."""
-    return f"CAST({time} AS DATE)"
+    return as_column(time).cast("date")
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of a time's month, as a date."""
-    return f"trunc({day_of(time)}, 'MONTH')"
+    return F.trunc(day_of(time), "month")
 
 
-def month_start(time: str) -> str:
+def month_start(time: ColumnOrName) -> Column:
     """The first instant of a time's month."""
-    return f"CAST({month_of(time)} AS TIMESTAMP_NTZ)"
+    return midnight(month_of(time))
 
 
-def hour_start(time: str) -> str:
+def hour_start(time: ColumnOrName) -> Column:
     """The first instant of a time's hour."""
-    return f"(CAST({day_of(time)} AS TIMESTAMP_NTZ) + hour({time}) * INTERVAL 1 HOUR)"
+    return midnight(day_of(time)) + F.hour(time) * timedelta(hours=1)
 
 
-def month_index(time: str) -> str:
+def month_index(time: ColumnOrName) -> Column:
     """A number that grows by one with each calendar month."""
-    return f"(year({time}) * 12 + month({time}))"
+    return F.year(time) * 12 + F.month(time)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from one time to another, cut toward zero."""
-    return f"CAST(({end}) - ({start}) AS BIGINT)"
+    return (as_column(end) - as_column(start)).cast("bigint")
 
 
-def hours_between(start: str, end: str) -> str:
-    """Whole elapsed hours from one time to another, cut toward zero."""
-    return f"({seconds_between(start, end)} div 3600)"
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole hours from one time to another, cut toward zero."""
+    return (seconds_between(start, end) / 3600).cast("bigint")
 
 
-def interval(span: timedelta) -> str:
-    """A span of whole seconds as an interval literal."""
-    return f"INTERVAL {int(span.total_seconds())} SECONDS"
-
-
-def on_dates(time: str, first: date, last: date) -> str:
+def on_dates(time: ColumnOrName, first: date, last: date) -> Column:
     """Whether a time falls on the dates ``first`` to ``last``.
 
     Written as a range on the bare column, so that the filter reaches the file scan.
     """
-    after = last + timedelta(days=1)
-    return f"({time} >= TIMESTAMP_NTZ'{first}' AND {time} < TIMESTAMP_NTZ'{after}')"
+    time = as_column(time)
+    return (time >= midnight(first)) & (time < midnight(last + timedelta(days=1)))
 
 
-def in_year(time: str, year: int) -> str:
+def in_year(time: ColumnOrName, year: int) -> Column:
     """Whether a time falls in a calendar year."""
     return on_dates(time, date(year, 1, 1), date(year, 12, 31))
 
 
-def to_instant(time: str) -> str:
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds since the start of 1970."""
+    return seconds_between(midnight(_EPOCH), time)
+
+
+def to_instant(time: ColumnOrName) -> Column:
     """A wall-clock time read as UTC, to the second. Watermarks accept only instants."""
-    return f"timestamp_seconds({seconds_between(_EPOCH, time)})"
+    return F.timestamp_seconds(epoch_seconds(time))
 
 
-def to_wall_clock(instant: str) -> str:
+def to_wall_clock(instant: ColumnOrName) -> Column:
     """An instant as its UTC wall-clock time; the inverse of ``to_instant``."""
-    return f"({_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND)"
+    return midnight(_EPOCH) + F.unix_micros(instant) * timedelta(microseconds=1)

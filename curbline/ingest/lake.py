@@ -3,13 +3,11 @@
 A landed month lies in ``<lake>/<service>/file_month=<first day>`` and can be read on its own.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.functions.times import day_of
-from curbline.operators.aggregates import aggregate
-from curbline.schemas import PARTITION_DATE, Service
+from curbline.schemas import PARTITION_DATE, Service, ddl
 from curbline.sinks.files import many_folders, read_dataset
 from curbline.sinks.warehouse import Warehouse
 
@@ -21,11 +19,11 @@ def land_files(
 
     Rows and values arrive unchanged. Each file replaces its own month and no other.
     """
-    pattern = f"{source}/*{service.table}_{year or '????'}-??.parquet"
-    month = f"regexp_extract(_metadata.file_path, '.*{service.table}_(.{{7}})[.]parquet')"
+    pattern = f"{source}/{service.table}_{year or '????'}-??.parquet"
+    month = F.regexp_extract("_metadata.file_path", f".*{service.table}_(.{{7}})[.]parquet", 1)
     with many_folders(spark):
         files = spark.read.parquet(pattern, mergeSchema=True)
-    land_trips(files.drop("file_month").selectExpr("*", f"date({month}) AS file_month"), service, lake)
+    land_trips(files.withColumn("file_month", month.cast("date")), service, lake)
 
 
 def land_trips(raw: DataFrame, service: Service, lake: str) -> None:
@@ -41,14 +39,17 @@ def land_trips(raw: DataFrame, service: Service, lake: str) -> None:
 def landed_months(spark: SparkSession, service: Service, lake: str) -> DataFrame:
     """One row per landed month: its delivered name, its size and its range of pickup times."""
     pickup = service.pickup_column
-    landed = read_dataset(spark, f"{lake}/{service.name}", f"{pickup} timestamp_ntz, file_month date")
-    return aggregate(
-        landed,
-        [f"'{service.name}' AS service", "file_month"],
-        file_name=f"concat('{service.table}_', left(string(file_month), 7), '.parquet')",
-        row_count="count(*)",
-        first_pickup=f"min({pickup})",
-        last_pickup=f"max({pickup})",
+    columns = ddl({pickup: "timestamp_ntz", "file_month": "date"})
+    file_name = F.date_format("file_month", f"'{service.table}_'yyyy-MM'.parquet'")
+    return (
+        read_dataset(spark, f"{lake}/{service.name}", columns)
+        .groupBy(F.lit(service.name).alias("service"), "file_month")
+        .agg(
+            file_name.alias("file_name"),
+            F.count("*").alias("row_count"),
+            F.min(pickup).alias("first_pickup"),
+            F.max(pickup).alias("last_pickup"),
+        )
     )
 
 
@@ -70,7 +71,7 @@ def publish_trip_tables(
     managed = warehouse.replace_managed_table(name, external)
     partitioned = warehouse.replace_table(
         f"{name}_partitioned",
-        managed.selectExpr("*", f"{day_of(service.pickup_column)} AS {PARTITION_DATE}"),
+        managed.withColumn(PARTITION_DATE, day_of(service.pickup_column)),
         partition_by=[PARTITION_DATE],
         cluster_by=["pulocationid"],
     )

@@ -5,58 +5,80 @@ rows. Each date's folder therefore has a folder per delivery month, and a load r
 own.
 """
 
-from __future__ import annotations
-
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbline.functions.text import snake_case
-from curbline.ingest.csv_loads import PICKUP_DATE, billable_trips
-from curbline.schemas import GREEN_CSV, ddl
+from curbline.functions.columns import snake_case
+from curbline.functions.times import day_of
+from curbline.ingest.csv_loads import PICKUP_DATE, billable_trips, is_billable
+from curbline.quality.assertions import ASSERTED_FIELDS
+from curbline.schemas import GREEN, GREEN_CSV, ddl
 from curbline.sinks.files import read_dataset, replace_partitions
 from curbline.sources.csv_files import CsvDelivery
 from curbline.storage import Folder
 
 _MONTH = "[0-9]{4}-[0-9]{2}"
-_MONTH_OF_FILE = f"regexp_extract(file_name, '({_MONTH})[^/]*$')"
 _UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_LAYOUT = {
+_DECIDING_FIELDS = {**ASSERTED_FIELDS, GREEN.pickup_column: "timestamp_ntz"}
+_DATASET = {
     **{snake_case(name): kind for name, kind in GREEN_CSV.items()},
     PICKUP_DATE: "date",
     "delivery_month": "string",
 }
 
 
+def _month_of_file() -> Column:
+    return F.regexp_extract("file_name", f"({_MONTH})[^/]*$", 1)
+
+
 def delivery_months(delivery: CsvDelivery) -> list[str]:
     """The months, as ``yyyy-MM``, that the delivery's file names carry, in ascending order."""
-    months = delivery.headers.selectExpr(f"{_MONTH_OF_FILE} AS month").distinct()
-    return sorted(row.month for row in months.collect() if row.month)
+    months = delivery.headers.select(_month_of_file()).distinct()
+    return sorted(month for (month,) in months.collect() if month)
+
+
+def preview_months(delivery: CsvDelivery) -> DataFrame:
+    """A dry run. Per month and vendor: the trips delivered, those kept, and the dates they fill."""
+    billable = is_billable()
+    return (
+        delivery.per_file(delivery_month=_month_of_file())
+        .by_name(_DECIDING_FIELDS, "delivery_month")
+        .groupBy("delivery_month", F.col("VendorID").alias("vendor_id"))
+        .agg(
+            F.count("*").alias("delivered_trips"),
+            F.count_if(billable).alias("kept_trips"),
+            F.count_distinct(F.when(billable, day_of(GREEN.pickup_column))).alias("pickup_dates"),
+        )
+    )
 
 
 def load_month(delivery: CsvDelivery, month: str, location: str) -> None:
     """Load or reload the files of one month, leaving the rows of all other months in place."""
     if not re.fullmatch(_MONTH, month):
         raise ValueError(f"Expected a month as yyyy-MM, not {month!r}.")
-    trips = billable_trips(delivery.files_where(f"{_MONTH_OF_FILE} = '{month}'").by_name(GREEN_CSV))
+    files = delivery.files_where(_month_of_file() == month)
+    trips = billable_trips(files.by_name(GREEN_CSV))
     folder = Folder(trips.sparkSession, location)
-    earlier = folder.find(f"*/delivery_month={month}")
-    replace_partitions(
-        trips.selectExpr("*", f"'{month}' AS delivery_month"),
-        location,
-        [PICKUP_DATE, "delivery_month"],
-    )
-    if not earlier:
-        return
+    earlier = set(folder.find(f"*/delivery_month={month}"))
+    labelled = trips.withColumn("delivery_month", F.lit(month))
+    replace_partitions(labelled, location, [PICKUP_DATE, "delivery_month"])
+    if earlier:
+        # A corrected delivery may no longer have trips on a date that the earlier one had.
+        for name in earlier - _folders_filled_by(files, month):
+            trips.drop(PICKUP_DATE).limit(0).write.parquet(folder / name, mode="overwrite")
+
 
-    # A corrected delivery may no longer have trips on a date that the earlier one had.
-    days = {row[0] or _UNDATED_FOLDER for row in trips.select(PICKUP_DATE).distinct().collect()}
-    current = {f"{PICKUP_DATE}={day}/delivery_month={month}" for day in days}
-    for name in set(earlier) - current:
-        trips.drop(PICKUP_DATE).limit(0).write.parquet(folder / name, mode="overwrite")
+def _folders_filled_by(files: CsvDelivery, month: str) -> set[str]:
+    days = billable_trips(files.by_name(_DECIDING_FIELDS)).select(F.col(PICKUP_DATE).cast("string"))
+    return {
+        f"{PICKUP_DATE}={day or _UNDATED_FOLDER}/delivery_month={month}"
+        for (day,) in days.distinct().collect()
+    }
 
 
 def read_loaded_trips(spark: SparkSession, location: str) -> DataFrame:
     """The trips of all loaded months, with their ``delivery_month``."""
     Folder(spark, location).make()
-    return read_dataset(spark, location, ddl(_LAYOUT))
+    return read_dataset(spark, location, ddl(_DATASET))

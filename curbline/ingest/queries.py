@@ -1,84 +1,95 @@
 """Load jobs over the tables of a data folder. Each run writes to a new warehouse."""
 
-from __future__ import annotations
-
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.analytics.questions import table_counts
-from curbline.functions.text import snake_case
+from curbline.functions.columns import snake_case
 from curbline.ingest import lake, monthly_loads, records
 from curbline.ingest.csv_loads import GREEN_DATASET, PICKUP_DATE
 from curbline.ingest.trip_merge import MergedTrips
-from curbline.operators.aggregates import aggregate
-from curbline.operators.joins import join_zones
-from curbline.schemas import FHV, FHV_CSV, GREEN, PERSON, YELLOW
+from curbline.operators.joins import join_zones, union_all
+from curbline.operators.partitions import spread
+from curbline.schemas import FHV, FHV_CSV, GREEN, PERSON, SERVICES, YELLOW
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.files import export_csv
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.csv_files import CsvDelivery
 from curbline.sources.json_records import declared_columns, discover_columns, key_history
-from curbline.sources.tables import read_table, read_trips, read_zones, union_all
+from curbline.sources.tables import read_table, read_trips, read_zones
 from curbline.storage import new_folder
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_YEAR = 2022
-
 _PERSON_COLUMNS = {snake_case(key): kind for key, kind in PERSON.items()}
-_PERSON_VALUES = [name for name in _PERSON_COLUMNS if name != "id"]
 
 
-def warehouse_year_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the green files of 2022 as three kinds of table, and run the same counts on each."""
+def land_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every monthly file of every service in the lake, and list what arrived."""
+    location = new_folder(spark, "lake")
+    for service in SERVICES:
+        lake.land_trips(read_table(spark, data_dir, service.table), service, location)
+    return union_all(lake.landed_months(spark, service, location) for service in SERVICES)
+
+
+def warehouse_year_tables(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    """Publish a year of green files as three kinds of table, and run the same counts on each."""
     warehouse = Warehouse.for_run(spark, "year_tables")
-    raw, location = read_table(spark, data_dir, GREEN.table), warehouse.folder / "lake"
-    first, last = date(WAREHOUSE_YEAR, 1, 1), date(WAREHOUSE_YEAR, 12, 31)
-    lake.land_trips(raw.where(raw.file_month.between(first, last)), GREEN, location)
-    files = lake.year_pattern(GREEN, WAREHOUSE_YEAR, location)
-    tables = lake.publish_trip_tables(warehouse, files, GREEN, f"{GREEN.table}_{WAREHOUSE_YEAR}")
-    june = date(WAREHOUSE_YEAR, 6, 1), date(WAREHOUSE_YEAR, 6, 30)
+    location = warehouse.folder / "lake"
+    of_the_year = F.col("file_month").between(date(year, 1, 1), date(year, 12, 31))
+    raw = read_table(spark, data_dir, GREEN.table).where(of_the_year)
+    lake.land_trips(raw, GREEN, location)
+    files = lake.year_pattern(GREEN, year, location)
+    tables = lake.publish_trip_tables(warehouse, files, GREEN, f"{GREEN.table}_{year}")
+    june = date(year, 6, 1), date(year, 6, 30)
     return union_all(
-        table_counts(table, GREEN, *june).selectExpr(f"'{kind}' AS table_kind", "*")
+        table_counts(table, GREEN, *june).select(F.lit(kind).alias("table_kind"), "*")
         for kind, table in tables.items()
     ).withColumnRenamed("range_distinct_pickups", "june_distinct_pickups")
 
 
-def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_trips_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the for-hire trips with their zone names as CSV, and read the files back."""
     trips, zones = read_table(spark, data_dir, FHV.table), read_zones(spark, data_dir)
     named = join_zones(trips, zones, "left", pickup="pulocationid", dropoff="dolocationid")
     rows = named.select(*FHV_CSV, "pickup_zone", "dropoff_zone")
-    return export_csv(rows, new_folder(spark, "export"))
+    return export_csv(rows, location or new_folder(spark, "export"))
+
+
+def _green_files(spark: SparkSession, data_dir: str) -> CsvDelivery:
+    return CsvDelivery.from_archive(read_table(spark, data_dir, "green_csv_lines"))
+
+
+def green_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what loading each month of green CSV files would keep, without writing anything."""
+    return monthly_loads.preview_months(_green_files(spark, data_dir))
 
 
 def etl_reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the green deliveries month by month, reload the first, and summarize the dataset."""
-    delivery = CsvDelivery.from_archive(read_table(spark, data_dir, "green_csv_lines"))
-    location = new_folder(spark, GREEN_DATASET)
+    delivery, location = _green_files(spark, data_dir), new_folder(spark, GREEN_DATASET)
     months = monthly_loads.delivery_months(delivery)
     for month in months + months[:1]:
         monthly_loads.load_month(delivery, month, location)
-    return aggregate(
-        monthly_loads.read_loaded_trips(spark, location),
-        [PICKUP_DATE, "delivery_month"],
-        trips="count(*)",
-        passengers="sum(passenger_count)",
+    return (
+        monthly_loads.read_loaded_trips(spark, location)
+        .groupBy(PICKUP_DATE, "delivery_month")
+        .agg(F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"))
     )
 
 
 def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the yellow deliveries half a year at a time, so that corrections replace originals."""
-    trips = read_trips(spark, data_dir, YELLOW)
-    merged = MergedTrips(Warehouse.for_run(spark, "trip_merge"))
-    half_year = "make_date(year(file_month), if(month(file_month) < 7, 1, 7), 1)"
-    starts = sorted(row[0] for row in trips.selectExpr(half_year).distinct().collect())
+    trips, file_month = read_trips(spark, data_dir, YELLOW), F.col("file_month")
+    half_year = F.add_months(F.trunc(file_month, "year"), (F.month(file_month) > 6).cast("int") * 6)
     loads = [
-        trips.where(f"file_month >= DATE'{start}' AND file_month < add_months(DATE'{start}', 6)")
-        for start in starts
+        trips.where((file_month >= start) & (file_month < F.add_months(F.lit(start), 6)))
+        for (start,) in sorted(trips.select(half_year).distinct().collect())
     ]
+    merged = MergedTrips(Warehouse.for_run(spark, "trip_merge"))
     for load_no, delivered in enumerate(loads or [trips], 1):
         merged.merge(delivered, load_no)
     return merged.table.read().select(
@@ -94,67 +105,68 @@ def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "people_records")
+
+
 def _as_people(table: DataFrame) -> DataFrame:
     """The register's five columns; one that no record has filled yet is null."""
-    return table.selectExpr(
-        *(
-            f"try_cast({name if name in table.columns else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in _PERSON_COLUMNS.items()
-        )
-    )
+    columns = [
+        (F.col(name) if name in table.columns else F.lit(None)).try_cast(kind).alias(name)
+        for name, kind in _PERSON_COLUMNS.items()
+    ]
+    return table.select(columns)
 
 
-def _report_ages(table: DataFrame, load_no: int) -> None:
-    rows, ages = _as_people(table).selectExpr("count(*)", "sum(age)").first()
-    log.info("After load %d: %d people, whose ages add up to %s.", load_no, rows, ages)
+def _report_ages(table: DataFrame, when: str) -> None:
+    people, ages = _as_people(table).agg(F.count("*"), F.sum("age")).first()
+    log.info("After %s: %d people, whose ages add up to %s.", when, people, ages)
 
 
 def people_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the person register so that each load discards the earlier rows."""
     table = AppendTable(Warehouse.for_run(spark, "register"), "people")
-    for load_no, load in records.each_load(read_table(spark, data_dir, "people_records")):
+    for load_no, load in records.each_load(_register(spark, data_dir)):
         table.replace(discover_columns(load), load_no)
-        _report_ages(table.read(), load_no)
+        _report_ages(table.read(), f"load {load_no}")
     return _as_people(table.read())
 
 
 def people_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the loads of the person register to a table that gains columns as they appear."""
     table = AppendTable(Warehouse.for_run(spark, "register"), "people")
-    write = table.replace
-    for load_no, load in records.each_load(read_table(spark, data_dir, "people_records")):
+    for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
+        write = table.append if index else table.replace
         write(discover_columns(load), load_no)
-        write = table.append
-        _report_ages(table.read(), load_no)
+        _report_ages(table.read(), f"load {load_no}")
     return _as_people(table.read())
 
 
 def people_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the loads of the person register by id, adding columns as they appear."""
     people = records.KeyedTable(Warehouse.for_run(spark, "register"), "people_merged", "id")
-    write = people.replace
-    for load_no, load in records.each_load(read_table(spark, data_dir, "people_records")):
+    for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
+        write = people.merge if index else people.replace
         write(discover_columns(load), load_no)
-        write = people.merge
-    _report_ages(people.table.read(), load_no)
-    return _as_people(people.table.read())
+    merged = people.table.read()
+    _report_ages(merged, "merging")
+    return _as_people(merged)
 
 
 def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each person, with the loads during which it was valid."""
-    warehouse = Warehouse.for_run(spark, "register")
-    history = records.HistoryTable(warehouse, "people_history", "id", _PERSON_VALUES)
-    for load_no, load in records.each_load(read_table(spark, data_dir, "people_records")):
+    history = records.HistoryTable(Warehouse.for_run(spark, "register"), "people_history", "id")
+    for load_no, load in records.each_load(_register(spark, data_dir)):
         history.apply(declared_columns(load, PERSON), load_no)
     return history.table.read()
 
 
 def people_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each load's inserts, updates, unchanged rows and rejects."""
-    people = declared_columns(read_table(spark, data_dir, "people_records"), PERSON)
-    return records.merge_changes(people, "id", _PERSON_VALUES)
+    people = declared_columns(spread(_register(spark, data_dir)), PERSON)
+    return records.merge_changes(people, "id", [name for name in _PERSON_COLUMNS if name != "id"])
 
 
 def people_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the keys of the person records load by load, and when each first appears."""
-    return key_history(read_table(spark, data_dir, "people_records"))
+    return key_history(spread(_register(spark, data_dir)))

@@ -1,27 +1,37 @@
-"""Loads of JSON records: replace, append, merge by key, and merge with history.
+"""Keyed loads of JSON records: merge by key, and merge with history.
 
 A load is a frame of records with their ``record_no``; a greater number is a later record. Loads
-are numbered in the order in which they apply.
+are numbered in the order in which they apply. For loads that replace or append, see
+``AppendTable``.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.aggregates import aggregate
+from curbline.operators.partitions import spread
 from curbline.operators.ranking import keep_first
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
+from curbline.storage import cached
+
+_CURRENT, _CLOSED = "current", "closed"
 
 
 def each_load(records: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Split records by ``load_no`` into their loads, in ascending order."""
-    for (load_no,) in sorted(records.select("load_no").distinct().collect()):
-        yield load_no, records.where(f"load_no = {load_no}").drop("load_no")
+    """Split records by ``load_no`` into their loads, in ascending order.
+
+    No records make one empty load, so that a table is still created.
+    """
+    numbers = sorted(load_no for (load_no,) in records.select("load_no").distinct().collect())
+    for load_no in numbers or [1]:
+        yield load_no, spread(records.where(F.col("load_no") == load_no)).drop("load_no")
+
+
+def _latest_first() -> list[Column]:
+    return [F.desc("load_no"), F.desc("record_no")]
 
 
 class KeyedTable:
@@ -37,24 +47,21 @@ class KeyedTable:
 
     def replace(self, load: DataFrame, load_no: int) -> None:
         """Start the table anew from a load."""
-        keyed, keyless = self._split(load, load_no)
-        self.set_aside.replace(keyless, load_no)
-        self.table.replace(keep_first(keyed, [self._key], self._latest_first()))
+        with cached(self._completed(load, load_no)) as rows:
+            self.set_aside.replace(rows.where(F.isnull(self._key)), load_no)
+            keyed = rows.where(F.isnotnull(self._key))
+            self.table.replace(keep_first(keyed, [self._key], _latest_first()))
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Upsert a load. Records that carry their own ``load_no`` are ranked by that one."""
-        keyed, keyless = self._split(load, load_no)
-        self.set_aside.append(keyless, load_no)
-        self.table.merge(keyed, [self._key], self._latest_first())
+        with cached(self._completed(load, load_no)) as rows:
+            self.set_aside.append(rows.where(F.isnull(self._key)), load_no)
+            self.table.merge(rows.where(F.isnotnull(self._key)), [self._key], _latest_first())
 
-    def _split(self, load: DataFrame, load_no: int) -> tuple[DataFrame, DataFrame]:
+    def _completed(self, load: DataFrame, load_no: int) -> DataFrame:
         defaults = {self._key: F.lit(None).cast("bigint"), "load_no": F.lit(load_no)}
-        load = load.withColumns({k: v for k, v in defaults.items() if k not in load.columns})
-        return load.where(F.isnotnull(self._key)), load.where(F.isnull(self._key))
-
-    @staticmethod
-    def _latest_first() -> list:
-        return [F.desc("load_no"), F.desc("record_no")]
+        missing = {name: value for name, value in defaults.items() if name not in load.columns}
+        return load.withColumns(missing)
 
 
 class HistoryTable:
@@ -64,29 +71,28 @@ class HistoryTable:
     much as the current rows, however long the history grows.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, values: Sequence[str]):
-        self.table = SnapshotTable(warehouse, name, "if(is_current, 'current', 'closed')")
+    def __init__(self, warehouse: Warehouse, name: str, key: str):
+        state = F.when(F.col("is_current"), _CURRENT).otherwise(_CLOSED)
+        self.table = SnapshotTable(warehouse, name, slice_by=state)
         self._key = key
-        self._values = values
 
     def apply(self, load: DataFrame, load_no: int) -> None:
         """Open a version for each new or changed key. A load that was applied is skipped."""
         if self.table.has_load(load_no):
             return
-        columns = [self._key, *self._values]
         latest = keep_first(load.where(F.isnotnull(self._key)), [self._key], [F.desc("record_no")])
-        candidates = self.table.with_stored(
-            latest.selectExpr(*columns, f"{load_no} AS from_load"), ["current"]
-        )
-        in_order = f"OVER (PARTITION BY {self._key} ORDER BY from_load)"
-        content = f"struct({', '.join(self._values)})"
+        incoming = latest.drop("record_no").withColumn("from_load", F.lit(load_no))
+        candidates = self.table.with_stored(incoming, {_CURRENT}).drop("to_load", "is_current")
+        content = F.struct(*(name for name in candidates.columns if name != "from_load"))
+        in_order = Window.partitionBy(self._key).orderBy("from_load")
         versions = (
-            candidates.selectExpr("*", f"lag({content}) {in_order} <=> {content} AS unchanged")
-            .where("NOT unchanged")
-            .selectExpr(*columns, "from_load", f"lead(from_load) {in_order} AS to_load")
-            .selectExpr("*", "to_load IS NULL AS is_current")
+            candidates.withColumn("changed", ~content.eqNullSafe(F.lag(content).over(in_order)))
+            .where("changed")
+            .drop("changed")
+            .withColumn("to_load", F.lead("from_load").over(in_order))
+            .withColumn("is_current", F.isnull("to_load"))
         )
-        self.table.replace(versions, ["current"], load_no)
+        self.table.replace(versions, {_CURRENT}, load_no)
 
 
 def merge_changes(records: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -95,25 +101,19 @@ def merge_changes(records: DataFrame, key: str, values: Sequence[str]) -> DataFr
     Each key is reduced to one record per load before the shuffle, so the comparison with its
     previous version sees no more rows than there are loads.
     """
-    winners = aggregate(
-        records,
-        [key, "load_no"],
-        content=f"max_by(struct({', '.join(values)}), record_no)",
-        records="count(*)",
-    ).selectExpr("*", f"lag(content) OVER (PARTITION BY {key} ORDER BY load_no) AS previous")
-    effect = f"""CASE
-        WHEN {key} IS NULL THEN 'rejected'
-        WHEN previous IS NULL THEN 'inserted'
-        WHEN previous <=> content THEN 'unchanged'
-        ELSE 'updated'
-    END AS effect"""
-    loads = aggregate(
-        winners.selectExpr("load_no", "records", effect),
-        ["load_no"],
-        inserted="count_if(effect = 'inserted')",
-        updated="count_if(effect = 'updated')",
-        unchanged="count_if(effect = 'unchanged')",
-        superseded="sum(if(effect = 'rejected', 0, records - 1))",
-        rejected="sum(if(effect = 'rejected', records, 0))",
+    previous = F.lag("content").over(Window.partitionBy(key).orderBy("load_no"))
+    winners = (
+        records.groupBy(key, "load_no")
+        .agg(F.max_by(F.struct(*values), "record_no").alias("content"), F.count("*").alias("rows"))
+        .withColumn("previous", previous)
+    )
+    keyed, rows = F.isnotnull(key), F.col("rows")
+    is_new, is_same = F.isnull("previous"), F.equal_null("previous", "content")
+    loads = winners.groupBy("load_no").agg(
+        F.count_if(keyed & is_new).alias("inserted"),
+        F.count_if(keyed & ~is_new & ~is_same).alias("updated"),
+        F.count_if(keyed & is_same).alias("unchanged"),
+        F.sum(F.when(keyed, rows - 1).otherwise(0)).alias("superseded"),
+        F.sum(F.when(keyed, 0).otherwise(rows)).alias("rejected"),
     )
-    return loads.selectExpr("*", "sum(inserted) OVER (ORDER BY load_no) AS table_rows")
+    return loads.withColumn("table_rows", F.sum("inserted").over(Window.orderBy("load_no")))

@@ -1,7 +1,15 @@
 """What each load query returns, stated independently in DuckDB SQL. Tests compare the two."""
 
 from curbline.schemas import YELLOW_TRIPS
-from curbline.sources.sql import GREEN_CSV_TRIPS, PEOPLE, finite_columns
+from curbline.sources.sql import ALL_TRIPS, GREEN_CSV_TRIPS, PEOPLE, finite_columns
+
+LAND_MONTHLY_FILES = f"""
+SELECT lower(service_type) AS service, file_month,
+       lower(service_type) || strftime(file_month, '_tripdata_%Y-%m.parquet') AS file_name,
+       count(*) AS row_count,
+       min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup
+FROM ({ALL_TRIPS}) GROUP BY ALL
+"""
 
 WAREHOUSE_YEAR_TABLES = """
 SELECT unnest(['external', 'managed', 'partitioned']) AS table_kind, count(*) AS row_count,
@@ -21,6 +29,14 @@ SELECT nullif(dispatching_base_num, '') AS dispatching_base_num, pickup_datetime
 FROM fhv_tripdata
 """
 
+GREEN_LOAD_PREVIEW = rf"""
+SELECT regexp_extract(file_name, '\d\d\d\d-\d\d') AS delivery_month, vendorid AS vendor_id,
+       count(*) AS delivered_trips, count(*) FILTER (kept) AS kept_trips,
+       count(DISTINCT lpep_pickup_datetime::DATE) FILTER (kept) AS pickup_dates
+FROM (SELECT *, passenger_count > 0 AND trip_distance > 0 AS kept FROM ({GREEN_CSV_TRIPS}))
+GROUP BY ALL
+"""
+
 ETL_RELOAD_MONTH = rf"""
 SELECT lpep_pickup_datetime::DATE AS lpep_pickup_date,
        regexp_extract(file_name, '\d\d\d\d-\d\d') AS delivery_month,

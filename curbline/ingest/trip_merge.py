@@ -1,17 +1,14 @@
 """A deduplicated trip table that new deliveries keep current."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.times import month_of
 from curbline.plans.staging import TAXI_COLUMNS, TRIP_KEY, clean_taxi_trips
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
 
-_HAS_KEY = "vendorid IS NOT NULL AND pickup_datetime IS NOT NULL"
+_TIE_BREAKERS = [name for name in TAXI_COLUMNS if name not in (*TRIP_KEY, "file_month")]
 
 
 class MergedTrips:
@@ -22,12 +19,13 @@ class MergedTrips:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "merged_trips"):
-        self.table = SnapshotTable(warehouse, name, slice_by=month_of("pickup_datetime"))
+        pickup_month = F.year("pickup_datetime") * 100 + F.month("pickup_datetime")
+        self.table = SnapshotTable(warehouse, name, slice_by=pickup_month)
         self.set_aside = AppendTable(warehouse, f"{name}_set_aside")
 
     def merge(self, delivered: DataFrame, load_no: int) -> None:
         """Upsert taxi trips in the layout of ``as_trips``. Merging a load again changes nothing."""
         trips = clean_taxi_trips(delivered)
-        self.set_aside.append(trips.where(f"NOT ({_HAS_KEY})"), load_no)
-        values = [name for name in TAXI_COLUMNS if name not in (*TRIP_KEY, "file_month")]
-        self.table.merge(trips.where(_HAS_KEY), TRIP_KEY, [F.desc("file_month"), *values])
+        has_key = F.isnotnull("vendorid") & F.isnotnull("pickup_datetime")
+        self.set_aside.append(trips.where(~has_key), load_no)
+        self.table.merge(trips.where(has_key), TRIP_KEY, [F.desc("file_month"), *_TIE_BREAKERS])

@@ -1,34 +1,39 @@
 """Zones grouped by the shape of their day, such as morning, evening and night zones."""
 
-from __future__ import annotations
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbline.operators.aggregates import aggregate
 from curbline.operators.joins import within_zones
+from curbline.session import run_together
 from curbline.storage import materialize
 
-_SHARES = [f"share_{hour}" for hour in range(24)]
-
 
 def hourly_profiles(trips: DataFrame, zones: DataFrame, min_trips: int = 24) -> DataFrame:
-    """Per zone with enough pickups: ``trips``, ``peak_hour`` and its share of trips in each hour."""
-    counts = aggregate(
-        trips.where("pickup_datetime IS NOT NULL"),
-        ["pulocationid AS locationid", "hour(pickup_datetime) AS hour"],
-        n="count(*)",
+    """Per zone with enough pickups: ``trips``, ``peak_hour`` and the ``shares`` of the 24 hours."""
+    counts = (
+        trips.where(F.isnotnull("pickup_datetime"))
+        .groupBy(F.col("pulocationid").alias("locationid"), F.hour("pickup_datetime").alias("hour"))
+        .count()
+    )
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(23)),
+        lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("trips"),
     )
-    days = aggregate(
-        within_zones(counts, zones, "locationid"),
-        ["locationid"],
-        trips="sum(n)",
-        peak_hour="min(struct(-n AS rank, hour)).hour",
-        by_hour="map_from_entries(collect_list(struct(hour, n)))",
+    return (
+        within_zones(counts, zones, "locationid")
+        .groupBy("locationid")
+        .agg(
+            F.sum("count").alias("trips"),
+            F.min(F.struct(F.negative("count"), "hour"))["hour"].alias("peak_hour"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
+        )
+        .where(F.col("trips") >= min_trips)
+        .select("locationid", "trips", "peak_hour", shares.alias("shares"))
     )
-    shares = (f"coalesce(by_hour[{hour}], 0) / trips AS {name}" for hour, name in enumerate(_SHARES))
-    return days.where(f"trips >= {min_trips}").selectExpr("* EXCEPT (by_hour)", *shares)
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
@@ -36,12 +41,12 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 3) -> DataFr
 
     K-means finds a local optimum, so the best of several starts is taken.
     """
-    points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(
-        materialize(profiles.orderBy("locationid"))
-    )
+    stored = materialize(profiles.sortWithinPartitions("locationid"))
+    points = stored.withColumn("shares", array_to_vector("shares"))
     if points.isEmpty():
-        return profiles.drop(*_SHARES).selectExpr("*", "0 AS cluster_no")
-    k_means = KMeans(k=k, tol=0.0, maxIter=1000, predictionCol="cluster_no")
-    models = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+        return points.drop("shares").withColumn("cluster_no", F.lit(0))
+    k_means = KMeans(k=k, tol=0.0, maxIter=1000, featuresCol="shares", predictionCol="cluster_no")
+    fits = [partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(starts)]
+    models = run_together(points.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features", *_SHARES)
+    return best.transform(points).drop("shares")

@@ -4,14 +4,13 @@ Most zones have too few trips a day to show a trend of their own. So the city's
 from its recent trend and its weekday pattern, and divided by each zone's long-run share.
 """
 
-from __future__ import annotations
-
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from curbline.analytics.demand import daily_pickups, fill_calendar
-from curbline.operators.aggregates import aggregate
 from curbline.operators.joins import within_zones
 from curbline.storage import materialize
 
@@ -23,58 +22,66 @@ _HALF_LIFE_DAYS = 180
 _WEEKDAY_PRIOR = 20
 
 
+@dataclass(frozen=True)
+class _CityDemand:
+    """A line through the recent weekly totals, and the faded trips of each weekday from Monday."""
+
+    mean_week: float
+    growth_per_week: float
+    weekday_weights: list[float]
+
+    def trips_on(self, day: Column, first: date) -> Column:
+        """The city's expected pickups on a day at or after ``first``, where the history ends."""
+        weeks_on = (F.date_diff(day, F.lit(first)) + 0.5) / 7 + _TREND_WEEKS / 2
+        week = F.greatest(weeks_on * self.growth_per_week + self.mean_week, F.lit(0.0))
+        weights = [weight + _WEEKDAY_PRIOR for weight in self.weekday_weights]
+        return week * F.lit(weights)[F.weekday(day)] / sum(weights)
+
+
+def _fit_city(history: DataFrame) -> _CityDemand:
+    # Weeks count from the middle of the span, so a week without trips, which has no rows, rightly
+    # adds nothing to either sum of the least-squares fit.
+    age = F.col("age")
+    week = (_TREND_WEEKS - 1) / 2 - F.floor((age - 1) / 7)
+    recent = F.when(age <= 7 * _TREND_WEEKS, F.col("trips"))
+    weekdays = [F.when(F.weekday("pickup_day") == day, F.col("weight")) for day in range(7)]
+    sums = history.agg(*map(F.sum, [recent, recent * week, *weekdays])).first()
+    trips, moment, *weights = (float(total or 0) for total in sums)
+    squared_weeks = _TREND_WEEKS * (_TREND_WEEKS**2 - 1) / 12
+    return _CityDemand(trips / _TREND_WEEKS, moment / squared_weeks, weights)
+
+
 def zone_days(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The daily pickups of the listed zones, stored so that the trips are read only once."""
-    counts = daily_pickups(trips.where("pickup_datetime IS NOT NULL"))
+    counts = daily_pickups(trips.where(F.isnotnull("pickup_datetime")))
     return materialize(within_zones(counts, zones, "locationid"))
 
 
 def forecast_pickups(counts: DataFrame, zones: DataFrame, first: date, last: date) -> DataFrame:
     """Predicted and actual pickups of every zone and day in a range, learnt from earlier days."""
     history = (
-        counts.selectExpr("*", f"datediff(DATE'{first}', pickup_day) AS age")
-        .where("age > 0")
-        .selectExpr("*", f"trips * pow(0.5, age / {_HALF_LIFE_DAYS}) AS weight")
-    )
-    weekdays = ", ".join(
-        f"coalesce(sum(weight) FILTER (WHERE weekday(pickup_day) = {day}), 0) + {_WEEKDAY_PRIOR}"
-        for day in range(7)
-    )
-    # A least-squares line through the weekly totals. Weeks count back from the middle of the
-    # span, so a week without trips, which has no rows, rightly adds nothing to either sum.
-    week = f"({(_TREND_WEEKS - 1) / 2}D - (age - 1) div 7)"
-    recent = f"FILTER (WHERE age <= {7 * _TREND_WEEKS})"
-    spread = _TREND_WEEKS * (_TREND_WEEKS**2 - 1) / 12
-    city = history.selectExpr(
-        f"""struct(
-            array({weekdays}) AS weekdays,
-            sum(weight) AS weight,
-            sum(trips) {recent} / {_TREND_WEEKS} AS level,
-            sum(trips * {week}) {recent} / {spread} AS slope
-        )"""
+        counts.where(F.col("pickup_day") < first)
+        .withColumn("age", F.date_diff(F.lit(first), "pickup_day"))
+        .withColumn("weight", F.col("trips") * F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS))
     )
-    weeks_on = f"(datediff(pickup_day, DATE'{first}') + 0.5D) / 7 + {_TREND_WEEKS / 2}D"
-    weekly_total = f"greatest(city.level + city.slope * ({weeks_on}), 0D)"
-    weekday_share = f"city.weekdays[weekday(pickup_day)] / (city.weight + {7 * _WEEKDAY_PRIOR})"
-    zone_share = "coalesce(try_divide(zone_weight, city.weight), 0D)"
+    city = _fit_city(history)
+    share = F.try_divide(F.sum("weight"), F.lit(sum(city.weekday_weights)))
+    predicted = city.trips_on(F.col("pickup_day"), first) * F.coalesce("share", F.lit(0.0))
     return (
         fill_calendar(counts, zones, first, last)
-        .join(aggregate(history, ["locationid"], zone_weight="sum(weight)"), "locationid", "left")
-        .withColumn("city", city.scalar())
-        .selectExpr(
-            "locationid",
-            "pickup_day AS forecast_day",
-            "trips AS actual_trips",
-            f"{weekly_total} * {weekday_share} * {zone_share} AS predicted_trips",
-        )
+        .join(history.groupBy("locationid").agg(share.alias("share")), "locationid", "left")
+        .select("locationid", "pickup_day", "trips", predicted)
+        .toDF("locationid", "forecast_day", "actual_trips", "predicted_trips")
     )
 
 
 def forecast_errors(forecast: DataFrame, counts: DataFrame, first: date) -> DataFrame:
     """One row: the summed squared error of the forecast, and of each zone's recent daily mean."""
-    before = counts.pickup_day.between(first - timedelta(BASELINE_DAYS), first - timedelta(1))
-    means = aggregate(counts.where(before), ["locationid"], mean=f"sum(trips) / {BASELINE_DAYS}")
-    return forecast.join(means, "locationid", "left").selectExpr(
-        "sum(pow(actual_trips - predicted_trips, 2)) AS model_error",
-        "sum(pow(actual_trips - coalesce(mean, 0), 2)) AS baseline_error",
+    before = F.col("pickup_day").between(first - timedelta(BASELINE_DAYS), first - timedelta(1))
+    daily_mean = (F.sum("trips") / BASELINE_DAYS).alias("daily_mean")
+    baseline = counts.where(before).groupBy("locationid").agg(daily_mean)
+    actual = F.col("actual_trips")
+    return forecast.join(baseline, "locationid", "left").agg(
+        F.sum((actual - F.col("predicted_trips")) ** 2).alias("model_error"),
+        F.sum((actual - F.coalesce("daily_mean", F.lit(0.0))) ** 2).alias("baseline_error"),
     )

@@ -1,14 +1,13 @@
 """The models over the tables of a data folder. Each logs its quality on the held-out rows."""
 
-from __future__ import annotations
-
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbline.functions.times import midnight
 from curbline.learning import clusters, forecast, trip_models
-from curbline.learning.trip_models import DURATION_MODEL, TIP_MODEL
 from curbline.schemas import SERVICES, YELLOW
 from curbline.sources.tables import read_trips, read_zones
 from curbline.storage import materialize
@@ -19,8 +18,8 @@ HELD_OUT_FROM = date(2020, 1, 1)
 
 
 def _split(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    earlier = f"pickup_datetime < TIMESTAMP_NTZ'{day}'"
-    return trips.where(earlier), trips.where(f"NOT {earlier}")
+    earlier = F.col("pickup_datetime") < midnight(day)
+    return trips.where(earlier), trips.where(~earlier)
 
 
 def trip_duration_model(
@@ -29,7 +28,8 @@ def trip_duration_model(
     """Learn yellow trip times from route, distance and time of day, and predict later trips."""
     trips = trip_models.timed_trips(read_trips(spark, data_dir, YELLOW))
     training, later = _split(trips, held_out_from)
-    predicted = materialize(DURATION_MODEL.predict(DURATION_MODEL.fit(training), later))
+    model = trip_models.duration_model()
+    predicted = materialize(model.predict(model.fit(training), later))
     log.info("Mean absolute error: %s.", trip_models.duration_errors(predicted, training).first())
     return predicted
 
@@ -40,8 +40,8 @@ def tip_likelihood_model(
     """Learn which yellow card trips leave a tip, and score later trips."""
     trips = trip_models.card_trips(read_trips(spark, data_dir, YELLOW))
     training, later = _split(trips, held_out_from)
-    scored = TIP_MODEL.predict(TIP_MODEL.fit(training), later)
-    scored = materialize(scored.drop("congestion_surcharge"))
+    model = trip_models.tip_model()
+    scored = materialize(model.predict(model.fit(training), later))
     log.info("Ranking quality: %s.", trip_models.ranking_quality(scored).first())
     return scored
 
@@ -56,11 +56,12 @@ def zone_demand_forecast(
     zones = read_zones(spark, data_dir)
     counts = forecast.zone_days(read_trips(spark, data_dir, YELLOW), zones)
     predicted = materialize(forecast.forecast_pickups(counts, zones, first, last))
-    log.info("Summed squared error: %s.", forecast.forecast_errors(predicted, counts, first).first())
+    errors = forecast.forecast_errors(predicted, counts, first)
+    log.info("Summed squared error: %s.", errors.first())
     return predicted
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Group zones by the shape of their daily demand."""
-    trips = read_trips(spark, data_dir, *SERVICES)
-    return clusters.cluster_profiles(clusters.hourly_profiles(trips, read_zones(spark, data_dir)), k)
+    trips, zones = read_trips(spark, data_dir, *SERVICES), read_zones(spark, data_dir)
+    return clusters.cluster_profiles(clusters.hourly_profiles(trips, zones), k)

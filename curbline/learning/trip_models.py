@@ -1,139 +1,154 @@
 """Generalized linear models of single trips: how long one takes, and whether it leaves a tip.
 
-Both have an effect per pickup zone, dropoff zone and time of day, and a curve over distance or
-fare. Trips are first grouped by those features. The fit then iterates over weighted groups, whose
-number levels off as the data grows, instead of over every trip.
+Zones and hours have too many values for an effect of their own each, so they enter as smoothed
+means of the outcome. A fit reads the trips twice: once for those means, and once to group trips
+with nearly equal features. The regression then iterates over the weighted groups, whose number
+levels off as the data grows.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.analytics.routes import PLAUSIBLE_SECONDS
 from curbline.functions.codes import CARD_PAYMENT
 from curbline.functions.numbers import finite
 from curbline.functions.times import seconds_between
-from curbline.operators.aggregates import aggregate, exact_percentiles
+from curbline.operators.percentiles import exact_percentiles
+from curbline.schemas import ROUTE
 from curbline.storage import materialize, scratch_folder
 
-# Zone ids below this number get an effect of their own; null and all others share one.
-_ZONE_SLOTS = 270
-_SCORE_DIGITS = 4
+log = logging.getLogger(__name__)
+
+LONGEST_PLAUSIBLE_MILES = 100
+
+# Ids beyond this are junk and count as one unknown zone, which bounds the size of a model.
+_HIGHEST_ZONE_ID = 10_000
+# A category with this many trips is judged half by its own and half by everyone's.
+_SMOOTHING_TRIPS = 8.0
+_EFFECT_STEP, _MEASURE_STEP = 0.05, 0.25
+_SCORE_STEPS = 10_000
 
 
 @dataclass(frozen=True)
 class TripModel:
-    """What a model predicts and from which features, all as SQL over a trip's columns.
+    """What a model predicts and from which features, as expressions over a trip's columns.
 
-    ``categories`` maps an expression to its number of values, which it gives counted from 0.
-    ``measure`` gets a quadratic curve. ``prior`` pulls the effect of a rare category toward none.
+    Each of the ``categories``, whole numbers from 0 or null, stands for the mean ``outcome`` of
+    its trips. ``measure`` gets a quadratic curve. ``guess`` is predicted if nothing was learnt.
     """
 
-    label: str
+    label: Column
     prediction: str
     family: str
     link: str
-    categories: Mapping[str, int]
-    measure: str
-    prior: float
+    categories: Sequence[Column]
+    outcome: Column
+    measure: Column
+    guess: float
 
     def fit(self, trips: DataFrame) -> PipelineModel:
-        """Learn from all the given trips."""
-        slots = self._slots()
-        groups = aggregate(
-            trips.selectExpr(*self._features(), f"{self.label} AS label"),
-            [*slots, "floor(measure * 2) AS band"],
-            measure="avg(measure)",
-            squared="avg(squared)",
-            label="avg(label)",
-            weight="double(count(*))",
+        """Learn from all the given trips. The result can be saved and loaded like any model."""
+        if trips.isEmpty():
+            log.warning("There are no trips to learn %s from.", self.prediction)
+            constant = f"SELECT *, double({self.guess}) AS {self.prediction} FROM __THIS__"
+            return PipelineModel([SQLTransformer(statement=constant)])
+
+        targets = {"label": self.label, "outcome": self.outcome}
+        rows = self._with_features(trips).withColumns(targets)
+        effects = [f"{name}_effect" for name in self._category_names()]
+        encoder = TargetEncoder(
+            inputCols=self._category_names(),
+            outputCols=effects,
+            labelCol="outcome",
+            targetType="continuous",
+            smoothing=_SMOOTHING_TRIPS,
+            handleInvalid="keep",
+        ).fit(rows)
+        assembler = VectorAssembler(inputCols=[*effects, "measure", "square"], outputCol="features")
+        regression = GeneralizedLinearRegression(
+            family=self.family,
+            link=self.link,
+            weightCol="trips",
+            predictionCol=self.prediction,
+            regParam=1e-4,
+            tol=0.01,
         )
         with scratch_folder(trips.sparkSession, "training") as scratch:
-            groups = materialize(groups, scratch / "groups")
-            total = groups.agg(F.sum("weight")).first()[0]
-            if not total:
-                raise ValueError("There are no trips to learn from.")
-            flags = [f"{slot}_flags" for slot in slots]
-            stages = [
-                OneHotEncoder(inputCols=list(slots), outputCols=flags, dropLast=False),
-                VectorAssembler(inputCols=[*flags, "measure", "squared"], outputCol="features"),
-                GeneralizedLinearRegression(
-                    family=self.family,
-                    link=self.link,
-                    weightCol="weight",
-                    predictionCol=self.prediction,
-                    regParam=self.prior / total,
-                    tol=0.05,
-                ),
-            ]
-            return Pipeline(stages=stages).fit(self._with_sizes(groups))
+            groups = materialize(_group_alike(encoder.transform(rows), effects), scratch / "groups")
+            return PipelineModel([encoder, assembler, regression.fit(assembler.transform(groups))])
 
     def predict(self, fitted: PipelineModel, trips: DataFrame) -> DataFrame:
         """The trips with the prediction as a last column."""
-        features = self._with_sizes(trips.selectExpr("*", *self._features()))
-        return fitted.transform(features).select(*trips.columns, self.prediction)
-
-    def _slots(self) -> dict[str, int]:
-        return {f"slot_{n}": size for n, size in enumerate(self.categories.values())}
-
-    def _features(self) -> list[str]:
-        slots = [f"{value} AS {slot}" for slot, value in zip(self._slots(), self.categories)]
-        return [*slots, f"{self.measure} AS measure", f"pow({self.measure}, 2) AS squared"]
-
-    def _with_sizes(self, rows: DataFrame) -> DataFrame:
-        """Declare each category's size, which spares the encoder a pass to find it."""
-        for slot, size in self._slots().items():
-            rows = rows.withMetadata(slot, {"ml_attr": {"type": "nominal", "num_vals": size}})
-        return rows
-
-
-_ZONE_CATEGORIES = {
-    f"if({location} > 0 AND {location} < {_ZONE_SLOTS}, {location}, 0)": _ZONE_SLOTS
-    for location in ("pulocationid", "dolocationid")
-}
-
-DURATION_MODEL = TripModel(
-    label="actual_seconds",
-    prediction="predicted_seconds",
-    family="gamma",
-    link="log",
-    categories={
-        **_ZONE_CATEGORIES,
-        "hour(pickup_datetime) + if(weekday(pickup_datetime) < 5, 0, 24)": 48,
-    },
-    measure="ln(trip_distance + 0.1)",
-    prior=10.0,
-)
-
-TIP_MODEL = TripModel(
-    label="double(tipped)",
-    prediction="tip_probability",
-    family="binomial",
-    link="logit",
-    categories={
-        **_ZONE_CATEGORIES,
-        "hour(pickup_datetime)": 24,
-        "CASE WHEN congestion_surcharge > 0 THEN 2 WHEN congestion_surcharge = 0 THEN 1 ELSE 0 END": 3,
-    },
-    measure="ln(least(fare_amount + 1, 200) / 12)",
-    prior=4.0,
-)
+        return fitted.transform(self._with_features(trips)).select(*trips.columns, self.prediction)
+
+    def _category_names(self) -> list[str]:
+        return [f"category_{index}" for index in range(len(self.categories))]
+
+    def _with_features(self, trips: DataFrame) -> DataFrame:
+        categories = dict(zip(self._category_names(), self.categories, strict=True))
+        curve = {"measure": self.measure, "square": self.measure * self.measure}
+        return trips.withColumns(categories | curve)
+
+
+def _group_alike(rows: DataFrame, effects: Sequence[str]) -> DataFrame:
+    steps = dict.fromkeys(effects, _EFFECT_STEP) | {"measure": _MEASURE_STEP}
+    cell = [F.floor(F.col(name) / step).alias(f"{name}_step") for name, step in steps.items()]
+    means = [F.avg(name).alias(name) for name in (*steps, "square", "label")]
+    return rows.groupBy(cell).agg(*means, F.count("*").alias("trips"))
+
+
+def _zones() -> list[Column]:
+    return [F.when(F.col(end).between(0, _HIGHEST_ZONE_ID), F.col(end)) for end in ROUTE]
+
+
+def duration_model() -> TripModel:
+    """Trip time from the distance, and from the usual pace of the zones and the hour."""
+    seconds, distance = F.col("actual_seconds"), F.col("trip_distance")
+    on_weekend = (F.weekday("pickup_datetime") >= 5).cast("int")
+    return TripModel(
+        label=seconds,
+        prediction="predicted_seconds",
+        family="gamma",
+        link="log",
+        categories=[*_zones(), F.hour("pickup_datetime") + on_weekend * 24],
+        # Getting in and out takes about as long as driving half a mile.
+        outcome=F.ln(seconds / (distance + 0.5)),
+        measure=F.ln(distance + 0.1),
+        guess=600.0,
+    )
+
+
+def tip_model() -> TripModel:
+    """The chance of a tip from the fare, and from how often the zones and the hour see one."""
+    tipped = F.col("tipped").cast("double")
+    return TripModel(
+        label=tipped,
+        prediction="tip_probability",
+        family="binomial",
+        link="logit",
+        categories=[*_zones(), F.hour("pickup_datetime")],
+        outcome=tipped,
+        # Fares beyond 200 dollars are mistyped and say nothing more.
+        measure=F.log1p(F.least("fare_amount", F.lit(200.0))),
+        guess=0.5,
+    )
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
     """The trips with a plausible distance and duration, with that as ``actual_seconds``."""
-    seconds = f"{seconds_between('pickup_datetime', 'dropoff_datetime')} AS actual_seconds"
+    distance = F.col("trip_distance")
+    seconds = seconds_between("pickup_datetime", "dropoff_datetime")
     return (
-        trips.where("trip_distance > 0 AND trip_distance <= 100")
-        .selectExpr("pickup_datetime", "pulocationid", "dolocationid", "trip_distance", seconds)
-        .where(F.col("actual_seconds").between(*PLAUSIBLE_SECONDS))
+        trips.where((distance > 0) & (distance <= LONGEST_PLAUSIBLE_MILES))
+        .where(seconds.between(*PLAUSIBLE_SECONDS))
+        .select("pickup_datetime", *ROUTE, distance, seconds.alias("actual_seconds"))
     )
 
 
@@ -142,26 +157,21 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
     The tip and the total are left out, so that no model can see what it is to predict.
     """
-    return trips.where(
-        f"payment_type = {CARD_PAYMENT} AND pickup_datetime IS NOT NULL"
-        f" AND {finite('fare_amount')} > 0 AND {finite('tip_amount')} >= 0"
-    ).selectExpr(
-        "pickup_datetime",
-        "pulocationid",
-        "dolocationid",
-        "fare_amount",
-        "congestion_surcharge",
-        "tip_amount > 0 AS tipped",
+    tip = finite("tip_amount")
+    return (
+        trips.where((F.col("payment_type") == CARD_PAYMENT) & F.isnotnull("pickup_datetime"))
+        .where((finite("fare_amount") > 0) & (tip >= 0))
+        .select("pickup_datetime", *ROUTE, "fare_amount", (tip > 0).alias("tipped"))
     )
 
 
 def duration_errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
     """One row: the mean absolute error of the model, and of always guessing the training median."""
-    durations = training.selectExpr("0 AS everything", "actual_seconds")
-    median = exact_percentiles(durations, ["everything"], "actual_seconds", {"median": 50})
-    return predicted.withColumn("median", median.select("median").scalar()).selectExpr(
-        "avg(abs(actual_seconds - predicted_seconds)) AS model_error",
-        "avg(abs(actual_seconds - median)) AS baseline_error",
+    median = exact_percentiles(training, [], "actual_seconds", {"median": 50}).select("median")
+    actual = F.col("actual_seconds")
+    return predicted.withColumn("median", median.scalar()).agg(
+        F.avg(F.abs(actual - F.col("predicted_seconds"))).alias("model_error"),
+        F.avg(F.abs(actual - F.col("median"))).alias("baseline_error"),
     )
 
 
@@ -170,10 +180,11 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
     Scores are counted at four decimals first, so no more than 10,001 rows are ever sorted.
     """
-    scores = aggregate(
-        scored,
-        [f"rint(tip_probability * 1e{_SCORE_DIGITS}) AS score"],
-        tipped="double(count_if(tipped))",
-        untipped="double(count_if(NOT tipped))",
-    ).selectExpr("*", "sum(untipped) OVER (ORDER BY score) - untipped / 2 AS beaten")
-    return scores.selectExpr("try_divide(sum(tipped * beaten), sum(tipped) * sum(untipped)) AS auc")
+    tipped, untipped = F.col("tipped"), F.col("untipped")
+    scores = scored.groupBy(F.rint(F.col("tip_probability") * _SCORE_STEPS).alias("score")).agg(
+        F.count_if(tipped).cast("double").alias("tipped"),
+        F.count_if(~tipped).cast("double").alias("untipped"),
+    )
+    beaten = F.sum(untipped).over(Window.orderBy("score")) - untipped / 2
+    auc = F.try_divide(F.sum(tipped * F.col("beaten")), F.sum(tipped) * F.sum(untipped))
+    return scores.withColumn("beaten", beaten).agg(auc.alias("auc"))

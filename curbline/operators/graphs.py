@@ -5,35 +5,39 @@ part of one pass, and Spark picks the next pass's join strategy from real sizes.
 until they converge.
 """
 
-from __future__ import annotations
-
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.operators.aggregates import aggregate
-from curbline.operators.joins import broadcast_if_small
+from curbline.operators.joins import broadcast_if_small, union_all
+from curbline.operators.partitions import gather_if_tiny
+from curbline.session import core_count
 from curbline.storage import Folder, materialize, new_folder
 
-_WALK_STEPS_PER_PASS = 8
-_NEGLIGIBLE_SAVING = 1e-12
+_WALK_STEPS_PER_PASS = 10
+# A path counts as improved only if it saves more than rounding could.
+_WORTHWHILE_COST_RATIO = 1 - 1e-12
 
 
 class _Passes:
     """Stores the result of each pass of an iteration, and discards the one it was built from."""
 
-    def __init__(self, like: DataFrame, purpose: str):
-        self._folder = Folder(like.sparkSession, new_folder(like.sparkSession, purpose))
-        self._numbers = count()
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Folder(spark, new_folder(spark, purpose))
+        self._count = 0
 
     def store(self, frame: DataFrame) -> DataFrame:
-        number = next(self._numbers)
-        stored = materialize(frame, self._folder / f"pass-{number}")
-        if number:
-            self._folder.discard(f"pass-{number - 1}")
+        self._count += 1
+        stored = materialize(frame, self._folder / f"pass-{self._count}")
+        if self._count > 1:
+            self._folder.discard(f"pass-{self._count - 1}")
         return stored
 
+    def store_and_measure(self, frame: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+        """Store a pass, and take an aggregate of its rows as they are written."""
+        observation = Observation()
+        stored = self.store(frame.observe(observation, measure.alias("measure")))
+        return stored, observation.get["measure"] or 0
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it is linked to, for all but those least nodes.
@@ -42,90 +46,107 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of the longest
     chain, and a hub's neighbours are reduced to their minimum, never gathered.
     """
-    passes = _Passes(edges, "components")
-    links = passes.store(
-        edges.where("src != dst")
-        .selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-        .distinct()
+    passes = _Passes(edges.sparkSession, "components")
+    links = (
+        gather_if_tiny(edges)
+        .where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     )
     while not _only_stars(links):
-        links = passes.store(_small_star(_large_star(links)))
-    return links.selectExpr("high AS node", "low AS component")
+        links = gather_if_tiny(passes.store(_small_star(_large_star(links))))
+    return links.toDF("node", "component")
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's own least neighbour."""
-    least = aggregate(links, ["high"], least="min(low)").toDF("low", "least")
-    return links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    onward = _least_neighbours(links).toDF("low", "least")
+    return links.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
-    least = aggregate(links, ["high"], least="min(low)")
-    return (
-        links.join(least, "high")
-        .selectExpr("if(low = least, high, low) AS high", "least AS low")
-        .distinct()
-    )
+    member = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    relinked = links.join(_least_neighbours(links), "high").select(member, "least")
+    return relinked.toDF("high", "low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = aggregate(ends, ["node"], unsettled="bool_or(is_high) AND count(*) > 1")
-    return nodes.where("unsettled").isEmpty()
+    ends = links.unpivot([], ["high", "low"], "end", "node")
+    unsettled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``cost`` from ``src`` to each other node ``dst`` that it can reach.
 
-    ``edges`` has one positive ``cost`` per pair and should be stored, as every pass reads it.
-    A pass extends only the paths that the pass before it improved.
+    ``edges`` has one positive ``cost`` per pair. A pass extends only the paths that the pass
+    before it improved, and only along edges that no detour has beaten so far.
     """
-    passes = _Passes(edges, "paths")
-    legs = edges.selectExpr("src AS dst", "dst AS onward", "cost AS leg_cost")
-    paths = edges.where("src != dst").selectExpr("src", "dst", "cost", "true AS improved")
-    while not paths.where("improved").isEmpty():
+    spark = edges.sparkSession
+    passes = _Passes(spark, "paths")
+    paths = edges.where(F.col("src") != F.col("dst")).select(
+        "src", "dst", "cost", F.lit(True).alias("improved"), F.lit(True).alias("is_edge")
+    )
+    cheaper = F.min("cost") < F.min("earlier") * _WORTHWHILE_COST_RATIO
+    improved = F.coalesce(cheaper, F.lit(True))
+    best_so_far = (
+        F.min("cost").alias("cost"),
+        improved.alias("improved"),
+        (F.bool_or("is_edge") & ~improved).alias("is_edge"),
+    )
+    improvements = None
+    while improvements != 0:
+        legs = paths.where("is_edge").select("src", "dst", "cost").toDF("via", "dst", "leg_cost")
+        # Each path fans out over a node's edges, so a small table is still work for every core.
+        fresh = paths.where("improved").repartition(core_count(spark), "src")
         extended = (
-            paths.where("improved")
-            .join(legs, "dst")
-            .where("src != onward")
-            .selectExpr("src", "onward AS dst", "cost + leg_cost AS cost", "NULL AS earlier")
+            fresh.withColumnRenamed("dst", "via")
+            .join(broadcast_if_small(legs), "via")
+            .where(F.col("src") != F.col("dst"))
+            .select("src", "dst", (F.col("cost") + F.col("leg_cost")).alias("cost"))
         )
-        known = paths.selectExpr("src", "dst", "cost", "cost AS earlier")
-        paths = passes.store(
-            aggregate(
-                known.union(extended),
-                ["src", "dst"],
-                cost="min(cost)",
-                improved=f"coalesce(min(cost) < min(earlier) * (1 - {_NEGLIGIBLE_SAVING}), true)",
-            )
+        candidates = union_all([paths.withColumn("earlier", F.col("cost")), extended])
+        paths, improvements = passes.store_and_measure(
+            candidates.groupBy("src", "dst").agg(*best_so_far), F.count_if("improved")
         )
-    return paths.drop("improved")
+    return paths.select("src", "dst", "cost")
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
     """Each ``node``'s long-run probability (``score``) in a random walk along weighted edges.
 
     With probability ``damping`` the walk follows an edge, chosen by ``weight``. Otherwise, and
-    always at a dead end, it jumps to any node. Passes end once one moves the scores by less than
-    ``tolerance`` in total.
+    always at a dead end, it jumps to any node. Passes end once a whole one moves the scores by
+    less than ``tolerance`` in total.
     """
-    passes = _Passes(edges, "ranks")
-    moves = broadcast_if_small(materialize(_walk_moves(nodes, edges, damping)))
-    scores, change = moves.where("src IS NULL").selectExpr("dst AS node", "chance AS score"), 1.0
+    passes = _Passes(edges.sparkSession, "ranks")
+    moves = materialize(_walk_moves(nodes, edges, damping))
+    scores = moves.where(F.isnull("src")).select("dst", "chance").toDF("node", "score")
+    moves, leaving = broadcast_if_small(moves), F.col("node").eqNullSafe(F.col("src"))
+    arriving = F.sum(F.col("score") * F.col("chance"))
+    change = 1.0
     while change > tolerance:
-        earlier = scores.selectExpr("node", "0D AS score", "score AS earlier")
+        earlier = scores.select("node", F.col("score").alias("earlier"))
+        scores = gather_if_tiny(scores)
         for _ in range(_WALK_STEPS_PER_PASS):
-            arrivals = scores.join(moves, F.expr("node <=> src"))
-            scores = aggregate(arrivals, ["dst AS node"], score="sum(score * chance)")
-        both = earlier.union(scores.selectExpr("node", "score", "0D"))
-        scores = passes.store(aggregate(both, ["node"], score="sum(score)", earlier="sum(earlier)"))
-        change = scores.selectExpr("coalesce(sum(abs(score - earlier)), 0D)").first()[0]
-    scores = scores.where("node IS NOT NULL")
-    return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+            scores = scores.join(moves, leaving).groupBy("dst").agg(arriving).toDF("node", "score")
+        compared = (
+            union_all([scores, earlier])
+            .groupBy("node")
+            .agg(F.sum("score").alias("score"), F.sum("earlier").alias("earlier"))
+        )
+        moved = F.sum(F.abs(F.col("score") - F.col("earlier")))
+        scores, change = passes.store_and_measure(compared, moved)
+    scores = scores.where(F.isnotnull("node"))
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.select("node", (F.col("score") / total).alias("score"))
 
 
 def _walk_moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -135,16 +156,13 @@ def _walk_moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame
     constant without a global sum after each step. It holds the walk back half the time, which
     stops a graph of dead ends from oscillating and leaves the nodes' proportions as they are.
     """
-    totals = aggregate(edges, ["src"], total="sum(weight)")
-    follow = edges.join(totals, "src").selectExpr(
-        "src", "dst", f"{damping}D * weight / total AS chance"
-    )
-    share = 0.5 / max(nodes.count(), 1)
-    jump = nodes.join(totals, F.expr("node = src"), "left").selectExpr(
-        f"""stack(3,
-            node, NULL, if(total IS NULL, 1D, 1 - {damping}D),
-            NULL, node, {share}D,
-            NULL, NULL, {share}D
-        )"""
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    follow = edges.join(totals, "src").select(
+        "src", "dst", (F.col("weight") / F.col("total") * damping).alias("chance")
     )
-    return follow.union(jump)
+    node, hub = F.col("src"), F.lit(None)
+    jump = F.when(F.isnull("total"), 1.0).otherwise(1 - damping)
+    share = 0.5 / nodes.agg(F.count("*")).scalar()
+    jumps = F.stack(F.lit(3), node, hub, jump, hub, node, F.col("share"), hub, hub, F.col("share"))
+    starts = nodes.toDF("src").join(totals, "src", "left").withColumn("share", share)
+    return follow.union(starts.select(jumps))

@@ -1,13 +1,11 @@
 """Operators on spans of time. Neither compares spans pair by pair."""
 
-from __future__ import annotations
-
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from curbline.functions.times import day_of, interval, to_instant
-from curbline.operators.aggregates import aggregate
+from curbline.functions.times import day_of, epoch_seconds, midnight
 
 
 def daily_peak_overlap(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -19,24 +17,31 @@ def daily_peak_overlap(spans: DataFrame, key: str, start: str, end: str) -> Data
     the new day begins. Days are then independent, and because steps are summed per instant before
     the shuffle, a day's running total covers at most one row for each second.
     """
-    midnight = f"CAST({day_of(end)} AS TIMESTAMP_NTZ)"
-    steps = spans.selectExpr(
-        key,
-        f"""stack(3,
-            {start}, 1, true,
-            {end}, -1, false,
-            CASE WHEN {midnight} > {start} THEN {midnight} END, 1, false
-        ) AS (instant, step, is_start)""",
-    ).where("instant IS NOT NULL")
-    levels = (
-        aggregate(steps, [key, "instant"], step="sum(step)", is_start="bool_or(is_start)")
-        .selectExpr("*", f"{day_of('instant')} AS day")
-        .selectExpr("*", f"sum(step) OVER (PARTITION BY day, {key} ORDER BY instant) AS level")
+    new_day = midnight(day_of(end))
+    starts = (F.col(start), F.lit(1), F.lit(True))
+    ends = (F.col(end), F.lit(-1), F.lit(False))
+    carries = (F.when(new_day > F.col(start), new_day), F.lit(1), F.lit(False))
+    events = F.stack(F.lit(3), *starts, *ends, *carries).alias("instant", "step", "is_start")
+    steps = (
+        spans.select(key, events)
+        .where(F.isnotnull("instant"))
+        .groupBy("instant", key)
+        .agg(F.sum("step").alias("step"), F.bool_or("is_start").alias("is_start"))
+        .withColumn("day", day_of("instant"))
+    )
+    so_far = (
+        Window.partitionBy("day", key)
+        .orderBy("instant")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    best = aggregate(
-        levels.where("is_start"), ["day", key], best="min(struct(-level AS depth, instant))"
+    highest_then_earliest = F.struct(F.negative("level"), "instant")
+    return (
+        steps.withColumn("level", F.sum("step").over(so_far))
+        .where("is_start")
+        .groupBy("day", key)
+        .agg(F.max("level").alias("peak"), F.min(highest_then_earliest)["instant"].alias("peak_at"))
+        .select(key, "day", "peak", "peak_at")
     )
-    return best.selectExpr(key, "day", "-best.depth AS peak", "best.instant AS peak_at")
 
 
 def join_close_spans(
@@ -50,13 +55,16 @@ def join_close_spans(
     Spans that start in the same gap-long slot always belong together, so they are combined before
     the shuffle. A key then has at most one row per slot, however many events it has.
     """
-    slot = f"floor(unix_seconds({to_instant(start)}) / {int(max_gap.total_seconds())}) AS slot"
-    extent = {start: f"min({start})", end: f"max({end})", weight: f"sum({weight})"}
-    in_order = f"PARTITION BY {key} ORDER BY slot"
-    reach = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = (
-        aggregate(spans, [key, slot], **extent)
-        .selectExpr("*", f"{start} > {reach} + {interval(max_gap)} AS after_gap")
-        .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS run")
+    slot = F.floor(epoch_seconds(start) / max_gap.total_seconds()).alias("slot")
+    extent = (F.min(start).alias(start), F.max(end).alias(end), F.sum(weight).alias(weight))
+    in_order = Window.partitionBy(key).orderBy("slot")
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.groupBy(key, slot)
+        .agg(*extent)
+        .withColumn("after_gap", F.col(start) > reach + max_gap)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(key, "run")
+        .agg(*extent)
+        .drop("run")
     )
-    return aggregate(numbered, [key, "run"], **extent).drop("run")

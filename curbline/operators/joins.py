@@ -1,6 +1,7 @@
-"""Size-checked broadcasts, and the joins between trips and zones."""
+"""Unions, size-checked broadcasts, and the joins between trips and zones."""
 
-from __future__ import annotations
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ BROADCAST_LIMIT_BYTES = 8 << 20
 UNKNOWN_BOROUGH = "Unknown"
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping repeats; a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a join side for broadcast if it is known to be small.
 
@@ -24,14 +30,9 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     return F.broadcast(stored) if estimated_bytes(stored) <= limit_bytes else stored
 
 
-def is_known_borough(borough: str) -> str:
-    """An SQL test for a borough that is neither null nor the lookup's placeholder."""
-    return f"coalesce({borough} != '{UNKNOWN_BOROUGH}', false)"
-
-
 def known_zones(zones: DataFrame) -> DataFrame:
-    """The zones that lie in a known borough."""
-    return zones.where(is_known_borough("borough"))
+    """The zones whose borough is neither null nor the lookup's placeholder."""
+    return zones.where(F.col("borough") != UNKNOWN_BOROUGH)
 
 
 def join_zones(trips: DataFrame, zones: DataFrame, how: str = "inner", **roles: str) -> DataFrame:
@@ -39,18 +40,16 @@ def join_zones(trips: DataFrame, zones: DataFrame, how: str = "inner", **roles:
 
     For example ``join_zones(trips, zones, "left", pickup="pulocationid")``.
     """
-    zones = broadcast_if_small(zones)
+    zones = broadcast_if_small(zones.select("locationid", "borough", "zone"))
     for role, location in roles.items():
-        named = zones.selectExpr(
-            "locationid AS _zone_id", f"borough AS {role}_borough", f"zone AS {role}_zone"
-        )
-        trips = trips.join(named, F.expr(f"{location} = _zone_id"), how).drop("_zone_id")
+        named = zones.toDF("_zone_id", f"{role}_borough", f"{role}_zone")
+        trips = trips.join(named, F.col(location) == F.col("_zone_id"), how).drop("_zone_id")
     return trips
 
 
 def within_zones(trips: DataFrame, zones: DataFrame, *locations: str) -> DataFrame:
     """The rows in which every given location column names one of the zones."""
-    ids = broadcast_if_small(zones.selectExpr("locationid AS _zone_id"))
+    ids = broadcast_if_small(zones.select("locationid").toDF("_zone_id"))
     for location in locations:
-        trips = trips.join(ids, F.expr(f"{location} = _zone_id"), "left_semi")
+        trips = trips.join(ids, F.col(location) == F.col("_zone_id"), "left_semi")
     return trips

@@ -4,8 +4,6 @@ An order is a sequence of column names, which sort ascending, and sort columns s
 ``F.desc("trips")``. Nulls come last either way.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +25,7 @@ def top_k_per_group(
     a hot key. List the most varied key first: sorting compares that one fastest.
     """
     window = Window.partitionBy(*keys).orderBy(*_sort_columns(order))
-    return frame.withColumn(place, F.row_number().over(window)).where(f"{place} <= {k}")
+    return frame.withColumn(place, F.row_number().over(window)).where(F.col(place) <= k)
 
 
 def keep_first(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -1,20 +1,18 @@
 """Build the warehouse: publish each model as a view or table, then test them."""
 
-from __future__ import annotations
-
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbline.plans.data_tests import grade_models
+from curbline.operators.joins import union_all
+from curbline.plans.data_tests import grade_models, log_grades
 from curbline.plans.facts import for_hire_facts, taxi_facts, typed_zone_lookup, zone_dimension
 from curbline.plans.marts import REVENUE_MART, zone_revenue_by_month
 from curbline.plans.staging import stage_for_hire_trips, stage_taxi_trips
-from curbline.quality.checks import ERROR, PASS, WARN
-from curbline.schemas import FHV, GREEN, YELLOW, Service
+from curbline.schemas import FHV, GREEN, YELLOW
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.tables import as_trips
 
@@ -23,7 +21,8 @@ log = logging.getLogger(__name__)
 VIEW, TABLE = "view", "table"
 TEST_RESULTS = "test_results"
 
-_LOG_LEVELS = {PASS: logging.INFO, WARN: logging.WARNING, ERROR: logging.ERROR}
+RawTables = Callable[[str], DataFrame]
+"""Gives a raw table by name, as ``spark.table`` does."""
 
 
 @dataclass(frozen=True)
@@ -37,20 +36,20 @@ class Model:
     row_cap: int | None = None
 
 
-def _staging_view(raw: DataFrame, service: Service) -> DataFrame:
-    return stage_taxi_trips(as_trips(raw, service)).drop("service_type")
+def _staged_green(raw: DataFrame) -> DataFrame:
+    return stage_taxi_trips(as_trips(raw, GREEN)).drop("service_type")
+
+
+def _staged_yellow(raw: DataFrame) -> DataFrame:
+    return stage_taxi_trips(as_trips(raw, YELLOW)).drop("service_type")
 
 
 def _trip_facts(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
     return taxi_facts(as_trips(green, GREEN).union(as_trips(yellow, YELLOW)), zones)
 
 
-STAGED_GREEN = Model(
-    "stg_green_tripdata", VIEW, (GREEN.table,), partial(_staging_view, service=GREEN), row_cap=100
-)
-STAGED_YELLOW = Model(
-    "stg_yellow_tripdata", VIEW, (YELLOW.table,), partial(_staging_view, service=YELLOW), 100
-)
+STAGED_GREEN = Model("stg_green_tripdata", VIEW, (GREEN.table,), _staged_green, row_cap=100)
+STAGED_YELLOW = Model("stg_yellow_tripdata", VIEW, (YELLOW.table,), _staged_yellow, row_cap=100)
 STAGED_FHV = Model("stg_fhv_tripdata", VIEW, (FHV.table,), stage_for_hire_trips, row_cap=10_000)
 STAGING = (STAGED_GREEN, STAGED_YELLOW, STAGED_FHV)
 
@@ -64,17 +63,43 @@ MODELS = (
     Model(REVENUE_MART, TABLE, ("fact_trips",), zone_revenue_by_month),
 )
 
-RawTables = Callable[[str], DataFrame]
-"""Gives a raw table by name, as ``spark.table`` does."""
+
+@dataclass(frozen=True)
+class Build:
+    """The published models by name, their test results, and whether no test ended in an error."""
+
+    models: dict[str, DataFrame]
+    test_results: DataFrame | None
+    passed: bool
+
+    def summary(self) -> DataFrame:
+        """One row per built ``model``: how it is ``materialized``, and its ``row_count``."""
+        return union_all(
+            self._row_count(model).select(
+                F.lit(model.name).alias("model"),
+                F.lit(model.materialized).alias("materialized"),
+                "row_count",
+            )
+            for model in MODELS
+            if model.name in self.models
+        )
+
+    def _row_count(self, model: Model) -> DataFrame:
+        if model.materialized == TABLE:
+            return self.models[model.name].agg(F.count("*").alias("row_count"))
+        # The tests have counted each view; counting it again would deduplicate the trips again.
+        tested = self.test_results.where(F.col("model") == model.name)
+        return tested.agg(F.max("rows_checked").alias("row_count"))
 
 
 def publish_view(model: Model, raw: RawTables, test_run: bool = False) -> DataFrame:
     """Publish a staging model as a view of the session; ``test_run`` caps its rows."""
-    rows = model.define(*map(raw, model.inputs))
-    if test_run:
-        rows = rows.limit(model.row_cap)
-    rows.createOrReplaceTempView(model.name)
-    return rows
+    return _as_view(model, model.define(*map(raw, model.inputs)), test_run)
+
+
+def define_models(raw: RawTables) -> dict[str, DataFrame]:
+    """All models by name, as lazy frames: nothing is published or stored."""
+    return _compose(raw, None, lambda _model, rows: rows)
 
 
 def build_models(
@@ -82,20 +107,42 @@ def build_models(
     raw: RawTables,
     select: Collection[str] | None = None,
     test_run: bool = False,
-) -> dict[str, DataFrame]:
-    """Build all models, or the selected ones with those they read, and return them by name."""
-    built: dict[str, DataFrame] = {}
+) -> Build:
+    """Build all models, or the selected ones with those they read, and then run their tests.
 
-    def resolve(name: str) -> DataFrame:
-        return built[name] if name in built else raw(name)
+    The results are logged and stored as ``test_results``. A failed test stops nothing.
+    """
 
-    for model in _with_inputs(select):
+    def publish(model: Model, rows: DataFrame) -> DataFrame:
+        log.info("Building %s %s.", model.materialized, model.name)
         if model.materialized == VIEW:
-            built[model.name] = publish_view(model, resolve, test_run)
-        else:
-            rows = model.define(*map(resolve, model.inputs))
-            built[model.name] = warehouse.replace_table(model.name, rows)
-        log.info("Built %s %s.", model.materialized, model.name)
+            return _as_view(model, rows, test_run)
+        return warehouse.replace_table(model.name, rows)
+
+    models = _compose(raw, select, publish)
+    report = grade_models(models, raw("zone_lookup"))
+    if report is None:
+        return Build(models, test_results=None, passed=True)
+    results = warehouse.replace_table(TEST_RESULTS, report)
+    return Build(models, results, passed=log_grades(results))
+
+
+def _as_view(model: Model, rows: DataFrame, test_run: bool) -> DataFrame:
+    if test_run:
+        rows = rows.limit(model.row_cap)
+    rows.createOrReplaceTempView(model.name)
+    return rows
+
+
+def _compose(
+    raw: RawTables,
+    select: Collection[str] | None,
+    publish: Callable[[Model, DataFrame], DataFrame],
+) -> dict[str, DataFrame]:
+    built: dict[str, DataFrame] = {}
+    for model in _with_inputs(select):
+        inputs = [built[name] if name in built else raw(name) for name in model.inputs]
+        built[model.name] = publish(model, model.define(*inputs))
     return built
 
 
@@ -108,20 +155,3 @@ def _with_inputs(select: Collection[str] | None) -> list[Model]:
         if model.name in wanted:
             wanted.update(model.inputs)
     return [model for model in MODELS if model.name in wanted]
-
-
-def run_model_tests(
-    warehouse: Warehouse, models: Mapping[str, DataFrame], zone_lookup: DataFrame
-) -> bool:
-    """Test the models, store and log the results, and tell whether all stayed short of an error."""
-    report = grade_models(models, zone_lookup)
-    if report is None:
-        return True
-    results = warehouse.replace_table(TEST_RESULTS, report).collect()
-    for result in results:
-        log.log(
-            _LOG_LEVELS[result.status],
-            "%(status)s: %(test_name)s on %(model)s.%(column_name)s, %(failures)d failures.",
-            result.asDict(),
-        )
-    return all(result.status != ERROR for result in results)

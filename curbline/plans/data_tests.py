@@ -1,16 +1,17 @@
 """The data tests declared on the warehouse models."""
 
-from __future__ import annotations
-
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbline.functions.codes import PAYMENT_TYPES
-from curbline.functions.text import literal
+from curbline.operators.joins import union_all
 from curbline.plans.marts import REVENUE_MART
 from curbline.quality.checks import (
     ERROR,
+    PASS,
     WARN,
     AcceptedValues,
     Check,
@@ -19,10 +20,13 @@ from curbline.quality.checks import (
     Unique,
     run_checks,
 )
-from curbline.sources.tables import union_all
+
+log = logging.getLogger(__name__)
 
 KNOWN_PAYMENT_TYPE = AcceptedValues("payment_type", tuple(PAYMENT_TYPES))
 
+_LOG_LEVELS = {PASS: logging.INFO, WARN: logging.WARNING, ERROR: logging.ERROR}
+
 
 def declared_tests(zone_lookup: DataFrame) -> dict[str, list[Check]]:
     """Each model's tests. ``test.violations(model)`` gives the rows that break one."""
@@ -48,8 +52,36 @@ def declared_tests(zone_lookup: DataFrame) -> dict[str, list[Check]]:
 def grade_models(models: Mapping[str, DataFrame], zone_lookup: DataFrame) -> DataFrame | None:
     """The ``run_checks`` report of every given model that has tests; None if none has."""
     reports = [
-        run_checks(models[name], tests).selectExpr(f"{literal(name)} AS model", "*")
+        run_checks(models[name], tests).select(F.lit(name).alias("model"), "*")
         for name, tests in declared_tests(zone_lookup).items()
         if name in models
     ]
     return union_all(reports) if reports else None
+
+
+def violating_rows(models: Mapping[str, DataFrame], zone_lookup: DataFrame) -> DataFrame:
+    """Every row that breaks a test, as JSON in ``failing_row``, once for each test it breaks."""
+    return union_all(
+        test.violations(models[name]).select(
+            F.lit(name).alias("model"),
+            F.lit(test.column).alias("column_name"),
+            F.lit(test.name).alias("test_name"),
+            F.col(test.column).cast("string").alias("failing_value"),
+            F.to_json(F.struct("*")).alias("failing_row"),
+        )
+        for name, tests in declared_tests(zone_lookup).items()
+        if name in models
+        for test in tests
+    )
+
+
+def log_grades(report: DataFrame) -> bool:
+    """Log each line of a ``grade_models`` report, and tell whether none is an error."""
+    grades = report.collect()
+    for grade in grades:
+        log.log(
+            _LOG_LEVELS[grade.status],
+            "%(status)s: %(test_name)s on %(model)s.%(column_name)s, %(failures)d failures.",
+            grade.asDict(),
+        )
+    return all(grade.status != ERROR for grade in grades)

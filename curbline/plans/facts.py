@@ -1,8 +1,7 @@
 """The zone dimension, and the trips whose two ends lie in known zones."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbline.functions.numbers import to_integer
 from curbline.operators.joins import join_zones, known_zones
@@ -23,14 +22,13 @@ _ENDS = (
 
 def typed_zone_lookup(lookup: DataFrame) -> DataFrame:
     """The zone lookup with its declared column types, whatever it was read from."""
-    return lookup.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in ZONES.items()))
+    return lookup.select(*(F.col(name).cast(kind).alias(name) for name, kind in ZONES.items()))
 
 
 def zone_dimension(lookup: DataFrame) -> DataFrame:
     """The zones, with the outer boroughs' service zone named after the green cabs that serve it."""
-    return lookup.selectExpr(
-        "locationid", "borough", "zone", "replace(service_zone, 'Boro', 'Green') AS service_zone"
-    )
+    service_zone = F.replace("service_zone", F.lit("Boro"), F.lit("Green"))
+    return lookup.select("locationid", "borough", "zone", service_zone.alias("service_zone"))
 
 
 def _between_known_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def _between_known_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 def taxi_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """The trip fact table, from staged taxi trips with their ``service_type``."""
-    return _between_known_zones(staged, zones).selectExpr(
+    return _between_known_zones(staged, zones).select(
         "tripid",
         "vendorid",
         "service_type",
@@ -60,10 +58,10 @@ def taxi_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 def for_hire_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """The for-hire fact table. A trip that is not marked as shared gets ``is_shared`` 0."""
-    return _between_known_zones(staged, zones).selectExpr(
+    return _between_known_zones(staged, zones).select(
         "tripid",
         "dispatching_base_num",
-        f"coalesce({to_integer('is_shared')}, 0) AS is_shared",
+        F.coalesce(to_integer("is_shared"), F.lit(0)).alias("is_shared"),
         "affiliated_base_number",
         *_ENDS,
     )
@@ -73,7 +71,7 @@ def fact_rows(trips: DataFrame, zones: DataFrame, through: str = "total_amount")
     """The trips of ``taxi_facts`` straight from raw trips, for reports that only aggregate them.
 
     Columns keep their raw names and types and end at ``through``, as in ``unique_taxi_trips``.
-    That spares a hash and nine decimal conversions for every trip.
+    That spares nine decimal conversions for every trip.
     """
     return join_zones(
         unique_taxi_trips(trips, through),

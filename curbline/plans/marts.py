@@ -1,57 +1,55 @@
 """Monthly summaries of the facts, and their incremental refresh."""
 
-from __future__ import annotations
-
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.numbers import exact_sum
-from curbline.functions.times import month_of, month_start
-from curbline.operators.aggregates import aggregate
+from curbline.functions.times import month_start
+from curbline.operators.joins import union_all
 from curbline.plans.facts import fact_rows
 from curbline.plans.staging import CHARGES
-from curbline.sinks.snapshots import SnapshotTable
+from curbline.session import core_count
+from curbline.sinks.snapshots import Slices, SnapshotTable
 from curbline.sinks.warehouse import Warehouse
-from curbline.sources.tables import union_all
 
 REVENUE_MART = "dm_monthly_zone_revenue"
 
+_REVENUE_COLUMNS = {
+    amount: f"revenue_monthly_{'fare' if amount == 'fare_amount' else amount}"
+    for amount in (*CHARGES, "total_amount")
+}
+
 
 def zone_revenue_by_month(facts: DataFrame) -> DataFrame:
     """Exact revenue, trips and averages per pickup zone name, month and service.
 
     ``facts`` is the fact table or ``fact_rows``; both give the same result.
     """
-    kinds = dict(facts.dtypes)
-
-    def total(name: str) -> str:
-        return exact_sum(name) if kinds[name] == "double" else f"sum({name})"
-
-    revenue = {
-        f"revenue_monthly_{'fare' if name == 'fare_amount' else name}": total(name)
-        for name in (*CHARGES, "total_amount")
-    }
-    return aggregate(
-        facts,
-        [
-            "pickup_zone AS revenue_zone",
-            f"{month_start('pickup_datetime')} AS revenue_month",
-            "service_type",
-        ],
-        **revenue,
-        total_monthly_trips="count(*)",
-        avg_monthly_passenger_count="avg(passenger_count)",
-        avg_monthly_trip_distance=f"double({total('trip_distance')}) / count(trip_distance)",
+    total = exact_sum if dict(facts.dtypes)["total_amount"] == "double" else F.sum
+    mean_distance = total("trip_distance").cast("double") / F.count("trip_distance")
+    return facts.groupBy(
+        F.col("pickup_zone").alias("revenue_zone"),
+        month_start("pickup_datetime").alias("revenue_month"),
+        "service_type",
+    ).agg(
+        *(total(amount).alias(name) for amount, name in _REVENUE_COLUMNS.items()),
+        F.count("*").alias("total_monthly_trips"),
+        F.avg("passenger_count").alias("avg_monthly_passenger_count"),
+        mean_distance.alias("avg_monthly_trip_distance"),
     )
 
 
 def trips_by_month(*facts: DataFrame) -> DataFrame:
     """Trips per pickup month and service, over fact tables that have a ``service_type``."""
-    trips = union_all(table.select("pickup_datetime", "service_type") for table in facts)
-    month = f"{month_start('pickup_datetime')} AS trip_month"
-    return aggregate(trips, [month, "service_type"], trips="count(*)")
+    return (
+        union_all(table.select("pickup_datetime", "service_type") for table in facts)
+        .groupBy(month_start("pickup_datetime").alias("trip_month"), "service_type")
+        .agg(F.count("*").alias("trips"))
+    )
+
+
+def _service_month(time: str) -> Column:
+    return F.concat_ws("_", "service_type", F.year(time), F.month(time))
 
 
 class RevenueMart:
@@ -60,14 +58,12 @@ class RevenueMart:
     Its ``refreshed`` column tells the rows that a refresh wrote from those of the last rebuild.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = REVENUE_MART):
-        service_month = "concat_ws('_', service_type, date(revenue_month))"
-        self.table = SnapshotTable(warehouse, name, slice_by=service_month)
+    def __init__(self, warehouse: Warehouse, name: str = f"{REVENUE_MART}_incremental"):
+        self.table = SnapshotTable(warehouse, name, slice_by=_service_month("revenue_month"))
 
     def rebuild(self, trips: DataFrame, zones: DataFrame) -> None:
         """Compute every month from raw trips."""
-        mart = zone_revenue_by_month(fact_rows(trips, zones))
-        self.table.replace(mart.withColumn("refreshed", F.lit(False)))
+        self._store(trips, zones, months=None)
 
     def refresh(self, trips: DataFrame, delivered: DataFrame, zones: DataFrame) -> None:
         """Recompute the pickup months that ``delivered``, the new part of ``trips``, touches.
@@ -76,17 +72,12 @@ class RevenueMart:
         month is replaced whole rather than added to. Duplicates share their pickup time, so no
         other month is affected.
         """
-        pickup_month = F.expr(month_of("pickup_datetime"))
-        months = defaultdict(list)
-        for service, month in delivered.select("service_type", pickup_month).distinct().collect():
-            months[service].append(month)
-
-        touched, slices = F.lit(False), set()
-        for service, values in months.items():
-            dated = pickup_month.isin([month for month in values if month])
-            undated = F.isnull("pickup_datetime") & (None in values)
-            touched |= (F.col("service_type") == service) & (dated | undated)
-            slices |= {f"{service}_{month}" if month else service for month in values}
-
-        mart = zone_revenue_by_month(fact_rows(trips.where(touched), zones))
-        self.table.replace(mart.withColumn("refreshed", F.lit(True)), slices)
+        month = _service_month("pickup_datetime")
+        touched = {row[0] for row in delivered.select(month).distinct().collect()}
+        self._store(trips.where(month.isin(touched)), zones, touched)
+
+    def _store(self, trips: DataFrame, zones: DataFrame, months: Slices) -> None:
+        mart = zone_revenue_by_month(fact_rows(trips, zones))
+        # A month has one row per zone, so it makes one small file.
+        by_month = mart.repartition(core_count(mart.sparkSession), "service_type", "revenue_month")
+        self.table.replace(by_month.withColumn("refreshed", F.lit(months is not None)), months)

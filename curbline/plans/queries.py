@@ -1,42 +1,45 @@
 """The warehouse models over the tables of a data folder."""
 
-from __future__ import annotations
-
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbline.plans import build, facts, marts
-from curbline.plans.data_tests import grade_models
+from curbline.operators.joins import union_all
+from curbline.plans import build, data_tests, facts, marts
 from curbline.plans.staging import stage_for_hire_trips, stage_taxi_trips
 from curbline.schemas import FHV, TAXIS
 from curbline.sinks.warehouse import Warehouse
-from curbline.sources.tables import as_trips, read_table, read_trips, read_zones, union_all
+from curbline.sources.tables import as_trips, read_table, read_trips, read_zones
+
 
-REFRESH_FROM = "2020-07-01"
+def _raw_tables(spark: SparkSession, data_dir: str) -> build.RawTables:
+    return partial(read_table, spark, data_dir)
 
 
 def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of clean, deduplicated green trips."""
-    return build.publish_view(build.STAGED_GREEN, partial(read_table, spark, data_dir))
+    return build.publish_view(build.STAGED_GREEN, _raw_tables(spark, data_dir))
 
 
 def stage_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of clean, deduplicated yellow trips, in the same layout as green ones."""
-    return build.publish_view(build.STAGED_YELLOW, partial(read_table, spark, data_dir))
+    return build.publish_view(build.STAGED_YELLOW, _raw_tables(spark, data_dir))
 
 
 def stage_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of the for-hire trips of 2019."""
-    return build.publish_view(build.STAGED_FHV, partial(read_table, spark, data_dir))
+    return build.publish_view(build.STAGED_FHV, _raw_tables(spark, data_dir))
 
 
 def staging_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging views capped for quick development runs, and count their rows."""
-    raw = partial(read_table, spark, data_dir)
     return union_all(
-        build.publish_view(model, raw, test_run=True).selectExpr(
-            f"'{model.name}' AS model", f"{model.row_cap}L AS row_cap", "count(*) AS row_count"
+        build.publish_view(model, _raw_tables(spark, data_dir), test_run=True).agg(
+            F.lit(model.name).alias("model"),
+            F.lit(model.row_cap).cast("bigint").alias("row_cap"),
+            F.count("*").alias("row_count"),
         )
         for model in build.STAGING
     )
@@ -44,9 +47,8 @@ def staging_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the zone lookup as a table and build the zone dimension from it."""
-    warehouse = Warehouse.for_run(spark, "zones")
-    raw = partial(read_table, spark, data_dir)
-    return build.build_models(warehouse, raw, select=["dim_zones"])["dim_zones"]
+    warehouse, raw = Warehouse.for_run(spark, "zones"), _raw_tables(spark, data_dir)
+    return build.build_models(warehouse, raw, select=["dim_zones"]).models["dim_zones"]
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +67,10 @@ def fact_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the main mart: revenue, trips and averages per zone, month and service."""
-    warehouse, zones = Warehouse.for_run(spark, "revenue"), read_zones(spark, data_dir)
-    rows = marts.zone_revenue_by_month(facts.fact_rows(read_trips(spark, data_dir, *TAXIS), zones))
-    mart = warehouse.replace_table(marts.REVENUE_MART, rows)
-    build.run_model_tests(warehouse, {marts.REVENUE_MART: mart}, zones)
+    trips, zones = read_trips(spark, data_dir, *TAXIS), read_zones(spark, data_dir)
+    rows = marts.zone_revenue_by_month(facts.fact_rows(trips, zones))
+    mart = Warehouse.for_run(spark, "revenue").replace_table(marts.REVENUE_MART, rows)
+    data_tests.log_grades(data_tests.grade_models({marts.REVENUE_MART: mart}, zones))
     return mart
 
 
@@ -82,34 +84,31 @@ def monthly_trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared data tests and grade each as pass, warn or error."""
-    raw, zones = partial(read_table, spark, data_dir), read_zones(spark, data_dir)
-    models = {model.name: model.define(*map(raw, model.inputs)) for model in build.STAGING}
-    trips = read_trips(spark, data_dir, *TAXIS)
-    models[marts.REVENUE_MART] = marts.zone_revenue_by_month(facts.fact_rows(trips, zones))
-    return grade_models(models, zones)
+    models = build.define_models(_raw_tables(spark, data_dir))
+    return data_tests.grade_models(models, read_zones(spark, data_dir)).drop("rows_checked")
+
+
+def model_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that break the declared data tests, so that they can be followed up."""
+    models = build.define_models(_raw_tables(spark, data_dir))
+    return data_tests.violating_rows(models, read_zones(spark, data_dir))
 
 
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the whole warehouse, and count the rows of each model."""
     warehouse = Warehouse.for_run(spark, "models")
-    built = build.build_models(warehouse, partial(read_table, spark, data_dir))
-    build.run_model_tests(warehouse, built, built["taxi_zone_lookup"])
-    return union_all(
-        built[model.name].selectExpr(
-            f"'{model.name}' AS model",
-            f"'{model.materialized}' AS materialized",
-            "count(*) AS row_count",
-        )
-        for model in build.MODELS
-    )
+    return build.build_models(warehouse, _raw_tables(spark, data_dir)).summary()
 
 
-def incremental_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart from the deliveries before July 2020, then refresh it with the later ones."""
+def incremental_revenue_refresh(
+    spark: SparkSession, data_dir: str, refresh_from: date = date(2020, 7, 1)
+) -> DataFrame:
+    """Build the mart from the earlier deliveries, then refresh it with the later ones."""
     trips, zones = read_trips(spark, data_dir, *TAXIS), read_zones(spark, data_dir)
+    is_new = F.col("file_month") >= refresh_from
     mart = marts.RevenueMart(Warehouse.for_run(spark, "refresh"))
-    mart.rebuild(trips.where(f"file_month < DATE'{REFRESH_FROM}'"), zones)
-    mart.refresh(trips, trips.where(f"file_month >= DATE'{REFRESH_FROM}'"), zones)
+    mart.rebuild(trips.where(~is_new), zones)
+    mart.refresh(trips, trips.where(is_new), zones)
     return mart.table.read().select(
         "revenue_zone",
         "revenue_month",

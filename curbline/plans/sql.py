@@ -28,7 +28,7 @@ FROM ({TAXI_TRIPS})
 """
 
 STAGED_TRIPS = f"""
-SELECT md5('=' || vendorid || '|' || coalesce('=' || pickup_datetime, '-')) AS tripid,
+SELECT concat(pickup_datetime, '|', vendorid) AS tripid,
        vendorid, ratecodeid, pulocationid AS pickup_locationid, dolocationid AS dropoff_locationid,
        pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count,
        trip_distance::DECIMAL(38,9) AS trip_distance, trip_type,
@@ -46,9 +46,8 @@ STAGE_GREEN_TRIPS = _STAGED_SERVICE + "'Green'"
 STAGE_YELLOW_TRIPS = _STAGED_SERVICE + "'Yellow'"
 
 STAGE_FHV_TRIPS = """
-SELECT md5(coalesce('=' || replace(dispatching_base_num, '|', '||'), '-')
-           || '|=' || pickup_datetime) AS tripid,
-       dispatching_base_num, try_cast(sr_flag AS DECIMAL(38,9)) AS is_shared, affiliated_base_number,
+SELECT concat(pickup_datetime, '|' || dispatching_base_num) AS tripid, dispatching_base_num,
+       try_cast(sr_flag AS DECIMAL(38,9)) AS is_shared, affiliated_base_number,
        pulocationid AS pickup_locationid, dolocationid AS dropoff_locationid,
        pickup_datetime, dropoff_datetime
 FROM fhv_tripdata WHERE year(pickup_datetime) = 2019

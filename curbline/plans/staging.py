@@ -3,11 +3,10 @@
 The taxi functions take the output of ``as_trips`` or ``read_trips``, for one service or both.
 """
 
-from __future__ import annotations
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from curbline.functions.codes import payment_description, surrogate_key
+from curbline.functions.codes import payment_description, trip_key
 from curbline.functions.numbers import finite, to_amount, to_integer
 from curbline.functions.times import in_year
 from curbline.operators.ranking import keep_first
@@ -27,7 +26,7 @@ CHARGES = (
 FHV_YEAR = 2019
 
 # Yellow cabs are always hailed in the street, so their records omit these columns.
-_YELLOW_CONSTANTS = {"trip_type": "1L", "ehail_fee": "0D"}
+_YELLOW_CONSTANTS = {"trip_type": 1, "ehail_fee": 0.0}
 
 
 def clean_taxi_trips(trips: DataFrame, through: str = "file_month") -> DataFrame:
@@ -35,21 +34,25 @@ def clean_taxi_trips(trips: DataFrame, through: str = "file_month") -> DataFrame
 
     Numbers that are not finite and codes that are not numbers become null.
     """
-    kinds = {name.lower(): kind for name, kind in trips.dtypes}
+    raw_kinds = {name.lower(): kind for name, kind in trips.dtypes}
     names = list(TAXI_COLUMNS)[: list(TAXI_COLUMNS).index(through) + 1]
-    return trips.selectExpr("service_type", *(_clean(name, kinds.get(name)) for name in names))
+    cleaned = trips.select("service_type", *(_clean(name, raw_kinds.get(name)) for name in names))
+    return cleaned.toDF("service_type", *names)
 
 
-def _clean(name: str, raw_kind: str | None) -> str:
+def _clean(name: str, raw_kind: str | None) -> Column:
     kind = TAXI_COLUMNS[name]
-    value = f"try_cast({name if raw_kind else 'NULL'} AS {kind})"
+    value = F.col(name) if raw_kind else F.lit(None)
+    if kind == "bigint" and raw_kind not in (None, "int", "bigint"):
+        value = to_integer(value)
+    elif raw_kind != kind:
+        value = value.try_cast(kind)
     if kind == "double":
         value = finite(value)
-    elif kind == "bigint" and raw_kind not in (None, "int", "bigint"):
-        value = to_integer(name)
     if name in _YELLOW_CONSTANTS:
-        value = f"if(service_type = '{YELLOW.label}', {_YELLOW_CONSTANTS[name]}, {value})"
-    return f"{value} AS {name}"
+        is_yellow = F.col("service_type") == YELLOW.label
+        value = F.when(is_yellow, _YELLOW_CONSTANTS[name]).otherwise(value)
+    return value
 
 
 def unique_taxi_trips(trips: DataFrame, through: str = "file_month") -> DataFrame:
@@ -59,27 +62,27 @@ def unique_taxi_trips(trips: DataFrame, through: str = "file_month") -> DataFram
     columns only break ties between rows that agree in the earlier ones. A caller that needs
     nothing after ``through`` therefore gets the same values without reading or sorting the rest.
     """
-    clean = clean_taxi_trips(trips, through).where("vendorid IS NOT NULL")
+    clean = clean_taxi_trips(trips, through).where(F.isnotnull("vendorid"))
     return keep_first(clean, TRIP_KEY, [name for name in clean.columns if name not in TRIP_KEY])
 
 
 def stage_taxi_trips(trips: DataFrame) -> DataFrame:
     """Unique trips with a trip key, exact amounts and a decoded payment type."""
-    return unique_taxi_trips(trips, through="trip_type").selectExpr(
-        f"{surrogate_key('vendorid', 'pickup_datetime')} AS tripid",
+    return unique_taxi_trips(trips, through="trip_type").select(
+        trip_key("pickup_datetime", "vendorid").alias("tripid"),
         "vendorid",
         "ratecodeid",
-        "pulocationid AS pickup_locationid",
-        "dolocationid AS dropoff_locationid",
+        F.col("pulocationid").alias("pickup_locationid"),
+        F.col("dolocationid").alias("dropoff_locationid"),
         "pickup_datetime",
         "dropoff_datetime",
         "store_and_fwd_flag",
         "passenger_count",
-        f"{to_amount('trip_distance')} AS trip_distance",
+        to_amount("trip_distance").alias("trip_distance"),
         "trip_type",
-        *(f"{to_amount(name)} AS {name}" for name in (*CHARGES, "total_amount")),
-        "coalesce(payment_type, 0) AS payment_type",
-        f"{payment_description('payment_type')} AS payment_type_description",
+        *(to_amount(name).alias(name) for name in (*CHARGES, "total_amount")),
+        F.coalesce("payment_type", F.lit(0)).alias("payment_type"),
+        payment_description("payment_type").alias("payment_type_description"),
         "service_type",
     )
 
@@ -89,13 +92,13 @@ def stage_for_hire_trips(raw: DataFrame, year: int = FHV_YEAR) -> DataFrame:
 
     Bases round their times, so equal keys are often different trips and all of them stay.
     """
-    return raw.where(in_year("pickup_datetime", year)).selectExpr(
-        f"{surrogate_key('dispatching_base_num', 'pickup_datetime')} AS tripid",
+    return raw.where(in_year("pickup_datetime", year)).select(
+        trip_key("pickup_datetime", "dispatching_base_num").alias("tripid"),
         "dispatching_base_num",
-        f"{to_amount('sr_flag')} AS is_shared",
+        to_amount("sr_flag").alias("is_shared"),
         "affiliated_base_number",
-        "try_cast(pulocationid AS BIGINT) AS pickup_locationid",
-        "try_cast(dolocationid AS BIGINT) AS dropoff_locationid",
+        F.col("pulocationid").try_cast("bigint").alias("pickup_locationid"),
+        F.col("dolocationid").try_cast("bigint").alias("dropoff_locationid"),
         "pickup_datetime",
         "dropoff_datetime",
     )

@@ -1,59 +1,67 @@
 """Audits of raw trips. ``trips`` is the output of ``as_trips`` or ``read_trips``."""
 
-from __future__ import annotations
+from functools import reduce
+from operator import sub
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbline.functions.numbers import add_cents, is_whole_cents, whole_cents
-from curbline.functions.text import literal, quoted
+from curbline.functions.columns import quoted
+from curbline.functions.numbers import add_cents, whole_cents
 from curbline.functions.times import in_year, month_index
-from curbline.operators.aggregates import aggregate
-from curbline.operators.joins import UNKNOWN_BOROUGH, join_zones
+from curbline.operators.joins import UNKNOWN_BOROUGH, join_zones, union_all
 from curbline.plans.staging import CHARGES, FHV_YEAR, TRIP_KEY, clean_taxi_trips, unique_taxi_trips
 from curbline.quality.checks import Relationship
-from curbline.schemas import Service
+from curbline.schemas import ROUTE, Service
 
-_FILE = ["service_type", "file_month"]
+_FILE = ("service_type", "file_month")
+_ROUNDED_TO_CENTS = "decimal(24,2)"
 
 
 def null_counts(raw: DataFrame, service: Service) -> DataFrame:
     """The nulls in every column of each monthly file of a service's raw table."""
     names = [name for name in raw.columns if name != "file_month"]
-    nulls = ", ".join(f"{literal(n.lower())}, count(*) - count({quoted(n)})" for n in names)
+    null_count = F.col("row_count") - F.col("filled")
     return (
-        aggregate(raw, ["file_month"], row_count="count(*)", nulls=f"map({nulls})")
-        .selectExpr("*", "explode(nulls) AS (column_name, null_count)")
-        .selectExpr(
-            f"'{service.label}' AS service_type",
+        raw.groupBy("file_month")
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.count(quoted(name)).alias(name.lower()) for name in names),
+        )
+        .unpivot(["file_month", "row_count"], None, "column_name", "filled")
+        .select(
+            F.lit(service.label).alias("service_type"),
             "file_month",
             "column_name",
             "row_count",
-            "null_count",
-            "null_count = 0 AS passed",
+            null_count.alias("null_count"),
+            (null_count == 0).alias("passed"),
         )
     )
 
 
 def unlisted_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The pickup and dropoff ids that the zone lookup lacks, with the rows that use each."""
-    ids = trips.unpivot("service_type", ["pulocationid", "dolocationid"], "column_name", "locationid")
+    ids = trips.unpivot("service_type", ROUTE, "column_name", "locationid")
     orphans = Relationship("locationid", zones.select("locationid")).violations(ids)
-    return aggregate(orphans, orphans.columns, n_records="count(*)")
+    return orphans.groupBy(*ids.columns).agg(F.count("*").alias("n_records"))
 
 
 def delivery_lags(trips: DataFrame) -> DataFrame:
     """Per monthly file, how many trips belong to its month, to others, or have impossible times."""
-    lag = f"{month_index('file_month')} - {month_index('pickup_datetime')} AS lag"
-    return aggregate(
-        trips.selectExpr("*", lag),
-        _FILE,
-        row_count="count(*)",
-        on_time="count_if(lag = 0)",
-        late="count_if(lag > 0)",
-        early="count_if(lag < 0)",
-        undated="count_if(lag IS NULL)",
-        max_lag_months="max(lag)",
-        ends_before_start="count_if(dropoff_datetime < pickup_datetime)",
+    lag, backwards = F.col("lag"), F.col("dropoff_datetime") < F.col("pickup_datetime")
+    return (
+        trips.withColumn("lag", month_index("file_month") - month_index("pickup_datetime"))
+        .groupBy(*_FILE)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(lag == 0).alias("on_time"),
+            F.count_if(lag > 0).alias("late"),
+            F.count_if(lag < 0).alias("early"),
+            F.count_if(lag.isNull()).alias("undated"),
+            F.max(lag).alias("max_lag_months"),
+            F.count_if(backwards).alias("ends_before_start"),
+        )
     )
 
 
@@ -61,53 +69,49 @@ def fare_differences(trips: DataFrame) -> DataFrame:
     """Per monthly file and vendor, by how much trip totals differ from the sum of their charges.
 
     Each amount is rounded to cents first. Rows that hold only everyday amounts, which is nearly
-    all of them, are worked out in integer cents and the others in decimals.
+    all of them, are worked out in integer ``cents``, and only the others as a decimal ``amount``.
     """
-    amounts = ("total_amount", *CHARGES, "congestion_surcharge")
-    charged = (
+    amounts = ["total_amount", *CHARGES, "congestion_surcharge"]
+    cents, amount = F.col("cents"), F.col("amount")
+    in_decimals = reduce(sub, (F.col(name).try_cast(_ROUNDED_TO_CENTS) for name in amounts))
+    return (
         clean_taxi_trips(trips)
-        .where("total_amount IS NOT NULL")
-        .selectExpr(*_FILE, "vendorid", *(f"coalesce({name}, 0D) AS {name}" for name in amounts))
-    )
-    in_cents = " - ".join(map(whole_cents, amounts))
-    in_decimals = " - ".join(f"CAST({name} AS DECIMAL(24,2))" for name in amounts)
-    differences = charged.selectExpr(
-        "*", f"CASE WHEN {' AND '.join(map(is_whole_cents, amounts))} THEN {in_cents} END AS cents"
-    ).selectExpr("*", f"CASE WHEN cents IS NULL THEN {in_decimals} END AS amount")
-
-    def total(cents: str, amount: str) -> str:
-        return add_cents(f"sum({cents})", f"sum({amount}) FILTER (WHERE cents IS NULL)")
-
-    return aggregate(
-        differences,
-        [*_FILE, "vendorid"],
-        trips="count(*)",
-        mismatched="count_if(cents != 0 OR amount != 0)",
-        net_difference=total("cents", "amount"),
-        gross_difference=total("abs(cents)", "abs(amount)"),
+        .where(F.isnotnull("total_amount"))
+        .fillna(0.0, amounts)
+        .withColumn("cents", reduce(sub, map(whole_cents, amounts)))
+        .withColumn("amount", F.when(cents.isNull(), in_decimals))
+        .groupBy(*_FILE, "vendorid")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if((cents != 0) | (amount != 0)).alias("mismatched"),
+            add_cents(F.sum(cents), F.sum(amount)).alias("net_difference"),
+            add_cents(F.sum(F.abs(cents)), F.sum(F.abs(amount))).alias("gross_difference"),
+        )
     )
 
 
 def conflicting_duplicates(trips: DataFrame) -> DataFrame:
     """The trip keys whose rows differ in more than the file that delivered them.
 
-    Rows are first grouped by their whole content, which spreads a hot key over all tasks; only
-    narrow per-version summaries are then brought together by key.
+    Rows are first grouped by their whole content, which spreads a hot key over all tasks. Only a
+    narrow row per version and one per delivery are then added up by key.
     """
-    clean = clean_taxi_trips(trips).where("vendorid IS NOT NULL")
-    content = [name for name in clean.columns if name not in (*TRIP_KEY, "file_month")]
-    versions = aggregate(
-        clean, [*TRIP_KEY, *content], copies="count(*)", months="collect_set(file_month)"
-    ).selectExpr(*TRIP_KEY, "total_amount", "copies", "posexplode(months) AS (nth, file_month)")
-    return aggregate(
-        versions,
-        TRIP_KEY,
-        n_records="sum(if(nth = 0, copies, 0))",
-        versions="count_if(nth = 0)",
-        deliveries="bigint(size(collect_set(file_month)))",
-        min_total="min(total_amount)",
-        max_total="max(total_amount)",
-    ).where("versions > 1").selectExpr(*reversed(TRIP_KEY), f"* EXCEPT ({', '.join(TRIP_KEY)})")
+    clean = clean_taxi_trips(trips).where(F.isnotnull("vendorid"))
+    content = [name for name in clean.columns if name != "file_month"]
+    versions = clean.groupBy(*content).agg(F.count("*").alias("copies"))
+    deliveries = clean.select(*TRIP_KEY, "file_month").distinct()
+    return (
+        union_all([versions.select(*TRIP_KEY, "total_amount", "copies"), deliveries])
+        .groupBy("service_type", "vendorid", "pickup_datetime")
+        .agg(
+            F.sum("copies").alias("n_records"),
+            F.count("copies").alias("versions"),
+            F.count("file_month").alias("deliveries"),
+            F.min("total_amount").alias("min_total"),
+            F.max("total_amount").alias("max_total"),
+        )
+        .where(F.col("versions") > 1)
+    )
 
 
 def row_outcomes(taxi_trips: DataFrame, for_hire_trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -116,29 +120,31 @@ def row_outcomes(taxi_trips: DataFrame, for_hire_trips: DataFrame, zones: DataFr
     Duplicates are counted as the rows with a vendor less the survivors, so the rows of one key
     never have to be numbered in one place.
     """
-    ends = ("pulocationid", "dolocationid")
-    survivors = unique_taxi_trips(taxi_trips).selectExpr(
-        *_FILE, *ends, "true AS in_scope", "1 AS deduplicated"
-    )
-    for_hire = for_hire_trips.selectExpr(*_FILE, *ends, in_year("pickup_datetime", FHV_YEAR), "0")
+    provisional = F.when(F.isnull("vendorid"), "no_vendor").otherwise("duplicate")
+    delivered = clean_taxi_trips(taxi_trips).select(*_FILE, provisional, F.lit(1))
+
+    survivors = unique_taxi_trips(taxi_trips).select(*_FILE, *ROUTE, F.lit(1).alias("survived"))
+    in_scope = F.coalesce(in_year("pickup_datetime", FHV_YEAR), F.lit(False))
+    for_hire = for_hire_trips.select(*_FILE, *ROUTE, (~in_scope).alias("outside_year"))
     located = join_zones(
-        survivors.union(for_hire),
+        union_all([survivors, for_hire]),
         zones.fillna(UNKNOWN_BOROUGH, "borough"),
         "left",
         pickup="pulocationid",
         dropoff="dolocationid",
     )
-    outcome = f"""CASE
-        WHEN in_scope IS NOT TRUE THEN 'outside_year'
-        WHEN pickup_borough IS NULL OR dropoff_borough IS NULL THEN 'missing_zone'
-        WHEN '{UNKNOWN_BOROUGH}' IN (pickup_borough, dropoff_borough) THEN 'unknown_borough'
-        ELSE 'kept'
-    END"""
-    judged = located.selectExpr(
-        *_FILE, f"stack(2, {outcome}, 1, 'duplicate', -deduplicated) AS (outcome, n)"
+    pickup, dropoff = F.col("pickup_borough"), F.col("dropoff_borough")
+    outcome = (
+        F.when(F.col("outside_year"), "outside_year")
+        .when(pickup.isNull() | dropoff.isNull(), "missing_zone")
+        .when(F.lit(UNKNOWN_BOROUGH).isin(pickup, dropoff), "unknown_borough")
+        .otherwise("kept")
     )
-    delivered = clean_taxi_trips(taxi_trips).selectExpr(
-        *_FILE, "if(vendorid IS NULL, 'no_vendor', 'duplicate')", "1"
+    entries = F.stack(F.lit(2), outcome, F.lit(1), F.lit("duplicate"), F.negative("survived"))
+    return (
+        located.select(*_FILE, entries.alias("outcome", "rows"))
+        .union(delivered)
+        .groupBy(*_FILE, "outcome")
+        .agg(F.sum("rows").alias("n_records"))
+        .where(F.col("n_records") > 0)
     )
-    totals = aggregate(judged.union(delivered), [*_FILE, "outcome"], n_records="sum(n)")
-    return totals.where("n_records > 0")

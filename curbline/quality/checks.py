@@ -1,21 +1,19 @@
 """Declarative column tests. A null breaks only ``NotNull``."""
 
-from __future__ import annotations
-
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.text import literal
-from curbline.operators.aggregates import aggregate
 from curbline.operators.joins import broadcast_if_small
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
+_EVERY_ROW = -1
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -25,13 +23,15 @@ class Check(ABC):
     severity: str = field(default=WARN, kw_only=True)
 
     name: ClassVar[str]
-    failures_per_value: ClassVar[str]
-    """How many failures a suspect value amounts to, as SQL over its ``n_records``."""
 
     @abstractmethod
     def mark(self, frame: DataFrame, flag: str) -> DataFrame:
         """Add a boolean column that is true for the rows that may break the rule."""
 
+    def failures(self, n_records: Column) -> Column:
+        """How many failures it makes that so many marked rows hold one value."""
+        return n_records
+
     def violations(self, frame: DataFrame) -> DataFrame:
         """The rows that break the rule."""
         return self.mark(frame, "_suspect").where("_suspect").drop("_suspect")
@@ -42,7 +42,6 @@ class NotNull(Check):
     """Every row has a value. Each row without one is a failure."""
 
     name = "not_null"
-    failures_per_value = "n_records"
 
     def mark(self, frame: DataFrame, flag: str) -> DataFrame:
         return frame.withColumn(flag, F.isnull(self.column))
@@ -53,11 +52,13 @@ class Unique(Check):
     """No value occurs twice. Each repeated value is a failure."""
 
     name = "unique"
-    failures_per_value = "if(n_records > 1, 1, 0)"
 
     def mark(self, frame: DataFrame, flag: str) -> DataFrame:
         return frame.withColumn(flag, F.isnotnull(self.column))
 
+    def failures(self, n_records: Column) -> Column:
+        return (n_records > 1).cast("int")
+
     def violations(self, frame: DataFrame) -> DataFrame:
         repeated = repeated_keys(frame, [self.column])
         return frame.join(repeated, self.column, "left_semi").select(*frame.columns)
@@ -70,11 +71,13 @@ class AcceptedValues(Check):
     values: tuple
 
     name = "accepted_values"
-    failures_per_value = "1"
 
     def mark(self, frame: DataFrame, flag: str) -> DataFrame:
         return frame.withColumn(flag, ~F.col(self.column).isin(*self.values))
 
+    def failures(self, n_records: Column) -> Column:
+        return F.lit(1)
+
 
 @dataclass(frozen=True)
 class Relationship(Check):
@@ -83,45 +86,58 @@ class Relationship(Check):
     parent_keys: DataFrame
 
     name = "relationships"
-    failures_per_value = "n_records"
 
     def mark(self, frame: DataFrame, flag: str) -> DataFrame:
         parents = broadcast_if_small(self.parent_keys.toDF("_parent").distinct())
         return (
-            frame.join(parents, F.expr(f"{self.column} = _parent"), "left")
-            .withColumn(flag, F.expr(f"{self.column} IS NOT NULL AND _parent IS NULL"))
+            frame.join(parents, F.col(self.column) == F.col("_parent"), "left")
+            .withColumn(flag, F.isnotnull(self.column) & F.isnull("_parent"))
             .drop("_parent")
         )
 
 
 def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that more than one row has, with ``n_records``."""
-    return aggregate(frame, key, n_records="count(*)").where("n_records > 1")
+    return frame.groupBy(*key).agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
 
 
 def run_checks(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, with its number of ``failures`` and its ``status``.
+    """One row per check, with its number of ``failures``, its ``status`` and ``rows_checked``.
 
-    All checks share one pass over the frame, which matters when it is a view: each row yields its
-    suspect values, and those are counted per check and value.
+    All checks share one pass over the frame, which matters when it is a view.
     """
-    suspects, totals, results = [], {}, []
-    for number, check in enumerate(checks):
-        flag, failures = f"_suspect_{number}", f"failures_{number}"
-        frame = check.mark(frame, flag)
-        suspects.append(f"if({flag}, {number}, NULL), if({flag}, string({check.column}), NULL)")
-        totals[failures] = (
-            f"coalesce(sum({check.failures_per_value}) FILTER (WHERE check_no = {number}), 0)"
-        )
-        results.append(
-            f"{literal(check.column)}, '{check.name}', {literal(check.severity)}, {failures}"
-        )
+    check_no, n_records = F.col("check_no"), F.col("n_records")
+
+    def total(number: int, amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(check_no == number, amount)), F.lit(0))
 
-    values = frame.selectExpr(f"stack({len(checks)}, {', '.join(suspects)}) AS (check_no, value)")
-    counts = aggregate(
-        values.where("check_no IS NOT NULL"), ["check_no", "value"], n_records="count(*)"
+    grades = [
+        F.struct(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("test_name"),
+            F.lit(check.severity).alias("severity"),
+            total(number, check.failures(n_records)).alias("failures"),
+        )
+        for number, check in enumerate(checks)
+    ]
+    return (
+        _count_suspect_values(frame, checks)
+        .agg(F.array(*grades).alias("grades"), total(_EVERY_ROW, n_records).alias("rows_checked"))
+        .select(F.inline("grades"), "rows_checked")
+        .withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
     )
-    report = aggregate(counts, [], **totals).selectExpr(
-        f"stack({len(checks)}, {', '.join(results)}) AS (column_name, test_name, severity, failures)"
+
+
+def _count_suspect_values(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """``n_records`` per ``check_no`` and marked ``value``, and under one more number, of all."""
+    entries = [F.lit(_EVERY_ROW), F.lit("")]
+    for number, check in enumerate(checks):
+        frame = check.mark(frame, f"_suspect_{number}")
+        suspect = F.col(f"_suspect_{number}")
+        entries += [F.when(suspect, number), F.when(suspect, F.col(check.column).cast("string"))]
+    return (
+        frame.select(F.stack(F.lit(len(checks) + 1), *entries).alias("check_no", "value"))
+        .where(F.isnotnull("check_no"))
+        .groupBy("check_no", "value")
+        .agg(F.count("*").alias("n_records"))
     )
-    return report.selectExpr("*", f"if(failures = 0, '{PASS}', severity) AS status")

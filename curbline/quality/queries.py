@@ -1,20 +1,18 @@
 """Data-quality reports over the tables of a data folder."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbline.functions.text import snake_case
-from curbline.operators.aggregates import aggregate
+from curbline.operators.joins import union_all
 from curbline.plans.data_tests import KNOWN_PAYMENT_TYPE
 from curbline.plans.staging import stage_for_hire_trips, stage_taxi_trips
 from curbline.quality import audits, csv_checks
-from curbline.quality.assertions import LICENSED_VENDORS, evaluate_assertions
+from curbline.quality.assertions import ASSERTED_FIELDS, LICENSED_VENDORS, evaluate_assertions
 from curbline.quality.checks import repeated_keys
 from curbline.schemas import FHV, GREEN_CSV, SERVICES, TAXIS
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.csv_files import CsvDelivery
-from curbline.sources.tables import read_table, read_trips, read_zones, union_all
+from curbline.sources.tables import read_table, read_trips, read_zones
 
 
 def _green_files(spark: SparkSession, data_dir: str) -> CsvDelivery:
@@ -29,7 +27,10 @@ def check_unique_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column of each monthly trip file."""
-    return union_all(audits.null_counts(read_table(spark, data_dir, s.table), s) for s in SERVICES)
+    return union_all(
+        audits.null_counts(read_table(spark, data_dir, service.table), service)
+        for service in SERVICES
+    )
 
 
 def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +43,13 @@ def check_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payment types of staged trips that are not accepted values."""
     staged = stage_taxi_trips(read_trips(spark, data_dir, *TAXIS))
     unknown = KNOWN_PAYMENT_TYPE.violations(staged)
-    return aggregate(unknown, ["service_type", "payment_type"], n_records="count(*)")
+    return unknown.groupBy("service_type", "payment_type").agg(F.count("*").alias("n_records"))
 
 
 def assert_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the load's three assertions on the unfiltered green CSV trips."""
-    trips = _green_files(spark, data_dir).by_name(GREEN_CSV)
-    return evaluate_assertions(trips.toDF(*map(snake_case, trips.columns)), LICENSED_VENDORS)
+    trips = _green_files(spark, data_dir).by_name(ASSERTED_FIELDS)
+    return evaluate_assertions(trips, LICENSED_VENDORS)
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """The services and the column layouts of everything the library reads."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from curbline.functions.text import quoted
+from curbline.functions.columns import quoted
 
 Layout = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
@@ -32,6 +30,9 @@ FHV = Service("fhv", "FHV", "pickup_datetime", "dropoff_datetime")
 TAXIS = (GREEN, YELLOW)
 SERVICES = (GREEN, YELLOW, FHV)
 
+# The directed pair of zone ids that a trip travels between.
+ROUTE = ("pulocationid", "dolocationid")
+
 # The partition column of a trip table that has one folder per day.
 PARTITION_DATE = "pickup_date"
 
@@ -156,3 +157,8 @@ TABLES: Mapping[str, Layout] = {
 def ddl(layout: Layout) -> str:
     """A layout as the schema text that Spark's readers accept."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in layout.items())
+
+
+def struct_type(layout: Layout) -> str:
+    """A layout as the SQL type of one nested column."""
+    return f"STRUCT<{ddl(layout)}>"

@@ -4,11 +4,11 @@ The library works in any session: it keeps times as ``timestamp_ntz`` and never
 session's time zone or ANSI mode. ``build_session`` only adds defaults that make it faster.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -32,17 +32,31 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""
     earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    changed = [key for key, value in settings.items() if earlier[key] != value]
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        for key in changed:
+            if earlier[key] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, earlier[key])
+
+
+def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that each uses the cores the others leave."""
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(in_this_job_group(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,14 +1,12 @@
 """Databases whose tables are replaced by a load, all together or not at all."""
 
-from __future__ import annotations
-
 import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from curbline.sinks.warehouse import Warehouse
 from curbline.storage import unique_name
@@ -75,10 +73,8 @@ class CatalogDatabase(Database):
         return self._warehouse.folder / f"{name}/{'b' if first_is_taken else 'a'}"
 
     def _swap_in(self, names: Iterable[str]) -> None:
-        spark, qualified = self._warehouse.spark, self._warehouse.qualified
         for name in names:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(name)}")
-            spark.sql(f"ALTER TABLE {qualified(_incoming(name))} RENAME TO {qualified(name)}")
+            self._warehouse.promote_table(_incoming(name), name)
 
 
 class JdbcDatabase(Database):
@@ -133,6 +129,7 @@ class JdbcDatabase(Database):
         raise RuntimeError(f"{table} could not be loaded exactly once.")
 
     def _swap_in(self, names: Iterable[str]) -> None:
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         with self._transaction() as connection, closing(connection.createStatement()) as statement:
             metadata = connection.getMetaData()
             schema = self._stored_spelling(metadata, self._schema)
@@ -140,7 +137,6 @@ class JdbcDatabase(Database):
             for name in names:
                 if self._stored_spelling(metadata, name) in existing:
                     statement.execute(f"DROP TABLE {self._qualified(name)}")
-                rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
                 statement.execute(rename.format(self._qualified(_incoming(name)), name))
 
     def _create_schema(self) -> None:
@@ -179,7 +175,7 @@ class JdbcDatabase(Database):
     def _qualified(self, name: str) -> str:
         return f"{self._schema}.{_identifier(name)}"
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self._spark.read.format("jdbc").options(
             **self._properties,
             url=self._url,
@@ -189,7 +185,7 @@ class JdbcDatabase(Database):
             pushDownPredicate=not self._is_derby,
         )
 
-    def _first_row(self, query: str):
+    def _first_row(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()
 
 

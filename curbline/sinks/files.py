@@ -1,15 +1,14 @@
 """File outputs: partitioned Parquet datasets and lossless CSV."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbline.functions.text import quoted
-from curbline.session import session_settings
+from curbline.functions.columns import quoted
+from curbline.session import core_count, session_settings
 from curbline.sources.csv_files import QUOTED_CSV, read_quoted_csv
 
 # Quoted values may span lines, so a CSV file cannot be split when read. This keeps each small.
@@ -22,14 +21,11 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     Spark would otherwise hand hundreds of small folders to one writing task, and start one
     listing task for each of them.
     """
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    return session_settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-        },
-    )
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
+    }
+    return session_settings(spark, settings)
 
 
 @contextmanager
@@ -41,9 +37,8 @@ def partitioned_writer(
     Rows are rebalanced rather than repartitioned: a small partition goes to one task and becomes
     one file, while a hot one is split over many.
     """
-    arranged = rows.hint("rebalance", *partition_by).sortWithinPartitions(
-        *partition_by, *cluster_by
-    )
+    balanced = rows.hint("rebalance", *partition_by)
+    arranged = balanced.sortWithinPartitions(*partition_by, *cluster_by)
     with many_folders(rows.sparkSession):
         yield arranged.write.format("parquet").partitionBy(*partition_by)
 
@@ -71,9 +66,8 @@ def export_csv(rows: DataFrame, location: str) -> DataFrame:
 
     Every value survives, except that empty text comes back as null.
     """
-    layout = dict(rows.dtypes)
-    as_text = [f"nullif(string({quoted(name)}), '') AS {quoted(name)}" for name in layout]
-    rows.selectExpr(*as_text).write.options(
-        **QUOTED_CSV, lineSep="\n", maxRecordsPerFile=CSV_ROWS_PER_FILE
-    ).csv(location, mode="overwrite")
-    return read_quoted_csv(rows.sparkSession, location, layout, lineSep="\n")
+    as_text = rows.select(*(F.col(quoted(name)).cast("string") for name in rows.columns))
+    as_text.write.options(**QUOTED_CSV, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(
+        location, mode="overwrite", lineSep="\n", emptyValue=""
+    )
+    return read_quoted_csv(rows.sparkSession, location, dict(rows.dtypes), lineSep="\n")

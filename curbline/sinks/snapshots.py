@@ -1,27 +1,28 @@
 """Parquet tables that are rewritten from their own content, without a moment of risk.
 
 Plain Parquet cannot be overwritten while it is being read, and an overwrite that stops midway
-loses rows. So each change is written to a new folder, and a small pointer file that lists the
+loses rows. So Spark writes each change to a new folder, and a small pointer file that lists the
 folders in use is created last. Until then, readers and reruns see the table as it was.
 """
 
-from __future__ import annotations
-
 import json
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbline.functions.text import literal, quoted
 from curbline.operators.ranking import Order, keep_first
-from curbline.sinks.files import many_folders, partitioned_writer
+from curbline.sinks.files import many_folders
 from curbline.sinks.warehouse import Warehouse
 from curbline.storage import Folder, unique_name
 
-_MAX_FOLDERS_PER_SLICE = 16
+Slices = set[str] | None
+"""The names of some slices of a table; None stands for the whole table."""
+
+MAX_FOLDERS_PER_SLICE = 16
 
 
 def _slice_of_folder(folder: str) -> str:
@@ -39,7 +40,7 @@ class _Pointer:
 class SnapshotTable:
     """A table with one writer, whose changes appear all at once.
 
-    ``slice_by`` is an SQL expression, such as the pickup date, that divides the rows into slices.
+    ``slice_by`` is an expression, such as the pickup date, that divides the rows into slices.
     A change then reads and rewrites only the slices it touches. Its values must be few enough to
     be folders, and made of letters, digits, dashes and underscores.
 
@@ -48,10 +49,10 @@ class SnapshotTable:
     longer uses are removed. Folders of earlier runs are left alone; see ``unused_folders``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, slice_by: str | None = None):
+    def __init__(self, warehouse: Warehouse, name: str, slice_by: Column | None = None):
         self._warehouse = warehouse
         self._name = name
-        self._slice = slice_by and f"coalesce(string({slice_by}), 'none')"
+        self._slice_by = slice_by
         self._folder = Folder(warehouse.spark, warehouse.folder / name)
         self._written: set[str] = set()
         self._pointer = _Pointer()
@@ -64,17 +65,18 @@ class SnapshotTable:
         """Whether anything, if only an empty table, has been stored."""
         return self._pointer.schema is not None
 
-    def has_load(self, load_no: int) -> bool:
+    def has_load(self, load_no: int | None) -> bool:
         """Whether this numbered load, or a later one, has been applied."""
-        return self._pointer.load_no is not None and load_no <= self._pointer.load_no
+        last = self._pointer.load_no
+        return load_no is not None and last is not None and load_no <= last
 
-    def slices_of(self, rows: DataFrame) -> set[str] | None:
-        """The slices that these rows fall in, or None where that can save no work."""
-        if not self._slice or not self._pointer.folders:
+    def slices_of(self, rows: DataFrame) -> Slices:
+        """The slices that these rows fall in, or None where knowing them can save no work."""
+        if self._slice_by is None or not self._pointer.folders:
             return None
-        return {row[0] for row in rows.selectExpr(self._slice).distinct().collect()}
+        return {row[0] for row in rows.select(self._slice_name()).distinct().collect()}
 
-    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+    def read(self, slices: Slices = None) -> DataFrame:
         """The stored rows: all of them, or those of some slices."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been stored in {self._folder.uri} yet.")
@@ -83,87 +85,89 @@ class SnapshotTable:
         with many_folders(spark):
             return spark.read.schema(StructType.fromJson(self._pointer.schema)).parquet(*paths)
 
-    def with_stored(self, rows: DataFrame, slices: Collection[str] | None = None) -> DataFrame:
+    def with_stored(self, rows: DataFrame, slices: Slices = None) -> DataFrame:
         """New rows together with the stored ones, with the columns of both."""
         if not self.exists:
             return rows
         return self.read(slices).unionByName(rows, allowMissingColumns=True)
 
-    def replace(
-        self, rows: DataFrame, slices: Collection[str] | None = None, load_no: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, slices: Slices = None, load_no: int | None = None) -> None:
         """Store ``rows`` in place of the whole table, or of the given slices.
 
         A given slice without new rows becomes empty. Rows of other slices are added to them.
         """
-        earlier = self._pointer
+        earlier, version = self._pointer, self._pointer.version + 1
         kept = sorted(set(earlier.folders) - set(self._folders_of(slices)))
-        added = self._write(rows, unique_name(f"v{earlier.version + 1}"))
+        added = self._write(rows, unique_name(f"v{version}"))
         pointer = _Pointer(
-            version=earlier.version + 1,
+            version=version,
             folders=kept + added,
             schema=rows.schema.toNullable().jsonValue(),
             load_no=earlier.load_no if load_no is None else load_no,
         )
-        self._folder.create_text(f"pointers/{pointer.version:012}.json", json.dumps(asdict(pointer)))
+        pointer_file = f"pointers/{version:012}.json"
+        self._folder.create_text(pointer_file, json.dumps(asdict(pointer)))
         self._pointer = pointer
         self._publish(same_columns=pointer.schema == earlier.schema)
 
-        self._written.update(added)
-        for name in self._written - {*pointer.folders, *earlier.folders}:
+        outdated = self._written - {*pointer.folders, *earlier.folders}
+        self._written = (self._written - outdated) | {*added, pointer_file}
+        for name in outdated:
             self._folder.discard(name)
-            self._written.remove(name)
 
-    def append(self, rows: DataFrame, load_no: int) -> None:
-        """Add rows to a sliced table. A slice that has grown to many folders is compacted."""
-        sizes = Counter(map(_slice_of_folder, self._pointer.folders))
-        crowded = {name for name, size in sizes.items() if size >= _MAX_FOLDERS_PER_SLICE}
-        self.replace(self.with_stored(rows, crowded), crowded, load_no)
+    def update(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_no: int | None = None
+    ) -> Slices:
+        """Store ``combine`` of the new rows and the stored rows of their slices; return those.
+
+        A numbered load that has been applied is skipped, so it counts once however often it comes.
+        """
+        touched = set() if self.has_load(load_no) else self.slices_of(rows)
+        if touched != set():
+            self.replace(combine(self.with_stored(rows, touched)), touched, load_no)
+        return touched
 
-    def merge(self, rows: DataFrame, key: Sequence[str], precedence: Order) -> set[str] | None:
+    def merge(self, rows: DataFrame, key: Sequence[str], precedence: Order) -> Slices:
         """Upsert: of the stored and new rows of a key, the first by ``precedence`` stays, whole.
 
         Because the order decides and not the arrival, loads may be merged twice or out of turn.
-        All rows of a key must fall in the same slice. Returns ``slices_of`` the rows.
+        All rows of a key must fall in the same slice.
         """
-        touched = self.slices_of(rows)
-        if touched != set():
-            self.replace(keep_first(self.with_stored(rows, touched), key, precedence), touched)
-        return touched
+        return self.update(rows, lambda both: keep_first(both, key, precedence))
+
+    def append(self, rows: DataFrame, load_no: int) -> None:
+        """Add rows to a sliced table. A slice that has grown to many folders is compacted."""
+        sizes = Counter(map(_slice_of_folder, self._pointer.folders))
+        crowded = {name for name, size in sizes.items() if size >= MAX_FOLDERS_PER_SLICE}
+        self.replace(self.with_stored(rows, crowded), crowded, load_no)
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer uses, which a retention job may remove."""
-        stored = self._folder.find("v*/slice=*" if self._slice else "v*")
+        stored = self._folder.find("v*" if self._slice_by is None else "v*/slice=*")
         return [self._folder / name for name in sorted({*stored} - {*self._pointer.folders})]
 
-    def _folders_of(self, slices: Collection[str] | None) -> list[str]:
+    def _slice_name(self) -> Column:
+        return F.coalesce(self._slice_by.cast("string"), F.lit("none"))
+
+    def _folders_of(self, slices: Slices) -> list[str]:
         folders = self._pointer.folders
-        return [f for f in folders if slices is None or _slice_of_folder(f) in slices]
+        return [name for name in folders if slices is None or _slice_of_folder(name) in slices]
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
-        if not self._slice:
+        if self._slice_by is None:
             rows.write.parquet(self._folder / name)
             return [name]
-        sliced = rows.selectExpr("*", f"{self._slice} AS slice")
-        with partitioned_writer(sliced, ["slice"]) as writer:
-            writer.save(self._folder / name)
+        sliced = rows.withColumn("slice", self._slice_name())
+        sliced.write.partitionBy("slice").parquet(self._folder / name)
         return self._folder.find(f"{name}/slice=*")
 
     def _publish(self, same_columns: bool) -> None:
-        """Point the catalog at the folders in use. A table has one location, so slices get a view."""
-        spark, table = self._warehouse.spark, self._warehouse.qualified(self._name)
+        """Point the catalog at the folders in use. A table has just one, so slices get a view."""
         schema, folders = StructType.fromJson(self._pointer.schema), self._pointer.folders
-        if self._slice:
-            with many_folders(spark):
-                verb = "ALTER" if same_columns else "CREATE OR REPLACE"
-                spark.sql(f"{verb} VIEW {table} AS {self._select(schema, folders)}")
+        if self._slice_by is not None:
+            files = self._folder / ("{" + ",".join(folders) + "}") if folders else None
+            self._warehouse.replace_file_view(self._name, files, schema)
         elif same_columns:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(self._folder / folders[0])}")
+            self._warehouse.repoint_table(self._name, self._folder / folders[0])
         else:
             self._warehouse.replace_external_table(self._name, self._folder / folders[0], schema)
-
-    def _select(self, schema: StructType, folders: Sequence[str]) -> str:
-        if folders:
-            return f"SELECT * FROM parquet.{quoted(self._folder / ('{' + ','.join(folders) + '}'))}"
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
-        return f"SELECT {', '.join(nulls)} WHERE false"

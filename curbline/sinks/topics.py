@@ -1,13 +1,11 @@
 """Message topics: Kafka, or a folder that stands in for it."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbline.functions.text import literal
 from curbline.functions.times import to_wall_clock
 from curbline.schemas import MESSAGES, ddl
 from curbline.sources.tables import stream_files
@@ -36,7 +34,7 @@ class KafkaTopic:
 
     def publish(self, values: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
-        values.selectExpr("msg_value AS value").write.format("kafka").options(**options).save()
+        values.select("msg_value").toDF("value").write.format("kafka").options(**options).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         options = {
@@ -49,15 +47,9 @@ class KafkaTopic:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source in the ``MESSAGES`` layout, with send times in UTC."""
-    return records.selectExpr(
-        "key AS msg_key",
-        "value AS msg_value",
-        "topic",
-        "partition AS msg_partition",
-        "offset AS msg_offset",
-        f"{to_wall_clock('timestamp')} AS msg_timestamp",
-        "timestampType AS timestamp_type",
-    )
+    return records.select(
+        "key", "value", "topic", "partition", "offset", to_wall_clock("timestamp"), "timestampType"
+    ).toDF(*MESSAGES)
 
 
 @dataclass(frozen=True)
@@ -68,16 +60,17 @@ class FolderTopic:
     name: str
 
     def publish(self, values: DataFrame) -> None:
-        first_offset = self._next_offset(values.sparkSession)
-        values.selectExpr(
-            "binary(NULL) AS msg_key",
+        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        messages = values.select(
+            F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",
-            f"{literal(self.name)} AS topic",
-            "spark_partition_id() AS msg_partition",
-            f"{first_offset} + (monotonically_increasing_id() & {_ROW_IN_TASK}) AS msg_offset",
-            f"{to_wall_clock('current_timestamp()')} AS msg_timestamp",
-            "0 AS timestamp_type",
-        ).write.parquet(self.location, mode="append")
+            F.lit(self.name).alias("topic"),
+            F.spark_partition_id().alias("msg_partition"),
+            (row_in_task + self._next_offset(values.sparkSession)).alias("msg_offset"),
+            to_wall_clock(F.current_timestamp()).alias("msg_timestamp"),
+            F.lit(0).alias("timestamp_type"),
+        )
+        messages.write.parquet(self.location, mode="append")
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.location, MESSAGES)
@@ -89,4 +82,5 @@ class FolderTopic:
     def _next_offset(self, spark: SparkSession) -> int:
         if not Folder(spark, self.location).find("*.parquet"):
             return 0
-        return self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        (last,) = self.read(spark).agg(F.max("msg_offset")).first()
+        return 0 if last is None else last + 1

@@ -1,17 +1,20 @@
 """A schema of the Spark catalog, together with the folder that holds its tables."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbline.functions.text import literal, quoted
-from curbline.sinks.files import partitioned_writer
+from curbline.functions.columns import quoted
+from curbline.sinks.files import many_folders, partitioned_writer
 from curbline.storage import Folder, new_folder
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Warehouse:
     """Where a job publishes its tables. The schema is created if it is missing.
 
@@ -23,11 +26,11 @@ class Warehouse:
         self.schema = schema
         self.folder = Folder(spark, location)
         spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(self.folder.uri)}"
+            f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {_sql_text(self.folder.uri)}"
         )
 
     @classmethod
-    def for_run(cls, spark: SparkSession, job: str) -> Warehouse:
+    def for_run(cls, spark: SparkSession, job: str) -> Self:
         """A new, empty warehouse on shared storage, for a run that must not disturb any other."""
         location = new_folder(spark, job)
         return cls(spark, location.rsplit("/", 1)[1], location)
@@ -42,9 +45,13 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is now, including files added since it was last read."""
-        self.spark.catalog.refreshTable(self.qualified(name))
+        self.refresh(name)
         return self.spark.table(self.qualified(name))
 
+    def refresh(self, name: str) -> None:
+        """Let the session's next query on a table see the files added to it."""
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def replace_table(
         self,
         name: str,
@@ -69,7 +76,7 @@ class Warehouse:
         """Create or replace a table whose files belong to the catalog, and return it."""
         table = self.qualified(name)
         # Creating the table before filling it means that a stopped run leaves no ownerless files.
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._drop(name)
         self.spark.catalog.createTable(table, source="parquet", schema=rows.schema)
         rows.write.insertInto(table)
         return self.spark.table(table)
@@ -78,10 +85,32 @@ class Warehouse:
         self, name: str, files: str, schema: StructType | None = None, **options: str
     ) -> DataFrame:
         """Create or replace a table over a folder or glob of Parquet files, copying nothing."""
+        self._drop(name)
         table = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         return self.spark.catalog.createTable(table, files, "parquet", schema, **options)
 
+    def repoint_table(self, name: str, files: str) -> None:
+        """Switch an external table to other files with the same columns, in one step."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_sql_text(files)}")
+
+    def promote_table(self, name: str, final_name: str) -> None:
+        """Rename an external table, in place of any that has the final name. No file moves."""
+        self._drop(final_name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(final_name)}")
+
+    def replace_file_view(self, name: str, files: str | None, schema: StructType) -> None:
+        """Create or switch a view over a glob of Parquet files; without any it is empty."""
+        if files:
+            query = f"SELECT * FROM parquet.{quoted(files)}"
+        else:
+            query = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toDDL()}>>))"
+        verb = "ALTER" if self.has_table(name) else "CREATE"
+        with many_folders(self.spark):
+            self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
+
     def checkpoint_location(self, name: str) -> str:
         """Where the stream that fills a table records its progress; the two belong together."""
         return self.folder / f"checkpoints/{name}"
+
+    def _drop(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

@@ -4,118 +4,113 @@ A frame of records has a ``payload`` column with one JSON object per row. Its ot
 as ``load_no`` and ``record_no``, pass through.
 """
 
-from __future__ import annotations
-
+import re
 from collections import defaultdict
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
 
-from curbline.functions.json_text import parse_object, struct_type
-from curbline.functions.text import literal, quoted, snake_case
-from curbline.operators.aggregates import aggregate
-from curbline.schemas import Layout
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-MAX_COLUMNS = 1000
+from curbline.functions.columns import computed_once, snake_case
+from curbline.functions.json_text import parse_object
+from curbline.schemas import Layout, struct_type
 
+# The column type for each kind of JSON value. Lists, objects and mixed kinds are kept as text.
+_COLUMN_TYPES = {"boolean": "boolean", "long": "bigint", "decimal": "double", "double": "double"}
+_OBJECT_OUTSIDE_NAMES = re.compile("(`[^`]*`)|OBJECT<")
 _TEXT_MAP = "MAP<STRING, STRING>"
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Files with one JSON object per line. ``record_no`` sorts by file name, then by line."""
-    return (
-        spark.read.text(path)
-        .where("trim(value) != ''")
-        .selectExpr(
-            """struct(
-                _metadata.file_path AS file,
-                _metadata.file_block_start AS block,
-                monotonically_increasing_id() AS position
-            ) AS record_no""",
-            "value AS payload",
-        )
+    record_no = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(record_no.alias("record_no"), F.col("value").alias("payload"))
 
 
 def infer_layout(records: DataFrame) -> Layout:
-    """The top-level keys that have a value in any record, each with a type that fits all of them.
-
-    Nested objects and lists, and keys whose values are of mixed kinds, are kept as text.
-    """
-    values = records.selectExpr(
-        "explode(try_cast(try_parse_json(payload) AS MAP<STRING, VARIANT>)) AS (key, value)"
-    ).where("NOT is_variant_null(value)")
-    kind = "substring_index(substring_index(schema_of_variant(value), '(', 1), '<', 1)"
-    keys = aggregate(values, ["key"], kinds=f"collect_set({kind})").take(MAX_COLUMNS + 1)
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} keys; they are not a table.")
-    return {row.key: _common_type(row.kinds) for row in sorted(keys)}
-
-
-def _common_type(kinds: Collection[str]) -> str:
-    if set(kinds) == {"BOOLEAN"}:
-        return "boolean"
-    if set(kinds) == {"BIGINT"}:
-        return "bigint"
-    if set(kinds) <= {"BIGINT", "DECIMAL", "DOUBLE"}:
-        return "double"
-    return "string"
+    """The top-level keys that have a value in any record, each with a type that fits them all."""
+    objects = records.where(F.col("payload").rlike(r"^\s*\{"))
+    (found,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json("payload"))).first()
+    if not found.startswith("OBJECT<"):
+        return {}
+    fields = DataType.fromDDL(_OBJECT_OUTSIDE_NAMES.sub(lambda hit: hit[1] or "STRUCT<", found))
+    kinds = {field.name: field.dataType.typeName() for field in fields}
+    return {key: _COLUMN_TYPES.get(kind, "string") for key, kind in kinds.items() if kind != "void"}
 
 
 def discover_columns(records: DataFrame) -> DataFrame:
-    """Replace ``payload`` with a snake-case column for every key found in the records.
+    """Replace ``payload`` with a snake-case column for every key found in the records."""
+    return declared_columns(records, infer_layout(records))
+
+
+def declared_columns(records: DataFrame, layout: Layout) -> DataFrame:
+    """Replace ``payload`` with a snake-case column for each key of a layout.
 
     Keys that differ only in spelling, such as ``ID`` and ``id``, fill the same column.
     """
-    spellings = defaultdict(dict)
-    for key, kind in infer_layout(records).items():
-        spellings[snake_case(key)][key] = kind
     passed = [name for name in records.columns if name != "payload"]
-    if clashes := sorted(spellings.keys() & set(passed)):
+    if clashes := sorted({*map(snake_case, layout)} & {*passed}):
         raise ValueError(f"Record keys clash with the load's own columns: {clashes}.")
+    if not layout:
+        return records.select(*passed)
 
-    def column(name: str, keys: Layout) -> str:
-        kind = _common_type([kind.upper() for kind in keys.values()])
-        values = ", ".join(f"payload[{literal(key)}]" for key in keys)
-        return f"try_cast(coalesce({values}) AS {kind}) AS {quoted(name)}"
-
-    parsed = records.selectExpr(*passed, f"{parse_object('payload', _TEXT_MAP)} AS payload")
-    return parsed.selectExpr(*(column(name, keys) for name, keys in spellings.items()), *passed)
-
-
-def declared_columns(records: DataFrame, layout: Layout) -> DataFrame:
-    """Replace ``payload`` with a snake-case column for each key of a layout."""
-    passed = [name for name in records.columns if name != "payload"]
-    # A generator, unlike a projection, keeps later filters from parsing the payload again.
-    fields = f"inline(array({parse_object('payload', struct_type(layout))}))"
-    return records.selectExpr(fields, *passed).toDF(*map(snake_case, layout), *passed)
+    fields = [f"_field_{index}" for index in range(len(layout))]
+    spellings = defaultdict(dict)
+    for field, (key, kind) in zip(fields, layout.items(), strict=True):
+        spellings[snake_case(key)][field] = kind
+    columns = []
+    for name, kinds in spellings.items():
+        kind = _common_type(kinds.values())
+        columns.append(F.coalesce(*(F.col(field).cast(kind) for field in kinds)).alias(name))
+
+    values = F.inline(F.array(parse_object("payload", struct_type(layout))))
+    return records.select(values, *passed).toDF(*fields, *passed).select(*columns, *passed)
+
+
+def _common_type(kinds: Iterable[str]) -> str:
+    match sorted(set(kinds)):
+        case [only]:
+            return only
+        case ["bigint", "double"]:
+            return "double"
+    return "string"
 
 
 def key_history(records: DataFrame) -> DataFrame:
     """Per ``load_no`` and key: how many records have it, how many hold null, and its first load.
 
-    Every record also yields a row without a key, so one pass counts the loads' sizes too.
+    Records come in few shapes, so they are counted per shape before the keys are taken apart.
+    Every shape also yields a row without a key, which counts the size of its load.
     """
-    keys = "array_append(coalesce(array_distinct(map_keys(object)), array()), string(NULL))"
-    present = records.selectExpr(
-        "load_no", f"{parse_object('payload', _TEXT_MAP)} AS object"
-    ).selectExpr("load_no", "object", f"explode_outer({keys}) AS field_name")
-    counts = aggregate(
-        present,
-        ["load_no", "field_name"],
-        present="count(*)",
-        null_values="count_if(object[field_name] IS NULL)",
+    entries = F.col("entries")
+    keys = F.coalesce(F.array_distinct(F.map_keys(entries)), F.array())
+    null_keys = F.filter(keys, lambda key: entries[key].isNull())
+    shapes = (
+        records.select("load_no", computed_once(parse_object("payload", _TEXT_MAP)))
+        .toDF("load_no", "entries")
+        .groupBy("load_no", keys.alias("keys"), null_keys.alias("null_keys"))
+        .count()
     )
-    sizes = counts.where("field_name IS NULL").selectExpr("load_no", "present AS load_records")
-    return (
-        counts.where("field_name IS NOT NULL")
-        .join(sizes, "load_no")
-        .selectExpr(
-            "load_no",
-            "field_name",
-            "load_records",
-            "present",
-            "null_values",
-            "min(load_no) OVER (PARTITION BY field_name) AS first_load_no",
+    holds_null = F.array_contains("null_keys", F.col("field_name"))
+    counts = (
+        shapes.withColumn("field_name", F.explode(F.concat("keys", F.array(F.lit(None)))))
+        .groupBy("load_no", "field_name")
+        .agg(
+            F.sum("count").alias("present"),
+            F.sum(F.when(holds_null, F.col("count")).otherwise(0)).alias("null_values"),
         )
     )
+    return counts.select(
+        "load_no",
+        "field_name",
+        F.max("present").over(Window.partitionBy("load_no")).alias("load_records"),
+        "present",
+        "null_values",
+        F.min("load_no").over(Window.partitionBy("field_name")).alias("first_load_no"),
+    ).where(F.isnotnull("field_name"))

@@ -1,12 +1,9 @@
 """The raw Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
-from __future__ import annotations
-
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbline.operators.joins import union_all
 from curbline.schemas import TABLES, Layout, Service, ddl
 
 
@@ -23,17 +20,14 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_trips(raw: DataFrame, service: Service) -> DataFrame:
     """A service's raw records under the time names all services share, with ``service_type``."""
     times = {service.pickup_column: "pickup_datetime", service.dropoff_column: "dropoff_datetime"}
-    return raw.withColumnsRenamed(times).selectExpr("*", f"'{service.label}' AS service_type")
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping repeats; a column that a frame lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return raw.withColumnsRenamed(times).withColumn("service_type", F.lit(service.label))
 
 
 def read_trips(spark: SparkSession, data_dir: str, *services: Service) -> DataFrame:
     """The raw trips of one or more services as one table; see ``as_trips``."""
-    return union_all(as_trips(read_table(spark, data_dir, s.table), s) for s in services)
+    return union_all(
+        as_trips(read_table(spark, data_dir, service.table), service) for service in services
+    )
 
 
 def stream_files(

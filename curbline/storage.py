@@ -4,8 +4,6 @@ Everything that a job stores for itself goes below ``spark.checkpoint.dir``, whe
 can read it and where it outlives any of them.
 """
 
-from __future__ import annotations
-
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,8 +16,7 @@ class Folder:
     """A folder on any Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(path).toString()
@@ -108,6 +105,16 @@ def materialize(frame: DataFrame, location: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for several actions. Its lineage stays, so lost parts are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size for a frame: exact for stored files, generous for derived rows."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,7 +1,6 @@
 """Streaming jobs over trip messages, the live trip feed and keyed records.
 
-Each job takes a stream and a ``Warehouse`` and returns a writer that is ready to run: call
-``start()`` to follow the stream, or pass it to ``runner.drain`` to catch up and stop. Progress is
-kept in the warehouse beside the job's tables, so a job that is started again resumes without
-losing or repeating input.
+Each job takes a stream and a ``Warehouse`` and returns a ``StreamJob``, which can ``follow`` the
+stream or ``drain`` what has arrived and stop. Progress is kept in the warehouse beside the job's
+tables, so a job that is started again resumes without losing or repeating input.
 """

@@ -1,21 +1,17 @@
 """Tables that follow the live trip feed as a whole: its rows, its routes and its newest trips."""
 
-from __future__ import annotations
-
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.functions.times import seconds_between
-from curbline.operators.aggregates import aggregate
 from curbline.operators.joins import join_zones
 from curbline.operators.ranking import rows_at_max, top_k, with_place
 from curbline.schemas import YELLOW
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
-from curbline.streaming.runner import each_batch
+from curbline.streaming.runner import StreamJob, each_batch
 
 TRIP_DATA = "trip_data"
 PAIR_STATS = "trips_stats"
@@ -23,52 +19,58 @@ DURATION_ANOMALIES = "duration_anomalies"
 LATEST_DROPOFFS = "latest_dropoff_time"
 BUSIEST_ZONES = "busiest_zones"
 
+ANOMALY_FACTOR = 10
+
 _PICKUP, _DROPOFF = YELLOW.pickup_column, YELLOW.dropoff_column
 
 
-def accumulate(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def accumulate(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append every record to ``trip_data``. Readers see whole batches only."""
     location = warehouse.folder / TRIP_DATA
     warehouse.folder.make(TRIP_DATA)
     warehouse.replace_external_table(TRIP_DATA, location, feed.schema)
-    return feed.writeStream.format("parquet").options(
+    writer = feed.writeStream.format("parquet").options(
         path=location, checkpointLocation=warehouse.checkpoint_location(TRIP_DATA)
     )
+    return StreamJob(feed.sparkSession, (writer,))
 
 
 def pair_stats(feed: DataFrame, zones: DataFrame) -> DataFrame:
     """Trip times and trips per directed pair of zone names, of a stream or a table."""
-    named = join_zones(feed, zones, pickup="pulocationid", dropoff="dolocationid")
-    return aggregate(
-        named.selectExpr("*", f"{seconds_between(_PICKUP, _DROPOFF)} AS seconds"),
-        ["pickup_zone", "dropoff_zone"],
-        min_trip_seconds="min(seconds)",
-        max_trip_seconds="max(seconds)",
-        count_trips="count(*)",
-        timed_trips="count(seconds)",
-        total_seconds="sum(seconds)",
-        avg_trip_seconds="sum(seconds) / nullif(count(seconds), 0)",
+    return (
+        join_zones(feed, zones, pickup="pulocationid", dropoff="dolocationid")
+        .withColumn("seconds", seconds_between(_PICKUP, _DROPOFF))
+        .groupBy("pickup_zone", "dropoff_zone")
+        .agg(
+            F.min("seconds").alias("min_trip_seconds"),
+            F.max("seconds").alias("max_trip_seconds"),
+            F.count("*").alias("count_trips"),
+            F.count("seconds").alias("timed_trips"),
+            F.sum("seconds").alias("total_seconds"),
+        )
+        .withColumn("avg_trip_seconds", F.try_divide("total_seconds", "timed_trips"))
     )
 
 
 def slowest_pairs(stats: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` pairs with the greatest mean trip time."""
-    timed = stats.where("avg_trip_seconds IS NOT NULL")
+    timed = stats.where(F.isnotnull("avg_trip_seconds"))
     return top_k(timed, [F.desc("avg_trip_seconds"), "pickup_zone", "dropoff_zone"], k)
 
 
-def anomalous_pairs(stats: DataFrame, factor: int = 10) -> DataFrame:
+def anomalous_pairs(stats: DataFrame, factor: int = ANOMALY_FACTOR) -> DataFrame:
     """The pairs whose longest trip took at least ``factor`` times their positive mean.
 
     Compared in whole numbers, so that a pair exactly at the limit is not lost to rounding.
     """
-    longest, total = (f"CAST({n} AS DECIMAL(19,0))" for n in ("max_trip_seconds", "total_seconds"))
-    return stats.where(f"total_seconds > 0 AND {longest} * timed_trips >= {total} * {factor}")
+    longest = F.col("max_trip_seconds").cast("decimal(19,0)")
+    total = F.col("total_seconds").cast("decimal(19,0)")
+    return stats.where((total > 0) & (longest * F.col("timed_trips") >= total * factor))
 
 
 def maintain_pair_stats(
     feed: DataFrame, zones: DataFrame, warehouse: Warehouse, anomaly_factor: int | None = None
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``trips_stats`` current, and with ``anomaly_factor`` also ``duration_anomalies``.
 
     The state has one row per pair of zones, however long the feed runs.
@@ -84,9 +86,7 @@ def maintain_pair_stats(
     return each_batch(pair_stats(feed, zones), warehouse, PAIR_STATS, publish, "complete")
 
 
-def maintain_latest_dropoffs(
-    feed: DataFrame, zones: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+def maintain_latest_dropoffs(feed: DataFrame, zones: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``latest_dropoff_time`` current: the zone of every trip tied at the latest dropoff.
 
     The latest time never falls, so only the rows tied at it need to be kept. They are kept apart
@@ -96,10 +96,9 @@ def maintain_latest_dropoffs(
     result = SnapshotTable(warehouse, LATEST_DROPOFFS)
 
     def advance(batch: DataFrame, batch_no: int) -> None:
-        if not kept.has_load(batch_no):
-            kept.replace(rows_at_max(kept.with_stored(batch), _DROPOFF), load_no=batch_no)
+        kept.update(batch, lambda dropoffs: rows_at_max(dropoffs, _DROPOFF), batch_no)
         named = join_zones(kept.read(), zones, taxi="dolocationid")
-        result.replace(named.selectExpr("taxi_zone", f"{_DROPOFF} AS latest_dropoff_time"))
+        result.replace(named.select("taxi_zone", F.col(_DROPOFF).alias("latest_dropoff_time")))
 
     return each_batch(feed.select("dolocationid", _DROPOFF), warehouse, LATEST_DROPOFFS, advance)
 
@@ -109,7 +108,7 @@ def maintain_busiest_zones(
     zones: DataFrame,
     warehouse: Warehouse,
     horizon: timedelta = timedelta(hours=17),
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``busiest_zones`` current: zones ranked by pickups within ``horizon`` of the latest.
 
     The horizon only moves forward, so a pickup that has left it can be forgotten. What is kept is
@@ -118,18 +117,18 @@ def maintain_busiest_zones(
     kept = SnapshotTable(warehouse, f"{BUSIEST_ZONES}_pickups")
     result = SnapshotTable(warehouse, BUSIEST_ZONES)
 
+    def within_horizon(pickups: DataFrame) -> DataFrame:
+        recent = pickups.where(F.col(_PICKUP) > pickups.agg(F.max(_PICKUP) - horizon).scalar())
+        return recent.groupBy(_PICKUP, "pulocationid").agg(F.sum("trips").alias("trips"))
+
     def advance(batch: DataFrame, batch_no: int) -> None:
-        if not kept.has_load(batch_no):
-            pickups = kept.with_stored(batch)
-            recent = pickups.where(F.col(_PICKUP) > pickups.agg(F.max(_PICKUP) - horizon).scalar())
-            counts = aggregate(recent, [_PICKUP, "pulocationid"], trips="sum(trips)")
-            kept.replace(counts, load_no=batch_no)
+        kept.update(batch, within_horizon, batch_no)
         named = join_zones(kept.read(), zones, pickup="pulocationid")
-        totals = aggregate(named, ["pickup_zone"], count_trips="sum(trips)")
+        totals = named.groupBy("pickup_zone").agg(F.sum("trips").alias("count_trips"))
         result.replace(with_place(totals, [F.desc("count_trips"), "pickup_zone"]))
 
-    pickups = feed.selectExpr(_PICKUP, "pulocationid", "1L AS trips")
-    return each_batch(pickups, warehouse, BUSIEST_ZONES, advance)
+    single_pickups = feed.select(_PICKUP, "pulocationid", F.lit(1).alias("trips"))
+    return each_batch(single_pickups, warehouse, BUSIEST_ZONES, advance)
 
 
 def top_zones(warehouse: Warehouse, k: int = 3) -> DataFrame:

@@ -1,23 +1,19 @@
 """Tables that divide the live trip feed by event time: windows, hours and spells."""
 
-from __future__ import annotations
-
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.functions.numbers import exact_sum, finite
-from curbline.functions.times import day_of, hour_start, interval, to_instant, to_wall_clock
-from curbline.operators.aggregates import aggregate
+from curbline.functions.times import day_of, hour_start, to_instant, to_wall_clock
 from curbline.operators.intervals import join_close_spans
 from curbline.operators.joins import join_zones, known_zones
 from curbline.schemas import FEED, YELLOW
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
-from curbline.streaming.runner import WINDOW_BOUNDS, add_totals, cached, each_batch
+from curbline.streaming.runner import StreamJob, add_totals, each_batch, with_window_bounds
 
 DROPOFF_WINDOWS = "dropoff_windows"
 UNTIMELY_RECORDS = "untimely_records"
@@ -30,38 +26,32 @@ _PICKUP, _DROPOFF = YELLOW.pickup_column, YELLOW.dropoff_column
 
 def maintain_dropoff_windows(
     feed: DataFrame, warehouse: Warehouse, allowed_delay: timedelta = timedelta(minutes=30)
-) -> tuple[DataStreamWriter, DataStreamWriter]:
-    """Two writers: five-minute counts in ``dropoff_windows``, and ``untimely_records``.
+) -> StreamJob:
+    """Keep five-minute counts in ``dropoff_windows``, and the other rows in ``untimely_records``.
 
     A record is timely if it is received at most ``allowed_delay`` after its dropoff, and not
     before it. Only timely records move the watermark. Provided that batches follow
-    ``received_at``, the watermark thus frees a window exactly when no timely record can reach it.
+    ``received_at``, the watermark thus frees a window only when no timely record can reach it.
     """
-    timely = f"received_at BETWEEN {_DROPOFF} AND {_DROPOFF} + {interval(allowed_delay)}"
-    dropoffs = (
+    delay = F.col("received_at") - F.col(_DROPOFF)
+    timely = F.coalesce(delay.between(timedelta(0), allowed_delay), F.lit(False))
+    counts = (
         feed.where(timely)
-        .selectExpr(f"{to_instant(_DROPOFF)} AS instant", "dolocationid")
+        .select(to_instant(_DROPOFF).alias("instant"), "dolocationid")
         .withWatermark("instant", f"{int(allowed_delay.total_seconds())} seconds")
-    )
-    counts = aggregate(
-        dropoffs, ["window(instant, '5 minutes')", "dolocationid"], trips="count(*)"
-    ).selectExpr(
-        f"{to_wall_clock('window.start')} AS window_start",
-        f"{to_wall_clock('window.end')} AS window_end",
-        "dolocationid",
-        "trips",
+        .groupBy(F.window("instant", "5 minutes"), "dolocationid")
+        .count()
+        .select(to_wall_clock("window.start"), to_wall_clock("window.end"), "dolocationid", "count")
+        .toDF("window_start", "window_end", "dolocationid", "trips")
     )
     table = SnapshotTable(warehouse, DROPOFF_WINDOWS, slice_by=day_of("window_start"))
+    set_aside = AppendTable(warehouse, UNTIMELY_RECORDS)
 
     def upsert(changed: DataFrame, _batch_no: int) -> None:
-        with cached(changed):
-            table.merge(changed, ["window_start", "dolocationid"], [F.desc("trips")])
+        table.merge(changed, ["window_start", "dolocationid"], [F.desc("trips")])
 
-    set_aside = AppendTable(warehouse, UNTIMELY_RECORDS)
-    untimely = feed.where(f"({timely}) IS NOT TRUE")
-    return (
-        each_batch(counts, warehouse, DROPOFF_WINDOWS, upsert, "update"),
-        each_batch(untimely, warehouse, UNTIMELY_RECORDS, set_aside.append),
+    return each_batch(counts, warehouse, DROPOFF_WINDOWS, upsert, "update").together_with(
+        each_batch(feed.where(~timely), warehouse, UNTIMELY_RECORDS, set_aside.append)
     )
 
 
@@ -71,80 +61,69 @@ def maintain_borough_pickups(
     warehouse: Warehouse,
     length: str = "1 hour",
     slide: str = "15 minutes",
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``borough_pickups`` current: trips and passengers per borough and sliding window.
 
     ``length`` is a multiple of ``slide``. Trips are counted once per step of the slide, and only
     those counts are copied into the windows that overlap it.
     """
     table = SnapshotTable(warehouse, BOROUGH_PICKUPS, slice_by=day_of("window_start"))
-    boroughs = known_zones(zones)
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        steps = aggregate(
-            join_zones(batch, boroughs, pickup="pulocationid"),
-            [f"window({_PICKUP}, '{slide}').start AS step", "pickup_borough AS borough"],
-            trips="count(*)",
-            passengers="coalesce(sum(passenger_count), 0)",
+        windows = (
+            join_zones(batch, known_zones(zones), pickup="pulocationid")
+            .withColumnRenamed("pickup_borough", "borough")
+            .groupBy(F.window(_PICKUP, slide)["start"].alias("step"), "borough")
+            .agg(F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"))
+            .groupBy(F.window("step", length, slide), "borough")
+            .agg(F.sum("trips").alias("trips"), F.sum("passengers").alias("passengers"))
         )
-        windows = aggregate(
-            steps,
-            [f"window(step, '{length}', '{slide}')", "borough"],
-            trips="sum(trips)",
-            passengers="sum(passengers)",
-        ).selectExpr(*WINDOW_BOUNDS, "borough", "trips", "passengers")
-        add_totals(table, windows, ["window_start", "window_end", "borough"], batch_no)
-
-    pickups = feed.select(_PICKUP, "pulocationid", "passenger_count")
+        key = ["window_start", "window_end", "borough"]
+        add_totals(table, with_window_bounds(windows), key, batch_no)
+
+    pickups = feed.select(_PICKUP, "pulocationid", "passenger_count").fillna(0, "passenger_count")
     return each_batch(pickups, warehouse, BOROUGH_PICKUPS, count)
 
 
-def maintain_hourly_revenue(
-    feed: DataFrame, zones: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+def maintain_hourly_revenue(feed: DataFrame, zones: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``hourly_zone_revenue`` current, by the rules of the revenue mart.
 
     Of the records of one vendor and pickup time, the earliest received counts, however late the
     others come. Those survivors are stored by pickup date, and a batch recomputes only its dates.
+    A date has at most one survivor per vendor and second, so that work does not grow either.
     """
     survivors = SnapshotTable(warehouse, f"{HOURLY_REVENUE}_trips", slice_by=day_of(_PICKUP))
     result = SnapshotTable(warehouse, HOURLY_REVENUE, slice_by=day_of("revenue_hour"))
-    key, boroughs = [_PICKUP, "vendorid"], known_zones(zones)
+    key = [_PICKUP, "vendorid"]
 
     def refresh(batch: DataFrame, _batch_no: int) -> None:
         days = survivors.merge(batch, key, [name for name in FEED if name not in key])
         facts = join_zones(
-            survivors.read(days), boroughs, revenue="pulocationid", dropoff="dolocationid"
+            survivors.read(days), known_zones(zones), revenue="pulocationid", dropoff="dolocationid"
         )
-        hours = aggregate(
-            facts,
-            ["revenue_zone", f"{hour_start(_PICKUP)} AS revenue_hour"],
-            trips="count(*)",
-            revenue=exact_sum("total_amount"),
+        hours = facts.groupBy("revenue_zone", hour_start(_PICKUP).alias("revenue_hour")).agg(
+            F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue")
         )
         result.replace(hours, days)
 
-    keyed = feed.dropna(subset=key).selectExpr(
-        *(f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in FEED.items())
-    )
+    numbers = {name: finite(name) for name, kind in FEED.items() if kind == "double"}
+    keyed = feed.dropna(subset=key).withColumns(numbers)
     return each_batch(keyed, warehouse, HOURLY_REVENUE, refresh)
 
 
 def maintain_busy_spells(
     feed: DataFrame, warehouse: Warehouse, max_gap: timedelta = timedelta(minutes=10)
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``busy_spells`` current: each location's runs of pickups at most ``max_gap`` apart.
 
     The spells are their own state. A late pickup between two of them joins both into one.
     """
     table = SnapshotTable(warehouse, BUSY_SPELLS)
+    columns = ("pulocationid", "first_pickup", "last_pickup", "trips")
 
     def extend(batch: DataFrame, batch_no: int) -> None:
-        if not table.has_load(batch_no):
-            spells = join_close_spans(table.with_stored(batch), *batch.columns, max_gap)
-            table.replace(spells, load_no=batch_no)
+        table.update(batch, lambda spells: join_close_spans(spells, *columns, max_gap), batch_no)
 
-    pickups = feed.dropna(subset=["pulocationid", _PICKUP]).selectExpr(
-        "pulocationid", f"{_PICKUP} AS first_pickup", f"{_PICKUP} AS last_pickup", "1L AS trips"
-    )
-    return each_batch(pickups, warehouse, BUSY_SPELLS, extend)
+    placed = feed.dropna(subset=["pulocationid", _PICKUP])
+    single_pickups = placed.select("pulocationid", _PICKUP, _PICKUP, F.lit(1)).toDF(*columns)
+    return each_batch(single_pickups, warehouse, BUSY_SPELLS, extend)

@@ -1,7 +1,5 @@
 """Each streaming job, run over a stored table until it has caught up; returns its final table."""
 
-from __future__ import annotations
-
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +10,6 @@ from curbline.sinks.warehouse import Warehouse
 from curbline.sources.messages import TRIP_COLUMNS
 from curbline.sources.tables import read_zones, stream_table
 from curbline.streaming import feed_views, feed_windows, messages
-from curbline.streaming.runner import drain
 from curbline.streaming.upserts import upsert_records
 
 log = logging.getLogger(__name__)
@@ -34,35 +31,35 @@ def _open(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, Wa
 def stream_parse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message of the trip topic into seven typed columns."""
     topic, warehouse = _open(spark, data_dir, "trip_messages")
-    drain(messages.parse_trips(topic, warehouse))
+    messages.parse_trips(topic, warehouse).drain()
     return warehouse.table(messages.PARSED_TRIPS)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route unusable messages to a dead-letter table, each with its reason."""
     topic, warehouse = _open(spark, data_dir, "trip_messages")
-    drain(messages.route_dead_letters(topic, warehouse))
+    messages.route_dead_letters(topic, warehouse).drain()
     return warehouse.table(messages.DEAD_LETTERS).drop("msg_value")
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent messages, so that each payload counts once."""
     topic, warehouse = _open(spark, data_dir, "trip_messages")
-    drain(messages.drop_resent(topic, warehouse))
+    messages.drop_resent(topic, warehouse).drain()
     return warehouse.table(messages.DISTINCT_TRIPS).select(*TRIP_COLUMNS)
 
 
 def stream_popular_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank destinations by messages per five minutes of arrival, then over all those windows."""
     topic, warehouse = _open(spark, data_dir, "trip_messages")
-    drain(messages.rank_destinations_on_arrival(topic, warehouse))
+    messages.rank_destinations_on_arrival(topic, warehouse).drain()
     return messages.overall_ranking(warehouse.table(messages.POPULAR_DESTINATIONS))
 
 
 def stream_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages per destination and five minutes of send time, greatest counts first."""
     topic, warehouse = _open(spark, data_dir, "trip_messages")
-    drain(messages.count_by_send_time(topic, warehouse))
+    messages.count_by_send_time(topic, warehouse).drain()
     return warehouse.table(messages.DESTINATION_WINDOWS).orderBy(
         F.desc("total_count"), "window_start", "dolocationid"
     )
@@ -71,7 +68,7 @@ def stream_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate the live feed in a table that can be queried while it fills."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(feed_views.accumulate(feed, warehouse))
+    feed_views.accumulate(feed, warehouse).drain()
     table = warehouse.table(feed_views.TRIP_DATA)
     log.info("%s holds %d rows.", feed_views.TRIP_DATA, table.count())
     return table
@@ -80,7 +77,7 @@ def stream_feed_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the least, greatest and mean trip time of each directed pair of zones."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(feed_views.maintain_pair_stats(feed, read_zones(spark, data_dir), warehouse))
+    feed_views.maintain_pair_stats(feed, read_zones(spark, data_dir), warehouse).drain()
     return warehouse.table(feed_views.PAIR_STATS).select(*_PAIR_COLUMNS)
 
 
@@ -89,24 +86,26 @@ def stream_slowest_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_views.slowest_pairs(stream_zone_pair_stats(spark, data_dir))
 
 
-def stream_duration_anomalies(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+def stream_duration_anomalies(
+    spark: SparkSession, data_dir: str, factor: int = feed_views.ANOMALY_FACTOR
+) -> DataFrame:
     """Maintain the zone pairs whose longest trip far exceeds their mean."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(feed_views.maintain_pair_stats(feed, read_zones(spark, data_dir), warehouse, factor))
+    feed_views.maintain_pair_stats(feed, read_zones(spark, data_dir), warehouse, factor).drain()
     return warehouse.table(feed_views.DURATION_ANOMALIES).select(*_PAIR_COLUMNS)
 
 
 def stream_latest_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the dropoff zones of the trips that ended last."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(feed_views.maintain_latest_dropoffs(feed, read_zones(spark, data_dir), warehouse))
+    feed_views.maintain_latest_dropoffs(feed, read_zones(spark, data_dir), warehouse).drain()
     return warehouse.table(feed_views.LATEST_DROPOFFS)
 
 
 def stream_busiest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain pickups per zone over the 17 hours up to the latest, and report the top three."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(feed_views.maintain_busiest_zones(feed, read_zones(spark, data_dir), warehouse))
+    feed_views.maintain_busiest_zones(feed, read_zones(spark, data_dir), warehouse).drain()
     for zone in feed_views.top_zones(warehouse).collect():
         log.info("%d. %s: %d pickups.", zone.place, zone.pickup_zone, zone.count_trips)
     return warehouse.table(feed_views.BUSIEST_ZONES)
@@ -115,28 +114,28 @@ def stream_busiest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dropoff_windows_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count dropoffs per zone and five minutes, setting aside records that arrive too late."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(*feed_windows.maintain_dropoff_windows(feed, warehouse))
+    feed_windows.maintain_dropoff_windows(feed, warehouse).drain()
     return warehouse.table(feed_windows.DROPOFF_WINDOWS)
 
 
 def stream_sliding_borough_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain pickups per borough over one-hour windows that start every 15 minutes."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(feed_windows.maintain_borough_pickups(feed, read_zones(spark, data_dir), warehouse))
+    feed_windows.maintain_borough_pickups(feed, read_zones(spark, data_dir), warehouse).drain()
     return warehouse.table(feed_windows.BOROUGH_PICKUPS)
 
 
 def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain deduplicated revenue per pickup zone and hour."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(feed_windows.maintain_hourly_revenue(feed, read_zones(spark, data_dir), warehouse))
+    feed_windows.maintain_hourly_revenue(feed, read_zones(spark, data_dir), warehouse).drain()
     return warehouse.table(feed_windows.HOURLY_REVENUE)
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each zone's spells of demand, ended by more than ten minutes without a pickup."""
     feed, warehouse = _open(spark, data_dir, "yellow_feed")
-    drain(feed_windows.maintain_busy_spells(feed, warehouse))
+    feed_windows.maintain_busy_spells(feed, warehouse).drain()
     return warehouse.table(feed_windows.BUSY_SPELLS)
 
 
@@ -144,5 +143,5 @@ def stream_people_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a stream of person records, never letting an older one overwrite a newer one."""
     records, warehouse = _open(spark, data_dir, "people_records")
     ordered = records.select("payload", "load_no", "record_no")
-    drain(upsert_records(ordered, PERSON, "id", warehouse, "people_merged"))
+    upsert_records(ordered, PERSON, "id", warehouse, "people_merged").drain()
     return warehouse.table("people_merged")

@@ -1,18 +1,68 @@
 """Connecting streams to tables, and running them."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbline.operators.aggregates import aggregate
+from curbline.session import core_count, session_settings
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
+from curbline.storage import cached
+
+_POLL_SECONDS = 1
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """Streaming queries that run together. If one fails, all are stopped."""
+
+    spark: SparkSession
+    writers: tuple[DataStreamWriter, ...]
+
+    def together_with(self, other: Self) -> Self:
+        """One job that runs the queries of both."""
+        return type(self)(self.spark, self.writers + other.writers)
+
+    def drain(self) -> None:
+        """Process all input that is available now, then stop."""
+        with self.running(availableNow=True) as queries:
+            _await_all(queries)
 
-WINDOW_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
+    def follow(self, every: str = "10 seconds") -> None:
+        """Process new input at intervals, until the process is interrupted."""
+        with self.running(processingTime=every) as queries:
+            _await_all(queries)
+
+    @contextmanager
+    def running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
+        """Start the queries with one of Spark's triggers, and stop them when the block ends."""
+        with ExitStack() as started:
+            queries = []
+            with session_settings(self.spark, self._unset_defaults()):
+                for writer in self.writers:
+                    queries.append(writer.trigger(**trigger).start())
+                    started.callback(queries[-1].stop)
+            yield queries
+
+    def _unset_defaults(self) -> dict[str, str]:
+        defaults = {
+            # Every state partition costs a commit per batch, and their number is fixed for good.
+            "spark.sql.shuffle.partitions": str(core_count(self.spark)),
+            # A batch is often a few megabytes of compressed text, which is worth several tasks.
+            "spark.sql.files.openCostInBytes": "1m",
+        }
+        return {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for each query in turn, briefly, so that a failure of any is raised at once."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
 
 
 def each_batch(
@@ -21,38 +71,24 @@ def each_batch(
     name: str,
     handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
-) -> DataStreamWriter:
-    """A writer that passes each batch and its number to ``handle``.
+) -> StreamJob:
+    """A job that passes each batch and its number to ``handle``.
 
     After a stop the last batch may come again, under the same number.
     """
-    return (
+    writer = (
         stream.writeStream.queryName(f"{warehouse.schema}.{name}")
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.checkpoint_location(name))
         .foreachBatch(handle)
     )
+    return StreamJob(stream.sparkSession, (writer,))
 
 
-def drain(*writers: DataStreamWriter) -> None:
-    """Process all input that is available now, then stop. If one writer fails, all are stopped."""
-    with ExitStack() as running:
-        queries = []
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-            running.callback(queries[-1].stop)
-        for query in queries:
-            query.awaitTermination()
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for several actions. Its lineage stays, so lost parts are computed again."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+def with_window_bounds(windowed: DataFrame) -> DataFrame:
+    """Replace Spark's ``window`` column with ``window_start`` and ``window_end``, in front."""
+    bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+    return windowed.select(*bounds, "*").drop("window")
 
 
 def add_totals(table: SnapshotTable, totals: DataFrame, key: Sequence[str], batch_no: int) -> None:
@@ -62,9 +98,7 @@ def add_totals(table: SnapshotTable, totals: DataFrame, key: Sequence[str], batc
     would hold state for every window forever; here old windows rest in the table, unread unless
     a late row falls in their slice.
     """
-    if table.has_load(batch_no):
-        return
-    sums = {name: f"sum({name})" for name in totals.columns if name not in key}
-    with cached(totals):
-        touched = table.slices_of(totals)
-        table.replace(aggregate(table.with_stored(totals, touched), key, **sums), touched, batch_no)
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in key]
+    # Finding the slices to update is a second pass, which a new table does not need.
+    with cached(totals) if table.exists else nullcontext():
+        table.update(totals, lambda both: both.groupBy(*key).agg(*sums), batch_no)

@@ -1,20 +1,17 @@
 """A keyed table that follows a stream of JSON records."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.ingest.records import KeyedTable
 from curbline.schemas import Layout
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.json_records import declared_columns
-from curbline.streaming.runner import each_batch
+from curbline.streaming.runner import StreamJob, each_batch
 
 
 def upsert_records(
     records: DataFrame, layout: Layout, key: str, warehouse: Warehouse, name: str
-) -> DataStreamWriter:
+) -> StreamJob:
     """Merge each batch into table ``name``, in which every key has its latest record.
 
     Records carry their ``load_no`` and ``record_no``, and those decide which is the latest. An

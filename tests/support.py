@@ -1,7 +1,5 @@
 """Helpers for building small inputs and comparing results."""
 
-from __future__ import annotations
-
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence

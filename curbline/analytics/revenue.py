@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.codes import payment_description
-from curbline.functions.numbers import exact_sum
+from curbline.functions.numbers import exact_difference, exact_sum
 from curbline.functions.times import month_index, month_start
 from curbline.operators.joins import join_zones, known_zones
 from curbline.operators.ranking import with_place
@@ -76,4 +76,5 @@ def _growth_over(months: int) -> Column:
         .rangeBetween(-months, -months)
     )
     earlier = F.max("revenue").over(that_month)
-    return F.when(earlier > 0, (F.col("revenue") - earlier).cast("double") / earlier.cast("double"))
+    gain = exact_difference(F.col("revenue"), earlier)
+    return F.when(earlier > 0, gain.cast("double") / earlier.cast("double"))

@@ -37,6 +37,11 @@ def to_integer(value: ColumnOrName) -> Column:
     return F.round(to_amount(value)).try_cast("bigint")
 
 
+def exact_difference(amount: Column, less: Column) -> Column:
+    """One amount minus another, with all nine places."""
+    return amount.cast(_ADDEND_TYPE) - less.cast(_ADDEND_TYPE)
+
+
 def _is_whole_cents(name: str) -> str:
     value = quoted(name)
     return f"(rint({value} * 100) / 100 = {value} AND abs({value}) < {_EVERYDAY_AMOUNT})"

@@ -3,13 +3,19 @@
 A landed month lies in ``<lake>/<service>/file_month=<first day>`` and can be read on its own.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbline.functions.times import day_of
-from curbline.schemas import PARTITION_DATE, Service, ddl
-from curbline.sinks.files import many_folders, read_dataset
+from curbline.schemas import PARTITION_DATE, TABLES, Service, ddl
+from curbline.session import run_together
+from curbline.sinks.files import read_dataset
 from curbline.sinks.warehouse import Warehouse
+from curbline.storage import Folder
 
 
 def land_files(
@@ -17,13 +23,20 @@ def land_files(
 ) -> None:
     """Land a year, or all years, of the files ``<service>_tripdata_<yyyy-MM>.parquet`` in a folder.
 
-    Rows and values arrive unchanged. Each file replaces its own month and no other.
+    Rows and values arrive unchanged. Each file is copied by a job of its own, since column types
+    drift from month to month, and replaces its own month and no other.
     """
-    pattern = f"{source}/{service.table}_{year or '????'}-??.parquet"
-    month = F.regexp_extract("_metadata.file_path", f".*{service.table}_(.{{7}})[.]parquet", 1)
-    with many_folders(spark):
-        files = spark.read.parquet(pattern, mergeSchema=True)
-    land_trips(files.withColumn("file_month", month.cast("date")), service, lake)
+    folder, pattern = Folder(spark, source), f"{service.table}_{year or '????'}-??.parquet"
+
+    def land(name: str) -> None:
+        month = date.fromisoformat(name.removeprefix(f"{service.table}_")[:7] + "-01")
+        delivered = spark.read.parquet(folder / name)
+        land_trips(delivered.withColumn("file_month", F.lit(month)), service, lake)
+
+    names = folder.find(pattern)
+    if not names:
+        raise FileNotFoundError(folder / pattern)
+    run_together(spark, *(partial(land, name) for name in names))
 
 
 def land_trips(raw: DataFrame, service: Service, lake: str) -> None:
@@ -53,21 +66,22 @@ def landed_months(spark: SparkSession, service: Service, lake: str) -> DataFrame
     )
 
 
-def year_pattern(service: Service, year: int, lake: str) -> str:
-    """The glob that matches a year of landed months."""
-    return f"{lake}/{service.name}/file_month={year}-*"
-
-
-def publish_trip_tables(
-    warehouse: Warehouse, files: str, service: Service, name: str
+def publish_year(
+    warehouse: Warehouse, lake: str, service: Service, year: int
 ) -> dict[str, DataFrame]:
-    """Publish the Parquet files that match a glob as three tables, returned by kind.
+    """Publish a year of landed months as three tables, returned by kind.
 
-    ``<name>_external`` reads the files where they are, and ``<name>`` is a managed copy.
-    ``<name>_partitioned`` has a folder per pickup date, sorted by pickup location, so that a
-    query for some dates reads only those, and one for some locations skips most of each file.
+    ``<service>_tripdata_<year>`` is a managed copy, and ``..._external`` reads the files where
+    they are. ``..._partitioned`` has a folder per pickup date, sorted by pickup location, so that
+    a query for some dates reads only those, and one for some locations skips most of each file.
     """
-    external = warehouse.replace_external_table(f"{name}_external", files)
+    name, months = f"{service.table}_{year}", f"{service.name}/file_month={year}-*"
+    folder, schema = Folder(warehouse.spark, lake), None
+    if not folder.find(f"{months}/*.parquet"):
+        # Spark rejects a pattern that matches nothing, and has no file to take the columns from.
+        folder.make(months.replace("*", "01-01"))
+        schema = StructType.fromDDL(ddl(TABLES[service.table]))
+    external = warehouse.replace_external_table(f"{name}_external", folder / months, schema)
     managed = warehouse.replace_managed_table(name, external)
     partitioned = warehouse.replace_table(
         f"{name}_partitioned",

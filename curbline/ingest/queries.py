@@ -42,8 +42,7 @@ def warehouse_year_tables(spark: SparkSession, data_dir: str, year: int = 2022)
     of_the_year = F.col("file_month").between(date(year, 1, 1), date(year, 12, 31))
     raw = read_table(spark, data_dir, GREEN.table).where(of_the_year)
     lake.land_trips(raw, GREEN, location)
-    files = lake.year_pattern(GREEN, year, location)
-    tables = lake.publish_trip_tables(warehouse, files, GREEN, f"{GREEN.table}_{year}")
+    tables = lake.publish_year(warehouse, location, GREEN, year)
     june = date(year, 6, 1), date(year, 6, 30)
     return union_all(
         table_counts(table, GREEN, *june).select(F.lit(kind).alias("table_kind"), "*")

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import within_zones
@@ -39,12 +39,16 @@ def hourly_profiles(trips: DataFrame, zones: DataFrame, min_trips: int = 24) ->
 def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
     """Replace the shares with a ``cluster_no``, by k-means run until no zone changes cluster.
 
-    K-means finds a local optimum, so the best of several starts is taken.
+    K-means finds a local optimum, so the best of several starts is taken. With no more than ``k``
+    different profiles, each is a cluster.
     """
     stored = materialize(profiles.sortWithinPartitions("locationid"))
+    shapes = stored.select("shares").distinct()
+    if shapes.count() <= k:
+        own_cluster = F.row_number().over(Window.orderBy("shares")) - 1
+        return stored.join(shapes.withColumn("cluster_no", own_cluster), "shares").drop("shares")
+
     points = stored.withColumn("shares", array_to_vector("shares"))
-    if points.isEmpty():
-        return points.drop("shares").withColumn("cluster_no", F.lit(0))
     k_means = KMeans(k=k, tol=0.0, maxIter=1000, featuresCol="shares", predictionCol="cluster_no")
     fits = [partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(starts)]
     models = run_together(points.sparkSession, *fits)

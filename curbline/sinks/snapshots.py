@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.operators.ranking import Order, keep_first
+from curbline.schemas import Layout, ddl
 from curbline.sinks.files import many_folders
 from curbline.sinks.warehouse import Warehouse
 from curbline.storage import Folder, unique_name
@@ -33,7 +34,7 @@ def _slice_of_folder(folder: str) -> str:
 class _Pointer:
     version: int = 0
     folders: list[str] = field(default_factory=list)
-    schema: dict | None = None
+    columns: Layout | None = None
     load_no: int | None = None
 
 
@@ -63,7 +64,7 @@ class SnapshotTable:
     @property
     def exists(self) -> bool:
         """Whether anything, if only an empty table, has been stored."""
-        return self._pointer.schema is not None
+        return self._pointer.columns is not None
 
     def has_load(self, load_no: int | None) -> bool:
         """Whether this numbered load, or a later one, has been applied."""
@@ -83,7 +84,7 @@ class SnapshotTable:
         spark = self._warehouse.spark
         paths = [self._folder / name for name in self._folders_of(slices)]
         with many_folders(spark):
-            return spark.read.schema(StructType.fromJson(self._pointer.schema)).parquet(*paths)
+            return spark.read.schema(ddl(self._pointer.columns)).parquet(*paths)
 
     def with_stored(self, rows: DataFrame, slices: Slices = None) -> DataFrame:
         """New rows together with the stored ones, with the columns of both."""
@@ -98,17 +99,20 @@ class SnapshotTable:
         """
         earlier, version = self._pointer, self._pointer.version + 1
         kept = sorted(set(earlier.folders) - set(self._folders_of(slices)))
+        if kept and dict(rows.dtypes) != earlier.columns:
+            # All files have the same columns, so a new column means one full rewrite.
+            rows, kept = self.with_stored(rows, {*map(_slice_of_folder, kept)}), []
         added = self._write(rows, unique_name(f"v{version}"))
         pointer = _Pointer(
             version=version,
             folders=kept + added,
-            schema=rows.schema.toNullable().jsonValue(),
+            columns=dict(rows.dtypes),
             load_no=earlier.load_no if load_no is None else load_no,
         )
         pointer_file = f"pointers/{version:012}.json"
         self._folder.create_text(pointer_file, json.dumps(asdict(pointer)))
         self._pointer = pointer
-        self._publish(same_columns=pointer.schema == earlier.schema)
+        self._publish(same_columns=pointer.columns == earlier.columns)
 
         outdated = self._written - {*pointer.folders, *earlier.folders}
         self._written = (self._written - outdated) | {*added, pointer_file}
@@ -163,7 +167,7 @@ class SnapshotTable:
 
     def _publish(self, same_columns: bool) -> None:
         """Point the catalog at the folders in use. A table has just one, so slices get a view."""
-        schema, folders = StructType.fromJson(self._pointer.schema), self._pointer.folders
+        schema, folders = StructType.fromDDL(ddl(self._pointer.columns)), self._pointer.folders
         if self._slice_by is not None:
             files = self._folder / ("{" + ",".join(folders) + "}") if folders else None
             self._warehouse.replace_file_view(self._name, files, schema)

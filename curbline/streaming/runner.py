@@ -41,12 +41,11 @@ class StreamJob:
     @contextmanager
     def running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
         """Start the queries with one of Spark's triggers, and stop them when the block ends."""
-        with ExitStack() as started:
+        with session_settings(self.spark, self._unset_defaults()), ExitStack() as started:
             queries = []
-            with session_settings(self.spark, self._unset_defaults()):
-                for writer in self.writers:
-                    queries.append(writer.trigger(**trigger).start())
-                    started.callback(queries[-1].stop)
+            for writer in self.writers:
+                queries.append(writer.trigger(**trigger).start())
+                started.callback(queries[-1].stop)
             yield queries
 
     def _unset_defaults(self) -> dict[str, str]:

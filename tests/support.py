@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import gzip
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -10,8 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbline.schemas import TABLES, Layout
+from curbline.schemas import TABLES, Layout, ddl
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -59,7 +61,7 @@ def frame(spark: SparkSession, layout: Layout | str, rows: Iterable) -> DataFram
     """A small DataFrame. The layout may be written as ``"a bigint, b string"``."""
     if isinstance(layout, str):
         layout = dict(column.split() for column in layout.split(","))
-    return spark.createDataFrame(arrow_table(layout, rows))
+    return spark.createDataFrame(arrow_table(layout, rows), ddl(layout))
 
 
 def write_tables(folder: Path, **tables: Iterable) -> str:
@@ -70,6 +72,25 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def write_lines(path: Path, lines: Iterable[str], line_end: str = "\n") -> str:
+    """A text file, compressed if its name ends in ``.gz``."""
+    content = "".join(line + line_end for line in lines).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
+def parquet_files(folder: Path) -> set[Path]:
+    """The data files anywhere below a folder."""
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """The same rows, followed by a task that fails, as when a job is stopped while it writes."""
+    doomed = rows.repartition(1).where(F.assert_true(F.spark_partition_id() < 0).isNull())
+    return rows.union(doomed)
+
+
 def _sort_key(row: Sequence) -> list[str]:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact + [f"{value + 0.0:.9g}" for value in row if isinstance(value, float)]

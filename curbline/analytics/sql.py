@@ -17,7 +17,8 @@ FROM fhv_tripdata
 
 STRAY_MONTH_TRIPS = """
 FROM green_tripdata
-WHERE strftime(lpep_pickup_datetime, '%d') = '18' AND month(lpep_pickup_datetime) != month(file_month)
+WHERE strftime(lpep_pickup_datetime, '%d') = '18'
+  AND month(lpep_pickup_datetime) != month(file_month)
 """
 
 SAME_DAY_TRIP_COUNT = f"""
@@ -106,9 +107,11 @@ SELECT this.*, (this.revenue - m.revenue) / m.revenue AS month_growth,
        (this.revenue - y.revenue) / y.revenue AS year_growth
 FROM months this
 LEFT JOIN months m ON m.revenue_zone IS NOT DISTINCT FROM this.revenue_zone AND m.revenue > 0
-    AND m.service_type = this.service_type AND m.revenue_month + INTERVAL 1 MONTH = this.revenue_month
+    AND m.service_type = this.service_type
+    AND m.revenue_month + INTERVAL 1 MONTH = this.revenue_month
 LEFT JOIN months y ON y.revenue_zone IS NOT DISTINCT FROM this.revenue_zone AND y.revenue > 0
-    AND y.service_type = this.service_type AND y.revenue_month + INTERVAL 1 YEAR = this.revenue_month
+    AND y.service_type = this.service_type
+    AND y.revenue_month + INTERVAL 1 YEAR = this.revenue_month
 """
 
 ZONE_SERVICE_SHARE = f"""
@@ -155,7 +158,8 @@ events AS (
     SELECT service_type, pickup_datetime AS instant, 1 AS step FROM used
     UNION ALL SELECT service_type, dropoff_datetime, -1 FROM used
 ), levels AS (
-    SELECT *, sum(step) OVER (PARTITION BY service_type ORDER BY instant)::BIGINT AS level FROM events
+    SELECT *, sum(step) OVER (PARTITION BY service_type ORDER BY instant)::BIGINT AS level
+    FROM events
 )
 SELECT DISTINCT ON (service_type, pickup_day)
        service_type, instant::DATE AS pickup_day, level AS peak_trips, instant AS peak_at

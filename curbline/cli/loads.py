@@ -22,7 +22,7 @@ from curbline.sources.tables import as_trips
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace a database's green trip table and zones with the content of CSV files."""
     database = options.open_database(spark, args)
-    csv_loads.ingest_trips(spark, args.trips, args.zones, database, args.table)
+    csv_loads.ingest_trips(spark, args.trips, args.zones, database, args.table, args.infer_types)
 
 
 def etl(spark: SparkSession, args: Namespace) -> None:
@@ -120,6 +120,7 @@ def _add_csv_commands(commands: Commands) -> None:
     options.add_trip_files(parser)
     options.add_zone_file(parser)
     parser.add_argument("--table", required=True)
+    parser.add_argument("--infer-types", action="store_true", help="for files with other columns")
     options.add_database(parser)
 
     parser = add_command(commands, "etl", etl)

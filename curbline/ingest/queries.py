@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from curbline.ingest.trip_merge import MergedTrips
 from curbline.operators.joins import join_zones, union_all
 from curbline.operators.partitions import spread
 from curbline.schemas import FHV, FHV_CSV, GREEN, PERSON, SERVICES, YELLOW
+from curbline.session import many_folders, run_together
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.files import export_csv
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.csv_files import CsvDelivery
-from curbline.sources.json_records import declared_columns, discover_columns, key_history
+from curbline.sources.json_records import declared_columns, key_history
 from curbline.sources.tables import read_table, read_trips, read_zones
-from curbline.storage import new_folder
+from curbline.storage import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +32,11 @@ _PERSON_COLUMNS = {snake_case(key): kind for key, kind in PERSON.items()}
 def land_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every monthly file of every service in the lake, and list what arrived."""
     location = new_folder(spark, "lake")
-    for service in SERVICES:
-        lake.land_trips(read_table(spark, data_dir, service.table), service, location)
+    copies = [
+        partial(lake.land_trips, read_table(spark, data_dir, service.table), service, location)
+        for service in SERVICES
+    ]
+    run_together(spark, *copies)
     return union_all(lake.landed_months(spark, service, location) for service in SERVICES)
 
 
@@ -44,10 +49,12 @@ def warehouse_year_tables(spark: SparkSession, data_dir: str, year: int = 2022)
     lake.land_trips(raw, GREEN, location)
     tables = lake.publish_year(warehouse, location, GREEN, year)
     june = date(year, 6, 1), date(year, 6, 30)
-    return union_all(
+    counts = union_all(
         table_counts(table, GREEN, *june).select(F.lit(kind).alias("table_kind"), "*")
         for kind, table in tables.items()
     ).withColumnRenamed("range_distinct_pickups", "june_distinct_pickups")
+    with many_folders(spark):
+        return materialize(counts)
 
 
 def export_trips_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -126,7 +133,7 @@ def people_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the person register so that each load discards the earlier rows."""
     table = AppendTable(Warehouse.for_run(spark, "register"), "people")
     for load_no, load in records.each_load(_register(spark, data_dir)):
-        table.replace(discover_columns(load), load_no)
+        table.replace(load, load_no)
         _report_ages(table.read(), f"load {load_no}")
     return _as_people(table.read())
 
@@ -136,7 +143,7 @@ def people_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = AppendTable(Warehouse.for_run(spark, "register"), "people")
     for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
         write = table.append if index else table.replace
-        write(discover_columns(load), load_no)
+        write(load, load_no)
         _report_ages(table.read(), f"load {load_no}")
     return _as_people(table.read())
 
@@ -146,7 +153,7 @@ def people_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     people = records.KeyedTable(Warehouse.for_run(spark, "register"), "people_merged", "id")
     for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
         write = people.merge if index else people.replace
-        write(discover_columns(load), load_no)
+        write(load, load_no)
     merged = people.table.read()
     _report_ages(merged, "merging")
     return _as_people(merged)
@@ -155,8 +162,8 @@ def people_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each person, with the loads during which it was valid."""
     history = records.HistoryTable(Warehouse.for_run(spark, "register"), "people_history", "id")
-    for load_no, load in records.each_load(_register(spark, data_dir)):
-        history.apply(declared_columns(load, PERSON), load_no)
+    for load_no, load in records.each_load(_register(spark, data_dir), PERSON):
+        history.apply(load, load_no)
     return history.table.read()
 
 

@@ -12,22 +12,29 @@ from pyspark.sql import functions as F
 
 from curbline.operators.partitions import spread
 from curbline.operators.ranking import keep_first
+from curbline.schemas import Layout
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
+from curbline.sources.json_records import declared_columns, infer_layout_per_load
 from curbline.storage import cached
 
 _CURRENT, _CLOSED = "current", "closed"
 
 
-def each_load(records: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Split records by ``load_no`` into their loads, in ascending order.
+def each_load(records: DataFrame, layout: Layout | None = None) -> Iterator[tuple[int, DataFrame]]:
+    """Split JSON records by ``load_no`` into their loads, in ascending order and with columns.
 
-    No records make one empty load, so that a table is still created.
+    Without a ``layout``, each load gets the columns that its own keys call for. No records make
+    one empty load, so that a table is still created.
     """
-    numbers = sorted(load_no for (load_no,) in records.select("load_no").distinct().collect())
-    for load_no in numbers or [1]:
-        yield load_no, spread(records.where(F.col("load_no") == load_no)).drop("load_no")
+    if layout:
+        layouts = {number: layout for (number,) in records.select("load_no").distinct().collect()}
+    else:
+        layouts = infer_layout_per_load(spread(records))
+    for load_no in sorted(layouts) or [1]:
+        load = spread(records.where(F.col("load_no") == load_no)).drop("load_no")
+        yield load_no, declared_columns(load, layout or layouts.get(load_no, {}))
 
 
 def _latest_first() -> list[Column]:

@@ -105,7 +105,8 @@ WITH keys AS (
 )
 SELECT load_no, field_name,
        (SELECT count(*) FROM people_records r WHERE r.load_no = keys.load_no) AS load_records,
-       count(*) AS present, count(*) FILTER (json_type(payload, field_name) = 'NULL') AS null_values,
+       count(*) AS present,
+       count(*) FILTER (json_type(payload, field_name) = 'NULL') AS null_values,
        (SELECT min(load_no) FROM keys k WHERE k.field_name = keys.field_name) AS first_load_no
 FROM keys GROUP BY load_no, field_name
 """

@@ -28,8 +28,7 @@ def trip_duration_model(
     """Learn yellow trip times from route, distance and time of day, and predict later trips."""
     trips = trip_models.timed_trips(read_trips(spark, data_dir, YELLOW))
     training, later = _split(trips, held_out_from)
-    model = trip_models.duration_model()
-    predicted = materialize(model.predict(model.fit(training), later))
+    predicted = materialize(trip_models.fit(trip_models.duration_model(), training).predict(later))
     log.info("Mean absolute error: %s.", trip_models.duration_errors(predicted, training).first())
     return predicted
 
@@ -40,8 +39,7 @@ def tip_likelihood_model(
     """Learn which yellow card trips leave a tip, and score later trips."""
     trips = trip_models.card_trips(read_trips(spark, data_dir, YELLOW))
     training, later = _split(trips, held_out_from)
-    model = trip_models.tip_model()
-    scored = materialize(model.predict(model.fit(training), later))
+    scored = materialize(trip_models.fit(trip_models.tip_model(), training).predict(later))
     log.info("Ranking quality: %s.", trip_models.ranking_quality(scored).first())
     return scored
 

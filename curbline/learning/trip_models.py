@@ -10,8 +10,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from curbline.analytics.routes import PLAUSIBLE_SECONDS
 from curbline.functions.codes import CARD_PAYMENT
 from curbline.functions.numbers import finite
 from curbline.functions.times import seconds_between
+from curbline.operators.joins import broadcast_if_small
 from curbline.operators.percentiles import exact_percentiles
 from curbline.schemas import ROUTE
 from curbline.storage import materialize, scratch_folder
@@ -40,7 +41,7 @@ _SCORE_STEPS = 10_000
 class TripModel:
     """What a model predicts and from which features, as expressions over a trip's columns.
 
-    Each of the ``categories``, whole numbers from 0 or null, stands for the mean ``outcome`` of
+    Each of the ``categories``, which give whole numbers or null, stands for the mean ``outcome`` of
     its trips. ``measure`` gets a quadratic curve. ``guess`` is predicted if nothing was learnt.
     """
 
@@ -53,48 +54,74 @@ class TripModel:
     measure: Column
     guess: float
 
-    def fit(self, trips: DataFrame) -> PipelineModel:
-        """Learn from all the given trips. The result can be saved and loaded like any model."""
-        if trips.isEmpty():
-            log.warning("There are no trips to learn %s from.", self.prediction)
-            constant = f"SELECT *, double({self.guess}) AS {self.prediction} FROM __THIS__"
-            return PipelineModel([SQLTransformer(statement=constant)])
-
-        targets = {"label": self.label, "outcome": self.outcome}
-        rows = self._with_features(trips).withColumns(targets)
-        effects = [f"{name}_effect" for name in self._category_names()]
-        encoder = TargetEncoder(
-            inputCols=self._category_names(),
-            outputCols=effects,
-            labelCol="outcome",
-            targetType="continuous",
-            smoothing=_SMOOTHING_TRIPS,
-            handleInvalid="keep",
-        ).fit(rows)
-        assembler = VectorAssembler(inputCols=[*effects, "measure", "square"], outputCol="features")
-        regression = GeneralizedLinearRegression(
-            family=self.family,
-            link=self.link,
-            weightCol="trips",
-            predictionCol=self.prediction,
-            regParam=1e-4,
-            tol=0.01,
-        )
-        with scratch_folder(trips.sparkSession, "training") as scratch:
-            groups = materialize(_group_alike(encoder.transform(rows), effects), scratch / "groups")
-            return PipelineModel([encoder, assembler, regression.fit(assembler.transform(groups))])
-
-    def predict(self, fitted: PipelineModel, trips: DataFrame) -> DataFrame:
+    @property
+    def effect_names(self) -> list[str]:
+        """The feature column of each category."""
+        return [f"effect_{index}" for index in range(len(self.categories))]
+
+
+@dataclass(frozen=True)
+class FittedTripModel:
+    """A model with the stored ``effects`` of its categories and its fitted ``regression``."""
+
+    model: TripModel
+    effects: DataFrame
+    regression: PipelineModel | None
+
+    def predict(self, trips: DataFrame) -> DataFrame:
         """The trips with the prediction as a last column."""
-        return fitted.transform(self._with_features(trips)).select(*trips.columns, self.prediction)
+        if self.regression is None:
+            return trips.withColumn(self.model.prediction, F.lit(self.model.guess))
+        predicted = self.regression.transform(_with_features(self.model, self.effects, trips))
+        return predicted.select(*trips.columns, self.model.prediction)
+
+
+def fit(model: TripModel, trips: DataFrame) -> FittedTripModel:
+    """Learn from all the given trips."""
+    effects = materialize(_category_effects(model, trips))
+    if effects.isEmpty():
+        log.warning("There are no trips to learn %s from.", model.prediction)
+        return FittedTripModel(model, effects, regression=None)
+
+    features = [*model.effect_names, "measure", "square"]
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    regression = GeneralizedLinearRegression(
+        family=model.family,
+        link=model.link,
+        weightCol="trips",
+        predictionCol=model.prediction,
+        regParam=1e-4,
+        tol=0.01,
+    )
+    rows = _with_features(model, effects, trips).withColumn("label", model.label)
+    with scratch_folder(trips.sparkSession, "training") as scratch:
+        groups = materialize(_group_alike(rows, model.effect_names), scratch / "groups")
+        return FittedTripModel(model, effects, Pipeline(stages=[assembler, regression]).fit(groups))
+
+
+def _category_effects(model: TripModel, trips: DataFrame) -> DataFrame:
+    """Per ``category`` and ``value``, by how much its smoothed mean outcome exceeds everyone's."""
+    values = F.posexplode(F.array(*model.categories)).alias("category", "value")
+    total, count, everyone = F.col("total"), F.col("trips"), Window.partitionBy("category")
+    overall_mean = F.sum(total).over(everyone) / F.sum(count).over(everyone)
+    effect = (total - count * overall_mean) / (count + _SMOOTHING_TRIPS)
+    return (
+        trips.withColumn("outcome", model.outcome)
+        .select(values, "outcome")
+        .groupBy("category", "value")
+        .agg(F.sum("outcome").alias("total"), F.count("*").alias("trips"))
+        .select("category", "value", effect.alias("effect"))
+    )
 
-    def _category_names(self) -> list[str]:
-        return [f"category_{index}" for index in range(len(self.categories))]
 
-    def _with_features(self, trips: DataFrame) -> DataFrame:
-        categories = dict(zip(self._category_names(), self.categories, strict=True))
-        curve = {"measure": self.measure, "square": self.measure * self.measure}
-        return trips.withColumns(categories | curve)
+def _with_features(model: TripModel, effects: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add the effects and the curve's terms. A null or unseen value has no effect."""
+    for index, name in enumerate(model.effect_names):
+        of_category = effects.where(F.col("category") == index).select("value", "effect")
+        lookup = broadcast_if_small(of_category.toDF("_value", name))
+        trips = trips.join(lookup, model.categories[index] == lookup["_value"], "left")
+    curve = {"measure": model.measure, "square": model.measure * model.measure}
+    return trips.drop("_value").fillna(0.0, model.effect_names).withColumns(curve)
 
 
 def _group_alike(rows: DataFrame, effects: Sequence[str]) -> DataFrame:

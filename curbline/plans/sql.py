@@ -94,7 +94,8 @@ _REVENUE = ", ".join(
 )
 
 MONTHLY_ZONE_REVENUE = f"""
-SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime)::TIMESTAMP AS revenue_month,
+SELECT pickup_zone AS revenue_zone,
+       date_trunc('month', pickup_datetime)::TIMESTAMP AS revenue_month,
        service_type, {_REVENUE}, count(*) AS total_monthly_trips,
        mean(passenger_count) AS avg_monthly_passenger_count,
        mean(trip_distance) AS avg_monthly_trip_distance
@@ -102,7 +103,8 @@ FROM ({FACT_TRIPS}) GROUP BY ALL
 """
 
 MONTHLY_TRIPS_BY_SERVICE = f"""
-SELECT date_trunc('month', pickup_datetime)::TIMESTAMP AS trip_month, service_type, count(*) AS trips
+SELECT date_trunc('month', pickup_datetime)::TIMESTAMP AS trip_month, service_type,
+       count(*) AS trips
 FROM (SELECT pickup_datetime, service_type FROM ({FACT_TRIPS})
       UNION ALL SELECT pickup_datetime, 'FHV' FROM ({FACT_FHV_TRIPS}))
 GROUP BY ALL

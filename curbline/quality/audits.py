@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from curbline.functions.columns import quoted
 from curbline.functions.numbers import add_cents, whole_cents
 from curbline.functions.times import in_year, month_index
-from curbline.operators.joins import UNKNOWN_BOROUGH, join_zones, union_all
+from curbline.operators.joins import UNKNOWN_BOROUGH, broadcast_if_small, join_zones, union_all
 from curbline.plans.staging import CHARGES, FHV_YEAR, TRIP_KEY, clean_taxi_trips, unique_taxi_trips
-from curbline.quality.checks import Relationship
+from curbline.quality.checks import Relationship, repeated_keys
 from curbline.schemas import ROUTE, Service
 
 _FILE = ("service_type", "file_month")
@@ -93,20 +93,20 @@ def fare_differences(trips: DataFrame) -> DataFrame:
 def conflicting_duplicates(trips: DataFrame) -> DataFrame:
     """The trip keys whose rows differ in more than the file that delivered them.
 
-    Rows are first grouped by their whole content, which spreads a hot key over all tasks. Only a
-    narrow row per version and one per delivery are then added up by key.
+    The keys that repeat at all are found first, from the key columns alone. Only their rows are
+    compared in full, and those are shuffled by content, which spreads a hot key over all tasks.
     """
     clean = clean_taxi_trips(trips).where(F.isnotnull("vendorid"))
-    content = [name for name in clean.columns if name != "file_month"]
-    versions = clean.groupBy(*content).agg(F.count("*").alias("copies"))
-    deliveries = clean.select(*TRIP_KEY, "file_month").distinct()
+    repeated = repeated_keys(clean, TRIP_KEY).select(F.struct(*TRIP_KEY).alias("repeated"))
+    same_key = [F.equal_null(name, f"repeated.{name}") for name in TRIP_KEY]
+    content = F.struct(*(name for name in clean.columns if name not in (*TRIP_KEY, "file_month")))
     return (
-        union_all([versions.select(*TRIP_KEY, "total_amount", "copies"), deliveries])
+        clean.join(broadcast_if_small(repeated), same_key, "left_semi")
         .groupBy("service_type", "vendorid", "pickup_datetime")
         .agg(
-            F.sum("copies").alias("n_records"),
-            F.count("copies").alias("versions"),
-            F.count("file_month").alias("deliveries"),
+            F.count("*").alias("n_records"),
+            F.count_distinct(content).alias("versions"),
+            F.count_distinct("file_month").alias("deliveries"),
             F.min("total_amount").alias("min_total"),
             F.max("total_amount").alias("max_total"),
         )

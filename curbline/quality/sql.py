@@ -60,7 +60,8 @@ SELECT file_name, column_no, column_name,
        CASE count(value)
            WHEN 0 THEN 'string'
            WHEN count(try_cast(value AS BIGINT)) FILTER (value SIMILAR TO '-?\d+') THEN 'integer'
-           WHEN count({typed_text("value", "double")}) + count(*) FILTER (value = 'NaN') THEN 'double'
+           WHEN count({typed_text("value", "double")}) + count(*) FILTER (value = 'NaN')
+               THEN 'double'
            WHEN count({typed_text("value", "timestamp")}) THEN 'timestamp'
            ELSE 'string' END AS inferred_type,
        count(value) AS filled

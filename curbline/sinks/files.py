@@ -1,31 +1,21 @@
 """File outputs: partitioned Parquet datasets and lossless CSV."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions.columns import quoted
-from curbline.session import core_count, session_settings
+from curbline.session import core_count, many_folders, session_settings
 from curbline.sources.csv_files import QUOTED_CSV, read_quoted_csv
+from curbline.storage import input_bytes
 
 # Quoted values may span lines, so a CSV file cannot be split when read. This keeps each small.
 CSV_ROWS_PER_FILE = 1_000_000
 
-
-def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for writing and listing many folders, where the cost is per folder, not per byte.
-
-    Spark would otherwise hand hundreds of small folders to one writing task, and start one
-    listing task for each of them.
-    """
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
-    }
-    return session_settings(spark, settings)
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 1 << 20, 256 << 20
 
 
 @contextmanager
@@ -35,11 +25,14 @@ def partitioned_writer(
     """A writer that gives each partition few, well-sized files, sorted by ``cluster_by``.
 
     Rows are rebalanced rather than repartitioned: a small partition goes to one task and becomes
-    one file, while a hot one is split over many.
+    one file, while one that is more than a core's share of the input is split over many.
     """
+    spark = rows.sparkSession
+    share = min(max(input_bytes(rows) // core_count(spark), _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share)}
     balanced = rows.hint("rebalance", *partition_by)
     arranged = balanced.sortWithinPartitions(*partition_by, *cluster_by)
-    with many_folders(rows.sparkSession):
+    with many_folders(spark), session_settings(spark, task_size):
         yield arranged.write.format("parquet").partitionBy(*partition_by)
 
 

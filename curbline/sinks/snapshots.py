@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from curbline.operators.ranking import Order, keep_first
 from curbline.schemas import Layout, ddl
-from curbline.sinks.files import many_folders
+from curbline.session import many_folders
 from curbline.sinks.warehouse import Warehouse
 from curbline.storage import Folder, unique_name
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbline.functions.columns import quoted
-from curbline.sinks.files import many_folders, partitioned_writer
+from curbline.session import many_folders
+from curbline.sinks.files import partitioned_writer
 from curbline.storage import Folder, new_folder
 
 

@@ -8,7 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -35,8 +35,21 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def infer_layout(records: DataFrame) -> Layout:
     """The top-level keys that have a value in any record, each with a type that fits them all."""
-    objects = records.where(F.col("payload").rlike(r"^\s*\{"))
-    (found,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json("payload"))).first()
+    return _as_layout(records.agg(_merged_object_type()).first()[0])
+
+
+def infer_layout_per_load(records: DataFrame) -> dict[int, Layout]:
+    """``infer_layout`` for each ``load_no``, in one pass over the records."""
+    loads = records.groupBy("load_no").agg(_merged_object_type())
+    return {load_no: _as_layout(found) for load_no, found in loads.collect()}
+
+
+def _merged_object_type() -> Column:
+    payload = F.col("payload")
+    return F.schema_of_variant_agg(F.when(payload.rlike(r"^\s*\{"), F.try_parse_json(payload)))
+
+
+def _as_layout(found: str) -> Layout:
     if not found.startswith("OBJECT<"):
         return {}
     fields = DataType.fromDDL(_OBJECT_OUTSIDE_NAMES.sub(lambda hit: hit[1] or "STRUCT<", found))

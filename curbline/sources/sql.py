@@ -21,7 +21,8 @@ def typed_text(text: str, kind: str) -> str:
         "string": "(?s).+",
     }
     kind = kind.removesuffix("_ntz")
-    return f"CASE WHEN regexp_full_match({text}, '{shapes[kind]}') THEN try_cast({text} AS {kind}) END"
+    has_shape = f"regexp_full_match({text}, '{shapes[kind]}')"
+    return f"CASE WHEN {has_shape} THEN try_cast({text} AS {kind}) END"
 
 
 TAXI_TRIPS = f"""

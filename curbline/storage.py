@@ -118,3 +118,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size for a frame: exact for stored files, generous for derived rows."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all the files and other sources that a frame reads."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

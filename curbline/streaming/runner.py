@@ -1,5 +1,6 @@
 """Connecting streams to tables, and running them."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
@@ -15,6 +16,11 @@ from curbline.sinks.warehouse import Warehouse
 from curbline.storage import cached
 
 _POLL_SECONDS = 1
+# A batch is often a few megabytes of compressed text, which is worth several tasks.
+_FINE_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
+# State here is a few numbers per zone or pair of zones. Each of its partitions costs a commit per
+# batch, so it gets far fewer than the session has for shuffling trips.
+_CORES_PER_STATE_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -23,10 +29,12 @@ class StreamJob:
 
     spark: SparkSession
     writers: tuple[DataStreamWriter, ...]
+    has_state: bool = False
 
     def together_with(self, other: Self) -> Self:
         """One job that runs the queries of both."""
-        return type(self)(self.spark, self.writers + other.writers)
+        has_state = self.has_state or other.has_state
+        return type(self)(self.spark, self.writers + other.writers, has_state)
 
     def drain(self) -> None:
         """Process all input that is available now, then stop."""
@@ -41,22 +49,16 @@ class StreamJob:
     @contextmanager
     def running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
         """Start the queries with one of Spark's triggers, and stop them when the block ends."""
-        with session_settings(self.spark, self._unset_defaults()), ExitStack() as started:
+        partitions = str(math.ceil(core_count(self.spark) / _CORES_PER_STATE_PARTITION))
+        at_start = {"spark.sql.shuffle.partitions": partitions} if self.has_state else {}
+        with session_settings(self.spark, _FINE_SPLITS), ExitStack() as started:
             queries = []
-            for writer in self.writers:
-                queries.append(writer.trigger(**trigger).start())
-                started.callback(queries[-1].stop)
+            with session_settings(self.spark, at_start):
+                for writer in self.writers:
+                    queries.append(writer.trigger(**trigger).start())
+                    started.callback(queries[-1].stop)
             yield queries
 
-    def _unset_defaults(self) -> dict[str, str]:
-        defaults = {
-            # Every state partition costs a commit per batch, and their number is fixed for good.
-            "spark.sql.shuffle.partitions": str(core_count(self.spark)),
-            # A batch is often a few megabytes of compressed text, which is worth several tasks.
-            "spark.sql.files.openCostInBytes": "1m",
-        }
-        return {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
-
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for each query in turn, briefly, so that a failure of any is raised at once."""
@@ -73,7 +75,8 @@ def each_batch(
 ) -> StreamJob:
     """A job that passes each batch and its number to ``handle``.
 
-    After a stop the last batch may come again, under the same number.
+    After a stop the last batch may come again, under the same number. An aggregated stream needs
+    the ``output_mode`` "update" or "complete".
     """
     writer = (
         stream.writeStream.queryName(f"{warehouse.schema}.{name}")
@@ -81,7 +84,7 @@ def each_batch(
         .option("checkpointLocation", warehouse.checkpoint_location(name))
         .foreachBatch(handle)
     )
-    return StreamJob(stream.sparkSession, (writer,))
+    return StreamJob(stream.sparkSession, (writer,), has_state=output_mode != "append")
 
 
 def with_window_bounds(windowed: DataFrame) -> DataFrame:

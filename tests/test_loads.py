@@ -52,6 +52,17 @@ def test_ingesting_twice_leaves_every_trip_once(spark, trip_files, awkward_dir,
     assert_rows(database.read("zones"), spark.read.parquet(zone_file).collect())
 
 
+def test_inferred_types_fit_the_values_of_all_files(spark, tmp_path, awkward_dir, warehouse):
+    files = [
+        write_lines(tmp_path / "a.csv", ["ID,Fare,Time", "1,2,2020-10-01 08:00:00"]),
+        write_lines(tmp_path / "b.csv", ["id,fare,time,note", "2,2.5,,late"]),
+    ]
+    zone_file, database = f"{awkward_dir}/zone_lookup.parquet", CatalogDatabase(warehouse)
+    stored = csv_loads.ingest_trips(spark, files, zone_file, database, "trips", infer_types=True)
+    assert [kind for _, kind in stored.dtypes] == ["bigint", "double", "timestamp_ntz", "string"]
+    assert_rows(stored, [(1, 2.0, datetime(2020, 10, 1, 8), None), (2, 2.5, None, "late")])
+
+
 def test_the_daily_job_writes_the_same_rows_to_both_sinks(spark, trip_files, tmp_path, database):
     for _ in range(2):
         dataset = csv_loads.run_green_etl(spark, trip_files, str(tmp_path / "lake"), database)

@@ -162,11 +162,10 @@ def test_exported_text_reads_back_unchanged(spark, tmp_path_factory, texts):
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     day = F.when(F.col("id") % 100 == 0, F.col("id") % 700).otherwise(-1)
-    rows = spark.range(0, 100_000, numPartitions=8).withColumn("day", day)
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
-        replace_dataset(rows, str(tmp_path), ["day"])
+    rows = spark.range(0, 1_000_000, numPartitions=8).withColumn("day", day)
+    replace_dataset(rows, str(tmp_path), ["day"])
     assert len(parquet_files(tmp_path / "day=-1")) > 2
-    assert read_dataset(spark, str(tmp_path), rows.schema).count() == 100_000
+    assert read_dataset(spark, str(tmp_path), rows.schema).count() == 1_000_000
 
 
 def test_each_message_of_a_folder_topic_has_its_own_offset(spark, tmp_path):

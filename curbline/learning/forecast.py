@@ -1,13 +1,14 @@
 """A forecast of daily pickups per zone.
 
 Most zones have too few trips a day to show a trend of their own. So the city's total is forecast
-from its recent trend and its weekday pattern, and divided by each zone's long-run share.
+from its recent trend and its weekday pattern, and divided by each zone's long-run share. A burst
+on one day is toned down first, so that it shifts neither.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.analytics.demand import daily_pickups, fill_calendar
@@ -20,6 +21,8 @@ _TREND_WEEKS = 20
 _HALF_LIFE_DAYS = 180
 # Every weekday starts with this many trips, so that a thin history cannot rule one out.
 _WEEKDAY_PRIOR = 20
+# A day with more than this many times a zone's usual trips is a burst, such as resent records.
+_BURST_FACTOR = 5
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,10 @@ def zone_days(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def forecast_pickups(counts: DataFrame, zones: DataFrame, first: date, last: date) -> DataFrame:
     """Predicted and actual pickups of every zone and day in a range, learnt from earlier days."""
+    usual = F.median("trips").over(Window.partitionBy("locationid"))
     history = (
         counts.where(F.col("pickup_day") < first)
+        .withColumn("trips", F.least("trips", usual * _BURST_FACTOR))
         .withColumn("age", F.date_diff(F.lit(first), "pickup_day"))
         .withColumn("weight", F.col("trips") * F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS))
     )

@@ -8,6 +8,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
+from curbline.session import session_settings
 from curbline.sinks.warehouse import Warehouse
 from curbline.storage import unique_name
 
@@ -53,7 +54,7 @@ class CatalogDatabase(Database):
     """A database of the Spark catalog, for volumes that no single database server takes.
 
     Each table alternates between two folders, so a load never writes to the one being read.
-    A batch is one file.
+    A batch is one Parquet row group.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -65,12 +66,14 @@ class CatalogDatabase(Database):
     def _load(self, name: str, rows: DataFrame, batch_rows: int) -> None:
         table = self._warehouse.qualified(_incoming(name))
         rows.limit(0).write.saveAsTable(table, "parquet", "overwrite", path=self._spare(name))
-        rows.write.option("maxRecordsPerFile", batch_rows).saveAsTable(table, "parquet", "append")
+        in_batches = {"parquet.block.row.count.limit": str(batch_rows)}
+        with session_settings(rows.sparkSession, in_batches):
+            rows.write.insertInto(table)
 
     def _spare(self, name: str) -> str:
-        in_use = self.read(name).inputFiles() if self._warehouse.has_table(name) else []
-        first_is_taken = any(file.split("/")[-2] == "a" for file in in_use)
-        return self._warehouse.folder / f"{name}/{'b' if first_is_taken else 'a'}"
+        warehouse = self._warehouse
+        first_is_taken = warehouse.has_table(name) and warehouse.location_of(name).endswith("/a")
+        return warehouse.folder / f"{name}/{'b' if first_is_taken else 'a'}"
 
     def _swap_in(self, names: Iterable[str]) -> None:
         for name in names:

@@ -103,21 +103,8 @@ class SnapshotTable:
             # All files have the same columns, so a new column means one full rewrite.
             rows, kept = self.with_stored(rows, {*map(_slice_of_folder, kept)}), []
         added = self._write(rows, unique_name(f"v{version}"))
-        pointer = _Pointer(
-            version=version,
-            folders=kept + added,
-            columns=dict(rows.dtypes),
-            load_no=earlier.load_no if load_no is None else load_no,
-        )
-        pointer_file = f"pointers/{version:012}.json"
-        self._folder.create_text(pointer_file, json.dumps(asdict(pointer)))
-        self._pointer = pointer
-        self._publish(same_columns=pointer.columns == earlier.columns)
-
-        outdated = self._written - {*pointer.folders, *earlier.folders}
-        self._written = (self._written - outdated) | {*added, pointer_file}
-        for name in outdated:
-            self._folder.discard(name)
+        last_load = earlier.load_no if load_no is None else load_no
+        self._switch_to(_Pointer(version, kept + added, dict(rows.dtypes), last_load))
 
     def update(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_no: int | None = None
@@ -165,6 +152,19 @@ class SnapshotTable:
         sliced.write.partitionBy("slice").parquet(self._folder / name)
         return self._folder.find(f"{name}/slice=*")
 
+    def _switch_to(self, pointer: _Pointer) -> None:
+        """Make a change visible, then remove what this object wrote and no reader still needs."""
+        earlier, pointer_file = self._pointer, f"pointers/{pointer.version:012}.json"
+        self._folder.create_text(pointer_file, json.dumps(asdict(pointer)))
+        self._pointer = pointer
+        self._publish(same_columns=pointer.columns == earlier.columns)
+
+        outdated = self._written - {*pointer.folders, *earlier.folders}
+        added = {*pointer.folders} - {*earlier.folders}
+        self._written = (self._written - outdated) | added | {pointer_file}
+        for name in outdated:
+            self._folder.discard(name)
+
     def _publish(self, same_columns: bool) -> None:
         """Point the catalog at the folders in use. A table has just one, so slices get a view."""
         schema, folders = StructType.fromDDL(ddl(self._pointer.columns)), self._pointer.folders

@@ -1,5 +1,6 @@
 """A schema of the Spark catalog, together with the folder that holds its tables."""
 
+import json
 from collections.abc import Sequence
 from typing import Self
 
@@ -44,6 +45,11 @@ class Warehouse:
         """Whether the catalog lists a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def location_of(self, name: str) -> str:
+        """The folder that the catalog has on record for a table."""
+        (details,) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()
+        return json.loads(details)["location"]
+
     def table(self, name: str) -> DataFrame:
         """A table as it is now, including files added since it was last read."""
         self.refresh(name)

@@ -13,6 +13,7 @@ from curbline.schemas import FEED, YELLOW
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
+from curbline.storage import cached
 from curbline.streaming.runner import StreamJob, add_totals, each_batch, with_window_bounds
 
 DROPOFF_WINDOWS = "dropoff_windows"
@@ -48,7 +49,9 @@ def maintain_dropoff_windows(
     set_aside = AppendTable(warehouse, UNTIMELY_RECORDS)
 
     def upsert(changed: DataFrame, _batch_no: int) -> None:
-        table.merge(changed, ["window_start", "dolocationid"], [F.desc("trips")])
+        # Counts only grow, so of two rows for a window the greater is the newer.
+        with cached(changed):
+            table.merge(changed, ["window_start", "dolocationid"], [F.desc("trips")])
 
     return each_batch(counts, warehouse, DROPOFF_WINDOWS, upsert, "update").together_with(
         each_batch(feed.where(~timely), warehouse, UNTIMELY_RECORDS, set_aside.append)

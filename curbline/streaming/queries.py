@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbline.schemas import PERSON
 from curbline.sinks.warehouse import Warehouse
@@ -60,9 +59,7 @@ def stream_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages per destination and five minutes of send time, greatest counts first."""
     topic, warehouse = _open(spark, data_dir, "trip_messages")
     messages.count_by_send_time(topic, warehouse).drain()
-    return warehouse.table(messages.DESTINATION_WINDOWS).orderBy(
-        F.desc("total_count"), "window_start", "dolocationid"
-    )
+    return messages.busiest_windows(warehouse)
 
 
 def stream_feed_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.learning import clusters, forecast, queries, trip_models
+from curbline.operators.joins import union_all
 from curbline.schemas import YELLOW
 from curbline.sources.sql import ALL_TRIPS
 from curbline.sources.tables import read_trips, read_zones
@@ -72,6 +73,19 @@ def test_the_forecast_does_not_look_ahead(spark):
     assert_rows(seeing, blind.collect())
 
 
+def test_a_burst_of_copies_hardly_moves_the_forecast(spark):
+    data_dir, first, last = data_folder("sf0.01"), date(2019, 9, 1), date(2019, 9, 7)
+    trips, zones = read_trips(spark, data_dir, YELLOW), read_zones(spark, data_dir)
+    copies = [(1, "2019-08-30 10:00:00")] * (trips.count() // 2)
+    burst = frame(spark, "pulocationid bigint, pickup_datetime timestamp_ntz", copies)
+
+    def total(history):
+        days = forecast.forecast_pickups(forecast.zone_days(history, zones), zones, first, last)
+        return days.agg(F.sum("predicted_trips")).first()[0]
+
+    assert total(union_all([trips, burst])) == pytest.approx(total(trips), rel=0.02)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_each_zone_lies_nearest_to_its_own_cluster(spark, size):
     counts = connect(data_folder(size)).sql(f"""

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -139,6 +140,12 @@ class TestDatabases:
         assert_rows(database.read("zones"), [(1,)])
         assert_rows(database.read("trips"), self.ROWS)
 
+    def test_the_catalog_stores_a_batch_as_a_row_group(self, spark, warehouse, tmp_path):
+        numbers = spark.range(2500, numPartitions=1)
+        CatalogDatabase(warehouse).replace_tables({"numbers": numbers}, batch_rows=1000)
+        (file,) = (file for file in map(pq.read_metadata, parquet_files(tmp_path)) if file.num_rows)
+        assert [file.row_group(n).num_rows for n in range(file.num_row_groups)] == [1000, 1000, 500]
+
     def test_a_name_that_is_not_plain_is_refused(self, spark):
         with pytest.raises(ValueError, match="plain SQL name"):
             JdbcDatabase(spark, "jdbc:derby:memory:unused", "a; DROP TABLE b")

@@ -1,12 +1,98 @@
 """Every query with an exact result returns what DuckDB gives for its SQL statement."""
 
-import importlib
-
 import pytest
 
+from curbline.analytics import queries as analytics
+from curbline.analytics import sql as analytics_sql
 from curbline.cli.reports import QUERIES
+from curbline.ingest import queries as ingest
+from curbline.ingest import sql as ingest_sql
+from curbline.plans import queries as plans
+from curbline.plans import sql as plans_sql
+from curbline.quality import queries as quality
+from curbline.quality import sql as quality_sql
+from curbline.streaming import queries as streaming
+from curbline.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql, data_folder
 
+STATEMENTS = {
+    plans.build_all_models: plans_sql.BUILD_ALL_MODELS,
+    plans.dim_zones: plans_sql.DIM_ZONES,
+    plans.fact_fhv_trips: plans_sql.FACT_FHV_TRIPS,
+    plans.fact_trips: plans_sql.FACT_TRIPS,
+    plans.incremental_revenue_refresh: plans_sql.INCREMENTAL_REVENUE_REFRESH,
+    plans.model_test_report: plans_sql.MODEL_TEST_REPORT,
+    plans.monthly_trips_by_service: plans_sql.MONTHLY_TRIPS_BY_SERVICE,
+    plans.monthly_zone_revenue: plans_sql.MONTHLY_ZONE_REVENUE,
+    plans.stage_fhv_trips: plans_sql.STAGE_FHV_TRIPS,
+    plans.stage_green_trips: plans_sql.STAGE_GREEN_TRIPS,
+    plans.stage_yellow_trips: plans_sql.STAGE_YELLOW_TRIPS,
+    plans.staging_test_run: plans_sql.STAGING_TEST_RUN,
+    ingest.etl_reload_month: ingest_sql.ETL_RELOAD_MONTH,
+    ingest.export_trips_csv: ingest_sql.EXPORT_TRIPS_CSV,
+    ingest.green_load_preview: ingest_sql.GREEN_LOAD_PREVIEW,
+    ingest.incremental_trip_merge: ingest_sql.INCREMENTAL_TRIP_MERGE,
+    ingest.land_monthly_files: ingest_sql.LAND_MONTHLY_FILES,
+    ingest.people_history: ingest_sql.PEOPLE_HISTORY,
+    ingest.people_load_append: ingest_sql.PEOPLE_LOAD_APPEND,
+    ingest.people_load_merge: ingest_sql.PEOPLE_LOAD_MERGE,
+    ingest.people_load_replace: ingest_sql.PEOPLE_LOAD_REPLACE,
+    ingest.people_merge_changes: ingest_sql.PEOPLE_MERGE_CHANGES,
+    ingest.people_schema_evolution: ingest_sql.PEOPLE_SCHEMA_EVOLUTION,
+    ingest.warehouse_year_tables: ingest_sql.WAREHOUSE_YEAR_TABLES,
+    quality.assert_green_trips: quality_sql.ASSERT_GREEN_TRIPS,
+    quality.check_not_null_columns: quality_sql.CHECK_NOT_NULL_COLUMNS,
+    quality.check_payment_types: quality_sql.CHECK_PAYMENT_TYPES,
+    quality.check_unique_trip_keys: quality_sql.CHECK_UNIQUE_TRIP_KEYS,
+    quality.check_zone_relationships: quality_sql.CHECK_ZONE_RELATIONSHIPS,
+    quality.csv_infer_schema: quality_sql.CSV_INFER_SCHEMA,
+    quality.duplicate_trip_conflicts: quality_sql.DUPLICATE_TRIP_CONFLICTS,
+    quality.fact_row_reconciliation: quality_sql.FACT_ROW_RECONCILIATION,
+    quality.fare_total_reconciliation: quality_sql.FARE_TOTAL_RECONCILIATION,
+    quality.green_csv_quarantine: quality_sql.GREEN_CSV_QUARANTINE,
+    quality.late_delivery_audit: quality_sql.LATE_DELIVERY_AUDIT,
+    analytics.base_affiliation_groups: analytics_sql.BASE_AFFILIATION_GROUPS,
+    analytics.borough_revenue: analytics_sql.BOROUGH_REVENUE,
+    analytics.boroughs_over_threshold: analytics_sql.BOROUGHS_OVER_THRESHOLD,
+    analytics.daily_longest_trip: analytics_sql.DAILY_LONGEST_TRIP,
+    analytics.fhv_base_activity: analytics_sql.FHV_BASE_ACTIVITY,
+    analytics.hourly_demand_profile: analytics_sql.HOURLY_DEMAND_PROFILE,
+    analytics.least_frequent_zone: analytics_sql.LEAST_FREQUENT_ZONE,
+    analytics.longest_distance_day: analytics_sql.LONGEST_DISTANCE_DAY,
+    analytics.longest_fhv_trips: analytics_sql.LONGEST_FHV_TRIPS,
+    analytics.max_tip_by_dropoff: analytics_sql.MAX_TIP_BY_DROPOFF,
+    analytics.payment_mix_by_month: analytics_sql.PAYMENT_MIX_BY_MONTH,
+    analytics.peak_concurrent_trips: analytics_sql.PEAK_CONCURRENT_TRIPS,
+    analytics.pickup_locations_in_range: analytics_sql.PICKUP_LOCATIONS_IN_RANGE,
+    analytics.rolling_daily_trips: analytics_sql.ROLLING_DAILY_TRIPS,
+    analytics.route_duration_percentiles: analytics_sql.ROUTE_DURATION_PERCENTILES,
+    analytics.same_day_trip_count: analytics_sql.SAME_DAY_TRIP_COUNT,
+    analytics.square_root_series: analytics_sql.SQUARE_ROOT_SERIES,
+    analytics.stray_month_trips: analytics_sql.STRAY_MONTH_TRIPS,
+    analytics.top_routes_per_borough: analytics_sql.TOP_ROUTES_PER_BOROUGH,
+    analytics.trip_duration_outliers: analytics_sql.TRIP_DURATION_OUTLIERS,
+    analytics.trips_on_date: analytics_sql.TRIPS_ON_DATE,
+    analytics.zero_fare_count: analytics_sql.ZERO_FARE_COUNT,
+    analytics.zone_revenue_growth: analytics_sql.ZONE_REVENUE_GROWTH,
+    analytics.zone_service_share: analytics_sql.ZONE_SERVICE_SHARE,
+    streaming.stream_busiest_zones: streaming_sql.STREAM_BUSIEST_ZONES,
+    streaming.stream_dead_letters: streaming_sql.STREAM_DEAD_LETTERS,
+    streaming.stream_dedup_messages: streaming_sql.STREAM_DEDUP_MESSAGES,
+    streaming.stream_destination_windows: streaming_sql.STREAM_DESTINATION_WINDOWS,
+    streaming.stream_dropoff_windows_late_data: streaming_sql.STREAM_DROPOFF_WINDOWS_LATE_DATA,
+    streaming.stream_duration_anomalies: streaming_sql.STREAM_DURATION_ANOMALIES,
+    streaming.stream_feed_to_table: streaming_sql.STREAM_FEED_TO_TABLE,
+    streaming.stream_hourly_zone_revenue: streaming_sql.STREAM_HOURLY_ZONE_REVENUE,
+    streaming.stream_latest_dropoff_zones: streaming_sql.STREAM_LATEST_DROPOFF_ZONES,
+    streaming.stream_parse_trips: streaming_sql.STREAM_PARSE_TRIPS,
+    streaming.stream_people_upserts: streaming_sql.STREAM_PEOPLE_UPSERTS,
+    streaming.stream_popular_destinations: streaming_sql.STREAM_POPULAR_DESTINATIONS,
+    streaming.stream_sliding_borough_pickups: streaming_sql.STREAM_SLIDING_BOROUGH_PICKUPS,
+    streaming.stream_slowest_zone_pair: streaming_sql.STREAM_SLOWEST_ZONE_PAIR,
+    streaming.stream_zone_busy_spells: streaming_sql.STREAM_ZONE_BUSY_SPELLS,
+    streaming.stream_zone_pair_stats: streaming_sql.STREAM_ZONE_PAIR_STATS,
+}
+
 # Estimates, learnt models and iterations, which other modules test by their promises.
 WITHOUT_SQL = {
     "approx_distinct_routes",
@@ -20,28 +106,26 @@ WITHOUT_SQL = {
     "zone_flow_rank",
     "zone_travel_times",
 }
-WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    statements = importlib.import_module(query.__module__.replace(".queries", ".sql"))
-    assert_matches_sql(query(spark, data_dir), data_dir, getattr(statements, name.upper()))
+def test_no_query_is_left_out():
+    assert {query.__name__ for query in STATEMENTS} | WITHOUT_SQL == set(QUERIES)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, name):
-    check(spark, name, data_folder("sf0.01"))
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_sample_tables(spark, query):
+    data_dir = data_folder("sf0.01")
+    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_awkward_rows(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))

@@ -29,6 +29,8 @@ def accumulate(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     location = warehouse.folder / TRIP_DATA
     warehouse.folder.make(TRIP_DATA)
     warehouse.replace_external_table(TRIP_DATA, location, feed.schema)
+    # Creating the table has made the session remember it as empty.
+    warehouse.refresh(TRIP_DATA)
     writer = feed.writeStream.format("parquet").options(
         path=location, checkpointLocation=warehouse.checkpoint_location(TRIP_DATA)
     )

@@ -150,6 +150,12 @@ def feed(spark, tmp_path):
     return Replay(spark, tmp_path, FEED)
 
 
+def test_the_accumulated_feed_can_be_queried_in_plain_sql(spark, feed):
+    feed.deliver([trip(), trip()])
+    feed_views.accumulate(feed.stream(), feed.warehouse).drain()
+    assert_rows(spark.sql(f"SELECT count(*) FROM {feed.warehouse.schema}.trip_data"), [(2,)])
+
+
 def test_a_later_dropoff_in_an_unlisted_zone_empties_the_latest_dropoffs(feed):
     for batch, rows in [([trip(), trip()], 2), ([trip(dropoff="11:00:00", end=99)], 0)]:
         feed.deliver(batch)

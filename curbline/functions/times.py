@@ -4,6 +4,7 @@ Trip times carry no zone. Built-ins such as ``date_trunc`` and ``timestamp_diff`
 in the session's zone, and so shift them around daylight-saving changes; these functions do not.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -68,6 +69,19 @@ def in_year(time: ColumnOrName, year: int) -> Column:
     return on_dates(time, date(year, 1, 1), date(year, 12, 31))
 
 
+def in_months(time: ColumnOrName, months: Collection[date | None]) -> Column:
+    """Whether a time falls in one of some months, given by their first days; None matches null.
+
+    Each run of consecutive months becomes one range, which can reach the file scan.
+    """
+    firsts = {month for month in months if month}
+    following = {(month + timedelta(days=31)).replace(day=1) for month in firsts}
+    within = F.isnull(time) if None in months else F.lit(False)
+    for start, end in zip(sorted(firsts - following), sorted(following - firsts), strict=True):
+        within |= on_dates(time, start, end - timedelta(days=1))
+    return within
+
+
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since the start of 1970."""
     return seconds_between(midnight(_EPOCH), time)

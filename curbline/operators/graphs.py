@@ -58,7 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+    """Each node's least lower neighbour. This grows with the graph, so it is never broadcast."""
+    return links.groupBy("high").agg(F.min("low").alias("least")).hint("merge")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.numbers import exact_sum
-from curbline.functions.times import month_start
+from curbline.functions.times import in_months, month_of, month_start
 from curbline.operators.joins import union_all
 from curbline.plans.facts import fact_rows
 from curbline.plans.staging import CHARGES
@@ -72,9 +72,17 @@ class RevenueMart:
         month is replaced whole rather than added to. Duplicates share their pickup time, so no
         other month is affected.
         """
-        month = _service_month("pickup_datetime")
-        touched = {row[0] for row in delivered.select(month).distinct().collect()}
-        self._store(trips.where(month.isin(touched)), zones, touched)
+        touched = (
+            delivered.select("service_type", month_of("pickup_datetime").alias("month"))
+            .distinct()
+            .withColumn("slice", _service_month("month"))
+            .collect()
+        )
+        affected = F.lit(False)
+        for service in {row.service_type for row in touched}:
+            months = [row.month for row in touched if row.service_type == service]
+            affected |= (F.col("service_type") == service) & in_months("pickup_datetime", months)
+        self._store(trips.where(affected), zones, {row.slice for row in touched})
 
     def _store(self, trips: DataFrame, zones: DataFrame, months: Slices) -> None:
         mart = zone_revenue_by_month(fact_rows(trips, zones))

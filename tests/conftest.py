@@ -9,19 +9,24 @@ from curbline.storage import unique_name
 from tests import awkward_rows
 from tests.support import write_tables
 
-# Hundreds of tiny jobs never repay the JVM's optimizing compiler.
+# Hundreds of tiny jobs never repay the JVM's optimizing compiler, and gain from sharing their
+# generated code and from not writing a checksum file beside each data file.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+FOR_TINY_JOBS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        **FOR_TINY_JOBS,
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={home}",
-        # Without a checksum file beside each data file, writing takes half the system calls.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",

@@ -124,6 +124,14 @@ def test_a_date_range_includes_both_whole_days(spark):
     check(spark, "timestamp_ntz", expected, in_june)
 
 
+def test_chosen_months_may_have_gaps_and_include_null(spark):
+    months = [date(2019, 12, 1), date(2020, 1, 1), date(2020, 3, 1), None]
+    inside = ["2019-12-01 00:00:00", "2020-01-31 23:59:59", "2020-03-31 23:59:59", None]
+    outside = ["2019-11-30 23:59:59", "2020-02-01 00:00:00", "2020-02-29 12:00:00", "2020-04-01"]
+    expected = dict.fromkeys(inside, True) | dict.fromkeys(outside, False)
+    check(spark, "timestamp_ntz", expected, times.in_months("value", months))
+
+
 def test_only_one_complete_json_object_is_parsed(spark):
     # The broken texts are made up for the test.
     objects = {'{"a": 1, "b": 2}': (1, 2), ' {"a": "x", "b": 2} ': (None, 2), "{}": (None, None)}

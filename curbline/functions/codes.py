@@ -1,12 +1,10 @@
 """Trip keys, payment types and for-hire base codes."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbline.functions.columns import ColumnOrName, as_column
-from curbline.functions.text import matches, non_empty
+from curbline.functions.text import ascii_upper, matches, non_empty
 
 # The payment type codes of a meter, and the label of any other code.
 PAYMENT_TYPES = {
@@ -40,7 +38,7 @@ def trip_key(pickup_time: ColumnOrName, operator: ColumnOrName) -> Column:
 
 def clean_base(code: ColumnOrName) -> Column:
     """A base code without padding and with a to z in upper case; null if nothing is left."""
-    return non_empty(F.translate(F.trim(code), ascii_lowercase, ascii_uppercase))
+    return non_empty(ascii_upper(F.trim(code)))
 
 
 def licensed_base(code: ColumnOrName) -> Column:

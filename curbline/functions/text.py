@@ -4,9 +4,13 @@ Spark's casts are lenient: they take ``'1d'`` for a double and ``'2020'`` for a
 shape first rejects such junk, and spares the cast the cost of failing on every empty field.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbline.functions.columns import ColumnOrName
+
 # The shapes that delivered numbers and times may take.
 PLAIN_INTEGER = "-?[0-9]+"
 WHOLE_NUMBER = "[-+]?[0-9]+(?:[.]0*)?"
@@ -24,6 +28,16 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Text with A to Z in lower case. Unlike ``lower``, this loads no Unicode tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def ascii_upper(text: ColumnOrName) -> Column:
+    """Text with a to z in upper case, and all other letters as they are."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def parse_field(text: Column, kind: str) -> Column:
     """Delivered text as a value of an SQL type; null if it is empty or does not fit."""
     match kind:

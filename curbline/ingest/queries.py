@@ -15,7 +15,7 @@ from curbline.ingest.trip_merge import MergedTrips
 from curbline.operators.joins import join_zones, union_all
 from curbline.operators.partitions import spread
 from curbline.schemas import FHV, FHV_CSV, GREEN, PERSON, SERVICES, YELLOW
-from curbline.session import many_folders, run_together
+from curbline.session import fine_splits, many_folders, run_together
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.files import export_csv
 from curbline.sinks.warehouse import Warehouse
@@ -78,8 +78,9 @@ def etl_reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the green deliveries month by month, reload the first, and summarize the dataset."""
     delivery, location = _green_files(spark, data_dir), new_folder(spark, GREEN_DATASET)
     months = monthly_loads.delivery_months(delivery)
-    for month in months + months[:1]:
-        monthly_loads.load_month(delivery, month, location)
+    with fine_splits(spark):
+        for month in months + months[:1]:
+            monthly_loads.load_month(delivery, month, location)
     return (
         monthly_loads.read_loaded_trips(spark, location)
         .groupBy(PICKUP_DATE, "delivery_month")
@@ -96,8 +97,9 @@ def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         for (start,) in sorted(trips.select(half_year).distinct().collect())
     ]
     merged = MergedTrips(Warehouse.for_run(spark, "trip_merge"))
-    for load_no, delivered in enumerate(loads or [trips], 1):
-        merged.merge(delivered, load_no)
+    with fine_splits(spark):
+        for load_no, delivered in enumerate(loads or [trips], 1):
+            merged.merge(delivered, load_no)
     return merged.table.read().select(
         "vendorid",
         "pickup_datetime",
@@ -132,28 +134,31 @@ def _report_ages(table: DataFrame, when: str) -> None:
 def people_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the person register so that each load discards the earlier rows."""
     table = AppendTable(Warehouse.for_run(spark, "register"), "people")
-    for load_no, load in records.each_load(_register(spark, data_dir)):
-        table.replace(load, load_no)
-        _report_ages(table.read(), f"load {load_no}")
+    with fine_splits(spark):
+        for load_no, load in records.each_load(_register(spark, data_dir)):
+            table.replace(load, load_no)
+            _report_ages(table.read(), f"load {load_no}")
     return _as_people(table.read())
 
 
 def people_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the loads of the person register to a table that gains columns as they appear."""
     table = AppendTable(Warehouse.for_run(spark, "register"), "people")
-    for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
-        write = table.append if index else table.replace
-        write(load, load_no)
-        _report_ages(table.read(), f"load {load_no}")
+    with fine_splits(spark):
+        for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
+            write = table.append if index else table.replace
+            write(load, load_no)
+            _report_ages(table.read(), f"load {load_no}")
     return _as_people(table.read())
 
 
 def people_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the loads of the person register by id, adding columns as they appear."""
     people = records.KeyedTable(Warehouse.for_run(spark, "register"), "people_merged", "id")
-    for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
-        write = people.merge if index else people.replace
-        write(load, load_no)
+    with fine_splits(spark):
+        for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
+            write = people.merge if index else people.replace
+            write(load, load_no)
     merged = people.table.read()
     _report_ages(merged, "merging")
     return _as_people(merged)
@@ -162,8 +167,9 @@ def people_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each person, with the loads during which it was valid."""
     history = records.HistoryTable(Warehouse.for_run(spark, "register"), "people_history", "id")
-    for load_no, load in records.each_load(_register(spark, data_dir), PERSON):
-        history.apply(load, load_no)
+    with fine_splits(spark):
+        for load_no, load in records.each_load(_register(spark, data_dir), PERSON):
+            history.apply(load, load_no)
     return history.table.read()
 
 

@@ -67,6 +67,19 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
+def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings that cut modest inputs into several tasks per core; large ones are cut as usual.
+
+    A load that is one stretch of a file, or a batch of a few megabytes of compressed text, would
+    otherwise leave most cores idle.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.files.minPartitionNum": str(4 * core_count(spark)),
+    }
+    return session_settings(spark, settings)
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that each uses the cores the others leave."""
     in_this_job_group = inheritable_thread_target(spark)

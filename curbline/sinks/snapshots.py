@@ -1,4 +1,4 @@
-"""Parquet tables that are rewritten from their own content, without a moment of risk.
+"""Parquet tables that are rewritten from their own content, and lose nothing if that stops.
 
 Plain Parquet cannot be overwritten while it is being read, and an overwrite that stops midway
 loses rows. So Spark writes each change to a new folder, and a small pointer file that lists the
@@ -162,8 +162,10 @@ class SnapshotTable:
         outdated = self._written - {*pointer.folders, *earlier.folders}
         added = {*pointer.folders} - {*earlier.folders}
         self._written = (self._written - outdated) | added | {pointer_file}
+        parents_in_use = {name.partition("/")[0] for name in self._written}
         for name in outdated:
-            self._folder.discard(name)
+            parent = name.partition("/")[0]
+            self._folder.discard(name if parent in parents_in_use else parent)
 
     def _publish(self, same_columns: bool) -> None:
         """Point the catalog at the folders in use. A table has just one, so slices get a view."""

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbline.session import core_count, session_settings
+from curbline.session import core_count, fine_splits, session_settings
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
 from curbline.storage import cached
 
 _POLL_SECONDS = 1
-# A batch is often a few megabytes of compressed text, which is worth several tasks.
-_FINE_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
 # State here is a few numbers per zone or pair of zones. Each of its partitions costs a commit per
 # batch, so it gets far fewer than the session has for shuffling trips.
 _CORES_PER_STATE_PARTITION = 4
@@ -51,7 +49,7 @@ class StreamJob:
         """Start the queries with one of Spark's triggers, and stop them when the block ends."""
         partitions = str(math.ceil(core_count(self.spark) / _CORES_PER_STATE_PARTITION))
         at_start = {"spark.sql.shuffle.partitions": partitions} if self.has_state else {}
-        with session_settings(self.spark, _FINE_SPLITS), ExitStack() as started:
+        with fine_splits(self.spark), ExitStack() as started:
             queries = []
             with session_settings(self.spark, at_start):
                 for writer in self.writers:

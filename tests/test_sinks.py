@@ -81,6 +81,12 @@ class TestSnapshotTable:
         assert versions == ["v3", "v4", "v7"]
         assert_rows(warehouse.table("latest"), [(7,)])
 
+    def test_a_version_is_removed_with_its_last_slice(self, spark, warehouse, scores):
+        for slices, first_version_left in [({"1"}, 1), ({"1"}, 1), (None, 1), (None, 0)]:
+            scores.replace(frame(spark, SCORES, [(1, 1, 1)]), slices)
+            assert len(warehouse.folder.find("scores/v1_*")) == first_version_left
+            assert warehouse.table("scores").count() == (3 if slices else 1)
+
     def test_a_second_writer_is_refused(self, spark, warehouse, scores):
         rival = SnapshotTable(warehouse, "scores", slice_by=F.col("day"))
         scores.replace(frame(spark, SCORES, [(1, 1, 1)]))

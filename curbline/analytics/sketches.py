@@ -1,4 +1,4 @@
-"""Estimates from small summaries: one scan, and a shuffle that does not grow with the data."""
+"""Estimates from small summaries: one scan, and each task shuffles a summary of fixed size."""
 
 import math
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbline.functions.numbers import finite
 from curbline.operators.joins import join_zones, known_zones, union_all
 from curbline.schemas import FHV, ROUTE, Service
+from curbline.session import core_count
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
@@ -66,16 +67,23 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The routes whose estimated count reaches a share of all trips that have a route.
 
     With the default, every route with 0.2% of the trips is found, and none with under 0.1%.
+    The tasks' summaries are merged in two steps, so that no single task has to read them all.
     """
     # No more than 1 / min_share routes can reach the share; twice as many leaves room for error.
     wanted = math.ceil(2 / min_share)
-    top_routes = F.call_function(
-        "approx_top_k", F.concat_ws(">", *ROUTE), F.lit(wanted), F.lit(_ROUTES_TRACKED)
-    )
+    tracked = F.lit(_ROUTES_TRACKED)
+    summary = F.call_function("approx_top_k_accumulate", F.concat_ws(">", *ROUTE), tracked)
+    merged = F.call_function("approx_top_k_combine", "summary", tracked)
+    top_routes = F.call_function("approx_top_k_estimate", merged, F.lit(wanted))
     ends = F.split("route", ">").cast("array<bigint>")
     return (
         trips.dropna(subset=ROUTE)
-        .agg(top_routes.alias("routes"), F.count("*").alias("total_trips"))
+        .withColumn("merging_task", F.spark_partition_id() % core_count(trips.sparkSession))
+        .groupBy("merging_task")
+        .agg(summary.alias("summary"), F.count("*").alias("trips"))
+        # Without a key, a task that got no summaries would still merge them, and fail.
+        .groupBy(F.lit("all"))
+        .agg(top_routes.alias("routes"), F.sum("trips").alias("total_trips"))
         .select(F.inline("routes").alias("route", "estimated_trips"), "total_trips")
         .where(F.col("estimated_trips") >= F.col("total_trips") * min_share)
         .select(ends[0], ends[1], "estimated_trips", "total_trips")

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from curbline.analytics import queries
+from curbline.session import session_settings
 from curbline.sources.sql import ALL_TRIPS, KNOWN_ZONES, TAXI_TRIPS
 from tests import brute_force
 from tests.support import assert_rows, connect, data_folder
@@ -78,6 +79,12 @@ def test_frequent_routes_are_all_found_and_rare_ones_are_not(spark, data_dir):
         assert row.estimated_trips == pytest.approx(truth[route], abs=total * 0.001)
 
 
+def test_frequent_routes_survive_tasks_without_rows(spark, awkward_dir):
+    expected = queries.approx_frequent_routes(spark, awkward_dir).collect()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(queries.approx_frequent_routes(spark, awkward_dir), expected)
+
+
 def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
     zones = [zone for (zone,) in exact(data_dir, "SELECT locationid, zone FROM zone_lookup")]
     trips = exact(

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curbline.schemas import MESSAGES
@@ -146,6 +147,20 @@ class TestDatabases:
         assert_rows(database.read("zones"), [(1,)])
         assert_rows(database.read("trips"), self.ROWS)
 
+    def test_rows_that_a_retried_task_commits_twice_land_once(self, spark, jdbc_url, monkeypatch):
+        write, modes = DataFrameWriter.jdbc, []
+
+        def append_twice_at_first(writer, url, table, mode, properties):
+            for _ in range(2 if mode == "append" and mode not in modes else 1):
+                write(writer, url, table, mode, properties)
+            modes.append(mode)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", append_twice_at_first)
+        database = JdbcDatabase(spark, jdbc_url, unique_name("test"))
+        database.replace_tables({"trips": frame(spark, self.TRIPS, self.ROWS)})
+        assert modes.count("append") == 2
+        assert_rows(database.read("trips"), self.ROWS)
+
     def test_the_catalog_stores_a_batch_as_a_row_group(self, spark, warehouse, tmp_path):
         numbers = spark.range(2500, numPartitions=1)
         CatalogDatabase(warehouse).replace_tables({"numbers": numbers}, batch_rows=1000)

@@ -14,6 +14,7 @@ from curbline.operators.partitions import spread
 from curbline.operators.ranking import keep_first
 from curbline.schemas import Layout
 from curbline.sinks.appends import AppendTable
+from curbline.sinks.evolution import fit_stored_types
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.json_records import declared_columns, infer_layout_per_load
@@ -61,6 +62,7 @@ class KeyedTable:
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Upsert a load. Records that carry their own ``load_no`` are ranked by that one."""
+        load = fit_stored_types(load, self.table.columns)
         with cached(self._completed(load, load_no)) as rows:
             self.set_aside.append(rows.where(F.isnull(self._key)), load_no)
             self.table.merge(rows.where(F.isnotnull(self._key)), [self._key], _latest_first())
@@ -87,6 +89,7 @@ class HistoryTable:
         """Open a version for each new or changed key. A load that was applied is skipped."""
         if self.table.has_load(load_no):
             return
+        load = fit_stored_types(load, self.table.columns)
         latest = keep_first(load.where(F.isnotnull(self._key)), [self._key], [F.desc("record_no")])
         incoming = latest.drop("record_no").withColumn("from_load", F.lit(load_no))
         candidates = self.table.with_stored(incoming, {_CURRENT}).drop("to_load", "is_current")

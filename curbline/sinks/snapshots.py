@@ -66,6 +66,11 @@ class SnapshotTable:
         """Whether anything, if only an empty table, has been stored."""
         return self._pointer.columns is not None
 
+    @property
+    def columns(self) -> Layout:
+        """The stored columns with their types; none before anything is stored."""
+        return self._pointer.columns or {}
+
     def has_load(self, load_no: int | None) -> bool:
         """Whether this numbered load, or a later one, has been applied."""
         last = self._pointer.load_no
@@ -84,7 +89,7 @@ class SnapshotTable:
         spark = self._warehouse.spark
         paths = [self._folder / name for name in self._folders_of(slices)]
         with many_folders(spark):
-            return spark.read.schema(ddl(self._pointer.columns)).parquet(*paths)
+            return spark.read.schema(ddl(self.columns)).parquet(*paths)
 
     def with_stored(self, rows: DataFrame, slices: Slices = None) -> DataFrame:
         """New rows together with the stored ones, with the columns of both."""
@@ -169,7 +174,7 @@ class SnapshotTable:
 
     def _publish(self, same_columns: bool) -> None:
         """Point the catalog at the folders in use. A table has just one, so slices get a view."""
-        schema, folders = StructType.fromDDL(ddl(self._pointer.columns)), self._pointer.folders
+        schema, folders = StructType.fromDDL(ddl(self.columns)), self._pointer.folders
         if self._slice_by is not None:
             files = self._folder / ("{" + ",".join(folders) + "}") if folders else None
             self._warehouse.replace_file_view(self._name, files, schema)

@@ -197,7 +197,10 @@ def tables() -> dict[str, list]:
             *_csv_lines(random, "green_tripdata_2020-11_0000.csv", without_fee),
             ("green_tripdata_2020-12_0000.csv", 1, ",".join(green)),
         ],
-        "fhv_csv_lines": _csv_lines(random, "fhv_tripdata_2019-10_0000.csv", list(FHV_CSV)),
+        "fhv_csv_lines": [
+            *_csv_lines(random, "fhv_tripdata_2019-10_0000.csv", list(FHV_CSV)),
+            ("fhv_tripdata_2019-10_0001.csv", 1, ",".join([*FHV_CSV, "remark"]).upper()),
+        ],
         "trip_messages": _messages(random),
         "yellow_feed": _feed(random),
         "people_records": _people(random),

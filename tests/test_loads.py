@@ -221,6 +221,15 @@ class TestPeople:
         assert_rows(merged.where("id = 3").select("age", "occupation"), [(33, "Cook")])
         assert_rows(people.set_aside.read().select("name"), [("No id",)])
 
+    def test_one_odd_value_does_not_fail_a_merge(self, spark, warehouse, loads):
+        people = KeyedTable(warehouse, "people", "id")
+        people.replace(loads[0], 1)
+        odd = [{"ID": 1, "Age": "unknown"}, {"ID": 2, "Age": 50}, {"ID": "x", "Age": 60}]
+        people.merge(self.load(spark, odd), 2)
+        merged = warehouse.table("people").where("id <= 3").select("id", "age", "age__text")
+        assert_rows(merged, [(1, None, "unknown"), (2, 50, None), (3, 28, None)])
+        assert_rows(people.set_aside.read().select("id__text", "age"), [("x", 60)])
+
     def test_history_closes_a_version_only_when_it_changes(self, warehouse, loads):
         history = HistoryTable(warehouse, "people", "id")
         for load, load_no in [(loads[0], 1), (loads[1], 2), (loads[1], 2), (loads[1], 3)]:

@@ -112,12 +112,13 @@ class TestAppendTable:
             table.append(frame(spark, "b string, a bigint", [("new", 2)]), 2)
         assert_rows(table.read(), [(0.5, None), (2.0, "new")])
 
-    def test_a_load_of_the_wrong_type_is_refused_before_it_is_written(self, spark, warehouse):
+    def test_values_that_do_not_fit_their_column_are_kept_as_text(self, spark, warehouse):
         table = AppendTable(warehouse, "log")
         table.append(frame(spark, "a bigint", [(1,)]), 1)
-        with pytest.raises(TypeError, match="is bigint, not string"):
-            table.append(frame(spark, "a string", [("one",)]), 2)
-        assert_rows(table.read(), [(1,)])
+        table.append(frame(spark, "a string", [("2",), ("two",), (None,)]), 2)
+        table.append(frame(spark, "a double", [(3e10,), (3.5,)]), 3)
+        fitting = [(1, None), (2, None), (None, None), (30_000_000_000, None)]
+        assert_rows(table.read().select("a", "a__text"), [*fitting, (None, "two"), (None, "3.5")])
 
     def test_replacing_discards_earlier_rows_and_columns(self, spark, warehouse):
         table = AppendTable(warehouse, "log")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbline.operators.joins import broadcast_if_small, union_all
 from curbline.operators.partitions import gather_if_tiny
 from curbline.session import core_count
-from curbline.storage import Folder, materialize, new_folder
+from curbline.storage import Folder, materialize, scratch_folder, transient_folder
 
 _WALK_STEPS_PER_PASS = 10
 # A path counts as improved only if it saves more than rounding could.
@@ -22,7 +22,7 @@ class _Passes:
     """Stores the result of each pass of an iteration, and discards the one it was built from."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = Folder(spark, new_folder(spark, purpose))
+        self._folder = Folder(spark, transient_folder(spark, purpose))
         self._count = 0
 
     def store(self, frame: DataFrame) -> DataFrame:
@@ -44,35 +44,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of the longest
-    chain, and a hub's neighbours are reduced to their minimum, never gathered.
+    chain. A hub's neighbours are reduced to their minimum, never gathered, and that minimum is
+    stored before it is joined back, which lets adaptive execution split the hub among tasks.
     """
-    passes = _Passes(edges.sparkSession, "components")
+    spark = edges.sparkSession
+    passes = _Passes(spark, "components")
     links = (
         gather_if_tiny(edges)
         .where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     )
     while not _only_stars(links):
-        links = gather_if_tiny(passes.store(_small_star(_large_star(links))))
+        with scratch_folder(spark, "stars") as scratch:
+            moved = _large_star(links, _least_neighbours(links, scratch / "before"))
+            joined = _small_star(moved, _least_neighbours(moved, scratch / "after"))
+            links = gather_if_tiny(passes.store(joined))
     return links.toDF("node", "component")
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    """Each node's least lower neighbour. This grows with the graph, so it is never broadcast."""
-    return links.groupBy("high").agg(F.min("low").alias("least")).hint("merge")
+def _least_neighbours(links: DataFrame, location: str) -> DataFrame:
+    """Each node's least lower neighbour, stored."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    return gather_if_tiny(materialize(least, location))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's own least neighbour."""
-    onward = _least_neighbours(links).toDF("low", "least")
-    return links.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    onward = links.join(least.toDF("low", "least"), "low", "left")
+    return onward.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
     member = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    relinked = links.join(_least_neighbours(links), "high").select(member, "least")
-    return relinked.toDF("high", "low").distinct()
+    return links.join(least, "high").select(member, "least").toDF("high", "low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -26,8 +26,7 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     """
     if estimated_bytes(lookup) <= limit_bytes:
         return F.broadcast(lookup)
-    stored = materialize(lookup)
-    return F.broadcast(stored) if estimated_bytes(stored) <= limit_bytes else stored
+    return lookup if is_stored(lookup) else broadcast_if_small(materialize(lookup), limit_bytes)
 
 
 def known_zones(zones: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ class SnapshotTable:
     def _switch_to(self, pointer: _Pointer) -> None:
         """Make a change visible, then remove what this object wrote and no reader still needs."""
         earlier, pointer_file = self._pointer, f"pointers/{pointer.version:012}.json"
-        self._folder.create_text(pointer_file, json.dumps(asdict(pointer)))
+        self._folder.create_file(pointer_file, json.dumps(asdict(pointer)).encode())
         self._pointer = pointer
         self._publish(same_columns=pointer.columns == earlier.columns)
 

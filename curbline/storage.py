@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,12 +46,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. The name must be free."""
         draft, target = self._path(f".draft-{uuid.uuid4().hex}"), self._path(name)
         stream = self._files.create(draft)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
@@ -60,6 +61,13 @@ class Folder:
         """Remove a folder. Callers pass only what they created themselves in this run."""
         self._files.delete(self._path(name), True)
 
+    def discard_at_exit(self) -> None:
+        """Create this folder, which must be new, and remove it when the application ends."""
+        if self._files.exists(self._path("")):
+            raise FileExistsError(self.uri)
+        self.make()
+        self._files.deleteOnExit(self._path(""))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a one-machine session may leave it unset."""
@@ -83,6 +91,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/curbline/{unique_name(purpose)}"
 
 
+@cache
+def _application_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, new_folder(spark, "application"))
+    folder.discard_at_exit()
+    return folder
+
+
+def transient_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location for files that lazy results read. It goes when the application ends."""
+    return _application_folder(spark) / unique_name(purpose)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
     """A new folder for intermediate files, removed when the block ends."""
@@ -97,10 +117,11 @@ def materialize(frame: DataFrame, location: str | None = None) -> DataFrame:
     """Write a frame to a new folder on shared storage and read it back.
 
     This cuts the lineage in a way that survives lost executors, and it replaces the optimizer's
-    estimate of the frame's size with the real one.
+    estimate of the frame's size with the real one. Without a location, the files last as long as
+    the application.
     """
     spark = frame.sparkSession
-    location = location or new_folder(spark, "table")
+    location = location or transient_folder(spark, "table")
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 
@@ -115,6 +136,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def is_stored(frame: DataFrame) -> bool:
+    """Whether a frame is nothing but a read of files."""
+    return frame._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size for a frame: exact for stored files, generous for derived rows."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.storage import estimated_bytes, materialize
+from curbline.storage import estimated_bytes, is_stored, materialize
 
 BROADCAST_LIMIT_BYTES = 8 << 20
 UNKNOWN_BOROUGH = "Unknown"

@@ -5,7 +5,8 @@ WITH rules(domain, prefix, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ), parts AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url
+    SELECT page_id,
+           regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url
     FROM pages
 ), parsed AS (
     SELECT page_id, url.path AS path,
@@ -57,14 +58,16 @@ WITH docs AS MATERIALIZED (
 ), places AS (
     SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+           CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM places
     WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
     SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM judged
 ), kept AS (
     SELECT row_no, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text

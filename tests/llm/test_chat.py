@@ -55,7 +55,8 @@ def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     pieces = ["<", "\\", "/s>", "s>", "[", "INST]", "|sep|>", "$1", "\n"]
     texts = frame(spark, "text string", zip(map("".join, product(pieces, repeat=4))))
     escaped = DEFAULT_TEMPLATE.escape(F.col("text"))
-    for text, hidden, back in texts.select("*", escaped, DEFAULT_TEMPLATE.unescape(escaped)).collect():
+    round_trips = texts.select("*", escaped, DEFAULT_TEMPLATE.unescape(escaped))
+    for text, hidden, back in round_trips.collect():
         assert back == text
         assert not any(control in hidden for control in DEFAULT_TEMPLATE.controls)
         if not any(control in text.replace("\\", "") for control in DEFAULT_TEMPLATE.controls):

@@ -33,7 +33,10 @@ def expected_scores(rows, max_vocabulary):
         for word, count in counts.items()
         if count >= 2 and sum(other >= count for other in counts.values()) <= max_vocabulary
     }
-    texts = [(["", *(w if w in known else " " for w in words), ""], chosen) for words, chosen in texts]
+    texts = [
+        (["", *(word if word in known else " " for word in words), ""], chosen)
+        for words, chosen in texts
+    ]
     for place, (tokens, chosen) in enumerate(texts):
         others = texts[:place] + texts[place + 1 :]
         target = mean_loss(tokens, [other for other, wanted in others if wanted], len(known) + 2)

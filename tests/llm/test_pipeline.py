@@ -9,10 +9,9 @@ from tests.support import frame
 
 
 def write_corpus(spark, folder, rows, items):
-    with_clashing_columns(documents(spark, rows), "size", "kept", "n_words").write.parquet(
-        str(folder / "documents.parquet")
-    )
-    frame(spark, "item_id bigint, text string", items).write.parquet(str(folder / "benchmark.parquet"))
+    docs = with_clashing_columns(documents(spark, rows), "size", "kept", "n_words")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    frame(spark, "item_id bigint, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -49,7 +49,8 @@ def reachable(nodes, links):
 
 def groups_by_all_pairs(prints, radius=3):
     pairs = combinations(set(prints), 2)
-    return reachable(prints, ((a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= radius))
+    close = [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= radius]
+    return reachable(prints, close)
 
 
 def expected_rows(rows):

@@ -43,8 +43,8 @@ def expected_rows(rows, window):
 
 
 def assert_removal(docs, rows, window, routing=Routing()):
-    cleaned = remove_repeats(docs, window, routing)
-    assert_rows(cleaned.select("doc_id", "n_removed", words("kept_text")), expected_rows(rows, window))
+    cleaned = remove_repeats(docs, window, routing).withColumn("kept", words("kept_text"))
+    assert_rows(cleaned.select("doc_id", "n_removed", "kept"), expected_rows(rows, window))
 
 
 @pytest.mark.parametrize("length, alphabet", [(1, 1), (64, 2), (300, 37)])
@@ -65,7 +65,9 @@ def test_matching_statistics_equal_scanning_the_earlier_passages(indexed, querie
     symbols, bounds, owners = flattened(queried)
     index = FMIndex(*flattened(indexed), alphabet=4)
     assert index.matching_statistics(symbols, bounds[:-1], bounds[1:], owners).tolist() == [
-        longest(owner, content[place:]) for owner, content in queried for place in range(len(content))
+        longest(owner, content[place:])
+        for owner, content in queried
+        for place in range(len(content))
     ]
 
 

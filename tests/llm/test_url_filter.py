@@ -49,7 +49,8 @@ def test_odd_urls_get_the_same_verdicts_from_one_trie_or_several(spark, trie_byt
 
 
 def test_block_wins_a_tie_and_null_parts_of_a_rule_fit_everything(spark):
-    rules = [("A.io", "/", "allow"), ("a.io", "/", "block"), (None, "/ok", "allow"), ("io", None, None)]
+    rules = [("A.io", "/", "allow"), ("a.io", "/", "block")]
+    rules += [(None, "/ok", "allow"), ("io", None, None)]
     pages = frame(spark, "url string", zip(["x://a.io/", "x://b.io/okay", "x://b.io/"]))
     judged = judge_urls(pages, frame(spark, RULES, rules), default="block")
     expected = [("a.io/", "block"), ("/ok", "allow"), (None, "block")]

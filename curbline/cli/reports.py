@@ -24,7 +24,7 @@ QUERIES: dict[str, Query] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_OPTION_TYPES = {int: int, date: date.fromisoformat}
+_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:

@@ -16,42 +16,42 @@ from curbline.operators.joins import within_zones
 from curbline.storage import materialize
 
 BASELINE_DAYS = 28
+TREND_WEEKS = 20
+BURST_FACTOR = 5.0
 
-_TREND_WEEKS = 20
 _HALF_LIFE_DAYS = 180
 # Every weekday starts with this many trips, so that a thin history cannot rule one out.
 _WEEKDAY_PRIOR = 20
-# A day with more than this many times a zone's usual trips is a burst, such as resent records.
-_BURST_FACTOR = 5
 
 
 @dataclass(frozen=True)
 class _CityDemand:
     """A line through the recent weekly totals, and the faded trips of each weekday from Monday."""
 
+    weeks: int
     mean_week: float
     growth_per_week: float
     weekday_weights: list[float]
 
     def trips_on(self, day: Column, first: date) -> Column:
         """The city's expected pickups on a day at or after ``first``, where the history ends."""
-        weeks_on = (F.date_diff(day, F.lit(first)) + 0.5) / 7 + _TREND_WEEKS / 2
+        weeks_on = (F.date_diff(day, F.lit(first)) + 0.5) / 7 + self.weeks / 2
         week = F.greatest(weeks_on * self.growth_per_week + self.mean_week, F.lit(0.0))
         weights = [weight + _WEEKDAY_PRIOR for weight in self.weekday_weights]
         return week * F.lit(weights)[F.weekday(day)] / sum(weights)
 
 
-def _fit_city(history: DataFrame) -> _CityDemand:
+def _fit_city(history: DataFrame, weeks: int) -> _CityDemand:
     # Weeks count from the middle of the span, so a week without trips, which has no rows, rightly
     # adds nothing to either sum of the least-squares fit.
     age = F.col("age")
-    week = (_TREND_WEEKS - 1) / 2 - F.floor((age - 1) / 7)
-    recent = F.when(age <= 7 * _TREND_WEEKS, F.col("trips"))
+    week = (weeks - 1) / 2 - F.floor((age - 1) / 7)
+    recent = F.when(age <= 7 * weeks, F.col("trips"))
     weekdays = [F.when(F.weekday("pickup_day") == day, F.col("weight")) for day in range(7)]
     sums = history.agg(*map(F.sum, [recent, recent * week, *weekdays])).first()
     trips, moment, *weights = (float(total or 0) for total in sums)
-    squared_weeks = _TREND_WEEKS * (_TREND_WEEKS**2 - 1) / 12
-    return _CityDemand(trips / _TREND_WEEKS, moment / squared_weeks, weights)
+    squared_weeks = weeks * (weeks**2 - 1) / 12
+    return _CityDemand(weeks, trips / weeks, moment / squared_weeks, weights)
 
 
 def zone_days(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -60,16 +60,27 @@ def zone_days(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return materialize(within_zones(counts, zones, "locationid"))
 
 
-def forecast_pickups(counts: DataFrame, zones: DataFrame, first: date, last: date) -> DataFrame:
-    """Predicted and actual pickups of every zone and day in a range, learnt from earlier days."""
+def forecast_pickups(
+    counts: DataFrame,
+    zones: DataFrame,
+    first: date,
+    last: date,
+    trend_weeks: int = TREND_WEEKS,
+    burst_factor: float = BURST_FACTOR,
+) -> DataFrame:
+    """Predicted and actual pickups of every zone and day in a range, learnt from earlier days.
+
+    The trend is a line through the last ``trend_weeks``. In learning, a day counts for at most
+    ``burst_factor`` times its zone's median; more is a burst, such as resent records.
+    """
     usual = F.median("trips").over(Window.partitionBy("locationid"))
     history = (
         counts.where(F.col("pickup_day") < first)
-        .withColumn("trips", F.least("trips", usual * _BURST_FACTOR))
+        .withColumn("trips", F.least("trips", usual * burst_factor))
         .withColumn("age", F.date_diff(F.lit(first), "pickup_day"))
         .withColumn("weight", F.col("trips") * F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS))
     )
-    city = _fit_city(history)
+    city = _fit_city(history, trend_weeks)
     share = F.try_divide(F.sum("weight"), F.lit(sum(city.weekday_weights)))
     predicted = city.trips_on(F.col("pickup_day"), first) * F.coalesce("share", F.lit(0.0))
     return (

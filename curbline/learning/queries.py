@@ -34,12 +34,16 @@ def trip_duration_model(
 
 
 def tip_likelihood_model(
-    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    held_out_from: date = HELD_OUT_FROM,
+    flat_above_fare: float = trip_models.FLAT_ABOVE_FARE,
 ) -> DataFrame:
     """Learn which yellow card trips leave a tip, and score later trips."""
     trips = trip_models.card_trips(read_trips(spark, data_dir, YELLOW))
     training, later = _split(trips, held_out_from)
-    scored = materialize(trip_models.fit(trip_models.tip_model(), training).predict(later))
+    model = trip_models.fit(trip_models.tip_model(flat_above_fare), training)
+    scored = materialize(model.predict(later))
     log.info("Ranking quality: %s.", trip_models.ranking_quality(scored).first())
     return scored
 
@@ -49,11 +53,15 @@ def zone_demand_forecast(
     data_dir: str,
     first: date = date(2020, 12, 1),
     last: date = date(2020, 12, 31),
+    trend_weeks: int = forecast.TREND_WEEKS,
+    burst_factor: float = forecast.BURST_FACTOR,
 ) -> DataFrame:
     """Forecast a month of daily yellow pickups for every zone from its history."""
     zones = read_zones(spark, data_dir)
     counts = forecast.zone_days(read_trips(spark, data_dir, YELLOW), zones)
-    predicted = materialize(forecast.forecast_pickups(counts, zones, first, last))
+    predicted = materialize(
+        forecast.forecast_pickups(counts, zones, first, last, trend_weeks, burst_factor)
+    )
     errors = forecast.forecast_errors(predicted, counts, first)
     log.info("Summed squared error: %s.", errors.first())
     return predicted

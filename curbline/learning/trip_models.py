@@ -28,9 +28,8 @@ from curbline.storage import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 LONGEST_PLAUSIBLE_MILES = 100
+FLAT_ABOVE_FARE = 200.0
 
-# Ids beyond this are junk and count as one unknown zone, which bounds the size of a model.
-_HIGHEST_ZONE_ID = 10_000
 # A category with this many trips is judged half by its own and half by everyone's.
 _SMOOTHING_TRIPS = 8.0
 _EFFECT_STEP, _MEASURE_STEP = 0.05, 0.25
@@ -131,10 +130,6 @@ def _group_alike(rows: DataFrame, effects: Sequence[str]) -> DataFrame:
     return rows.groupBy(cell).agg(*means, F.count("*").alias("trips"))
 
 
-def _zones() -> list[Column]:
-    return [F.when(F.col(end).between(0, _HIGHEST_ZONE_ID), F.col(end)) for end in ROUTE]
-
-
 def duration_model() -> TripModel:
     """Trip time from the distance, and from the usual pace of the zones and the hour."""
     seconds, distance = F.col("actual_seconds"), F.col("trip_distance")
@@ -144,7 +139,7 @@ def duration_model() -> TripModel:
         prediction="predicted_seconds",
         family="gamma",
         link="log",
-        categories=[*_zones(), F.hour("pickup_datetime") + on_weekend * 24],
+        categories=[*map(F.col, ROUTE), F.hour("pickup_datetime") + on_weekend * 24],
         # Getting in and out takes about as long as driving half a mile.
         outcome=F.ln(seconds / (distance + 0.5)),
         measure=F.ln(distance + 0.1),
@@ -152,18 +147,20 @@ def duration_model() -> TripModel:
     )
 
 
-def tip_model() -> TripModel:
-    """The chance of a tip from the fare, and from how often the zones and the hour see one."""
+def tip_model(flat_above_fare: float = FLAT_ABOVE_FARE) -> TripModel:
+    """The chance of a tip from the fare, and from how often the zones and the hour see one.
+
+    The fare's curve is level beyond ``flat_above_fare``, so that mistyped fares cannot bend it.
+    """
     tipped = F.col("tipped").cast("double")
     return TripModel(
         label=tipped,
         prediction="tip_probability",
         family="binomial",
         link="logit",
-        categories=[*_zones(), F.hour("pickup_datetime")],
+        categories=[*map(F.col, ROUTE), F.hour("pickup_datetime")],
         outcome=tipped,
-        # Fares beyond 200 dollars are mistyped and say nothing more.
-        measure=F.log1p(F.least("fare_amount", F.lit(200.0))),
+        measure=F.log1p(F.least("fare_amount", F.lit(flat_above_fare))),
         guess=0.5,
     )
 

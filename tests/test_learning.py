@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbline.learning import clusters, forecast, queries, trip_models
 from curbline.operators.joins import union_all
-from curbline.schemas import YELLOW
+from curbline.schemas import ROUTE, YELLOW
 from curbline.sources.sql import ALL_TRIPS
 from curbline.sources.tables import read_trips, read_zones
 from tests.support import assert_rows, connect, data_folder, frame
@@ -38,6 +38,14 @@ def test_tipped_trips_score_above_untipped_ones(spark, size, least):
     assert trip_models.ranking_quality(scored).first().auc == pytest.approx(chance, abs=1e-3)
 
 
+def test_the_tip_model_learns_from_zones_whatever_their_ids(spark):
+    shifted = {end: F.col(end) + 20_000 for end in ROUTE}
+    trips = read_trips(spark, data_folder("sf0.01"), YELLOW).withColumns(shifted)
+    trips, earlier = trip_models.card_trips(trips), F.year("pickup_datetime") < 2020
+    model = trip_models.fit(trip_models.tip_model(), trips.where(earlier))
+    assert trip_models.ranking_quality(model.predict(trips.where(~earlier))).first().auc >= 0.70
+
+
 @pytest.mark.parametrize("held_out_from", [date(2020, 1, 1), date(2009, 1, 1), date(2000, 1, 1)])
 def test_predictions_are_sane_on_odd_rows_with_little_to_learn(spark, awkward_dir, held_out_from):
     timed = queries.trip_duration_model(spark, awkward_dir, held_out_from).collect()

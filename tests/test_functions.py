@@ -136,5 +136,8 @@ def test_only_one_complete_json_object_is_parsed(spark):
     # The broken texts are made up for the test.
     objects = {'{"a": 1, "b": 2}': (1, 2), ' {"a": "x", "b": 2} ': (None, 2), "{}": (None, None)}
     others = ['{"a": 1', '{"a": 1} 2', '{"a": 1}, {"a": 2}', '[{"a": 1}]', "1", "null", "", None]
+    objects |= {'{"a": NaN, "b": 2, "c": "\\" Infinity +INF"}': (None, 2)}
+    others += ['{"a": 1}]}junk', '{"a": 1}],"x":[', '{"a": 1},{}],"x":[0', '{}],"items":[{}']
+    others += ['{"a": 1, "c": Infinity}', '{"a": +INF}', '{"c": "\\\\", "a": [-Infinity]}']
     parsed = parse_object("value", "STRUCT<a INT, b INT>")
     check(spark, "string", objects | dict.fromkeys(others), parsed)

@@ -48,11 +48,12 @@ def affiliation_groups(trips: DataFrame) -> DataFrame:
     bases = [licensed_base(clean_base(code)) for code in _CODES]
     pairs = materialize(trips.select(*_CODES).distinct().select(bases).toDF("src", "dst"))
     nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).dropna()
-    members = (
+    members = materialize(
         connected_components(pairs)
         .union(nodes.select("node", "node"))
         .groupBy(F.col("node").alias("base"))
         .agg(F.min("component").alias("group_base"))
     )
-    sizes = members.groupBy("group_base").agg(F.count("*").alias("group_size"))
+    # Only a join of stored tables lets adaptive execution split the largest group.
+    sizes = materialize(members.groupBy("group_base").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_base").select("base", "group_base", "group_size")

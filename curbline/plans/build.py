@@ -1,8 +1,9 @@
 """Build the warehouse: publish each model as a view or table, then test them."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from curbline.plans.facts import for_hire_facts, taxi_facts, typed_zone_lookup,
 from curbline.plans.marts import REVENUE_MART, zone_revenue_by_month
 from curbline.plans.staging import stage_for_hire_trips, stage_taxi_trips
 from curbline.schemas import FHV, GREEN, YELLOW
+from curbline.session import run_together
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.tables import as_trips
+from curbline.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +54,8 @@ def _trip_facts(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFr
 STAGED_GREEN = Model("stg_green_tripdata", VIEW, (GREEN.table,), _staged_green, row_cap=100)
 STAGED_YELLOW = Model("stg_yellow_tripdata", VIEW, (YELLOW.table,), _staged_yellow, row_cap=100)
 STAGED_FHV = Model("stg_fhv_tripdata", VIEW, (FHV.table,), stage_for_hire_trips, row_cap=10_000)
-STAGING = (STAGED_GREEN, STAGED_YELLOW, STAGED_FHV)
+_DEDUPLICATED = (STAGED_GREEN, STAGED_YELLOW)
+STAGING = (*_DEDUPLICATED, STAGED_FHV)
 
 # Every model comes after the ones it reads.
 MODELS = (
@@ -98,8 +102,12 @@ def publish_view(model: Model, raw: RawTables, test_run: bool = False) -> DataFr
 
 
 def define_models(raw: RawTables) -> dict[str, DataFrame]:
-    """All models by name, as lazy frames: nothing is published or stored."""
-    return _compose(raw, None, lambda _model, rows: rows)
+    """All models by name, unpublished. Each service is deduplicated once, and stored for them."""
+    taxis = {model.name: model.define(*map(raw, model.inputs)) for model in _DEDUPLICATED}
+    spark = raw(GREEN.table).sparkSession
+    stored = run_together(spark, *(partial(materialize, rows) for rows in taxis.values()))
+    staged = dict(zip(taxis, stored, strict=True))
+    return _compose(raw, None, lambda _model, rows: rows, staged)
 
 
 def build_models(
@@ -138,11 +146,13 @@ def _compose(
     raw: RawTables,
     select: Collection[str] | None,
     publish: Callable[[Model, DataFrame], DataFrame],
+    ready: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    built: dict[str, DataFrame] = {}
+    built = dict(ready or {})
     for model in _with_inputs(select):
-        inputs = [built[name] if name in built else raw(name) for name in model.inputs]
-        built[model.name] = publish(model, model.define(*inputs))
+        if model.name not in built:
+            inputs = [built[name] if name in built else raw(name) for name in model.inputs]
+            built[model.name] = publish(model, model.define(*inputs))
     return built
 
 

@@ -18,6 +18,7 @@ from curbline.quality.checks import (
     NotNull,
     Relationship,
     Unique,
+    failing_rows,
     run_checks,
 )
 
@@ -62,16 +63,9 @@ def grade_models(models: Mapping[str, DataFrame], zone_lookup: DataFrame) -> Dat
 def violating_rows(models: Mapping[str, DataFrame], zone_lookup: DataFrame) -> DataFrame:
     """Every row that breaks a test, as JSON in ``failing_row``, once for each test it breaks."""
     return union_all(
-        test.violations(models[name]).select(
-            F.lit(name).alias("model"),
-            F.lit(test.column).alias("column_name"),
-            F.lit(test.name).alias("test_name"),
-            F.col(test.column).cast("string").alias("failing_value"),
-            F.to_json(F.struct("*")).alias("failing_row"),
-        )
+        failing_rows(models[name], tests).select(F.lit(name).alias("model"), "*")
         for name, tests in declared_tests(zone_lookup).items()
         if name in models
-        for test in tests
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import broadcast_if_small
+from curbline.storage import materialize
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -32,9 +33,13 @@ class Check(ABC):
         """How many failures it makes that so many marked rows hold one value."""
         return n_records
 
+    def convict(self, frame: DataFrame, flag: str) -> DataFrame:
+        """Add a boolean column that is true for the rows that do break the rule."""
+        return self.mark(frame, flag)
+
     def violations(self, frame: DataFrame) -> DataFrame:
         """The rows that break the rule."""
-        return self.mark(frame, "_suspect").where("_suspect").drop("_suspect")
+        return self.convict(frame, "_broken").where("_broken").drop("_broken")
 
 
 @dataclass(frozen=True)
@@ -59,9 +64,11 @@ class Unique(Check):
     def failures(self, n_records: Column) -> Column:
         return (n_records > 1).cast("int")
 
-    def violations(self, frame: DataFrame) -> DataFrame:
-        repeated = repeated_keys(frame, [self.column])
-        return frame.join(repeated, self.column, "left_semi").select(*frame.columns)
+    def convict(self, frame: DataFrame, flag: str) -> DataFrame:
+        # Only once the counts are stored can adaptive execution split a much repeated value.
+        repeated = materialize(repeated_keys(frame, [self.column]).select(self.column).toDF(flag))
+        joined = frame.join(repeated, F.col(self.column) == F.col(flag), "left")
+        return joined.withColumn(flag, F.isnotnull(flag))
 
 
 @dataclass(frozen=True)
@@ -101,6 +108,20 @@ def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return frame.groupBy(*key).agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
 
 
+def failing_rows(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row as JSON, once for each check that it breaks. All checks share one pass."""
+    as_json, findings = F.to_json(F.struct(*frame.columns)).alias("failing_row"), []
+    for number, check in enumerate(checks):
+        frame = check.convict(frame, f"_broken_{number}")
+        finding = F.struct(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("test_name"),
+            F.col(check.column).cast("string").alias("failing_value"),
+        )
+        findings.append(F.when(F.col(f"_broken_{number}"), finding))
+    return frame.select(F.inline(F.array_compact(F.array(*findings))), as_json)
+
+
 def run_checks(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of ``failures``, its ``status`` and ``rows_checked``.
 

@@ -98,7 +98,9 @@ def test_joining_spans_in_two_steps_equals_a_walk_over_all_events(spark):
     assert_rows(joined(joined(events(moments[:100])).union(events(moments[100:]))), expected)
 
 
-def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
+@pytest.mark.parametrize("one_task_bytes", [0, 1 << 20])
+def test_components_of_a_long_shuffled_chain_and_a_hub(spark, monkeypatch, one_task_bytes):
+    monkeypatch.setattr("curbline.operators.partitions._ONE_TASK_BYTES", one_task_bytes)
     chain = Random(4).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 260))]
     odd_edges = [(7, 7), (500, 500), (None, 1), (200, 300)]

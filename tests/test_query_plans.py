@@ -7,6 +7,7 @@ import pytest
 
 from curbline.analytics.questions import count_on_date
 from curbline.cli.reports import QUERIES
+from curbline.quality.checks import Unique
 from curbline.schemas import FHV
 from curbline.session import session_settings
 from curbline.sources.tables import read_table
@@ -82,6 +83,25 @@ def test_trips_stay_in_the_jvm_and_are_never_shuffled_for_a_join(plan_of, name):
     assert costly == []
 
 
+@pytest.mark.parametrize("name", ["model_test_report", "model_test_failures"])
+def test_the_model_tests_read_trips_that_were_deduplicated_once(plan_of, name):
+    operators = steps(plan_of(name))
+    assert "Window" not in operators and operators.count("Generate") <= 8
+
+
+def test_the_rows_of_a_much_repeated_key_are_joined_by_several_tasks(spark):
+    keys = spark.range(0, 50_000, 1, 8).selectExpr("id", "if(id % 20 = 0, id, -1) AS key")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, as_if_large):
+        repeated = Unique("key").violations(keys)
+        assert len(repeated.collect()) == 47_500
+        assert "skew=true" in physical_plan(repeated)
+
+
 def test_the_longest_trips_are_found_without_a_full_sort(plan_of):
     operators = steps(plan_of("longest_fhv_trips"))
     assert "TakeOrderedAndProject" in operators

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from curbline.cli import options
 from curbline.cli.options import SERVICES_BY_NAME, Commands, add_command
+from curbline.functions.columns import snake_case
 from curbline.ingest import csv_loads, lake, monthly_loads
 from curbline.ingest.records import HistoryTable, KeyedTable
 from curbline.ingest.trip_merge import MergedTrips
 from curbline.quality import csv_checks
-from curbline.schemas import GREEN_CSV, TAXIS
+from curbline.schemas import FHV_CSV, GREEN_CSV, PARTITION_DATE, TAXIS, ddl
 from curbline.sinks.appends import AppendTable
-from curbline.sources.csv_files import open_csv_files, read_zone_file
+from curbline.sinks.compaction import ROWS_PER_FILE, PartitionedDataset
+from curbline.sources.csv_files import read_zone_file
 from curbline.sources.json_records import discover_columns, read_json_lines
 from curbline.sources.tables import as_trips
 
@@ -22,43 +24,47 @@ from curbline.sources.tables import as_trips
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace a database's green trip table and zones with the content of CSV files."""
     database = options.open_database(spark, args)
-    csv_loads.ingest_trips(spark, args.trips, args.zones, database, args.table, args.infer_types)
+    with options.open_trip_files(spark, args, None if args.infer_types else GREEN_CSV) as files:
+        csv_loads.ingest_trips(spark, files, args.zones, database, args.table, args.infer_types)
 
 
 def etl(spark: SparkSession, args: Namespace) -> None:
     """The daily job: clean and check green CSV trips, then write a dataset and a table."""
     database = options.open_database(spark, args)
-    csv_loads.run_green_etl(spark, args.trips, args.lake, database, args.allowed_vendors)
+    with options.open_trip_files(spark, args, GREEN_CSV) as files:
+        csv_loads.run_green_etl(spark, files, args.lake, database, args.allowed_vendors)
 
 
 def load_month(spark: SparkSession, args: Namespace) -> None:
     """Load or reload one delivery month of green CSV files into a date-partitioned dataset."""
-    with open_csv_files(spark, args.trips) as delivery:
+    with options.open_trip_files(spark, args, GREEN_CSV) as delivery:
         monthly_loads.load_month(delivery, args.month, args.dataset)
 
 
 def convert_fhv(spark: SparkSession, args: Namespace) -> None:
     """Convert for-hire CSV files to typed Parquet files of about equal size."""
-    csv_loads.convert_for_hire_files(spark, args.trips, args.output, args.file_count)
+    with options.open_trip_files(spark, args, FHV_CSV) as files:
+        csv_loads.convert_for_hire_files(spark, files, args.output, args.file_count)
 
 
 def csv_to_mart(spark: SparkSession, args: Namespace) -> None:
     """Go from green CSV files to a raw table and the monthly revenue table."""
     warehouse = options.open_warehouse(spark, args)
-    csv_loads.load_revenue_from_csv(warehouse, args.trips, read_zone_file(spark, args.zones))
+    with options.open_trip_files(spark, args, GREEN_CSV) as files:
+        csv_loads.load_revenue_from_csv(warehouse, files, read_zone_file(spark, args.zones))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the valid lines of green CSV files as trips, and the others with their reasons."""
     warehouse = options.open_warehouse(spark, args)
-    with open_csv_files(spark, args.trips, numbered=True) as delivery:
+    with options.open_trip_files(spark, args, GREEN_CSV, numbered=True) as delivery:
         csv_checks.quarantine_lines(delivery, GREEN_CSV, warehouse, args.table)
 
 
 def inspect_csv(spark: SparkSession, args: Namespace) -> None:
     """Show the column types of each CSV file, or a profile of the columns of all."""
     inspect = csv_checks.profile_columns if args.profile else csv_checks.infer_column_types
-    with open_csv_files(spark, args.trips) as delivery:
+    with options.open_trip_files(spark, args, expected=None) as delivery:
         report = inspect(delivery)
         report.orderBy(report.columns).show(args.rows, truncate=False)
 
@@ -66,7 +72,7 @@ def inspect_csv(spark: SparkSession, args: Namespace) -> None:
 def land(spark: SparkSession, args: Namespace) -> None:
     """Land a service's monthly Parquet files in the lake, and list the months that it holds."""
     service = SERVICES_BY_NAME[args.service]
-    lake.land_files(spark, args.source, service, args.year, args.lake)
+    lake.land_files(spark, args.source, service, args.year, args.lake, args.conform)
     lake.landed_months(spark, service, args.lake).orderBy(F.desc("file_month")).show(truncate=False)
 
 
@@ -76,6 +82,13 @@ def publish_year(spark: SparkSession, args: Namespace) -> None:
     lake.publish_year(warehouse, args.lake, service, args.year)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the small files of a partitioned dataset as few large, sorted ones."""
+    columns = ddl(dict(spark.read.parquet(args.dataset).dtypes))
+    dataset = PartitionedDataset(spark, args.dataset, columns, args.partition_by)
+    print(f"Compacted {dataset.compact(args.cluster_by, args.rows_per_file)} folders.")
+
+
 def merge_trips(spark: SparkSession, args: Namespace) -> None:
     """Upsert a month's Parquet file of taxi trips, so that corrections replace originals."""
     service, month = SERVICES_BY_NAME[args.service], date.fromisoformat(f"{args.month}-01")
@@ -87,16 +100,18 @@ def merge_trips(spark: SparkSession, args: Namespace) -> None:
 def load_records(spark: SparkSession, args: Namespace) -> None:
     """Load JSON lines into a table whose columns follow the records' keys."""
     warehouse = options.open_warehouse(spark, args)
-    load = discover_columns(read_json_lines(spark, args.records))
+    declared = {args.key: args.key_type} if args.mode in ("merge", "history") else {}
+    load = discover_columns(read_json_lines(spark, args.records), declared)
+    key = snake_case(args.key)
     match args.mode:
         case "replace":
             AppendTable(warehouse, args.table).replace(load.drop("record_no"), args.load_no)
         case "append":
             AppendTable(warehouse, args.table).append(load.drop("record_no"), args.load_no)
         case "merge":
-            KeyedTable(warehouse, args.table, args.key).merge(load, args.load_no)
+            KeyedTable(warehouse, args.table, key, args.buckets).merge(load, args.load_no)
         case "history":
-            HistoryTable(warehouse, args.table, args.key).apply(load, args.load_no)
+            HistoryTable(warehouse, args.table, key).apply(load, args.load_no)
 
 
 def add_commands(commands: Commands) -> None:
@@ -108,7 +123,9 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--records", required=True, help="a file or folder of JSON lines")
     parser.add_argument("--table", required=True)
     parser.add_argument("--mode", required=True, choices=["replace", "append", "merge", "history"])
-    parser.add_argument("--key", default="id", help="the key column, for merge and history")
+    parser.add_argument("--key", default="ID", help="as records spell it; for merge and history")
+    parser.add_argument("--key-type", default="bigint", choices=["bigint", "string"])
+    options.add_buckets(parser)
     parser.add_argument(
         "--load-no", type=int, required=True, help="grows with each load; a retry repeats it"
     )
@@ -137,7 +154,7 @@ def _add_csv_commands(commands: Commands) -> None:
     parser = add_command(commands, "convert-fhv", convert_fhv)
     options.add_trip_files(parser)
     parser.add_argument("--output", required=True)
-    parser.add_argument("--file-count", type=int, help="by default six, or more for large input")
+    parser.add_argument("--file-count", type=int, default=csv_loads.DEFAULT_FILE_COUNT)
 
     parser = add_command(commands, "csv-to-mart", csv_to_mart)
     options.add_trip_files(parser)
@@ -160,6 +177,7 @@ def _add_parquet_commands(commands: Commands) -> None:
     parser.add_argument("--source", required=True, help="the folder of delivered files")
     parser.add_argument("--service", required=True, choices=SERVICES_BY_NAME)
     parser.add_argument("--year", type=int, help="by default, all years")
+    parser.add_argument("--conform", action="store_true", help="cast to the declared columns")
     parser.add_argument("--lake", required=True)
 
     parser = add_command(commands, "publish-year", publish_year)
@@ -168,6 +186,12 @@ def _add_parquet_commands(commands: Commands) -> None:
     parser.add_argument("--year", type=int, required=True)
     options.add_warehouse(parser)
 
+    parser = add_command(commands, "compact", compact)
+    parser.add_argument("--dataset", required=True)
+    parser.add_argument("--partition-by", default=PARTITION_DATE)
+    parser.add_argument("--cluster-by", nargs="+", default=["pulocationid"])
+    parser.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     parser = add_command(commands, "merge-trips", merge_trips)
     parser.add_argument("--file", required=True)
     parser.add_argument("--service", required=True, choices=[taxi.name for taxi in TAXIS])

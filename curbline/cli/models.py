@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 from curbline.cli import options
 from curbline.cli.options import Commands, add_command
 from curbline.operators.joins import union_all
-from curbline.plans.build import MODELS, RawTables, build_models
+from curbline.plans.build import MODELS, STAGING, RawTables, build_models
+from curbline.plans.compare import compare_builds
 from curbline.plans.marts import RevenueMart
-from curbline.schemas import TAXIS
+from curbline.plans.stored_views import store_staging_view
+from curbline.schemas import SERVICES, TAXIS
+from curbline.sinks.warehouse import Warehouse
 from curbline.sources.csv_files import read_zone_file
 from curbline.sources.tables import as_trips, read_table
+from curbline.storage import unique_name
 
 
 def build(spark: SparkSession, args: Namespace) -> int:
     """Build and test the models; the exit status is 1 if a test ends in an error."""
     warehouse = options.open_warehouse(spark, args)
     built = build_models(warehouse, _raw_tables(spark, args), args.select, args.test_run)
+    for service, model in zip(SERVICES, STAGING, strict=True):
+        if args.raw_schema and model.name in built.models:
+            row_cap = model.row_cap if args.test_run else None
+            store_staging_view(warehouse, service, f"{args.raw_schema}.{service.table}", row_cap)
     built.summary().show(truncate=False)
     return 0 if built.passed else 1
 
@@ -34,6 +42,15 @@ def refresh_revenue(spark: SparkSession, args: Namespace) -> None:
         mart.rebuild(trips, raw("zone_lookup"))
 
 
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """List the rows in which two warehouses' builds of a model differ."""
+    old, new = (
+        Warehouse(spark, unique_name("build"), location).table(args.model)
+        for location in (args.old, args.new)
+    )
+    compare_builds(old, new, args.key, args.ignore, args.show).show(args.rows, truncate=False)
+
+
 def _raw_tables(spark: SparkSession, args: Namespace) -> RawTables:
     def raw(name: str) -> DataFrame:
         if name == "zone_lookup" and args.zones:
@@ -72,3 +89,12 @@ def add_commands(commands: Commands) -> None:
         "--since", type=date.fromisoformat, help="the first new file_month; without it, rebuild"
     )
     options.add_warehouse(parser)
+
+    parser = add_command(commands, "compare", compare)
+    parser.add_argument("--old", required=True, help="the folder of one warehouse")
+    parser.add_argument("--new", required=True, help="the folder of the other")
+    parser.add_argument("--model", required=True)
+    parser.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
+    parser.add_argument("--ignore", nargs="+", default=[], help="columns that may differ")
+    parser.add_argument("--show", nargs="+", default=[], help="columns to show from both builds")
+    parser.add_argument("--rows", type=int, default=100, help="how many rows to show")

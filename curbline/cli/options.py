@@ -3,13 +3,16 @@
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Protocol
 
 from pyspark.sql import SparkSession
 
-from curbline.schemas import SERVICES
+from curbline.ingest.records import KEY_BUCKETS
+from curbline.schemas import SERVICES, Layout
 from curbline.sinks.database import CatalogDatabase, Database, JdbcDatabase
 from curbline.sinks.warehouse import Warehouse
+from curbline.sources.csv_files import CsvDelivery, open_csv_files
 
 PASSWORD_VARIABLE = "CURBLINE_DB_PASSWORD"
 SERVICES_BY_NAME = {service.name: service for service in SERVICES}
@@ -33,10 +36,18 @@ def add_command(commands: Commands, name: str, handler: Handler) -> ArgumentPars
 
 
 def add_trip_files(parser: ArgumentParser) -> None:
-    """``--trips``, the CSV files to read."""
+    """The options of ``open_trip_files``."""
     parser.add_argument(
         "--trips", nargs="+", required=True, help="plain or gzip CSV files, folders or globs"
     )
+    parser.add_argument("--quoted", action="store_true", help="fields may stand in double quotes")
+
+
+def open_trip_files(
+    spark: SparkSession, args: Namespace, expected: Layout | None, numbered: bool = False
+) -> AbstractContextManager[CsvDelivery]:
+    """The CSV files that the options name."""
+    return open_csv_files(spark, args.trips, numbered, quoted=args.quoted, expected=expected)
 
 
 def add_zone_file(parser: ArgumentParser, required: bool = True) -> None:
@@ -44,6 +55,13 @@ def add_zone_file(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--zones", required=required, help="the zone lookup, as CSV or .parquet")
 
 
+def add_buckets(parser: ArgumentParser) -> None:
+    """``--buckets``, the parts in which a keyed table is stored."""
+    parser.add_argument(
+        "--buckets", type=int, default=KEY_BUCKETS, help="a merge rewrites those that it touches"
+    )
+
+
 def add_warehouse(parser: ArgumentParser) -> None:
     """The options of ``open_warehouse``."""
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.cli import options
 from curbline.cli.options import Commands, add_command
-from curbline.schemas import FEED, JSON_RECORDS, PERSON
+from curbline.schemas import FEED, GREEN_CSV, JSON_RECORDS, PERSON
 from curbline.sinks.topics import FolderTopic, KafkaTopic, Topic
 from curbline.sources.csv_files import read_zone_file
 from curbline.sources.tables import stream_files
@@ -43,7 +43,8 @@ FEED_JOBS_WITH_ZONES = {
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the trips of green CSV files as JSON messages."""
-    messages.publish_trips(spark, args.trips, _topic(args))
+    with options.open_trip_files(spark, args, GREEN_CSV) as files:
+        messages.publish_trips(spark, files, _topic(args))
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -69,7 +70,7 @@ def watch_people(spark: SparkSession, args: Namespace) -> None:
     """Upsert a stream of person records into a table."""
     records = stream_files(spark, args.folder, JSON_RECORDS, args.files_per_batch)
     warehouse = options.open_warehouse(spark, args)
-    _run(upsert_records(records, PERSON, "id", warehouse, args.table), args)
+    _run(upsert_records(records, PERSON, "id", warehouse, args.table, args.buckets), args)
 
 
 def _topic(args: Namespace) -> Topic:
@@ -126,4 +127,5 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "watch-people", watch_people)
     _add_file_stream(parser)
     parser.add_argument("--table", default="people_merged")
+    options.add_buckets(parser)
     _add_run(parser)

@@ -6,12 +6,14 @@ A landed month lies in ``<lake>/<service>/file_month=<first day>`` and can be re
 from datetime import date
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions.times import day_of
-from curbline.schemas import PARTITION_DATE, TABLES, Service, ddl
+from curbline.ingest.conform import ABSENT, conform, drifted_columns
+from curbline.schemas import PARTITION_DATE, TABLES, Layout, Service, ddl
 from curbline.session import run_together
 from curbline.sinks.files import read_dataset
 from curbline.sinks.warehouse import Warehouse
@@ -19,19 +21,25 @@ from curbline.storage import Folder
 
 
 def land_files(
-    spark: SparkSession, source: str, service: Service, year: int | None, lake: str
+    spark: SparkSession,
+    source: str,
+    service: Service,
+    year: int | None,
+    lake: str,
+    conformed: bool = False,
 ) -> None:
     """Land a year, or all years, of the files ``<service>_tripdata_<yyyy-MM>.parquet`` in a folder.
 
-    Rows and values arrive unchanged. Each file is copied by a job of its own, since column types
-    drift from month to month, and replaces its own month and no other.
+    Rows and values arrive unchanged, unless they are to be ``conformed`` to the service's layout.
+    Each file is copied by a job of its own, since column types drift from month to month, and
+    replaces its own month and no other.
     """
     folder, pattern = Folder(spark, source), f"{service.table}_{year or '????'}-??.parquet"
 
     def land(name: str) -> None:
         month = date.fromisoformat(name.removeprefix(f"{service.table}_")[:7] + "-01")
-        delivered = spark.read.parquet(folder / name)
-        land_trips(delivered.withColumn("file_month", F.lit(month)), service, lake)
+        trips = spark.read.parquet(folder / name).withColumn("file_month", F.lit(month))
+        land_trips(conform(trips, TABLES[service.table]) if conformed else trips, service, lake)
 
     names = folder.find(pattern)
     if not names:
@@ -66,6 +74,22 @@ def landed_months(spark: SparkSession, service: Service, lake: str) -> DataFrame
     )
 
 
+def _shared_schema(spark: SparkSession, folder: Folder, months: str, layout: Layout) -> StructType:
+    """The columns of some landed months. If their types clash, the error says where."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(folder / f"{months}/*.parquet").schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        odd = [
+            f"{column} is {kind} in {month}"
+            for month in folder.find(months)
+            for column, kind in drifted_columns(spark.read.parquet(folder / month), layout).items()
+            if kind != ABSENT
+        ]
+        raise ValueError(f"Land these months conformed first: {'; '.join(odd)}.") from error
+
+
 def publish_year(
     warehouse: Warehouse, lake: str, service: Service, year: int
 ) -> dict[str, DataFrame]:
@@ -74,10 +98,13 @@ def publish_year(
     ``<service>_tripdata_<year>`` is a managed copy, and ``..._external`` reads the files where
     they are. ``..._partitioned`` has a folder per pickup date, sorted by pickup location, so that
     a query for some dates reads only those, and one for some locations skips most of each file.
+    No table could read months whose column types differ, so those are refused before any changes.
     """
     name, months = f"{service.table}_{year}", f"{service.name}/file_month={year}-*"
-    folder, schema = Folder(warehouse.spark, lake), None
-    if not folder.find(f"{months}/*.parquet"):
+    folder = Folder(warehouse.spark, lake)
+    if folder.find(f"{months}/*.parquet"):
+        schema = _shared_schema(warehouse.spark, folder, months, TABLES[service.table])
+    else:
         # Spark rejects a pattern that matches nothing, and has no file to take the columns from.
         folder.make(months.replace("*", "01-01"))
         schema = StructType.fromDDL(ddl(TABLES[service.table]))

@@ -39,6 +39,11 @@ def delivery_months(delivery: CsvDelivery) -> list[str]:
     return sorted(month for (month,) in months.collect() if month)
 
 
+def files_of_month(delivery: CsvDelivery, month: str) -> CsvDelivery:
+    """The files whose names carry a month, given as ``yyyy-MM``."""
+    return delivery.files_where(_month_of_file() == month)
+
+
 def preview_months(delivery: CsvDelivery) -> DataFrame:
     """A dry run. Per month and vendor: the trips delivered, those kept, and the dates they fill."""
     billable = is_billable()
@@ -58,7 +63,7 @@ def load_month(delivery: CsvDelivery, month: str, location: str) -> None:
     """Load or reload the files of one month, leaving the rows of all other months in place."""
     if not re.fullmatch(_MONTH, month):
         raise ValueError(f"Expected a month as yyyy-MM, not {month!r}.")
-    files = delivery.files_where(_month_of_file() == month)
+    files = files_of_month(delivery, month)
     trips = billable_trips(files.by_name(GREEN_CSV))
     folder = Folder(trips.sparkSession, location)
     earlier = set(folder.find(f"*/delivery_month={month}"))

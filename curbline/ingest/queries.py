@@ -1,6 +1,7 @@
 """Load jobs over the tables of a data folder. Each run writes to a new warehouse."""
 
 import logging
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
@@ -9,19 +10,20 @@ from pyspark.sql import functions as F
 
 from curbline.analytics.questions import table_counts
 from curbline.functions.columns import snake_case
-from curbline.ingest import lake, monthly_loads, records
+from curbline.ingest import csv_loads, lake, monthly_loads, records
 from curbline.ingest.csv_loads import GREEN_DATASET, PICKUP_DATE
+from curbline.ingest.refunds import settle_refunds
 from curbline.ingest.trip_merge import MergedTrips
 from curbline.operators.joins import join_zones, union_all
 from curbline.operators.partitions import spread
-from curbline.schemas import FHV, FHV_CSV, GREEN, PERSON, SERVICES, YELLOW
+from curbline.schemas import FHV, FHV_CSV, GREEN, PERSON, PERSON_KEY, SERVICES, TAXIS, YELLOW
 from curbline.session import fine_splits, many_folders, run_together
 from curbline.sinks.appends import AppendTable
+from curbline.sinks.database import database_for_run
 from curbline.sinks.files import export_csv
 from curbline.sinks.warehouse import Warehouse
-from curbline.sources.csv_files import CsvDelivery
-from curbline.sources.json_records import declared_columns, key_history
-from curbline.sources.tables import read_table, read_trips, read_zones
+from curbline.sources.json_records import key_history, record_columns
+from curbline.sources.tables import read_csv_archive, read_table, read_trips, read_zones
 from curbline.storage import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -65,18 +67,48 @@ def export_trips_csv(spark: SparkSession, data_dir: str, location: str | None =
     return export_csv(rows, location or new_folder(spark, "export"))
 
 
-def _green_files(spark: SparkSession, data_dir: str) -> CsvDelivery:
-    return CsvDelivery.from_archive(read_table(spark, data_dir, "green_csv_lines"))
+def ingest_trips_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the green CSV files and the zone lookup into database tables."""
+    database, zone_file = database_for_run(spark, "ingest"), f"{data_dir}/zone_lookup.parquet"
+    files = read_csv_archive(spark, data_dir, GREEN)
+    return csv_loads.ingest_trips(spark, files, zone_file, database, "green_taxi_trips")
+
+
+def green_quarter_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and check a quarter of green CSV files; write a dataset and a database table."""
+    database, files = database_for_run(spark, "etl"), read_csv_archive(spark, data_dir, GREEN)
+    return csv_loads.run_green_etl(spark, files, new_folder(spark, "lake"), database)
+
+
+def fhv_csv_to_parquet(
+    spark: SparkSession, data_dir: str, file_count: int = csv_loads.DEFAULT_FILE_COUNT
+) -> DataFrame:
+    """Convert the for-hire CSV files to typed, evenly sized Parquet files."""
+    files = read_csv_archive(spark, data_dir, FHV)
+    return csv_loads.convert_for_hire_files(spark, files, new_folder(spark, "fhv"), file_count)
+
+
+def csv_to_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the green CSV files to a stored monthly revenue table."""
+    files, zones = read_csv_archive(spark, data_dir, GREEN), read_zones(spark, data_dir)
+    mart = csv_loads.load_revenue_from_csv(Warehouse.for_run(spark, "csv_mart"), files, zones)
+    return mart.select(
+        "revenue_zone",
+        "revenue_month",
+        "revenue_monthly_fare",
+        "revenue_monthly_total_amount",
+        "total_monthly_trips",
+    )
 
 
 def green_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what loading each month of green CSV files would keep, without writing anything."""
-    return monthly_loads.preview_months(_green_files(spark, data_dir))
+    return monthly_loads.preview_months(read_csv_archive(spark, data_dir, GREEN))
 
 
 def etl_reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the green deliveries month by month, reload the first, and summarize the dataset."""
-    delivery, location = _green_files(spark, data_dir), new_folder(spark, GREEN_DATASET)
+    delivery, location = read_csv_archive(spark, data_dir, GREEN), new_folder(spark, GREEN_DATASET)
     months = monthly_loads.delivery_months(delivery)
     with fine_splits(spark):
         for month in months + months[:1]:
@@ -113,10 +145,19 @@ def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def settle_trip_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each refund to the charge it reverses, and store the trips net of cancelled pairs."""
+    return settle_refunds(Warehouse.for_run(spark, "refunds"), read_trips(spark, data_dir, *TAXIS))
+
+
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "people_records")
 
 
+def _discovered_loads(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]]:
+    return records.each_load(_register(spark, data_dir), PERSON_KEY, discover=True)
+
+
 def _as_people(table: DataFrame) -> DataFrame:
     """The register's five columns; one that no record has filled yet is null."""
     columns = [
@@ -135,7 +176,7 @@ def people_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the person register so that each load discards the earlier rows."""
     table = AppendTable(Warehouse.for_run(spark, "register"), "people")
     with fine_splits(spark):
-        for load_no, load in records.each_load(_register(spark, data_dir)):
+        for load_no, load in _discovered_loads(spark, data_dir):
             table.replace(load, load_no)
             _report_ages(table.read(), f"load {load_no}")
     return _as_people(table.read())
@@ -145,7 +186,7 @@ def people_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the loads of the person register to a table that gains columns as they appear."""
     table = AppendTable(Warehouse.for_run(spark, "register"), "people")
     with fine_splits(spark):
-        for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
+        for index, (load_no, load) in enumerate(_discovered_loads(spark, data_dir)):
             write = table.append if index else table.replace
             write(load, load_no)
             _report_ages(table.read(), f"load {load_no}")
@@ -156,7 +197,7 @@ def people_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the loads of the person register by id, adding columns as they appear."""
     people = records.KeyedTable(Warehouse.for_run(spark, "register"), "people_merged", "id")
     with fine_splits(spark):
-        for index, (load_no, load) in enumerate(records.each_load(_register(spark, data_dir))):
+        for index, (load_no, load) in enumerate(_discovered_loads(spark, data_dir)):
             write = people.merge if index else people.replace
             write(load, load_no)
     merged = people.table.read()
@@ -175,7 +216,7 @@ def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each load's inserts, updates, unchanged rows and rejects."""
-    people = declared_columns(spread(_register(spark, data_dir)), PERSON)
+    people = record_columns(spread(_register(spark, data_dir)), PERSON)
     return records.merge_changes(people, "id", [name for name in _PERSON_COLUMNS if name != "id"])
 
 

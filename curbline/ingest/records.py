@@ -17,25 +17,29 @@ from curbline.sinks.appends import AppendTable
 from curbline.sinks.evolution import fit_stored_types
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
-from curbline.sources.json_records import declared_columns, infer_layout_per_load
+from curbline.sources.json_records import infer_layout_per_load, record_columns
 from curbline.storage import cached
 
+KEY_BUCKETS = 16
+
 _CURRENT, _CLOSED = "current", "closed"
 
 
-def each_load(records: DataFrame, layout: Layout | None = None) -> Iterator[tuple[int, DataFrame]]:
+def each_load(
+    records: DataFrame, declared: Layout, discover: bool = False
+) -> Iterator[tuple[int, DataFrame]]:
     """Split JSON records by ``load_no`` into their loads, in ascending order and with columns.
 
-    Without a ``layout``, each load gets the columns that its own keys call for. No records make
-    one empty load, so that a table is still created.
+    With ``discover``, each load also gets the columns that its own other keys call for. No records
+    make one empty load, so that a table is still created.
     """
-    if layout:
-        layouts = {number: layout for (number,) in records.select("load_no").distinct().collect()}
+    if discover:
+        found = infer_layout_per_load(spread(records))
     else:
-        layouts = infer_layout_per_load(spread(records))
-    for load_no in sorted(layouts) or [1]:
+        found = {number: {} for (number,) in records.select("load_no").distinct().collect()}
+    for load_no in sorted(found) or [1]:
         load = spread(records.where(F.col("load_no") == load_no)).drop("load_no")
-        yield load_no, declared_columns(load, layout or layouts.get(load_no, {}))
+        yield load_no, record_columns(load, declared, found.get(load_no))
 
 
 def _latest_first() -> list[Column]:
@@ -46,12 +50,16 @@ class KeyedTable:
     """A table with one row per key: its latest record, whole, with ``load_no`` and ``record_no``.
 
     Columns that a load brings are added. Records without a key go to ``<name>_set_aside``.
+
+    Rows are stored in ``buckets`` by a hash of the key, and a load rewrites only the buckets of
+    its keys. Give a large table more of them; the first load after such a change rewrites all.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str):
-        self.table = SnapshotTable(warehouse, name)
+    def __init__(self, warehouse: Warehouse, name: str, key: str, buckets: int = KEY_BUCKETS):
+        self._key, self._of_buckets = key, f"_of_{buckets}"
+        bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)), F.lit(self._of_buckets))
+        self.table = SnapshotTable(warehouse, name, slice_by=bucket)
         self.set_aside = AppendTable(warehouse, f"{name}_set_aside")
-        self._key = key
 
     def replace(self, load: DataFrame, load_no: int) -> None:
         """Start the table anew from a load."""
@@ -65,7 +73,11 @@ class KeyedTable:
         load = fit_stored_types(load, self.table.columns)
         with cached(self._completed(load, load_no)) as rows:
             self.set_aside.append(rows.where(F.isnull(self._key)), load_no)
-            self.table.merge(rows.where(F.isnotnull(self._key)), [self._key], _latest_first())
+            keyed = rows.where(F.isnotnull(self._key))
+            same_buckets = all(name.endswith(self._of_buckets) for name in self.table.slices)
+            touched = self.table.slices_of(keyed) if same_buckets else None
+            both = self.table.with_stored(keyed, touched)
+            self.table.replace(keep_first(both, [self._key], _latest_first()), touched)
 
     def _completed(self, load: DataFrame, load_no: int) -> DataFrame:
         defaults = {self._key: F.lit(None).cast("bigint"), "load_no": F.lit(load_no)}
@@ -96,9 +108,9 @@ class HistoryTable:
         content = F.struct(*(name for name in candidates.columns if name != "from_load"))
         in_order = Window.partitionBy(self._key).orderBy("from_load")
         versions = (
-            candidates.withColumn("changed", ~content.eqNullSafe(F.lag(content).over(in_order)))
-            .where("changed")
-            .drop("changed")
+            candidates.withColumn("_changed", ~content.eqNullSafe(F.lag(content).over(in_order)))
+            .where("_changed")
+            .drop("_changed")
             .withColumn("to_load", F.lead("from_load").over(in_order))
             .withColumn("is_current", F.isnull("to_load"))
         )

@@ -1,7 +1,15 @@
 """What each load query returns, stated independently in DuckDB SQL. Tests compare the two."""
 
-from curbline.schemas import YELLOW_TRIPS
-from curbline.sources.sql import ALL_TRIPS, GREEN_CSV_TRIPS, PEOPLE, finite_columns
+from curbline.schemas import GREEN_CSV, YELLOW_TRIPS
+from curbline.sources.sql import (
+    ALL_TRIPS,
+    FHV_CSV_TRIPS,
+    GREEN_CSV_TRIPS,
+    KNOWN_ZONES,
+    PEOPLE,
+    TAXI_TRIPS,
+    finite_columns,
+)
 
 LAND_MONTHLY_FILES = f"""
 SELECT lower(service_type) AS service, file_month,
@@ -110,3 +118,46 @@ SELECT load_no, field_name,
        (SELECT min(load_no) FROM keys k WHERE k.field_name = keys.field_name) AS first_load_no
 FROM keys GROUP BY load_no, field_name
 """
+
+INGEST_TRIPS_TO_DATABASE = f"SELECT * EXCLUDE (file_name) FROM ({GREEN_CSV_TRIPS})"
+
+GREEN_QUARTER_ETL = f"""
+SELECT * RENAME (vendorid AS vendor_id, ratecodeid AS ratecode_id,
+                 pulocationid AS pulocation_id, dolocationid AS dolocation_id),
+       lpep_pickup_datetime::DATE AS lpep_pickup_date
+FROM ({INGEST_TRIPS_TO_DATABASE}) WHERE passenger_count > 0 AND trip_distance > 0
+"""
+
+FHV_CSV_TO_PARQUET = FHV_CSV_TRIPS
+
+CSV_TO_REVENUE_MART = f"""
+WITH survivors AS (
+    SELECT DISTINCT ON (vendorid, lpep_pickup_datetime) * FROM ({GREEN_CSV_TRIPS})
+    WHERE vendorid IS NOT NULL ORDER BY {", ".join(GREEN_CSV)}
+)
+SELECT zone AS revenue_zone, date_trunc('month', lpep_pickup_datetime)::TIMESTAMP AS revenue_month,
+       sum(fare_amount::DECIMAL(38,9)) AS revenue_monthly_fare,
+       sum(total_amount::DECIMAL(38,9)) AS revenue_monthly_total_amount,
+       count(*) AS total_monthly_trips
+FROM survivors JOIN ({KNOWN_ZONES}) ON pulocationid = locationid
+WHERE dolocationid IN (SELECT locationid FROM ({KNOWN_ZONES})) GROUP BY ALL
+"""
+
+_SAME_TRIP = "service_type, vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid"
+
+SETTLE_TRIP_REFUNDS = f"""
+WITH records AS (
+    SELECT * EXCLUDE (file_month), min(file_month) AS month FROM ({TAXI_TRIPS}) GROUP BY ALL
+), amounts AS (
+    SELECT *, row({_SAME_TRIP}) AS trip,
+           round(total_amount::DECIMAL(38,9), 2)::DECIMAL(38,9) AS amount
+    FROM records
+), turns AS (
+    SELECT *, row_number() OVER (PARTITION BY trip, amount ORDER BY month) AS turn FROM amounts
+)
+SELECT {_SAME_TRIP}, amount, month AS refund_month,
+       (SELECT charge.month FROM turns charge
+        WHERE charge.trip IS NOT DISTINCT FROM refund.trip AND charge.pickup_datetime IS NOT NULL
+          AND charge.amount = -refund.amount AND charge.turn = refund.turn) AS charge_month
+FROM turns refund WHERE amount < 0
+"""

@@ -8,7 +8,6 @@ from curbline.functions.times import in_months, month_of, month_start
 from curbline.operators.joins import union_all
 from curbline.plans.facts import fact_rows
 from curbline.plans.staging import CHARGES
-from curbline.session import core_count
 from curbline.sinks.snapshots import Slices, SnapshotTable
 from curbline.sinks.warehouse import Warehouse
 
@@ -86,6 +85,4 @@ class RevenueMart:
 
     def _store(self, trips: DataFrame, zones: DataFrame, months: Slices) -> None:
         mart = zone_revenue_by_month(fact_rows(trips, zones))
-        # A month has one row per zone, so it makes one small file.
-        by_month = mart.repartition(core_count(mart.sparkSession), "service_type", "revenue_month")
-        self.table.replace(by_month.withColumn("refreshed", F.lit(months is not None)), months)
+        self.table.replace(mart.withColumn("refreshed", F.lit(months is not None)), months)

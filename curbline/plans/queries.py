@@ -6,12 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.functions.times import month_start
 from curbline.operators.joins import union_all
-from curbline.plans import build, data_tests, facts, marts
+from curbline.plans import build, compare, data_tests, facts, marts
 from curbline.plans.staging import stage_for_hire_trips, stage_taxi_trips
-from curbline.schemas import FHV, TAXIS
+from curbline.plans.stored_views import store_staging_view
+from curbline.schemas import FHV, SERVICES, TAXIS
+from curbline.sinks.appends import AppendTable
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.tables import as_trips, read_table, read_trips, read_zones
+from curbline.storage import materialize, transient_folder
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> build.RawTables:
@@ -45,6 +49,41 @@ def staging_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _staged_months(spark: SparkSession, warehouse: Warehouse, views: list[str]) -> DataFrame:
+    """The rows of stored views, as a session finds them by name."""
+    rows = union_all(
+        spark.table(warehouse.qualified(view)).withColumn("model", F.lit(view)) for view in views
+    )
+    return rows.groupBy("model", month_start("pickup_datetime").alias("trip_month")).agg(
+        F.count("*").alias("rows"), F.sum("total_amount").alias("total_amount")
+    )
+
+
+def store_staging_views(
+    spark: SparkSession, data_dir: str, later_from: date = date(2019, 7, 1)
+) -> DataFrame:
+    """Store the staging views in a schema, and show that a new session sees later deliveries."""
+    warehouse, is_later = Warehouse.for_run(spark, "staging"), F.col("file_month") >= later_from
+    raw = {service: read_table(spark, data_dir, service.table) for service in SERVICES}
+    for service, rows in raw.items():
+        AppendTable(warehouse, service.table).replace(rows.where(~is_later), load_no=1)
+    views = [store_staging_view(warehouse, each, warehouse.qualified(each.table)) for each in raw]
+    before = materialize(_staged_months(spark, warehouse, views).drop("total_amount"))
+    for service, rows in raw.items():
+        AppendTable(warehouse, service.table).append(rows.where(is_later), load_no=2)
+    reading = transient_folder(spark, "reading")
+    _staged_months(spark.newSession(), warehouse, views).write.parquet(reading)
+    return (
+        union_all([before.withColumnRenamed("rows", "earlier_rows"), spark.read.parquet(reading)])
+        .groupBy("model", "trip_month")
+        .agg(
+            F.zeroifnull(F.max("earlier_rows")).alias("rows_before"),
+            F.zeroifnull(F.max("rows")).alias("rows_after"),
+            F.max("total_amount").alias("total_amount"),
+        )
+    )
+
+
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the zone lookup as a table and build the zone dimension from it."""
     warehouse, raw = Warehouse.for_run(spark, "zones"), _raw_tables(spark, data_dir)
@@ -58,6 +97,15 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.for_run(spark, "facts").replace_table("fact_trips", rows)
 
 
+def compare_model_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fact rows that would differ if each trip's latest usable delivery won."""
+    trips, zones = read_trips(spark, data_dir, *TAXIS), read_zones(spark, data_dir)
+    proposed = compare.latest_valid_facts(trips, zones)
+    new = Warehouse.for_run(spark, "proposed").replace_table("fact_trips", proposed)
+    old, key = fact_trips(spark, data_dir), ["service_type", "vendorid", "pickup_datetime"]
+    return compare.compare_builds(old, new, key, ignored=["tripid"], shown=["total_amount"])
+
+
 def fact_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of for-hire trips of 2019 between known zones."""
     staged = stage_for_hire_trips(read_table(spark, data_dir, FHV.table))

@@ -1,6 +1,6 @@
 """What each model query returns, stated independently in DuckDB SQL. Tests compare the two."""
 
-from curbline.schemas import GREEN_TRIPS
+from curbline.schemas import GREEN_TRIPS, SERVICES
 from curbline.sources.sql import KNOWN_ZONES, TAXI_TRIPS
 
 _TABLE_ORDER = ", ".join(name.removeprefix("lpep_") for name in GREEN_TRIPS)
@@ -167,3 +167,54 @@ SELECT revenue_zone, revenue_month, service_type, revenue_monthly_total_amount,
        ) AS refreshed
 FROM ({MONTHLY_ZONE_REVENUE}) mart
 """
+
+_STAGED_MONTHS = " UNION ALL ".join(
+    f"""SELECT '{model}' AS model, date_trunc('month', pickup_datetime)::TIMESTAMP AS trip_month,
+               count(*) AS n,
+               sum({"NULL::DECIMAL(38,9)" if "fhv" in model else "total_amount"}) AS total
+        FROM ({query}) GROUP BY ALL"""
+    for model, query in _MODELS.items()
+    if model.startswith("stg")
+)
+_EARLIER_FILES = ", ".join(
+    f"{service.table} AS (FROM main.{service.table} WHERE file_month < DATE '2019-07-01')"
+    for service in SERVICES
+)
+
+STORE_STAGING_VIEWS = f"""
+SELECT later.model, later.trip_month, coalesce(earlier.n, 0) AS rows_before, later.n AS rows_after,
+       later.total::DECIMAL(38,9) AS total_amount
+FROM ({_STAGED_MONTHS}) later LEFT JOIN (WITH {_EARLIER_FILES} {_STAGED_MONTHS}) earlier
+  ON later.model = earlier.model AND later.trip_month IS NOT DISTINCT FROM earlier.trip_month
+"""
+
+_LATEST_USABLE_FIRST = f"""
+SELECT *, row_number() OVER (PARTITION BY service_type, vendorid, pickup_datetime
+                             ORDER BY file_month DESC, {_TABLE_ORDER}) AS copy_no
+FROM ({TAXI_TRIPS})
+WHERE pulocationid IN (SELECT locationid FROM ({KNOWN_ZONES}))
+  AND dolocationid IN (SELECT locationid FROM ({KNOWN_ZONES}))
+  AND (dropoff_datetime < pickup_datetime) IS NOT true
+"""
+_COMPARED = (
+    *_MONEY,
+    *_ENDS.replace(",", " ").split(),
+    *("ratecodeid", "store_and_fwd_flag", "passenger_count", "trip_distance", "trip_type"),
+    *("payment_type", "payment_type_description"),
+)
+_DIFFERING = ", ".join(
+    f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in sorted(_COMPARED)
+)
+
+COMPARE_MODEL_BUILDS = f"""
+SELECT * REPLACE (if(change_type = 'changed', changed_columns, NULL) AS changed_columns) FROM (
+    SELECT service_type, coalesce(a.vendorid, b.vendorid) AS vendorid,
+           coalesce(a.pickup_datetime, b.pickup_datetime) AS pickup_datetime,
+           CASE WHEN a.vendorid IS NULL THEN 'added' WHEN b.vendorid IS NULL THEN 'removed'
+                ELSE 'changed' END AS change_type,
+           concat_ws(',', {_DIFFERING}) AS changed_columns,
+           a.total_amount AS old_total_amount, b.total_amount AS new_total_amount
+    FROM ({FACT_TRIPS}) a FULL JOIN ({FACT_TRIPS.replace(NUMBERED_TRIPS, _LATEST_USABLE_FIRST)}) b
+    USING (service_type, tripid)
+) WHERE change_type != 'changed' OR changed_columns != ''
+"""

@@ -26,7 +26,7 @@ CHARGES = (
 FHV_YEAR = 2019
 
 # Yellow cabs are always hailed in the street, so their records omit these columns.
-_YELLOW_CONSTANTS = {"trip_type": 1, "ehail_fee": 0.0}
+YELLOW_CONSTANTS = {"trip_type": 1, "ehail_fee": 0.0}
 
 
 def clean_taxi_trips(trips: DataFrame, through: str = "file_month") -> DataFrame:
@@ -49,9 +49,9 @@ def _clean(name: str, raw_kind: str | None) -> Column:
         value = value.try_cast(kind)
     if kind == "double":
         value = finite(value)
-    if name in _YELLOW_CONSTANTS:
+    if name in YELLOW_CONSTANTS:
         is_yellow = F.col("service_type") == YELLOW.label
-        value = F.when(is_yellow, _YELLOW_CONSTANTS[name]).otherwise(value)
+        value = F.when(is_yellow, YELLOW_CONSTANTS[name]).otherwise(value)
     return value
 
 
@@ -68,7 +68,12 @@ def unique_taxi_trips(trips: DataFrame, through: str = "file_month") -> DataFram
 
 def stage_taxi_trips(trips: DataFrame) -> DataFrame:
     """Unique trips with a trip key, exact amounts and a decoded payment type."""
-    return unique_taxi_trips(trips, through="trip_type").select(
+    return as_staged(unique_taxi_trips(trips, through="trip_type"))
+
+
+def as_staged(clean: DataFrame) -> DataFrame:
+    """Clean taxi trips in the columns of the staging models."""
+    return clean.select(
         trip_key("pickup_datetime", "vendorid").alias("tripid"),
         "vendorid",
         "ratecodeid",

@@ -9,14 +9,9 @@ from curbline.plans.staging import stage_for_hire_trips, stage_taxi_trips
 from curbline.quality import audits, csv_checks
 from curbline.quality.assertions import ASSERTED_FIELDS, LICENSED_VENDORS, evaluate_assertions
 from curbline.quality.checks import repeated_keys
-from curbline.schemas import FHV, GREEN_CSV, SERVICES, TAXIS
+from curbline.schemas import FHV, GREEN, GREEN_CSV, SERVICES, TAXIS
 from curbline.sinks.warehouse import Warehouse
-from curbline.sources.csv_files import CsvDelivery
-from curbline.sources.tables import read_table, read_trips, read_zones
-
-
-def _green_files(spark: SparkSession, data_dir: str) -> CsvDelivery:
-    return CsvDelivery.from_archive(read_table(spark, data_dir, "green_csv_lines"))
+from curbline.sources.tables import read_csv_archive, read_table, read_trips, read_zones
 
 
 def check_unique_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +43,25 @@ def check_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assert_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the load's three assertions on the unfiltered green CSV trips."""
-    trips = _green_files(spark, data_dir).by_name(ASSERTED_FIELDS)
+    trips = read_csv_archive(spark, data_dir, GREEN).by_name(ASSERTED_FIELDS)
     return evaluate_assertions(trips, LICENSED_VENDORS)
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each green CSV file, to show where files drift apart."""
-    return csv_checks.infer_column_types(_green_files(spark, data_dir))
+    return csv_checks.infer_column_types(read_csv_archive(spark, data_dir, GREEN))
+
+
+def fhv_csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the for-hire CSV files as text and profile each column."""
+    return csv_checks.profile_columns(read_csv_archive(spark, data_dir, FHV))
 
 
 def green_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid green CSV lines as trips, and return the others, each with its reason."""
     warehouse = Warehouse.for_run(spark, "quarantine")
     _, bad_lines = csv_checks.quarantine_lines(
-        _green_files(spark, data_dir), GREEN_CSV, warehouse, "green_trips"
+        read_csv_archive(spark, data_dir, GREEN), GREEN_CSV, warehouse, "green_trips"
     )
     return bad_lines
 

@@ -81,9 +81,10 @@ TRIP_PAYLOAD: Layout = {
     "tip_amount": "double",
 }
 
-# The keys of a record of the person register.
+# The key that identifies a record of the person register, and all its keys.
+PERSON_KEY: Layout = {"ID": "bigint"}
 PERSON: Layout = {
-    "ID": "bigint",
+    **PERSON_KEY,
     "Name": "string",
     "Age": "bigint",
     "City": "string",

@@ -8,8 +8,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
-from curbline.session import session_settings
-from curbline.sinks.warehouse import Warehouse
+from curbline.sinks.warehouse import TableVersion, Warehouse
 from curbline.storage import unique_name
 
 log = logging.getLogger(__name__)
@@ -53,31 +52,23 @@ class Database(ABC):
 class CatalogDatabase(Database):
     """A database of the Spark catalog, for volumes that no single database server takes.
 
-    Each table alternates between two folders, so a load never writes to the one being read.
-    A batch is one Parquet row group.
+    An incoming table is a staged version in the warehouse, and a batch is one Parquet row group.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
+        self._staged: dict[str, TableVersion] = {}
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         return self._warehouse.table(name)
 
     def _load(self, name: str, rows: DataFrame, batch_rows: int) -> None:
-        table = self._warehouse.qualified(_incoming(name))
-        rows.limit(0).write.saveAsTable(table, "parquet", "overwrite", path=self._spare(name))
-        in_batches = {"parquet.block.row.count.limit": str(batch_rows)}
-        with session_settings(rows.sparkSession, in_batches):
-            rows.write.insertInto(table)
-
-    def _spare(self, name: str) -> str:
-        warehouse = self._warehouse
-        first_is_taken = warehouse.has_table(name) and warehouse.location_of(name).endswith("/a")
-        return warehouse.folder / f"{name}/{'b' if first_is_taken else 'a'}"
+        self._staged[name] = version = self._warehouse.stage(name, rows.limit(0))
+        in_batches = rows.write.option("parquet.block.row.count.limit", batch_rows)
+        in_batches.parquet(self._warehouse.folder / version.folder, mode="append")
 
     def _swap_in(self, names: Iterable[str]) -> None:
-        for name in names:
-            self._warehouse.promote_table(_incoming(name), name)
+        self._warehouse.publish({name: self._staged.pop(name) for name in names})
 
 
 class JdbcDatabase(Database):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from curbline.functions.columns import quoted
 from curbline.session import core_count, many_folders, session_settings
 from curbline.sources.csv_files import QUOTED_CSV, read_quoted_csv
-from curbline.storage import input_bytes
+from curbline.storage import Folder, input_bytes
 
 # Quoted values may span lines, so a CSV file cannot be split when read. This keeps each small.
 CSV_ROWS_PER_FILE = 1_000_000
@@ -37,9 +37,18 @@ def partitioned_writer(
 
 
 def replace_dataset(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
-    """Make a partitioned dataset hold exactly these rows."""
-    with partitioned_writer(rows, partition_by) as writer:
-        writer.save(location, mode="overwrite", partitionOverwriteMode="static")
+    """Make a partitioned dataset hold exactly these rows.
+
+    Earlier rows are touched only once all new files are written, so a failed write loses none.
+    """
+    folder, files = Folder(rows.sparkSession, location), "*=*/" * len(partition_by) + "*.parquet"
+    if not (earlier := set(folder.find(files))):
+        with partitioned_writer(rows, partition_by) as writer:
+            writer.save(location, mode="overwrite", partitionOverwriteMode="static")
+        return
+    replace_partitions(rows, location, partition_by)
+    for outdated in {name.rpartition("/")[0] for name in earlier.intersection(folder.find(files))}:
+        rows.drop(*partition_by).limit(0).write.parquet(folder / outdated, mode="overwrite")
 
 
 def replace_partitions(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:

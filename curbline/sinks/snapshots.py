@@ -6,7 +6,6 @@ folders in use is created last. Until then, readers and reruns see the table as
 """
 
 import json
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -17,14 +16,13 @@ from pyspark.sql.types import StructType
 from curbline.operators.ranking import Order, keep_first
 from curbline.schemas import Layout, ddl
 from curbline.session import many_folders
+from curbline.sinks.files import partitioned_writer
 from curbline.sinks.warehouse import Warehouse
 from curbline.storage import Folder, unique_name
 
 Slices = set[str] | None
 """The names of some slices of a table; None stands for the whole table."""
 
-MAX_FOLDERS_PER_SLICE = 16
-
 
 def _slice_of_folder(folder: str) -> str:
     return folder.partition("/slice=")[2]
@@ -71,6 +69,11 @@ class SnapshotTable:
         """The stored columns with their types; none before anything is stored."""
         return self._pointer.columns or {}
 
+    @property
+    def slices(self) -> set[str]:
+        """The slices that hold rows."""
+        return set(map(_slice_of_folder, self._pointer.folders))
+
     def has_load(self, load_no: int | None) -> bool:
         """Whether this numbered load, or a later one, has been applied."""
         last = self._pointer.load_no
@@ -131,12 +134,6 @@ class SnapshotTable:
         """
         return self.update(rows, lambda both: keep_first(both, key, precedence))
 
-    def append(self, rows: DataFrame, load_no: int) -> None:
-        """Add rows to a sliced table. A slice that has grown to many folders is compacted."""
-        sizes = Counter(map(_slice_of_folder, self._pointer.folders))
-        crowded = {name for name, size in sizes.items() if size >= MAX_FOLDERS_PER_SLICE}
-        self.replace(self.with_stored(rows, crowded), crowded, load_no)
-
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer uses, which a retention job may remove."""
         stored = self._folder.find("v*" if self._slice_by is None else "v*/slice=*")
@@ -153,8 +150,8 @@ class SnapshotTable:
         if self._slice_by is None:
             rows.write.parquet(self._folder / name)
             return [name]
-        sliced = rows.withColumn("slice", self._slice_name())
-        sliced.write.partitionBy("slice").parquet(self._folder / name)
+        with partitioned_writer(rows.withColumn("slice", self._slice_name()), ["slice"]) as writer:
+            writer.save(self._folder / name)
         return self._folder.find(f"{name}/slice=*")
 
     def _switch_to(self, pointer: _Pointer) -> None:

@@ -1,26 +1,41 @@
 """A schema of the Spark catalog, together with the folder that holds its tables."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbline.functions.columns import quoted
-from curbline.session import many_folders
+from curbline.schemas import ddl
+from curbline.session import many_folders, session_settings
 from curbline.sinks.files import partitioned_writer
-from curbline.storage import Folder, new_folder
+from curbline.storage import Folder, new_folder, unique_name
 
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@dataclass(frozen=True)
+class TableVersion:
+    """Complete files for a table, in a ``folder`` of the warehouse."""
+
+    folder: str
+    columns: str
+    partition_by: Sequence[str] = ()
+    managed: bool = False
+
+
 class Warehouse:
     """Where a job publishes its tables. The schema is created if it is missing.
 
-    Table ``name`` is ``<schema>.<name>`` in SQL, and its files lie in ``<location>/<name>``.
+    Table ``name`` is ``<schema>.<name>`` in SQL. Replacing tables never touches the files being
+    read: the new ones go to new folders, and one small file that names the live folder of every
+    table is written last. Opening a warehouse brings the catalog in line with that file, so a new
+    process finds the tables, and tables that were replaced together are never left half switched.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str):
@@ -30,6 +45,9 @@ class Warehouse:
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {_sql_text(self.folder.uri)}"
         )
+        for name, version in self._live()[1].items():
+            if not (self.has_table(name) and self.location_of(name).endswith(version.folder)):
+                self._register(name, version)
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> Self:
@@ -47,8 +65,11 @@ class Warehouse:
 
     def location_of(self, name: str) -> str:
         """The folder that the catalog has on record for a table."""
+        return self._details(name)["location"]
+
+    def _details(self, name: str) -> dict:
         (details,) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()
-        return json.loads(details)["location"]
+        return json.loads(details)
 
     def table(self, name: str) -> DataFrame:
         """A table as it is now, including files added since it was last read."""
@@ -66,27 +87,78 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Create or replace a table, and return it.
+        """Create or replace a table, and return it. If that fails, the earlier table stays."""
+        self.publish({name: self.stage(name, rows, partition_by, cluster_by)})
+        return self.spark.table(self.qualified(name))
 
-        The table names its folder, so a rerun also overwrites what a stopped run left there.
-        """
-        table = self.qualified(name)
-        options = {"path": self.folder / name, "partitionOverwriteMode": "static"}
+    def replace_managed_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """As ``replace_table``, but the files belong to the catalog and go if it is dropped."""
+        self.publish({name: replace(self.stage(name, rows), managed=True)})
+        return self.spark.table(self.qualified(name))
+
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ) -> TableVersion:
+        """Write a table's next version, which nobody sees until it is published."""
+        folder = f"versions/{unique_name(name)}"
         if partition_by:
             with partitioned_writer(rows, partition_by, cluster_by) as writer:
-                writer.saveAsTable(table, mode="overwrite", **options)
+                writer.save(self.folder / folder)
         else:
-            rows.write.saveAsTable(table, "parquet", "overwrite", **options)
-        return self.spark.table(table)
-
-    def replace_managed_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table whose files belong to the catalog, and return it."""
-        table = self.qualified(name)
-        # Creating the table before filling it means that a stopped run leaves no ownerless files.
+            rows.write.parquet(self.folder / folder)
+        return TableVersion(folder, ddl(dict(rows.dtypes)), partition_by)
+
+    def publish(self, versions: Mapping[str, TableVersion]) -> None:
+        """Make staged versions the live ones, all in one step."""
+        number, earlier = self._live()
+        live = {name: asdict(version) for name, version in {**earlier, **versions}.items()}
+        self.folder.create_file(f"live/{number + 1:012}.json", json.dumps(live).encode())
+        for name, version in versions.items():
+            self._register(name, version)
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and unpublished versions, which a retention job may remove between runs."""
+        live = {version.folder for version in self._live()[1].values()}
+        return [self.folder / name for name in self.folder.find("versions/*") if name not in live]
+
+    def _live(self) -> tuple[int, dict[str, TableVersion]]:
+        """How often tables have been published, and the live version of each."""
+        if not (records := self.folder.find("live/*.json")):
+            return 0, {}
+        live = json.loads(self.folder.read_text(records[-1]))
+        number = int(records[-1].removeprefix("live/").removesuffix(".json"))
+        return number, {name: TableVersion(**version) for name, version in live.items()}
+
+    def _register(self, name: str, version: TableVersion) -> None:
+        table, files = self.qualified(name), self.folder / version.folder
+        if self._differs_only_in_location(name, version):
+            self.repoint_table(name, files)
+            return
         self._drop(name)
-        self.spark.catalog.createTable(table, source="parquet", schema=rows.schema)
-        rows.write.insertInto(table)
-        return self.spark.table(table)
+        create = f"CREATE TABLE {table} ({version.columns}) USING parquet"
+        if version.partition_by:
+            create += f" PARTITIONED BY ({', '.join(map(quoted, version.partition_by))})"
+        if version.managed:
+            self.spark.sql(create)
+            self.repoint_table(name, files)
+        else:
+            self.spark.sql(f"{create} LOCATION {_sql_text(files)}")
+        if version.partition_by:
+            with session_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.catalog.recoverPartitions(table)
+
+    def _differs_only_in_location(self, name: str, version: TableVersion) -> bool:
+        if version.partition_by or not self.has_table(name):
+            return False
+        details = self._details(name)
+        if details.get("partition_columns") or (details["type"] == "MANAGED") != version.managed:
+            return False
+        columns = self.spark.catalog.listColumns(self.qualified(name))
+        return ddl({column.name: column.dataType for column in columns}) == version.columns
 
     def replace_external_table(
         self, name: str, files: str, schema: StructType | None = None, **options: str
@@ -100,10 +172,10 @@ class Warehouse:
         """Switch an external table to other files with the same columns, in one step."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_sql_text(files)}")
 
-    def promote_table(self, name: str, final_name: str) -> None:
-        """Rename an external table, in place of any that has the final name. No file moves."""
-        self._drop(final_name)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(final_name)}")
+    def replace_view(self, name: str, query: str) -> None:
+        """Create or switch a view that is stored in the catalog."""
+        verb = "ALTER" if self.has_table(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
 
     def replace_file_view(self, name: str, files: str | None, schema: StructType) -> None:
         """Create or switch a view over a glob of Parquet files; without any it is empty."""
@@ -111,9 +183,8 @@ class Warehouse:
             query = f"SELECT * FROM parquet.{quoted(files)}"
         else:
             query = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toDDL()}>>))"
-        verb = "ALTER" if self.has_table(name) else "CREATE"
         with many_folders(self.spark):
-            self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
+            self.replace_view(name, query)
 
     def checkpoint_location(self, name: str) -> str:
         """Where the stream that fills a table records its progress; the two belong together."""

@@ -20,6 +20,10 @@ from curbline.schemas import Layout, struct_type
 _COLUMN_TYPES = {"boolean": "boolean", "long": "bigint", "decimal": "double", "double": "double"}
 _OBJECT_OUTSIDE_NAMES = re.compile("(`[^`]*`)|OBJECT<")
 _TEXT_MAP = "MAP<STRING, STRING>"
+# The columns that loads and their tables keep for themselves.
+_RESERVED_COLUMNS = frozenset(
+    "load_no record_no from_load to_load is_current slice _load _place _changed".split()
+)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,33 +61,44 @@ def _as_layout(found: str) -> Layout:
     return {key: _COLUMN_TYPES.get(kind, "string") for key, kind in kinds.items() if kind != "void"}
 
 
-def discover_columns(records: DataFrame) -> DataFrame:
+def discover_columns(records: DataFrame, declared: Layout | None = None) -> DataFrame:
     """Replace ``payload`` with a snake-case column for every key found in the records."""
-    return declared_columns(records, infer_layout(records))
+    return record_columns(records, declared or {}, infer_layout(records))
 
 
-def declared_columns(records: DataFrame, layout: Layout) -> DataFrame:
-    """Replace ``payload`` with a snake-case column for each key of a layout.
+def record_columns(records: DataFrame, declared: Layout, found: Layout | None = None) -> DataFrame:
+    """Replace ``payload`` with a snake-case column for each declared key and each key found.
 
-    Keys that differ only in spelling, such as ``ID`` and ``id``, fill the same column.
+    A declared key counts only in its exact spelling and type. If it was found with other values
+    too, those are kept in ``<column>__text``. Found keys that differ only in spelling, such as
+    ``homeCity`` and ``home_city``, fill the same column. One that would take the column of a
+    declared key, or one that loads keep for themselves, fills ``<column>__field`` instead.
     """
+    found = found or {}
+    layout = {**found, **declared}
     passed = [name for name in records.columns if name != "payload"]
-    if clashes := sorted({*map(snake_case, layout)} & {*passed}):
-        raise ValueError(f"Record keys clash with the load's own columns: {clashes}.")
     if not layout:
         return records.select(*passed)
 
-    fields = [f"_field_{index}" for index in range(len(layout))]
+    reserved, declared_columns = _RESERVED_COLUMNS.union(passed), set(map(snake_case, declared))
+    fields = {key: f"_field_{index}" for index, key in enumerate(layout)}
     spellings = defaultdict(dict)
-    for field, (key, kind) in zip(fields, layout.items(), strict=True):
-        spellings[snake_case(key)][field] = kind
-    columns = []
+    for key, kind in layout.items():
+        name = snake_case(key)
+        is_taken = name in reserved or (name in declared_columns and key not in declared)
+        spellings[f"{name}__field" if is_taken else name][fields[key]] = kind
+    columns = {}
     for name, kinds in spellings.items():
         kind = _common_type(kinds.values())
-        columns.append(F.coalesce(*(F.col(field).cast(kind) for field in kinds)).alias(name))
+        columns[name] = F.coalesce(*(F.col(field).cast(kind) for field in kinds))
+    for key, kind in declared.items():
+        if found.get(key, kind) != kind:
+            as_text = parse_object("payload", struct_type({key: "string"}))[key]
+            columns[f"{snake_case(key)}__text"] = F.when(F.isnull(fields[key]), as_text)
 
     values = F.inline(F.array(parse_object("payload", struct_type(layout))))
-    return records.select(values, *passed).toDF(*fields, *passed).select(*columns, *passed)
+    parsed = records.select(values, "*").toDF(*fields.values(), *records.columns)
+    return parsed.select(*(value.alias(name) for name, value in columns.items()), *passed)
 
 
 def _common_type(kinds: Iterable[str]) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.operators.joins import union_all
 from curbline.schemas import TABLES, Layout, Service, ddl
+from curbline.sources.csv_files import CsvDelivery
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +18,11 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zone_lookup")
 
 
+def read_csv_archive(spark: SparkSession, data_dir: str, service: Service) -> CsvDelivery:
+    """A service's delivered CSV files, from the table that keeps their lines."""
+    return CsvDelivery.from_archive(read_table(spark, data_dir, f"{service.name}_csv_lines"))
+
+
 def as_trips(raw: DataFrame, service: Service) -> DataFrame:
     """A service's raw records under the time names all services share, with ``service_type``."""
     times = {service.pickup_column: "pickup_datetime", service.dropoff_column: "dropoff_datetime"}

@@ -48,14 +48,20 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. The name must be free."""
-        draft, target = self._path(f".draft-{uuid.uuid4().hex}"), self._path(name)
-        stream = self._files.create(draft)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft))
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(self / name)
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is still free."""
+        target = self._path(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(name), target):
+            raise FileExistsError(self / new_name)
 
     def discard(self, name: str = "") -> None:
         """Remove a folder. Callers pass only what they created themselves in this run."""

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.numbers import exact_sum, finite
-from curbline.functions.times import day_of, hour_start, to_instant, to_wall_clock
+from curbline.functions.times import day_of, hour_start
 from curbline.operators.intervals import join_close_spans
 from curbline.operators.joins import join_zones, known_zones
 from curbline.schemas import FEED, YELLOW
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
-from curbline.storage import cached
 from curbline.streaming.runner import StreamJob, add_totals, each_batch, with_window_bounds
 
 DROPOFF_WINDOWS = "dropoff_windows"
@@ -31,29 +30,21 @@ def maintain_dropoff_windows(
     """Keep five-minute counts in ``dropoff_windows``, and the other rows in ``untimely_records``.
 
     A record is timely if it is received at most ``allowed_delay`` after its dropoff, and not
-    before it. Only timely records move the watermark. Provided that batches follow
-    ``received_at``, the watermark thus frees a window only when no timely record can reach it.
+    before it. That depends on the record alone, and windows rest in the table, not in state. So
+    every record is either counted or set aside, in whatever order the batches come.
     """
     delay = F.col("received_at") - F.col(_DROPOFF)
     timely = F.coalesce(delay.between(timedelta(0), allowed_delay), F.lit(False))
-    counts = (
-        feed.where(timely)
-        .select(to_instant(_DROPOFF).alias("instant"), "dolocationid")
-        .withWatermark("instant", f"{int(allowed_delay.total_seconds())} seconds")
-        .groupBy(F.window("instant", "5 minutes"), "dolocationid")
-        .count()
-        .select(to_wall_clock("window.start"), to_wall_clock("window.end"), "dolocationid", "count")
-        .toDF("window_start", "window_end", "dolocationid", "trips")
-    )
     table = SnapshotTable(warehouse, DROPOFF_WINDOWS, slice_by=day_of("window_start"))
     set_aside = AppendTable(warehouse, UNTIMELY_RECORDS)
 
-    def upsert(changed: DataFrame, _batch_no: int) -> None:
-        # Counts only grow, so of two rows for a window the greater is the newer.
-        with cached(changed):
-            table.merge(changed, ["window_start", "dolocationid"], [F.desc("trips")])
+    def count(batch: DataFrame, batch_no: int) -> None:
+        windows = batch.groupBy(F.window(_DROPOFF, "5 minutes"), "dolocationid")
+        counts = with_window_bounds(windows.agg(F.count("*").alias("trips")))
+        add_totals(table, counts, ["window_start", "window_end", "dolocationid"], batch_no)
 
-    return each_batch(counts, warehouse, DROPOFF_WINDOWS, upsert, "update").together_with(
+    dropoffs = feed.where(timely).select(_DROPOFF, "dolocationid")
+    return each_batch(dropoffs, warehouse, DROPOFF_WINDOWS, count).together_with(
         each_batch(feed.where(~timely), warehouse, UNTIMELY_RECORDS, set_aside.append)
     )
 
@@ -119,13 +110,28 @@ def maintain_busy_spells(
 ) -> StreamJob:
     """Keep ``busy_spells`` current: each location's runs of pickups at most ``max_gap`` apart.
 
-    The spells are their own state. A late pickup between two of them joins both into one.
+    The spells are their own state. A late pickup between two of them joins both into one. They are
+    stored by their first and last day, and a batch rewrites only those that reach its days.
     """
-    table = SnapshotTable(warehouse, BUSY_SPELLS)
     columns = ("pulocationid", "first_pickup", "last_pickup", "trips")
+    span_of_days = F.concat_ws("_", day_of("first_pickup"), day_of("last_pickup"))
+    table = SnapshotTable(warehouse, BUSY_SPELLS, slice_by=span_of_days)
+
+    def slices_near(batch: DataFrame) -> set[str]:
+        pickup = F.col("first_pickup")
+        reach = (day_of(time).cast("string") for time in (pickup - max_gap, pickup + max_gap))
+        reaches = batch.select(*reach).distinct().collect()
+        return {
+            f"{first}_{last}"
+            for first, last in (name.split("_") for name in table.slices)
+            if any(first <= latest and earliest <= last for earliest, latest in reaches)
+        }
 
     def extend(batch: DataFrame, batch_no: int) -> None:
-        table.update(batch, lambda spells: join_close_spans(spells, *columns, max_gap), batch_no)
+        if not table.has_load(batch_no):
+            near = slices_near(batch) if table.slices else None
+            spells = join_close_spans(table.with_stored(batch, near), *columns, max_gap)
+            table.replace(spells, near, batch_no)
 
     placed = feed.dropna(subset=["pulocationid", _PICKUP])
     single_pickups = placed.select("pulocationid", _PICKUP, _PICKUP, F.lit(1)).toDF(*columns)

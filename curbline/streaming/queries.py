@@ -4,11 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.schemas import PERSON
+from curbline.ingest.monthly_loads import delivery_months, files_of_month
+from curbline.schemas import GREEN, PERSON
+from curbline.sinks.topics import FolderTopic
 from curbline.sinks.warehouse import Warehouse
-from curbline.sources.messages import TRIP_COLUMNS
-from curbline.sources.tables import read_zones, stream_table
-from curbline.streaming import feed_views, feed_windows, messages
+from curbline.sources.messages import TRIP_COLUMNS, decode_trips
+from curbline.sources.tables import read_csv_archive, read_zones, stream_table
+from curbline.storage import new_folder
+from curbline.streaming import feed_views, feed_windows, live_ranking, messages
 from curbline.streaming.upserts import upsert_records
 
 log = logging.getLogger(__name__)
@@ -27,6 +30,24 @@ def _open(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, Wa
     return stream_table(spark, data_dir, table), Warehouse.for_run(spark, table)
 
 
+def publish_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every green CSV trip to a folder topic, and decode what arrived there."""
+    topic = FolderTopic(new_folder(spark, "topic"), messages.TRIP_TOPIC)
+    messages.publish_trips(spark, read_csv_archive(spark, data_dir, GREEN), topic)
+    return decode_trips(topic.read(spark)).selectExpr(
+        "topic", "string(msg_value) AS message_text", *TRIP_COLUMNS
+    )
+
+
+def csv_to_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the green CSV trips month by month, and keep the destination ranking after each."""
+    files, warehouse = read_csv_archive(spark, data_dir, GREEN), Warehouse.for_run(spark, "ranking")
+    topic = FolderTopic(warehouse.folder / "topic", messages.TRIP_TOPIC)
+    for month in delivery_months(files):
+        live_ranking.deliver_month(files_of_month(files, month), month, topic, warehouse)
+    return live_ranking.monthly_rankings(warehouse)
+
+
 def stream_parse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message of the trip topic into seven typed columns."""
     topic, warehouse = _open(spark, data_dir, "trip_messages")
@@ -45,7 +66,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent messages, so that each payload counts once."""
     topic, warehouse = _open(spark, data_dir, "trip_messages")
     messages.drop_resent(topic, warehouse).drain()
-    return warehouse.table(messages.DISTINCT_TRIPS).select(*TRIP_COLUMNS)
+    return warehouse.table(messages.DISTINCT_TRIPS)
 
 
 def stream_popular_destinations(spark: SparkSession, data_dir: str) -> DataFrame:

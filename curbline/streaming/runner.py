@@ -1,38 +1,46 @@
 """Connecting streams to tables, and running them."""
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbline.session import core_count, fine_splits, session_settings
+from curbline.session import fine_splits, session_settings
 from curbline.sinks.snapshots import SnapshotTable
 from curbline.sinks.warehouse import Warehouse
 from curbline.storage import cached
 
+# For state that outgrows memory: it lives on disk, and a batch uploads only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _POLL_SECONDS = 1
-# State here is a few numbers per zone or pair of zones. Each of its partitions costs a commit per
-# batch, so it gets far fewer than the session has for shuffling trips.
-_CORES_PER_STATE_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming queries that run together. If one fails, all are stopped."""
+    """Streaming queries that run together. If one fails, all are stopped.
+
+    They start with the session's settings and the given ones. State keeps the number of shuffle
+    partitions of its first run.
+    """
 
     spark: SparkSession
     writers: tuple[DataStreamWriter, ...]
-    has_state: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def together_with(self, other: Self) -> Self:
         """One job that runs the queries of both."""
-        has_state = self.has_state or other.has_state
-        return type(self)(self.spark, self.writers + other.writers, has_state)
+        settings = {**self.settings, **other.settings}
+        return type(self)(self.spark, self.writers + other.writers, settings)
 
     def drain(self) -> None:
         """Process all input that is available now, then stop."""
@@ -47,11 +55,9 @@ class StreamJob:
     @contextmanager
     def running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
         """Start the queries with one of Spark's triggers, and stop them when the block ends."""
-        partitions = str(math.ceil(core_count(self.spark) / _CORES_PER_STATE_PARTITION))
-        at_start = {"spark.sql.shuffle.partitions": partitions} if self.has_state else {}
         with fine_splits(self.spark), ExitStack() as started:
             queries = []
-            with session_settings(self.spark, at_start):
+            with session_settings(self.spark, self.settings):
                 for writer in self.writers:
                     queries.append(writer.trigger(**trigger).start())
                     started.callback(queries[-1].stop)
@@ -82,7 +88,7 @@ def each_batch(
         .option("checkpointLocation", warehouse.checkpoint_location(name))
         .foreachBatch(handle)
     )
-    return StreamJob(stream.sparkSession, (writer,), has_state=output_mode != "append")
+    return StreamJob(stream.sparkSession, (writer,))
 
 
 def with_window_bounds(windowed: DataFrame) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from curbline.ingest.sql import LATEST_PEOPLE
 from curbline.schemas import FEED
-from curbline.sources.sql import DECODED_MESSAGES, KNOWN_ZONES, finite_columns, typed_text
+from curbline.sources.sql import (
+    DECODED_MESSAGES,
+    GREEN_CSV_TRIPS,
+    KNOWN_ZONES,
+    finite_columns,
+    typed_text,
+)
 
 _TIMES_AND_PLACES = "lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, dolocationid"
 
@@ -123,3 +129,24 @@ FROM numbered GROUP BY pulocationid, spell
 """
 
 STREAM_PEOPLE_UPSERTS = LATEST_PEOPLE
+
+PUBLISH_TRIP_MESSAGES = f"""
+SELECT 'green-trips' AS topic, to_json(sent)::TEXT AS message_text,
+       sent.* RENAME (PULocationID AS pulocationid, DOLocationID AS dolocationid)
+FROM (SELECT lpep_pickup_datetime::TEXT AS lpep_pickup_datetime,
+             lpep_dropoff_datetime::TEXT AS lpep_dropoff_datetime,
+             pulocationid::INT AS PULocationID, dolocationid::INT AS DOLocationID,
+             passenger_count::DOUBLE AS passenger_count, trip_distance, tip_amount
+      FROM ({GREEN_CSV_TRIPS})) sent
+"""
+
+CSV_TO_LIVE_RANKING = f"""
+WITH trips AS (
+    SELECT regexp_extract(file_name, '[0-9]{{4}}-[0-9]{{2}}') AS month, dolocationid::INT AS zone
+    FROM ({GREEN_CSV_TRIPS}) WHERE month != ''
+)
+SELECT delivery_month, zone AS dolocationid, count(*) AS total_count,
+       row_number() OVER (PARTITION BY delivery_month ORDER BY total_count DESC, zone)::INT AS place
+FROM (SELECT DISTINCT month AS delivery_month FROM trips) JOIN trips ON month <= delivery_month
+GROUP BY delivery_month, zone
+"""

@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from curbline.ingest.records import KeyedTable
+from curbline.ingest.records import KEY_BUCKETS, KeyedTable
 from curbline.schemas import Layout
 from curbline.sinks.warehouse import Warehouse
-from curbline.sources.json_records import declared_columns
+from curbline.sources.json_records import record_columns
 from curbline.streaming.runner import StreamJob, each_batch
 
 
 def upsert_records(
-    records: DataFrame, layout: Layout, key: str, warehouse: Warehouse, name: str
+    records: DataFrame,
+    layout: Layout,
+    key: str,
+    warehouse: Warehouse,
+    name: str,
+    buckets: int = KEY_BUCKETS,
 ) -> StreamJob:
     """Merge each batch into table ``name``, in which every key has its latest record.
 
     Records carry their ``load_no`` and ``record_no``, and those decide which is the latest. An
     older record that arrives later, or a batch that is replayed, therefore changes nothing.
     """
-    table = KeyedTable(warehouse, name, key)
-    return each_batch(declared_columns(records, layout), warehouse, name, table.merge)
+    table = KeyedTable(warehouse, name, key, buckets)
+    return each_batch(record_columns(records, layout), warehouse, name, table.merge)

@@ -97,6 +97,22 @@ def test_build_reads_catalog_tables_and_reports_errors(curbline, spark, awkward_
     assert curbline(build + "dim_zones") == 0
     assert_rows(warehouse.table("dim_zones").select("service_zone"), [("Green Zone",), ("N/A",)])
     assert curbline(build + "stg_green_tripdata --test-run") == 1
+    assert not spark.catalog.getTable(warehouse.qualified("stg_green_tripdata")).isTemporary
+
+
+def test_two_builds_are_compared(curbline, capsys):
+    build = "build --data {data} --select dim_zones "
+    curbline(build + "--warehouse {tmp}/old --schema old_build")
+    curbline(build + "--warehouse {tmp}/new --schema new_build --zones {zones}")
+    curbline("compare --old {tmp}/old --new {tmp}/new --model dim_zones --key locationid")
+    assert "removed" in capsys.readouterr().out
+
+
+def test_small_files_are_compacted(curbline, spark, tmp_path):
+    rows = spark.range(8).selectExpr("id AS pulocationid", "DATE '2022-03-07' AS pickup_date")
+    rows.write.partitionBy("pickup_date").parquet(f"{tmp_path}/feed")
+    curbline("compact --dataset {tmp}/feed")
+    assert len(parquet_files(tmp_path / "feed")) == 1
 
 
 def test_the_first_refresh_builds_the_whole_mart(curbline, warehouse):

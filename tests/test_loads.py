@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,11 +12,20 @@ from pyspark.sql import functions as F
 
 from curbline.analytics.questions import pickup_locations
 from curbline.ingest import csv_loads, lake, monthly_loads
+from curbline.ingest.conform import load_conformed
 from curbline.ingest.records import HistoryTable, KeyedTable
 from curbline.ingest.trip_merge import MergedTrips
 from curbline.quality.assertions import ASSERTED_FIELDS, LoadAssertionError, enforce_assertions
 from curbline.quality.csv_checks import quarantine_lines
-from curbline.schemas import FHV_CSV, GREEN, GREEN_CSV, GREEN_TRIPS, JSON_RECORDS, YELLOW
+from curbline.schemas import (
+    FHV_CSV,
+    GREEN,
+    GREEN_CSV,
+    GREEN_TRIPS,
+    JSON_RECORDS,
+    PERSON_KEY,
+    YELLOW,
+)
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.database import CatalogDatabase
 from curbline.sources.csv_files import CsvDelivery, open_csv_files
@@ -88,11 +98,11 @@ def test_the_strict_gate_names_each_broken_assertion(spark):
     assert enforce_assertions(trips.where("VendorID IS NULL"), allowed_vendors=[]) == 2
 
 
-@pytest.mark.parametrize(("file_count", "expected"), [(None, 6), (3, 3)])
-def test_converted_files_are_of_even_size(spark, tmp_path, file_count, expected):
+@pytest.mark.parametrize(("options", "expected"), [({}, 6), ({"file_count": 3}, 3)])
+def test_converted_files_are_of_even_size(spark, tmp_path, options, expected):
     lines = [",".join(FHV_CSV), *["B1,2019-10-01 00:00:00,,1,2,,B1"] * 600]
     files, output = write_lines(tmp_path / "fhv.csv", lines), tmp_path / "out"
-    csv_loads.convert_for_hire_files(spark, files, str(output), file_count)
+    csv_loads.convert_for_hire_files(spark, files, str(output), **options)
     sizes = [pq.read_metadata(file).num_rows for file in parquet_files(output)]
     assert sizes == [600 // expected] * expected
 
@@ -161,7 +171,7 @@ def test_the_partitioned_table_is_clustered_and_reads_only_chosen_dates(spark, t
     for _ in range(2):
         tables = lake.publish_year(warehouse, str(tmp_path / "lake"), GREEN, 2022)
     assert all("/lake/" in file for file in tables["external"].inputFiles())
-    may, june = sorted(parquet_files(tmp_path / "warehouse/green_tripdata_2022_partitioned"))
+    may, june = sorted(map(Path.from_uri, tables["partitioned"].inputFiles()))
     assert pq.read_table(june)["pulocationid"].to_pylist() == [1, 2, 3]
 
     may.write_bytes(b"Made unreadable, so that the query fails if it opens this file.")
@@ -171,6 +181,41 @@ def test_the_partitioned_table_is_clustered_and_reads_only_chosen_dates(spark, t
     assert_rows(in_june, [(1,), (2,), (3,)])
 
 
+def test_a_year_whose_types_drift_is_refused_until_it_is_conformed(spark, tmp_path, warehouse):
+    for month, passengers in {"2022-01": [1], "2022-02": [2.0, 2.5]}.items():
+        trips = pa.table({"passenger_count": passengers})
+        pq.write_table(trips, tmp_path / f"green_tripdata_{month}.parquet")
+    location = str(tmp_path / "lake")
+    lake.land_files(spark, str(tmp_path), GREEN, 2022, location)
+    with pytest.raises(ValueError, match="passenger_count is double in green/file_month=2022-02"):
+        lake.publish_year(warehouse, location, GREEN, 2022)
+    assert not warehouse.has_table("green_tripdata_2022_external")
+    lake.land_files(spark, str(tmp_path), GREEN, 2022, location, conformed=True)
+    for table in lake.publish_year(warehouse, location, GREEN, 2022).values():
+        assert_rows(table.select("passenger_count"), [(1,), (2,), (None,)])
+
+
+def test_drifted_deliveries_are_conformed_and_reported(tmp_path, warehouse, caplog):
+    months = [date(2022, 1, 1), date(2022, 2, 1)]
+    drifted = {"FARE": [2**53 + 1, 3], "n": [float("nan"), 1e30], "surplus": ["a", "b"]}
+    deliveries = {month: str(tmp_path / f"{month}.parquet") for month in months}
+    for path, columns in zip(deliveries.values(), [{"n": ["7"]}, drifted]):
+        pq.write_table(pa.table(columns), path)
+    layout = {"n": "bigint", "fare": "double", "file_month": "date"}
+    expected = [(7, None, months[0]), (None, None, months[1]), (None, 3.0, months[1])]
+    assert_rows(load_conformed(warehouse, "trips", deliveries, layout), expected)
+    assert "2022-01 differs in {'n': 'string', 'fare': 'absent'}" in caplog.text
+
+
+def test_a_quoted_load_names_the_files_it_cannot_use(tmp_path, warehouse, caplog):
+    write_lines(tmp_path / "in/good.csv.gz", ['"PULocationID",VendorID', '"1","2.0"'])
+    write_lines(tmp_path / "in/foreign.csv", ['"a","b"', '"1","2"'])
+    zones = write_lines(tmp_path / "zones.csv", ['"ZONE",locationid', '" Pier ""9"", É","1"'])
+    trips = csv_loads.load_quoted_trips(warehouse, str(tmp_path / "in"), zones)
+    assert_rows(trips.select("vendorid", "pickup_zone"), [(2, ' Pier "9", É')])
+    assert "foreign.csv" in caplog.text
+
+
 def test_merged_trips_do_not_depend_on_the_order_of_loads(spark, awkward_dir, warehouse):
     trips = read_trips(spark, awkward_dir, YELLOW)
     at_once, in_steps = MergedTrips(warehouse, "at_once"), MergedTrips(warehouse, "in_steps")
@@ -196,7 +241,7 @@ class TestPeople:
     @staticmethod
     def load(spark, people):
         rows = [(record_no, 0, json.dumps(person)) for record_no, person in enumerate(people)]
-        return discover_columns(frame(spark, JSON_RECORDS, rows).drop("load_no"))
+        return discover_columns(frame(spark, JSON_RECORDS, rows).drop("load_no"), PERSON_KEY)
 
     @staticmethod
     def totals(people):
@@ -230,6 +275,32 @@ class TestPeople:
         assert_rows(merged, [(1, None, "unknown"), (2, 50, None), (3, 28, None)])
         assert_rows(people.set_aside.read().select("id__text", "age"), [("x", 60)])
 
+    def test_keys_named_like_the_bookkeeping_become_columns(self, spark, warehouse, loads):
+        people = KeyedTable(warehouse, "people", "id")
+        people.replace(loads[0], 1)
+        later = [{"ID": 1, "Age": 70, "LoadNo": -1, "RecordNo": 5}, {"ID": 2, "Age": 80}]
+        people.merge(self.load(spark, later), 2)
+        merged = people.table.read().select("id", "age", "load_no__field", "record_no__field")
+        assert_rows(merged.where("id <= 2"), [(1, 70, -1, 5), (2, 80, None, None)])
+
+    def test_only_the_declared_spelling_and_type_identify_a_person(self, spark, warehouse):
+        people = KeyedTable(warehouse, "people", "id")
+        people.replace(self.load(spark, [{"ID": 2**53}, {"ID": 2**53 + 1}, {"ID": 7.5}]), 1)
+        people.merge(self.load(spark, [{"id": 3}]), 2)
+        assert_rows(people.table.read().select("id"), [(2**53,), (2**53 + 1,)])
+        set_aside = people.set_aside.read().select("id__text", "id__field")
+        assert_rows(set_aside, [("7.5", None), (None, 3)])
+
+    def test_one_record_rewrites_one_bucket_and_buckets_can_change(self, spark, warehouse):
+        people = KeyedTable(warehouse, "people", "id")
+        people.replace(self.load(spark, [{"ID": n, "Age": 1} for n in range(500)]), 1)
+        before = set(people.table.read().inputFiles())
+        people.merge(self.load(spark, [{"ID": 7, "Age": 2}]), 2)
+        assert len(before) == 16 and len(before - set(people.table.read().inputFiles())) == 1
+        finer = KeyedTable(warehouse, "people", "id", buckets=20)
+        finer.merge(self.load(spark, [{"ID": 8, "Age": 2}]), 3)
+        assert len(finer.table.slices) == 20 and self.totals(finer.table.read()) == (500, 502)
+
     def test_history_closes_a_version_only_when_it_changes(self, warehouse, loads):
         history = HistoryTable(warehouse, "people", "id")
         for load, load_no in [(loads[0], 1), (loads[1], 2), (loads[1], 2), (loads[1], 3)]:

@@ -14,7 +14,8 @@ from curbline.plans.facts import fact_rows
 from curbline.plans.marts import REVENUE_MART, RevenueMart, zone_revenue_by_month
 from curbline.plans.sql import FACT_TRIPS, MONTHLY_ZONE_REVENUE
 from curbline.plans.staging import stage_taxi_trips
-from curbline.schemas import GREEN, GREEN_TRIPS, TAXIS
+from curbline.plans.stored_views import store_staging_view
+from curbline.schemas import GREEN, GREEN_TRIPS, SERVICES, TAXIS
 from curbline.sources.tables import as_trips, read_table, read_trips, read_zones
 from tests.support import assert_matches_sql, assert_rows, data_folder, frame
 
@@ -52,6 +53,17 @@ def test_a_rebuild_publishes_the_same_views_and_tables(spark, awkward_dir, wareh
     assert any("relationships on stg_green_tripdata.dropoff_locationid" in line for line in errors)
 
 
+@pytest.mark.parametrize(("service", "model"), list(zip(SERVICES, build.STAGING)))
+def test_a_stored_view_gives_a_new_session_the_staged_rows(spark, warehouse, raw, service, model):
+    warehouse.replace_table(service.table, raw(service.table))
+    for _ in range(2):
+        name = store_staging_view(warehouse, service, warehouse.qualified(service.table))
+    view = spark.newSession().table(warehouse.qualified(name))
+    staged = build.publish_view(model, raw)
+    assert (name, view.dtypes) == (model.name, staged.dtypes)
+    assert_rows(view, staged.collect())
+
+
 def test_selecting_a_model_builds_what_it_reads_first(warehouse, raw):
     built = build.build_models(warehouse, raw, select=["fact_fhv_trips"])
     expected = ["taxi_zone_lookup", "stg_fhv_tripdata", "dim_zones", "fact_fhv_trips"]

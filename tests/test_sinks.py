@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from curbline.schemas import MESSAGES
 from curbline.session import session_settings
-from curbline.sinks import snapshots
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.database import (
     JDBC_URL_SETTING,
@@ -95,13 +94,48 @@ class TestSnapshotTable:
             rival.replace(frame(spark, SCORES, [(2, 2, 2)]))
         assert_rows(warehouse.table("scores"), [(1, 1, 1)])
 
-    def test_appends_are_compacted(self, spark, scores, monkeypatch):
-        monkeypatch.setattr(snapshots, "MAX_FOLDERS_PER_SLICE", 3)
-        for load_no in range(2, 6):
-            scores.append(frame(spark, SCORES, [(1, load_no, 10)]), load_no)
-        first_day = scores.read({"1"})
-        assert len({Path(file).parent for file in first_day.inputFiles()}) == 2
-        assert_rows(first_day, [(1, n, 10) for n in range(1, 6)])
+    def test_a_merge_of_many_tasks_writes_one_file_per_small_slice(self, spark, scores):
+        rows = frame(spark, SCORES, [(n % 5, n, 1) for n in range(500)])
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+            scores.merge(rows.repartition(32), *BEST_FIRST)
+        assert len(scores.read().inputFiles()) == len(scores.slices) == 6
+
+
+class TestWarehouse:
+    ROWS = ((1, 1, 10), (2, None, 20))
+
+    @pytest.mark.parametrize("partition_by", [[], ["score"]])
+    def test_a_failed_rebuild_in_a_new_process_keeps_the_rows(self, spark, warehouse, partition_by):
+        rows = frame(spark, SCORES, self.ROWS)
+        warehouse.replace_table("scores", rows, partition_by)
+        later = without_catalog(warehouse)
+        with pytest.raises(PySparkException):
+            later.replace_table("scores", failing_midway(rows.limit(1)), partition_by)
+        assert_rows(later.table("scores"), self.ROWS)
+
+    def test_a_new_process_replaces_a_managed_table(self, spark, warehouse):
+        for rows in (self.ROWS, self.ROWS[:1]):
+            later = without_catalog(warehouse)
+            assert_rows(later.replace_managed_table("scores", frame(spark, SCORES, rows)), rows)
+        assert spark.catalog.getTable(later.qualified("scores")).tableType == "MANAGED"
+        assert len(later.unused_folders()) == 1
+
+    def test_a_stop_between_switches_leaves_a_matching_pair(self, spark, warehouse, monkeypatch):
+        def load(number):
+            rows = frame(spark, "n int", [(number,)])
+            CatalogDatabase(warehouse).replace_tables({"zones": rows, "trips": rows})
+
+        def stop_at_trips(name, files):
+            if name == "trips":
+                raise InterruptedError
+            Warehouse.repoint_table(warehouse, name, files)
+
+        load(1)
+        monkeypatch.setattr(warehouse, "repoint_table", stop_at_trips)
+        with pytest.raises(InterruptedError):
+            load(2)
+        reopened = Warehouse(spark, warehouse.schema, warehouse.folder.uri)
+        assert_rows(reopened.table("zones").union(reopened.table("trips")), [(2,), (2,)])
 
 
 class TestAppendTable:
@@ -148,6 +182,15 @@ class TestDatabases:
         assert_rows(database.read("zones"), [(1,)])
         assert_rows(database.read("trips"), self.ROWS)
 
+    def test_a_failed_load_in_a_new_process_changes_no_table(self, spark, warehouse):
+        trips = frame(spark, self.TRIPS, self.ROWS)
+        CatalogDatabase(warehouse).replace_tables({"trips": trips})
+        later = CatalogDatabase(without_catalog(warehouse))
+        with pytest.raises(PySparkException):
+            later.replace_tables({"trips": failing_midway(trips)})
+        assert_rows(warehouse.table("trips"), self.ROWS)
+        assert_rows(later.read("trips"), self.ROWS)
+
     def test_rows_that_a_retried_task_commits_twice_land_once(self, spark, jdbc_url, monkeypatch):
         write, modes = DataFrameWriter.jdbc, []
 
@@ -197,6 +240,17 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     assert read_dataset(spark, str(tmp_path), rows.schema).count() == 1_000_000
 
 
+def test_a_dataset_survives_a_failed_replacement_and_loses_outdated_partitions(spark, tmp_path):
+    layout, rows = "id int, day int", [(1, 1), (2, None)]
+    replace_dataset(frame(spark, layout, rows), str(tmp_path), ["day"])
+    unwritable = frame(spark, layout, [(3, 1)]).withColumn("day", F.lit("x" * 300))
+    with pytest.raises(Exception, match="TASK_WRITE_FAILED|Mkdirs failed"):
+        replace_dataset(unwritable, str(tmp_path), ["day"])
+    assert_rows(read_dataset(spark, str(tmp_path), layout), rows)
+    replace_dataset(frame(spark, layout, [(3, 1)]), str(tmp_path), ["day"])
+    assert_rows(read_dataset(spark, str(tmp_path), layout), [(3, 1)])
+
+
 def test_each_message_of_a_folder_topic_has_its_own_offset(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), "trips")
     for _ in range(2):

@@ -1,16 +1,19 @@
 """Reading delivered CSV files, JSON records and messages. Damaged input here is made up."""
 
 from datetime import datetime
+from itertools import groupby
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from curbline.schemas import JSON_RECORDS, TRIP_PAYLOAD
+from curbline.schemas import GREEN, GREEN_CSV, JSON_RECORDS, TRIP_PAYLOAD
 from curbline.session import session_settings
 from curbline.sources import csv_files, json_records, messages
 from curbline.sources.csv_files import open_csv_files
+from curbline.sources.tables import read_csv_archive, read_table
 from curbline.storage import Folder, shared_folder
-from tests.support import assert_rows, frame, write_lines
+from tests.support import assert_rows, frame, physical_plan, write_lines
 
 FARES = {"VendorID": "bigint", "fare": "double", "note": "string"}
 
@@ -64,6 +67,45 @@ def test_a_file_without_a_header_is_named_and_leaves_nothing_behind(spark, tmp_p
     assert working_space.find("curbline/csv_*") == before
 
 
+def test_headers_are_found_without_reading_on(spark, tmp_path):
+    path = tmp_path / "long.csv.gz"
+    write_lines(path, ["VendorID", *map(str, range(200_000))])
+    path.write_bytes(path.read_bytes()[:-1000])
+    with open_csv_files(spark, str(path)) as delivery:
+        assert_rows(delivery.headers.select("header"), [("VendorID",)])
+
+
+@pytest.mark.parametrize("arrow_reaches_files", [True, False])
+def test_files_and_their_archive_give_the_same_rows(
+    spark, tmp_path, awkward_dir, monkeypatch, arrow_reaches_files
+):
+    if not arrow_reaches_files:
+        monkeypatch.setattr(csv_files, "_peek_first_lines", lambda *_: None)
+    lines = sorted(read_table(spark, awkward_dir, "green_csv_lines").collect())
+    for name, own in groupby(lines, lambda line: line.file_name):
+        write_lines(tmp_path / "with space" / name, [line.line_text for line in own])
+    archived = read_csv_archive(spark, awkward_dir, GREEN).by_name(GREEN_CSV)
+    with open_csv_files(spark, str(tmp_path)) as delivery:
+        assert_rows(delivery.by_name(GREEN_CSV), archived.collect())
+
+
+def test_quoted_fields_are_read_on_request_and_never_as_nulls(spark, tmp_path):
+    lines = ['"note",vendorid,"fare"', '"a, ""b"" ","1",2.5', '"",2,""', ',"3"', '5" wide,4,"x']
+    path = write_lines(tmp_path / "quoted.csv", [*lines, 'note,"vendorid",fare'])
+    expected = [(1, 2.5, 'a, "b" '), (2, None, None), (3, None, None), (4, None, '5" wide')]
+    with open_csv_files(spark, path, quoted=True, expected=FARES) as delivery:
+        assert_rows(delivery.by_name(FARES), expected)
+    with pytest.raises(ValueError, match="No known column .*quoted.csv"):
+        with open_csv_files(spark, path, expected={"fare": "double"}):
+            pass
+
+
+def test_choosing_files_reaches_the_scan_of_their_lines(spark, awkward_dir):
+    delivery = read_csv_archive(spark, awkward_dir, GREEN)
+    chosen = delivery.files_where(F.col("file_name").rlike("2020-1[0]"))
+    assert "GreaterThanOrEqual(file_name,green_tripdata_2020-10" in physical_plan(chosen.lines)
+
+
 def test_the_zone_file_may_quote_its_names(spark, tmp_path):
     lines = ['"LocationID","Borough","Zone","service_zone"', '1,"North","Pier ""9"", East",N/A']
     zones = csv_files.read_zone_file(spark, write_lines(tmp_path / "zones.csv", lines))
@@ -100,8 +142,7 @@ def test_spellings_of_a_key_fill_one_column(spark):
 
 def test_a_key_may_not_hide_a_column_of_the_load(spark):
     load = frame(spark, JSON_RECORDS, [(1, 1, '{"loadNo": 9}')])
-    with pytest.raises(ValueError, match="load_no"):
-        json_records.discover_columns(load)
+    assert_rows(json_records.discover_columns(load).select("load_no", "load_no__field"), [(1, 9)])
 
 
 def test_json_lines_are_numbered_by_file_and_line(spark, tmp_path):

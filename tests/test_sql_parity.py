@@ -11,12 +11,15 @@ from curbline.plans import queries as plans
 from curbline.plans import sql as plans_sql
 from curbline.quality import queries as quality
 from curbline.quality import sql as quality_sql
+from curbline.session import session_settings
+from curbline.sinks.database import JDBC_URL_SETTING
 from curbline.streaming import queries as streaming
 from curbline.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql, data_folder
 
 STATEMENTS = {
     plans.build_all_models: plans_sql.BUILD_ALL_MODELS,
+    plans.compare_model_builds: plans_sql.COMPARE_MODEL_BUILDS,
     plans.dim_zones: plans_sql.DIM_ZONES,
     plans.fact_fhv_trips: plans_sql.FACT_FHV_TRIPS,
     plans.fact_trips: plans_sql.FACT_TRIPS,
@@ -28,10 +31,15 @@ STATEMENTS = {
     plans.stage_green_trips: plans_sql.STAGE_GREEN_TRIPS,
     plans.stage_yellow_trips: plans_sql.STAGE_YELLOW_TRIPS,
     plans.staging_test_run: plans_sql.STAGING_TEST_RUN,
+    plans.store_staging_views: plans_sql.STORE_STAGING_VIEWS,
+    ingest.csv_to_revenue_mart: ingest_sql.CSV_TO_REVENUE_MART,
     ingest.etl_reload_month: ingest_sql.ETL_RELOAD_MONTH,
     ingest.export_trips_csv: ingest_sql.EXPORT_TRIPS_CSV,
+    ingest.fhv_csv_to_parquet: ingest_sql.FHV_CSV_TO_PARQUET,
     ingest.green_load_preview: ingest_sql.GREEN_LOAD_PREVIEW,
+    ingest.green_quarter_etl: ingest_sql.GREEN_QUARTER_ETL,
     ingest.incremental_trip_merge: ingest_sql.INCREMENTAL_TRIP_MERGE,
+    ingest.ingest_trips_to_database: ingest_sql.INGEST_TRIPS_TO_DATABASE,
     ingest.land_monthly_files: ingest_sql.LAND_MONTHLY_FILES,
     ingest.people_history: ingest_sql.PEOPLE_HISTORY,
     ingest.people_load_append: ingest_sql.PEOPLE_LOAD_APPEND,
@@ -39,6 +47,7 @@ STATEMENTS = {
     ingest.people_load_replace: ingest_sql.PEOPLE_LOAD_REPLACE,
     ingest.people_merge_changes: ingest_sql.PEOPLE_MERGE_CHANGES,
     ingest.people_schema_evolution: ingest_sql.PEOPLE_SCHEMA_EVOLUTION,
+    ingest.settle_trip_refunds: ingest_sql.SETTLE_TRIP_REFUNDS,
     ingest.warehouse_year_tables: ingest_sql.WAREHOUSE_YEAR_TABLES,
     quality.assert_green_trips: quality_sql.ASSERT_GREEN_TRIPS,
     quality.check_not_null_columns: quality_sql.CHECK_NOT_NULL_COLUMNS,
@@ -49,6 +58,7 @@ STATEMENTS = {
     quality.duplicate_trip_conflicts: quality_sql.DUPLICATE_TRIP_CONFLICTS,
     quality.fact_row_reconciliation: quality_sql.FACT_ROW_RECONCILIATION,
     quality.fare_total_reconciliation: quality_sql.FARE_TOTAL_RECONCILIATION,
+    quality.fhv_csv_column_profile: quality_sql.FHV_CSV_COLUMN_PROFILE,
     quality.green_csv_quarantine: quality_sql.GREEN_CSV_QUARANTINE,
     quality.late_delivery_audit: quality_sql.LATE_DELIVERY_AUDIT,
     analytics.base_affiliation_groups: analytics_sql.BASE_AFFILIATION_GROUPS,
@@ -75,6 +85,8 @@ STATEMENTS = {
     analytics.zero_fare_count: analytics_sql.ZERO_FARE_COUNT,
     analytics.zone_revenue_growth: analytics_sql.ZONE_REVENUE_GROWTH,
     analytics.zone_service_share: analytics_sql.ZONE_SERVICE_SHARE,
+    streaming.csv_to_live_ranking: streaming_sql.CSV_TO_LIVE_RANKING,
+    streaming.publish_trip_messages: streaming_sql.PUBLISH_TRIP_MESSAGES,
     streaming.stream_busiest_zones: streaming_sql.STREAM_BUSIEST_ZONES,
     streaming.stream_dead_letters: streaming_sql.STREAM_DEAD_LETTERS,
     streaming.stream_dedup_messages: streaming_sql.STREAM_DEDUP_MESSAGES,
@@ -128,6 +140,12 @@ def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
 
 
+def test_the_ingest_gives_the_same_rows_through_jdbc(spark, awkward_dir, jdbc_url):
+    with session_settings(spark, {JDBC_URL_SETTING: jdbc_url}):
+        trips = ingest.ingest_trips_to_database(spark, awkward_dir)
+    assert_matches_sql(trips, awkward_dir, ingest_sql.INGEST_TRIPS_TO_DATABASE)
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbline.schemas import PERSON, TABLES
+from curbline.session import session_settings
 from curbline.sinks.warehouse import Warehouse
 from curbline.sources.tables import read_zones, stream_files
 from curbline.storage import unique_name
@@ -117,8 +118,6 @@ CASES = [
 def test_the_table_is_current_after_batches_a_restart_and_a_replay(spark, tmp_path, case):
     rows = awkward_rows.tables()[case.source]
     Random(1).shuffle(rows)
-    if case.table == feed_windows.DROPOFF_WINDOWS:
-        rows.sort(key=lambda row: row["received_at"])
     third = len(rows) // 3
     replay = Replay(spark, tmp_path, case.source)
 
@@ -179,25 +178,42 @@ def test_an_anomaly_is_listed_at_the_limit_and_withdrawn_below_it(feed):
         assert feed.warehouse.table(feed_views.DURATION_ANOMALIES).count() == rows
 
 
-def test_closed_dropoff_windows_leave_the_state_but_stay_in_the_table(feed):
+def test_every_dropoff_is_counted_or_set_aside_and_no_window_stays_in_state(feed):
     too_late, from_the_future = trip(received="10:31:01"), trip("10:00", "23:00", received="10:40")
-    batches = [
-        [trip(), trip(dropoff="10:31:00")],
-        [trip(received="10:31:00"), too_late, from_the_future],
-        [trip(dropoff="15:00:00")],
-    ]
-    for batch in batches:
-        feed.deliver(batch)
-        job = feed_windows.maintain_dropoff_windows(feed.stream(), feed.warehouse)
-        with job.running(availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    feed.deliver([trip(), trip(dropoff="10:31:00"), trip(dropoff="15:00:00")])
+    feed_windows.maintain_dropoff_windows(feed.stream(), feed.warehouse).drain()
+    feed.deliver([trip(received="10:31:00"), too_late, from_the_future])
+    job = feed_windows.maintain_dropoff_windows(feed.stream(), feed.warehouse)
+    with job.running(availableNow=True) as queries:
+        for query in queries:
+            query.awaitTermination()
+    assert queries[0].lastProgress.stateOperators == []
     counts = feed.warehouse.table(feed_windows.DROPOFF_WINDOWS).orderBy("window_start")
     assert [row.trips for row in counts.collect()] == [2, 1, 1]
     assert feed.warehouse.table(feed_windows.UNTIMELY_RECORDS).count() == 2
 
 
+def test_state_has_as_many_partitions_as_the_session_asks_for(spark, feed):
+    feed.deliver([trip()])
+    job = feed_views.maintain_pair_stats(feed.stream(), feed.zones, feed.warehouse)
+    three = {"spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, three), job.running(availableNow=True) as (query,):
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+
+
+def test_a_late_pickup_joins_spells_across_midnight_and_rewrites_no_others(feed):
+    def spells_after(*times):
+        feed.deliver([{"tpep_pickup_datetime": f"2022-03-{at}", "pulocationid": 1} for at in times])
+        feed_windows.maintain_busy_spells(feed.stream(), feed.warehouse).drain()
+        return feed.warehouse.table(feed_windows.BUSY_SPELLS)
+
+    before = set(spells_after("01 12:00", "07 23:48", "08 00:05").inputFiles())
+    spells = spells_after("07 23:57")
+    assert_rows(spells.select("trips"), [(1,), (3,)])
+    assert len(before) == 3 and len(before & set(spells.inputFiles())) == 1
+
+
 def test_a_failing_query_stops_the_others_of_its_job(spark, feed):
     def fail(_batch, _batch_no):
         raise OSError("The sink is full.")

@@ -53,8 +53,8 @@ def fingerprints(texts: pa.StringArray, shingle_words: int = SHINGLE_WORDS) -> p
     first, text = ranges(words.bounds[:-1], shingles), owners_of(bounds_of(shingles))
     data, offsets = to_bytes(pc.binary_join_element_wise(words.values, "", " "))
     spaced = data.tobytes()
-    spans = zip(offsets[first].tolist(), (offsets[first + widths[text]] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans], "<u8")
+    spans = zip(offsets[first].data, (offsets[first + widths[text]] - 1).data)
+    hashes = np.fromiter((xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans), "<u8")
     votes = [
         np.bincount(text * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T

@@ -5,7 +5,6 @@ One walk down a URL's host therefore meets the rules of all its parent domains,
 lookup does not depend on the number of rules.
 """
 
-import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from curbline.functions.text import ascii_lower
 from curbline.llm.columns import or_empty
 from curbline.llm.tasks import search_in_blocks, vectorised
 
@@ -80,10 +80,6 @@ class RuleTrie:
         return best
 
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", trie_bytes: int = TRIE_RULE_BYTES
 ) -> DataFrame:
@@ -118,8 +114,8 @@ def judge_urls(
         return F.struct(F.when(fits, match["rule"]).alias("rule"), ruled.alias("verdict"))
 
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": _ascii_lower(host), "path": path})
+    parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
     entries = rules.dropna(subset="verdict").select(
-        _ascii_lower(or_empty("host")), or_empty("path"), "verdict"
+        ascii_lower(or_empty("host")), or_empty("path"), "verdict"
     )
     return search_in_blocks(parsed, entries, trie_bytes, search, F.greatest, verdict)

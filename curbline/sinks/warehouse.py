@@ -114,9 +114,7 @@ class Warehouse:
 
     def publish(self, versions: Mapping[str, TableVersion]) -> None:
         """Make staged versions the live ones, all in one step."""
-        number, earlier = self._live()
-        live = {name: asdict(version) for name, version in {**earlier, **versions}.items()}
-        self.folder.create_file(f"live/{number + 1:012}.json", json.dumps(live).encode())
+        self._record(versions)
         for name, version in versions.items():
             self._register(name, version)
 
@@ -125,6 +123,17 @@ class Warehouse:
         live = {version.folder for version in self._live()[1].values()}
         return [self.folder / name for name in self.folder.find("versions/*") if name not in live]
 
+    def _record(self, versions: Mapping[str, TableVersion]) -> None:
+        number, earlier = self._live()
+        live = {name: asdict(version) for name, version in {**earlier, **versions}.items()}
+        try:
+            self.folder.create_file(f"live/{number + 1:012}.json", json.dumps(live).encode())
+        except FileExistsError:
+            if self._live()[0] == number:
+                raise
+            # Another job has just published tables of its own, which this record must keep.
+            self._record(versions)
+
     def _live(self) -> tuple[int, dict[str, TableVersion]]:
         """How often tables have been published, and the live version of each."""
         if not (records := self.folder.find("live/*.json")):

@@ -57,7 +57,7 @@ class SnapshotTable:
         self._pointer = _Pointer()
         if pointers := self._folder.find("pointers/*.json"):
             self._pointer = _Pointer(**json.loads(self._folder.read_text(pointers[-1])))
-            self._publish(same_columns=False)
+            self._publish(earlier=_Pointer())
 
     @property
     def exists(self) -> bool:
@@ -159,7 +159,7 @@ class SnapshotTable:
         earlier, pointer_file = self._pointer, f"pointers/{pointer.version:012}.json"
         self._folder.create_file(pointer_file, json.dumps(asdict(pointer)).encode())
         self._pointer = pointer
-        self._publish(same_columns=pointer.columns == earlier.columns)
+        self._publish(earlier)
 
         outdated = self._written - {*pointer.folders, *earlier.folders}
         added = {*pointer.folders} - {*earlier.folders}
@@ -169,13 +169,15 @@ class SnapshotTable:
             parent = name.partition("/")[0]
             self._folder.discard(name if parent in parents_in_use else parent)
 
-    def _publish(self, same_columns: bool) -> None:
+    def _publish(self, earlier: _Pointer) -> None:
         """Point the catalog at the folders in use. A table has just one, so slices get a view."""
-        schema, folders = StructType.fromDDL(ddl(self.columns)), self._pointer.folders
+        columns, folders = ddl(self.columns), self._pointer.folders
+        same_columns = self._pointer.columns == earlier.columns
         if self._slice_by is not None:
-            files = self._folder / ("{" + ",".join(folders) + "}") if folders else None
-            self._warehouse.replace_file_view(self._name, files, schema)
+            known = set(earlier.folders) if same_columns else None
+            self._warehouse.switch_folder_view(self._name, columns, set(folders), known)
         elif same_columns:
             self._warehouse.repoint_table(self._name, self._folder / folders[0])
         else:
+            schema = StructType.fromDDL(columns)
             self._warehouse.replace_external_table(self._name, self._folder / folders[0], schema)

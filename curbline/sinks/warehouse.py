@@ -1,7 +1,7 @@
 """A schema of the Spark catalog, together with the folder that holds its tables."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from curbline.functions.columns import quoted
 from curbline.schemas import ddl
-from curbline.session import many_folders, session_settings
+from curbline.session import session_settings
 from curbline.sinks.files import partitioned_writer
 from curbline.storage import Folder, new_folder, unique_name
 
@@ -186,14 +186,37 @@ class Warehouse:
         verb = "ALTER" if self.has_table(name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
 
-    def replace_file_view(self, name: str, files: str | None, schema: StructType) -> None:
-        """Create or switch a view over a glob of Parquet files; without any it is empty."""
-        if files:
-            query = f"SELECT * FROM parquet.{quoted(files)}"
-        else:
-            query = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toDDL()}>>))"
-        with many_folders(self.spark):
-            self.replace_view(name, query)
+    def switch_folder_view(
+        self, name: str, columns: str, folders: Set[str], earlier: Set[str] | None
+    ) -> None:
+        """Make a view show the Parquet files of some folders below ``name``, in one step.
+
+        The folders are partitions of a helper table, so only those that differ from the ``earlier``
+        ones cost anything, and no file is listed. Without ``earlier``, that table is made anew.
+        """
+        helper = self.qualified(f"{name}__folders")
+        if earlier is None:
+            self._drop(f"{name}__folders")
+            self.spark.sql(
+                f"CREATE TABLE {helper} ({columns}, _folder STRING) USING parquet "
+                f"PARTITIONED BY (_folder) LOCATION {_sql_text(self.folder / name)}"
+            )
+            earlier = set()
+
+        def partition(folder: str) -> str:
+            return f"PARTITION (_folder = {_sql_text(folder)})"
+
+        if added := folders - earlier:
+            located = (
+                f"{partition(folder)} LOCATION {_sql_text(self.folder / f'{name}/{folder}')}"
+                for folder in added
+            )
+            self.spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(located)}")
+        live = ", ".join(map(_sql_text, sorted(folders))) or "NULL"
+        query = f"SELECT * EXCEPT (_folder) FROM {helper} WHERE _folder IN ({live})"
+        self.replace_view(name, query)
+        if retired := ", ".join(map(partition, earlier - folders)):
+            self.spark.sql(f"ALTER TABLE {helper} DROP IF EXISTS {retired}")
 
     def checkpoint_location(self, name: str) -> str:
         """Where the stream that fills a table records its progress; the two belong together."""

@@ -1,6 +1,9 @@
 """One Spark session for all tests, and the data folders that they share."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import SparkSession
 
 from curbline.session import build_session
 from curbline.sinks.database import CatalogDatabase, JdbcDatabase
@@ -20,9 +23,8 @@ FOR_TINY_JOBS = {
 }
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    home = tmp_path_factory.mktemp("spark")
+def start_session(home: Path) -> SparkSession:
+    """A session for tiny jobs, which keeps its own files in a given folder."""
     settings = {
         **FOR_TINY_JOBS,
         "spark.driver.memory": "4g",
@@ -36,6 +38,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    return start_session(tmp_path_factory.mktemp("spark"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, unique_name("test"), str(tmp_path / "warehouse"))

@@ -1,6 +1,11 @@
 """Every query with an exact result returns what DuckDB gives for its SQL statement."""
 
+import traceback
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+
 import pytest
+from pyspark.sql import SparkSession
 
 from curbline.analytics import queries as analytics
 from curbline.analytics import sql as analytics_sql
@@ -15,8 +20,11 @@ from curbline.session import session_settings
 from curbline.sinks.database import JDBC_URL_SETTING
 from curbline.streaming import queries as streaming
 from curbline.streaming import sql as streaming_sql
+from tests.conftest import start_session
 from tests.support import assert_matches_sql, data_folder
 
+WORKERS = 3
+
 STATEMENTS = {
     plans.build_all_models: plans_sql.BUILD_ALL_MODELS,
     plans.compare_model_builds: plans_sql.COMPARE_MODEL_BUILDS,
@@ -124,20 +132,32 @@ def test_no_query_is_left_out():
     assert {query.__name__ for query in STATEMENTS} | WITHOUT_SQL == set(QUERIES)
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_sample_tables(spark, query):
-    data_dir = data_folder("sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def first_difference(query, data_dir):
+    """Runs in a worker process. Spark's errors cannot be sent back, so a failure comes as text."""
+    try:
+        assert_matches_sql(query(SparkSession.active(), data_dir), data_dir, STATEMENTS[query])
+    except Exception:
+        return traceback.format_exc()
+    return None
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def comparisons(request, tmp_path_factory, awkward_dir, empty_dir):
+    """The selected comparisons, running side by side in processes with a session each."""
+    folders = {"sample": data_folder("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
+    home = tmp_path_factory.mktemp("workers")
+    pool = ProcessPoolExecutor(WORKERS, get_context("spawn"), start_session, (home,))
+    yield {case: pool.submit(first_difference, case[0], folders[case[1]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
+def test_matches_sql(comparisons, query, tables):
+    if difference := comparisons[query, tables].result():
+        pytest.fail(difference, pytrace=False)
 
 
 def test_the_ingest_gives_the_same_rows_through_jdbc(spark, awkward_dir, jdbc_url):

@@ -198,13 +198,13 @@ class Warehouse:
         if earlier is None:
             self._drop(f"{name}__folders")
             self.spark.sql(
-                f"CREATE TABLE {helper} ({columns}, _folder STRING) USING parquet "
-                f"PARTITIONED BY (_folder) LOCATION {_sql_text(self.folder / name)}"
+                f"CREATE TABLE {helper} ({columns}, stored_in STRING) USING parquet "
+                f"PARTITIONED BY (stored_in) LOCATION {_sql_text(self.folder / name)}"
             )
             earlier = set()
 
         def partition(folder: str) -> str:
-            return f"PARTITION (_folder = {_sql_text(folder)})"
+            return f"PARTITION (stored_in = {_sql_text(folder)})"
 
         if added := folders - earlier:
             located = (
@@ -213,7 +213,7 @@ class Warehouse:
             )
             self.spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(located)}")
         live = ", ".join(map(_sql_text, sorted(folders))) or "NULL"
-        query = f"SELECT * EXCEPT (_folder) FROM {helper} WHERE _folder IN ({live})"
+        query = f"SELECT * EXCEPT (stored_in) FROM {helper} WHERE stored_in IN ({live})"
         self.replace_view(name, query)
         if retired := ", ".join(map(partition, earlier - folders)):
             self.spark.sql(f"ALTER TABLE {helper} DROP IF EXISTS {retired}")

@@ -22,7 +22,7 @@ _OBJECT_OUTSIDE_NAMES = re.compile("(`[^`]*`)|OBJECT<")
 _TEXT_MAP = "MAP<STRING, STRING>"
 # The columns that loads and their tables keep for themselves.
 _RESERVED_COLUMNS = frozenset(
-    "load_no record_no from_load to_load is_current slice _folder _load _place _changed".split()
+    "load_no record_no from_load to_load is_current slice stored_in _load _place _changed".split()
 )
 
 

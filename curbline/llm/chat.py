@@ -11,8 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.columns import or_empty
+from curbline.operators.joins import broadcast_if_small
+from curbline.storage import materialize
 
-# A longer conversation is expanded by several tasks, this many examples in each.
+# Examples grow with the square of a conversation. Beyond this many turns, its blocks of examples
+# are worth a second shuffle, which shares them among tasks.
+_ONE_TASK_TURNS = 512
 _EXAMPLES_PER_BLOCK = 32
 
 
@@ -81,12 +85,12 @@ def _render(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) ->
     """Each conversation's whole ``text``, and the ``cuts`` at which its examples end."""
     role, text = or_empty("role"), or_empty("text")
     header = F.concat(F.lit(template.turn_start), template.escape(role), F.lit(template.role_end))
+    rendered = F.concat(header, template.escape(text), F.lit(template.turn_end))
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_reply, closing = role == "assistant", len(template.turn_end)
     placed = (
-        turns.select("conv_id", "turn", "role", "text")
-        .withColumn("rendered", F.concat(header, template.escape(text), F.lit(template.turn_end)))
+        turns.withColumn("rendered", rendered)
         .withColumn("end", F.sum(F.length("rendered")).over(so_far).cast("int"))
         .withColumn("is_last", F.lead(F.lit(False), 1, True).over(order))
     )
@@ -100,6 +104,16 @@ def _render(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) ->
     )
 
 
+def _blocks(conversations: DataFrame) -> DataFrame:
+    """Runs of examples from number ``first`` on, each with as much of the text as it needs."""
+    firsts = F.sequence(F.lit(0), F.size("cuts") - 1, F.lit(_EXAMPLES_PER_BLOCK))
+    return (
+        conversations.withColumn("first", F.explode(F.when(F.size("cuts") > 0, firsts)))
+        .withColumn("cuts", F.slice("cuts", F.col("first") + 1, _EXAMPLES_PER_BLOCK))
+        .withColumn("text", F.left("text", F.element_at("cuts", -1)["end"]))
+    )
+
+
 def expand_conversations(
     turns: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
@@ -119,14 +133,18 @@ def expand_conversations(
     is cut short, so a conversation must fit in one row, as its last example does. Other columns are
     ignored, and no rows give no rows.
     """
-    firsts = F.sequence(F.lit(0), F.size("cuts") - 1, F.lit(_EXAMPLES_PER_BLOCK))
-    blocks = (
-        _render(turns, template, keep_unanswered)
-        .withColumn("first", F.explode(F.when(F.size("cuts") > 0, firsts)))
-        .withColumn("cuts", F.slice("cuts", F.col("first") + 1, _EXAMPLES_PER_BLOCK))
-        .withColumn("text", F.left("text", F.element_at("cuts", -1)["end"]))
-        .repartition("conv_id", "first")
-    )
+    turns = turns.select("conv_id", "turn", "role", "text")
+    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = materialize(lengths.where(F.col("count") > _ONE_TASK_TURNS).drop("count"))
+    if long.isEmpty():
+        blocks = _blocks(_render(turns, template, keep_unanswered))
+    else:
+        is_long, long = F.equal_null("conv_id", "long_id"), broadcast_if_small(long)
+        usual, shared = (
+            _blocks(_render(turns.join(long, is_long, how), template, keep_unanswered))
+            for how in ("anti", "semi")
+        )
+        blocks = usual.union(shared.repartition("conv_id", "first"))
     cut, closing = F.col("cut"), len(template.turn_end)
     reply_end = cut["end"] - closing
     loss_end = F.when(cut["has_reply"] & F.lit(train_turn_end), cut["end"]).otherwise(reply_end)

@@ -68,11 +68,12 @@ def test_a_template_whose_markers_could_overlap_is_refused():
         ChatTemplate(turn_start="<<s>")
 
 
-def test_odd_and_long_conversations_are_read_back_whole(spark):
+@pytest.mark.parametrize("longest", [151, 601])
+def test_odd_and_long_conversations_are_read_back_whole(spark, longest):
     rows = [
         *DIALOGUE,
         *((3, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)),
-        *((4, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(151)),
+        *((4, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(longest)),
         (5, None, "assistant", "last"),
         (5, 1, "user", "tie"),
         (5, 1, "assistant", "twice"),

@@ -9,16 +9,17 @@ is the region of the first document that has it. All windows with one home meet
 neighbours mostly have the same home, so they travel as one stretch. Anchors only route, and leave
 behind the windows that no other document can have; every repeat is established by the index.
 
-A crowded home is dealt into *lanes* of bounded size. Each lane settles the repeats within it, and
-only its first occurrences go on to another pass, anchored by whole windows. A passage that a third
-of the corpus has thus shrinks as in a tree of partial aggregates, and never meets in one task.
+A crowded home is dealt into *lanes* of bounded size, each with a copy of the home region itself. A
+passage that a third of the corpus has thus never meets in one task. Windows that find no source in
+their lane go on to a second pass, which anchors by whole windows, so that there the home region
+does hold their first occurrence. Only a hash collision can call for a third.
 """
 
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,11 @@ _WORD = re.compile(rb"\S+")
 _PASSAGE = ["doc_id", "text_hash", "offset"]
 _DOCUMENT = "doc_id bigint, text_hash bigint"
 _ANCHORS = f"{_DOCUMENT}, offset bigint, start bigint, end bigint, anchor bigint"
-_FINDINGS = f"{_DOCUMENT}, start bigint, end bigint, repeated boolean, text string"
+_FINDINGS = f"{_DOCUMENT}, start bigint, end bigint, state string, text string"
+# A shard finds a run of windows repeated, or perhaps so, or perhaps the source of a repeat.
+_REPEATED, _OPEN, _SOURCE = "repeated", "open", "source"
+# Copies of a home region are made in two steps with a shuffle between, this many in the second.
+_LANES_PER_STEP = 4096
 
 
 @dataclass(frozen=True)
@@ -60,10 +65,6 @@ class Routing:
     lane_windows: int = 1 << 14
     shard_words: int = 1 << 19
 
-    def __post_init__(self):
-        if self.lane_windows < 4 * self.region_windows:
-            raise ValueError("A lane must hold several regions, or crowded homes would not shrink.")
-
 
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine every ``width`` consecutive values, by doubling the width that is covered."""
@@ -87,13 +88,13 @@ def _windows(words: Parts, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchor_runs(
-    passages: pa.RecordBatch, window: int, anchor_words: int, region: int
+    passages: pa.RecordBatch, window: int, anchor_words: int, region: int, seed: int
 ) -> pa.RecordBatch:
     """The runs of windows, from ``start`` up to ``end``, that have one anchor and one region."""
     words = split_words(passages["text"])
     codes, distinct = words.encode()
     spelled = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, spelled), np.uint64)[codes]
+    hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(seed)), np.uint64)[codes]
     hashes = _sliding(hashes, anchor_words, _chain_hashes)
     firsts, passage = _windows(words, window)
     anchors = _sliding(hashes, window - anchor_words + 1, np.minimum)[firsts].view(np.int64)
@@ -125,7 +126,7 @@ def _search_shard(stretches: pa.Table, window: int) -> pa.Table:
     runs = run_bounds(stretch, is_repeat)
     heads, windows = runs[:-1], np.diff(runs)
     first, stretch, repeated = firsts[heads], stretch[heads], is_repeat[heads]
-    pending = ~repeated & (stretches["lanes"].to_numpy()[stretch] > 1)
+    pending = ~repeated & stretches["goes_on"].to_numpy()[stretch]
     spelled = np.where(pending, windows + window - 1, 0)
     start = first - starts[stretch] + stretches["start"].to_numpy()[stretch]
     findings = {
@@ -133,7 +134,7 @@ def _search_shard(stretches: pa.Table, window: int) -> pa.Table:
         "text_hash": stretches["text_hash"].take(stretch),
         "start": start,
         "end": start + windows,
-        "repeated": repeated,
+        "state": np.select([repeated, later[stretch]], [_REPEATED, _OPEN], _SOURCE),
         "text": words.join(first, spelled),
     }
     return pa.table(findings).filter(repeated | pending)
@@ -153,13 +154,17 @@ def _merge_runs(runs: Column, continues: Callable[[Column, Column], Column]) ->
     return once(F.sort_array(runs), merge)
 
 
+def _own_region(routing: Routing) -> Column:
+    return F.xxhash64("doc_id", "text_hash", F.floor(F.col("start") / routing.region_windows))
+
+
 def _route(
-    passages: DataFrame, window: int, anchor_words: int, routing: Routing, location: str
+    passages: DataFrame, window: int, routing: Routing, pass_no: int, location: str
 ) -> DataFrame:
     """For each passage that may share a window, its ``stretches``, with their homes and lanes."""
     region = routing.region_windows
-    find = partial(_anchor_runs, window=window, anchor_words=anchor_words, region=region)
-    own_region = F.xxhash64("doc_id", "text_hash", F.floor(F.col("start") / region))
+    width = window if pass_no else max(1, window * 2 // 5)
+    find = partial(_anchor_runs, window=window, anchor_words=width, region=region, seed=pass_no)
 
     def continues(earlier: Column, later: Column) -> Column:
         touching = (earlier["end"] == later["start"]) & (later["start"] % region != 0)
@@ -170,7 +175,7 @@ def _route(
         anchors = runs.groupBy("anchor").agg(
             F.min("doc_id").alias("first_doc"),
             F.max("doc_id").alias("last_doc"),
-            F.min_by(own_region, "doc_id").alias("home"),
+            F.min_by(_own_region(routing), "doc_id").alias("home"),
             F.sum(F.col("end") - F.col("start")).alias("windows"),
         )
         shared = materialize(anchors.where("first_doc < last_doc"), scratch / "shared")
@@ -194,36 +199,47 @@ def _spell_stretches(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch(columns | {"text": words.join(first, end - start + window - 1)})
 
 
-def _search(
-    passages: DataFrame, routes: DataFrame, window: int, routing: Routing, salt: int
-) -> DataFrame:
+def _deal_into_lanes(stretches: DataFrame, routing: Routing) -> DataFrame:
+    """Each distinct stretch in one ``lane`` of its home, and those of the home region in all."""
+    lane, lanes, is_home = F.col("lane"), F.col("lanes"), _own_region(routing) == F.col("home")
+    drawn = F.array(F.pmod(F.xxhash64("doc_id", "text_hash", "start"), lanes))
+    firsts = F.when(is_home, F.sequence(F.lit(0), lanes - 1, F.lit(_LANES_PER_STEP)))
+    last = F.when(is_home, F.least(lane + _LANES_PER_STEP, lanes) - 1).otherwise(lane)
+    return (
+        stretches.withColumn("lane", F.explode(firsts.otherwise(drawn)))
+        .distinct()
+        .withColumn("lane", F.explode(F.sequence(lane, last)))
+        .withColumn("goes_on", (lanes > 1) & (~is_home | (lane == 0)))
+    )
+
+
+def _search(passages: DataFrame, routes: DataFrame, window: int, routing: Routing) -> DataFrame:
     """Send the routed stretches to their shards, and search those."""
     words = F.sum(F.col("end") - F.col("start") + window - 1)
     total = routes.select(F.inline("stretches")).agg(words).first()[0] or 0
     shards = shard_count(passages.sparkSession, total, routing.shard_words)
     layout = f"{_DOCUMENT}, start bigint, home bigint, lanes bigint, first_doc bigint, text string"
     routed = passages.join(broadcast_if_small(routes), _PASSAGE)
-    stretches = map_slices(routed, partial(_spell_stretches, window=window), layout).distinct()
-    lane = F.pmod(F.xxhash64(F.lit(salt), "doc_id", "text_hash", "start"), F.col("lanes"))
-    search = partial(_search_shard, window=window)
-    return map_shards(stretches, F.struct("home", lane), shards, search, _FINDINGS)
+    stretches = map_slices(routed, partial(_spell_stretches, window=window), layout)
+    dealt, search = _deal_into_lanes(stretches, routing), partial(_search_shard, window=window)
+    return map_shards(dealt, F.struct("home", "lane"), shards, search, _FINDINGS)
 
 
 def _repeated_spans(docs: DataFrame, window: int, routing: Routing) -> DataFrame:
     """For each document with repeats, its ``key`` and the ``spans`` of words that they cover."""
     passages = docs.dropna(subset="doc_id").select(document_key().alias("key"), "text")
     passages = passages.select("key.*", F.lit(0).cast("bigint").alias("offset"), "text")
-    anchor_words, repeats = max(1, window * 2 // 5), []
+    state, repeats = F.col("state"), []
     with scratch_folder(docs.sparkSession, "repeats") as scratch:
         for number in count():
-            routes = _route(passages, window, anchor_words, routing, scratch / f"routes-{number}")
-            found = _search(passages, routes, window, routing, salt=number)
+            routes = _route(passages, window, routing, number, scratch / f"routes-{number}")
+            found = _search(passages, routes, window, routing)
             found = materialize(found, scratch / f"found-{number}")
-            repeats.append(found.where("repeated"))
-            passages = found.where("not repeated").withColumnRenamed("start", "offset")
-            passages, anchor_words = passages.select(*_PASSAGE, "text"), window
-            if passages.isEmpty():
+            repeats.append(found.where(state == _REPEATED))
+            if found.where(state == _OPEN).isEmpty():
                 break
+            passages = found.where(state != _REPEATED).withColumnRenamed("start", "offset")
+            passages = passages.select(*_PASSAGE, "text")
         covered = F.collect_set(F.struct("start", (F.col("end") + window - 1).alias("end")))
         spans = _merge_runs(covered, lambda earlier, later: later["start"] <= earlier["end"])
         by_document = union_all(repeats).groupBy(F.struct("doc_id", "text_hash").alias("key"))

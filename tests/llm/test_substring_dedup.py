@@ -1,12 +1,14 @@
 """The FM-index against plain scanning, and removal against a table of all windows."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbline.llm import substring_dedup
 from curbline.llm.arrays import bounds_of
 from curbline.llm.columns import words
 from curbline.llm.fm_index import FMIndex, WaveletTree
@@ -101,6 +103,14 @@ def test_crowded_homes_lose_no_repeat_when_they_are_dealt_into_lanes(spark):
     assert_removal(documents(spark, rows), rows, 10, routing)
 
 
+def test_a_long_periodic_text_is_settled_in_two_passes(spark, monkeypatch):
+    search = Mock(wraps=substring_dedup._search)
+    monkeypatch.setattr(substring_dedup, "_search", search)
+    rows = [(1, "la " * 9 + "end"), (2, "la " * 10), (3, "la " * 20_000)]
+    assert_removal(documents(spark, rows), rows, 10, Routing(region_windows=16, lane_windows=64))
+    assert search.call_count <= 2
+
+
 def test_the_kept_text_keeps_its_layout(spark):
     rows = [(1, "a b c d"), (2, " x\n\na  b c\ty\nb c d\n"), (3, None)]
     spans = [{"start": 1, "end": 4}, {"start": 5, "end": 8}]

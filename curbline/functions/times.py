@@ -87,11 +87,6 @@ def epoch_seconds(time: ColumnOrName) -> Column:
     return seconds_between(midnight(_EPOCH), time)
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """A wall-clock time read as UTC, to the second. Watermarks accept only instants."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
 def to_wall_clock(instant: ColumnOrName) -> Column:
-    """An instant as its UTC wall-clock time; the inverse of ``to_instant``."""
+    """An instant as its UTC wall-clock time."""
     return midnight(_EPOCH) + F.unix_micros(instant) * timedelta(microseconds=1)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.codes import payment_description, trip_key
-from curbline.functions.numbers import finite, to_amount, to_integer
+from curbline.functions.numbers import double_to_amount, finite, to_amount, to_integer
 from curbline.functions.times import in_year
 from curbline.operators.ranking import keep_first
 from curbline.schemas import GREEN_TRIPS, YELLOW, Layout
@@ -83,9 +83,9 @@ def as_staged(clean: DataFrame) -> DataFrame:
         "dropoff_datetime",
         "store_and_fwd_flag",
         "passenger_count",
-        to_amount("trip_distance").alias("trip_distance"),
+        double_to_amount("trip_distance").alias("trip_distance"),
         "trip_type",
-        *(to_amount(name).alias(name) for name in (*CHARGES, "total_amount")),
+        *(double_to_amount(name).alias(name) for name in (*CHARGES, "total_amount")),
         F.coalesce("payment_type", F.lit(0)).alias("payment_type"),
         payment_description("payment_type").alias("payment_type_description"),
         "service_type",

@@ -109,7 +109,7 @@ def test_elapsed_hours_are_whole_and_ignore_daylight_saving(spark):
 def test_a_time_that_the_session_zone_skips_is_kept(spark):
     skipped = datetime(2019, 3, 10, 2, 30)
     check(spark, "timestamp_ntz", {skipped: datetime(2019, 3, 10, 2)}, times.hour_start("value"))
-    there_and_back = times.to_wall_clock(times.to_instant("value"))
+    there_and_back = times.to_wall_clock(F.timestamp_seconds(times.epoch_seconds("value")))
     check(spark, "timestamp_ntz", {skipped: skipped}, there_and_back)
 
 

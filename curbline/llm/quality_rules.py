@@ -63,6 +63,19 @@ SIGNALS = (
 )
 
 
+def _window_hashes(parts: Column, width: int = 1) -> Column:
+    """A hash of the window from each word on, by pairing up the hashes of windows half as wide."""
+    if width == REPEAT_WINDOW:
+        return parts
+    step = min(width, REPEAT_WINDOW - width)
+
+    def widen(known: Column) -> Column:
+        later = F.slice(known, step + 1, F.size(known))
+        return F.zip_with(known, later, lambda first, second: F.xxhash64(first, second))
+
+    return _window_hashes(once(parts, widen), width + step)
+
+
 def _repeated_words(tokens: Column) -> Column:
     """How many of the words lie in a window that occurs more than once among them.
 
@@ -87,11 +100,10 @@ def _repeated_words(tokens: Column) -> Column:
 
         return F.aggregate(F.transform(places, new_words), F.lit(0), lambda total, n: total + n)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     entries = F.transform(starts, lambda n: F.struct(window(n).alias("window"), n.alias("start")))
     return (
         F.when(F.size(tokens) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(tokens) - REPEAT_WINDOW, 0)
+        .when(F.size(F.array_distinct(_window_hashes(tokens))) == F.size(tokens), 0)
         .otherwise(once(once(F.sort_array(entries), repeated_starts), covered))
     )
 

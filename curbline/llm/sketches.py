@@ -8,7 +8,7 @@ any order; the randomised sketches would move thresholds, and so verdicts, from
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -29,10 +29,22 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """For each key its ``count``, and the least value that reaches each named share of that."""
-    whole = Window.partitionBy(*keys)
-    reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    value = F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR)
-    values = (F.min(F.when(F.col("reached") >= q, value)).alias(name) for name, q in shares.items())
-    ranked = sketches.withColumn("reached", reached)
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *values)
+    """For each key its ``count``, and the least value that reaches each named share of that.
+
+    A sketch has 230 buckets for each factor of ten in its values, so it is gathered in one row.
+    """
+
+    def quantile(share: float) -> Column:
+        rank = F.greatest(share * F.col("count"), F.lit(1))
+
+        def advance(reached: Column, entry: Column) -> Column:
+            further = entry.withField("count", reached["count"] + entry["count"])
+            return F.when(reached["count"] < rank, further).otherwise(reached)
+
+        start = F.struct(F.lit(0), F.lit(0)).cast("struct<bucket: bigint, count: bigint>")
+        bucket = F.aggregate("buckets", start, advance)["bucket"]
+        return F.pow(F.lit(_GROWTH), bucket) * (1 - RELATIVE_ERROR)
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    gathered = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
+    return gathered.select(*keys, "count", *(quantile(q).alias(name) for name, q in shares.items()))

@@ -7,7 +7,8 @@ are taken.
 
 No source is sorted. Its cut-off rank is found from a histogram of its ranks and then from the one
 bin that holds the cut, both about the square root of the source in size. A document's rank depends
-only on its own row and its source's plan, so applying the cut shuffles no text.
+only on its own row and its source's plan, so applying the cut shuffles no text. Only the
+targets are worked out in one task, from one row per source.
 """
 
 from collections.abc import Mapping

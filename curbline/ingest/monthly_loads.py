@@ -44,6 +44,11 @@ def files_of_month(delivery: CsvDelivery, month: str) -> CsvDelivery:
     return delivery.files_where(_month_of_file() == month)
 
 
+def undated_files(delivery: CsvDelivery) -> DataFrame:
+    """The names of the files that belong to no month."""
+    return delivery.headers.where(_month_of_file() == "").select("file_name")
+
+
 def preview_months(delivery: CsvDelivery) -> DataFrame:
     """A dry run. Per month and vendor: the trips delivered, those kept, and the dates they fill."""
     billable = is_billable()

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.ingest.monthly_loads import delivery_months, files_of_month
+from curbline.ingest.monthly_loads import delivery_months, files_of_month, undated_files
 from curbline.schemas import GREEN, PERSON
 from curbline.sinks.topics import FolderTopic
 from curbline.sinks.warehouse import Warehouse
@@ -43,6 +43,7 @@ def csv_to_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the green CSV trips month by month, and keep the destination ranking after each."""
     files, warehouse = read_csv_archive(spark, data_dir, GREEN), Warehouse.for_run(spark, "ranking")
     topic = FolderTopic(warehouse.folder / "topic", messages.TRIP_TOPIC)
+    warehouse.replace_table("files_set_aside", undated_files(files))
     for month in delivery_months(files):
         live_ranking.deliver_month(files_of_month(files, month), month, topic, warehouse)
     return live_ranking.monthly_rankings(warehouse)

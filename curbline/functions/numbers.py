@@ -52,12 +52,6 @@ def whole_cents(name: str) -> Column:
     return F.expr(f"if({_is_whole_cents(name)}, bigint(rint({quoted(name)} * 100)), NULL)")
 
 
-def double_to_amount(name: str) -> Column:
-    """``to_amount`` of a double column. Whole cents skip the cast's slow way through text."""
-    from_cents = whole_cents(name).cast("decimal(7,0)") * Decimal("0.010000000")
-    return F.coalesce(from_cents.cast(AMOUNT_TYPE), to_amount(name))
-
-
 def add_cents(cents: Column, amount: Column) -> Column:
     """A count of cents plus a decimal amount; null only if both are null."""
     left, right = (cents * Decimal("0.01")).cast(_ADDEND_TYPE), amount.cast(_ADDEND_TYPE)

@@ -6,6 +6,7 @@ are numbered in the order in which they apply. For loads that replace or append,
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from curbline.operators.partitions import spread
 from curbline.operators.ranking import keep_first
 from curbline.schemas import Layout
+from curbline.session import run_together
 from curbline.sinks.appends import AppendTable
 from curbline.sinks.evolution import fit_stored_types
 from curbline.sinks.snapshots import SnapshotTable
@@ -72,10 +74,14 @@ class KeyedTable:
         """Upsert a load. Records that carry their own ``load_no`` are ranked by that one."""
         load = fit_stored_types(load, self.table.columns)
         with cached(self._completed(load, load_no)) as rows:
-            self.set_aside.append(rows.where(F.isnull(self._key)), load_no)
-            keyed = rows.where(F.isnotnull(self._key))
-            same_buckets = all(name.endswith(self._of_buckets) for name in self.table.slices)
-            touched = self.table.slices_of(keyed) if same_buckets else None
+            keyed, keyless = rows.where(F.isnotnull(self._key)), rows.where(F.isnull(self._key))
+            touched, _ = run_together(
+                rows.sparkSession,
+                partial(self.table.slices_of, keyed),
+                partial(self.set_aside.append, keyless, load_no),
+            )
+            if not all(name.endswith(self._of_buckets) for name in self.table.slices):
+                touched = None
             both = self.table.with_stored(keyed, touched)
             self.table.replace(keep_first(both, [self._key], _latest_first()), touched)
 

@@ -101,12 +101,24 @@ def publish_view(model: Model, raw: RawTables, test_run: bool = False) -> DataFr
     return _as_view(model, model.define(*map(raw, model.inputs)), test_run)
 
 
-def define_models(raw: RawTables) -> dict[str, DataFrame]:
-    """All models by name, unpublished. Each service is deduplicated once, and stored for them."""
-    taxis = {model.name: model.define(*map(raw, model.inputs)) for model in _DEDUPLICATED}
+def define_models(raw: RawTables, needed: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """All models by name, unpublished. Each service is deduplicated once, and stored for them.
+
+    With ``needed``, only those staged columns are stored, and using any other is an error.
+    """
+
+    def store(model: Model) -> DataFrame:
+        rows = model.define(*map(raw, model.inputs))
+        missing = {
+            name: F.raise_error(f"{name} was not stored.").cast(kind)
+            for name, kind in rows.dtypes
+            if needed is not None and name not in needed
+        }
+        return materialize(rows.drop(*missing)).withColumns(missing)
+
     spark = raw(GREEN.table).sparkSession
-    stored = run_together(spark, *(partial(materialize, rows) for rows in taxis.values()))
-    staged = dict(zip(taxis, stored, strict=True))
+    stored = run_together(spark, *(partial(store, model) for model in _DEDUPLICATED))
+    staged = {model.name: rows for model, rows in zip(_DEDUPLICATED, stored, strict=True)}
     return _compose(raw, None, lambda _model, rows: rows, staged)
 
 

@@ -25,6 +25,15 @@ from curbline.quality.checks import (
 log = logging.getLogger(__name__)
 
 KNOWN_PAYMENT_TYPE = AcceptedValues("payment_type", tuple(PAYMENT_TYPES))
+# The staged taxi columns that the tests read, directly or through the mart.
+TESTED_COLUMNS = (
+    "tripid",
+    "pickup_locationid",
+    "dropoff_locationid",
+    "pickup_datetime",
+    "total_amount",
+    "payment_type",
+)
 
 _LOG_LEVELS = {PASS: logging.INFO, WARN: logging.WARNING, ERROR: logging.ERROR}
 

@@ -132,7 +132,7 @@ def monthly_trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared data tests and grade each as pass, warn or error."""
-    models = build.define_models(_raw_tables(spark, data_dir))
+    models = build.define_models(_raw_tables(spark, data_dir), data_tests.TESTED_COLUMNS)
     return data_tests.grade_models(models, read_zones(spark, data_dir)).drop("rows_checked")
 
 

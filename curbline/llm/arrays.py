@@ -5,10 +5,12 @@ Ragged data is a flat array with ``bounds``: item ``i`` spans ``bounds[i]:bounds
 
 import string
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 # 2**64 divided by the golden ratio, the usual multiplier for hashing.
@@ -88,6 +90,12 @@ class Parts:
         encoded = self.values.dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
+    def hash_distinct(self, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each part's place among the distinct parts, and the XXH64 of those."""
+        codes, distinct = self.encode()
+        spelled = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return codes, np.fromiter(map(xxh64_intdigest, spelled, repeat(seed)), np.uint64)
+
     def join(self, starts: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
         """For each range of parts, a text with a space between each two."""
         chosen = self.values.take(ranges(starts, lengths))

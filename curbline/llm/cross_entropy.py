@@ -6,144 +6,106 @@ Data" (2010). Both models are word bigram models with the same vocabulary and th
     P(word | previous) = (count(previous, word) + prior * P(word)) / (count(previous) + prior)
     P(word) = (count(word) + 1) / (tokens + vocabulary size)
 
-The bigram counts are exact, grow with the corpus, and are never gathered in one place. Documents
-are encoded in blocks. Each block sends its own counts to the shards that own those bigrams, and
-each shard answers with the counts from all other blocks. A block mentions a bigram once, however
-often it occurs, so frequent bigrams do not make hot shards.
+The vocabulary and the counts grow with the corpus and are never gathered in one place. The texts
+are read once and stored as encoded blocks. Each block learns the corpus totals of its own words,
+which say what is in the vocabulary, and then those of its own bigrams.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from curbline.llm.arrays import (
     HASH_MULTIPLIER,
     LOWER_CASE,
-    bounds_of,
     lists,
     owners_of,
-    run_bounds,
     split_words,
     translate,
 )
-from curbline.llm.tasks import map_slices, shard_count
-from curbline.storage import materialize, scratch_folder
+from curbline.llm.count_tables import FAN_OUT, corpus_totals, gather, pack, unpack
+from curbline.llm.tasks import map_slices
+from curbline.storage import materialize
 
-MAX_VOCABULARY = 1 << 20
 PRIOR_WEIGHT = 500.0
+BLOCK_BYTES = 8 << 20
 
 # The token that starts and ends each document, and the token for all words outside the vocabulary.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
+_BOUNDARY, _UNKNOWN = (np.uint64(xxh64_intdigest(no_word)) for no_word in (b"", b" "))
 _MODELS = ("target", "background")
-_LONGEST_WORD_BYTES = 48
-_BLOCK_BYTES = 8 << 20
-_SHARD_TOKENS = 2 << 20
-
-_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, tokens binary"
-_COUNTS = "target array<int>, background array<int>"
-_REQUESTS = f"block bigint, shard bigint, bigrams array<bigint>, {_COUNTS}"
-_ANSWERS = "block bigint, shard bigint, target array<bigint>, background array<bigint>"
+
+_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, table binary"
+_CENSUS = (
+    "vocabulary double, target_tokens bigint, background_tokens bigint, "
+    "target_unknown bigint, background_unknown bigint"
+)
 _LOSSES = "target_loss double, background_loss double"
 _SCORES = f"doc_id bigint, in_target boolean, n_tokens bigint, {_LOSSES}"
 
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The words that both models know, and each model's count of every token."""
-
-    words: pa.StringArray
-    counts: dict[str, np.ndarray]
-
-    def __len__(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-
-def _count_words(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """The counts of a slice's words. The empty word counts its documents."""
-    words = split_words(translate(docs["text"], LOWER_CASE))
-    codes, distinct = words.encode()
-    in_target = docs["in_target"].to_numpy(zero_copy_only=False)
-    target = np.bincount(codes[np.repeat(in_target, words.counts)], minlength=len(distinct))
-    return pa.record_batch(
-        {
-            "word": pa.concat_arrays([distinct, pa.array([""])]),
-            "target": np.append(target, in_target.sum()),
-            "background": np.append(np.bincount(codes), len(docs)),
-        }
-    )
+def _count_table(keys: np.ndarray, key_of_token: np.ndarray, in_target: np.ndarray) -> bytes:
+    """Ascending keys, with how often each model sees them."""
+    seen = (key_of_token[in_target], key_of_token)
+    counts = (np.bincount(tokens, minlength=len(keys)).astype(np.uint64) for tokens in seen)
+    return pack(np.column_stack([keys, *counts]))
 
 
-def _vocabulary(docs: DataFrame, min_count: int, max_words: int) -> _Vocabulary:
-    """The most frequent words of the target documents. Words of equal count come in together."""
-    sums = [F.zeroifnull(F.sum(model)).alias(model) for model in _MODELS]
-    layout = "word string, target bigint, background bigint"
-    counts = map_slices(docs, _count_words, layout, _BLOCK_BYTES).groupBy("word").agg(*sums)
-    with scratch_folder(docs.sparkSession, "vocabulary") as scratch:
-        counts = materialize(counts, scratch / "counts")
-        eligible = counts.where(
-            F.octet_length("word").between(1, _LONGEST_WORD_BYTES) & (F.col("target") >= min_count)
-        )
-        as_frequent = F.sum("count").over(Window.orderBy(F.desc("target")))
-        frequencies = eligible.groupBy("target").count().withColumn("words", as_frequent)
-        least = frequencies.where(F.col("words") <= max_words).agg(F.min("target")).scalar()
-        chosen = eligible.where(F.col("target") >= least).toArrow()
-        totals = {row[0]: row for row in counts.groupBy(F.col("word") == "").agg(*sums).collect()}
-    chosen = chosen.sort_by([("background", "descending"), ("word", "ascending")])
-
-    def token_counts(model: str) -> np.ndarray:
-        documents, words = (totals[kind][model] if kind in totals else 0 for kind in (True, False))
-        known = chosen[model].to_numpy()
-        return np.concatenate([[documents, words - known.sum()], known])
-
-    words = chosen["word"].combine_chunks().cast(pa.string())
-    return _Vocabulary(words, {model: token_counts(model) for model in _MODELS})
-
-
-def _encode_block(docs: pa.RecordBatch, vocabulary: Broadcast) -> pa.RecordBatch:
-    """A slice of documents as one row. Its tokens are compressed one byte plane after another."""
+def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """A slice of documents as one row: a ``table`` of its words, and each token's line in that."""
     words = split_words(translate(docs["text"], LOWER_CASE))
-    codes, distinct = words.encode()
-    places = pc.add(pc.index_in(distinct, vocabulary.value.words), _FIRST_WORD)
-    tokens = places.fill_null(_UNKNOWN).to_numpy().astype("<u4")[codes]
-    planes = np.insert(tokens, words.bounds[1:], _BOUNDARY).view(np.uint8).reshape(-1, 4).T
+    codes, hashes = words.hash_distinct()
+    keys, lines = np.unique(np.append(hashes, _BOUNDARY), return_inverse=True)
+    tokens = lines[np.insert(codes, words.bounds[1:], len(hashes))]
+    in_target = np.repeat(docs["in_target"].to_numpy(zero_copy_only=False), words.counts + 1)
     whole = np.array([0, len(docs)])
     return pa.record_batch(
         {
             "doc_ids": lists(whole, docs["doc_id"]),
             "in_target": lists(whole, docs["in_target"]),
-            "tokens": [zstandard.compress(planes.tobytes(), 1)],
+            "tokens": [pack(tokens[:, None])],
+            "table": [_count_table(keys, tokens, in_target)],
         }
     )
 
 
-class _Block:
-    """An encoded block, and its distinct bigrams in the order of their shards."""
-
-    def __init__(self, row: pa.RecordBatch | pa.Table, vocabulary_size: int, shards: int):
-        planes = np.frombuffer(zstandard.decompress(row["tokens"][0].as_py()), np.uint8)
-        self.tokens = planes.reshape(4, -1).T.copy().view("<u4").ravel()
-        self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)
-        self.bounds = np.concatenate([[0], np.flatnonzero(self.tokens == _BOUNDARY) + 1])
-        pairs = np.roll(self.tokens, 1).astype(np.int64) * vocabulary_size + self.tokens
-        self.bigrams, self.bigram_of_token = np.unique(pairs, return_inverse=True)
-        shard = (self.bigrams.view(np.uint64) * HASH_MULTIPLIER >> 32) % shards
-        self.shard = shard.astype(np.min_scalar_type(shards))
-        self.by_shard = np.argsort(self.shard, kind="stable")
+class _Words:
+    """A block's distinct words, with their counts in the block and in the corpus, per model."""
+
+    def __init__(self, row: pa.Table, answers: pa.Table, min_count: int):
+        table = unpack(row["table"][0])
+        self.keys, self.counts = table[:, 0], table[:, 1:].astype(np.int64)
+        self.totals = gather(answers.filter(pc.field("order") == 1))
+        self.known = (self.totals[:, 0] >= min_count) | (self.keys == _BOUNDARY)
 
-    def trains(self, model: str) -> np.ndarray:
-        """For each token, whether the model was trained on its document."""
-        return np.repeat(self.in_target | (model == "background"), np.diff(self.bounds))
 
-    def bigram_counts(self, model: str) -> np.ndarray:
-        return np.bincount(self.bigram_of_token[self.trains(model)], minlength=len(self.bigrams))
+def _census(row: pa.Table, answers: pa.Table, min_count: int) -> pa.Table:
+    """A block's share of the models' sizes. Blocks share a word as they share its occurrences."""
+    words = _Words(row, answers, min_count)
+    shares = {"vocabulary": (words.counts[:, 1] / words.totals[:, 1])[words.known].sum()}
+    for model, counts in zip(_MODELS, words.counts.T):
+        shares |= {f"{model}_tokens": counts.sum(), f"{model}_unknown": counts[~words.known].sum()}
+    return pa.Table.from_pylist([shares])
+
+
+class _Block:
+    """A block's tokens and distinct bigrams. The unknown token is numbered after its words."""
+
+    def __init__(self, row: pa.Table, answers: pa.Table, min_count: int):
+        self.words = words = _Words(row, answers, min_count)
+        lines = unpack(row["tokens"][0]).ravel().astype(np.int32)
+        self.tokens = np.where(words.known[lines], lines, len(words.keys))
+        keys = np.append(words.keys, _UNKNOWN)[self.tokens]
+        self.bounds = np.concatenate([[0], np.flatnonzero(keys == _BOUNDARY) + 1])
+        chosen = row["in_target"][0].values.to_numpy(zero_copy_only=False)
+        self.in_target = np.repeat(chosen, np.diff(self.bounds))
+        pairs = np.roll(keys, 1) * HASH_MULTIPLIER + keys
+        self.bigrams, self.bigram_of_token = np.unique(pairs, return_inverse=True)
 
     def counts_in_document(self, values: np.ndarray) -> np.ndarray:
         """For each token, how many tokens of its document have its value."""
@@ -152,52 +114,38 @@ class _Block:
         return counts.astype(np.int32)[groups]
 
 
-def _requests(row: pa.RecordBatch, vocabulary_size: int, shards: int) -> pa.RecordBatch:
-    """A block's bigrams and counts, one row per shard."""
-    block = _Block(row, vocabulary_size, shards)
-    shard = block.shard[block.by_shard]
-    bounds = run_bounds(shard)
-    columns = {
-        "block": pa.repeat(row["block"][0], len(bounds) - 1),
-        "shard": shard[bounds[:-1]].astype(np.int64),
-        "bigrams": lists(bounds, block.bigrams[block.by_shard]),
-    }
-    for model in _MODELS:
-        columns[model] = lists(bounds, block.bigram_counts(model)[block.by_shard].astype(np.int32))
-    return pa.record_batch(columns)
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """For each request to one shard, the counts of its bigrams in all other blocks."""
-    _, bigram = np.unique(pc.list_flatten(requests["bigrams"]).to_numpy(), return_inverse=True)
-    bounds = bounds_of(pc.list_value_length(requests["bigrams"]).to_numpy())
-    answers = requests.select(["block", "shard"])
-    for model in _MODELS:
-        own = pc.list_flatten(requests[model]).to_numpy()
-        elsewhere = np.bincount(bigram, own).astype(np.int64)[bigram] - own
-        answers = answers.append_column(model, lists(bounds, elsewhere))
-    return answers
-
-
-def _losses(
-    block: _Block, answers: pa.Table, vocabulary: _Vocabulary, prior_weight: float
-) -> dict[str, np.ndarray]:
+def _bigram_table(row: pa.Table, answers: pa.Table, min_count: int) -> pa.Table:
+    block = _Block(row, answers, min_count)
+    table = _count_table(block.bigrams, block.bigram_of_token, block.in_target)
+    return pa.table({"block": row["block"], "table": [table]})
+
+
+def _score_block(
+    row: pa.Table, answers: pa.Table, min_count: int, census: Row, prior_weight: float
+) -> pa.Table:
     """Each document's mean loss under each model, with its own counts taken out of that model."""
-    answers, lengths, losses = answers.sort_by("shard"), np.diff(block.bounds), {}
+    block = _Block(row, answers, min_count)
+    bigram_totals, lengths = gather(answers.filter(pc.field("order") == 2)), np.diff(block.bounds)
     own_words = block.counts_in_document(block.tokens)
     own_bigrams = block.counts_in_document(block.bigram_of_token)
-    for model, counts in vocabulary.counts.items():
-        trained, bigrams = block.trains(model), block.bigram_counts(model)
-        bigrams[block.by_shard] += pc.list_flatten(answers[model]).to_numpy()
+    vocabulary_size = round(census["vocabulary"]) + 1
+    scores = {
+        "doc_id": row["doc_ids"][0].values,
+        "in_target": row["in_target"][0].values,
+        "n_tokens": lengths,
+    }
+    for column, model in enumerate(_MODELS):
+        trained = block.in_target | (model == "background")
+        counts = np.append(block.words.totals[:, column], census[f"{model}_unknown"])
         word = counts[block.tokens] - trained * own_words
-        total = counts.sum() + len(vocabulary) - trained * np.repeat(lengths, lengths)
+        total = census[f"{model}_tokens"] + vocabulary_size - trained * np.repeat(lengths, lengths)
         chance = prior_weight * (word + 1) / total
-        chance += bigrams[block.bigram_of_token] - trained * own_bigrams
+        chance += bigram_totals[block.bigram_of_token, column] - trained * own_bigrams
         context = np.roll(word, 1)
         context[block.bounds[:-1]] = word[block.bounds[1:] - 1]
         chance /= context + prior_weight
-        losses[f"{model}_loss"] = -np.add.reduceat(np.log2(chance), block.bounds[:-1]) / lengths
-    return losses
+        scores[f"{model}_loss"] = -np.add.reduceat(np.log2(chance), block.bounds[:-1]) / lengths
+    return pa.table(scores)
 
 
 def cross_entropy_difference(
@@ -205,8 +153,9 @@ def cross_entropy_difference(
     in_target: Column,
     *,
     min_count: int = 2,
-    max_vocabulary: int = MAX_VOCABULARY,
     prior_weight: float = PRIOR_WEIGHT,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score every row; the lower its ``score``, the more it reads like the target documents.
 
@@ -215,38 +164,32 @@ def cross_entropy_difference(
     it nothing. Returns ``doc_id``, ``in_target``, ``n_tokens``, and in bits per token
     ``target_loss``, ``background_loss`` and their difference, ``score``.
 
-    Tokens are a text's words, with A to Z lower-cased, and its end. The vocabulary holds the words
-    of at most 48 bytes that the target has ``min_count`` times, or as many times as it takes to
-    stay within ``max_vocabulary``, which bounds the one broadcast. All other words are counted and
-    scored as one unknown token.
+    Tokens are a text's words, with A to Z lower-cased, and its end. The vocabulary holds every word
+    that the target has ``min_count`` times, and all other words are counted and scored as one
+    unknown token. Words and bigrams are told apart by 64-bit hashes. ``block_bytes`` and
+    ``fan_out`` bound the work of a task and never change a score.
 
     A null or blank text is its end alone, and long texts are scored whole. A null ``in_target`` is
     false; without target rows, that model is uniform. Ids are only passed through, and repeated
     rows each count. Other columns are ignored, and no rows give no rows.
     """
-    spark = docs.sparkSession
+
+    def per_block(rows: DataFrame, totals: DataFrame, step: Callable, returns: str) -> DataFrame:
+        paired = rows.groupBy("block").cogroup(totals.groupBy("block"))
+        return paired.applyInArrow(lambda row, answers: step(row, answers, min_count), returns)
+
     in_target = F.coalesce(in_target, F.lit(False)).alias("in_target")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", in_target)
-    shared = _vocabulary(docs, min_count, max_vocabulary)
-    size, vocabulary = len(shared), spark.sparkContext.broadcast(shared)
-    shards = shard_count(spark, shared.counts["background"].sum(), _SHARD_TOKENS)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield from (_requests(rows.slice(place, 1), size, shards) for place in range(len(rows)))
-
-    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(row, size, shards)
-        documents = {
-            "doc_id": row["doc_ids"][0].values,
-            "in_target": block.in_target,
-            "n_tokens": np.diff(block.bounds),
-        }
-        return pa.table(documents | _losses(block, answers, vocabulary.value, prior_weight))
-
-    blocks = map_slices(docs, partial(_encode_block, vocabulary=vocabulary), _BLOCKS, _BLOCK_BYTES)
+    blocks = map_slices(docs, _encode_block, _BLOCKS, block_bytes)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    requests = blocks.drop("doc_ids").mapInArrow(ask, _REQUESTS)
-    answers = requests.groupBy("shard").applyInArrow(_answer, _ANSWERS)
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    totals_of = partial(corpus_totals, blocks=blocks.count(), fan_out=fan_out)
+
+    words = materialize(totals_of(blocks).withColumn("order", F.lit(1)))
+    shares = per_block(blocks.select("block", "table"), words, _census, _CENSUS)
+    census = shares.agg(*(F.sum(name).alias(name) for name in shares.columns)).first()
+
+    tables = per_block(blocks, words, _bigram_table, "block bigint, table binary")
+    bigrams = totals_of(tables).withColumn("order", F.lit(2))
+    score = partial(_score_block, census=census, prior_weight=prior_weight)
+    scored = per_block(blocks, words.unionByName(bigrams), score, _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

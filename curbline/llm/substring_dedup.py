@@ -19,14 +19,13 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from curbline.llm.arrays import (
     HASH_MULTIPLIER,
@@ -92,10 +91,8 @@ def _anchor_runs(
 ) -> pa.RecordBatch:
     """The runs of windows, from ``start`` up to ``end``, that have one anchor and one region."""
     words = split_words(passages["text"])
-    codes, distinct = words.encode()
-    spelled = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(seed)), np.uint64)[codes]
-    hashes = _sliding(hashes, anchor_words, _chain_hashes)
+    codes, hashes = words.hash_distinct(seed)
+    hashes = _sliding(hashes[codes], anchor_words, _chain_hashes)
     firsts, passage = _windows(words, window)
     anchors = _sliding(hashes, window - anchor_words + 1, np.minimum)[firsts].view(np.int64)
     places = firsts + (passages["offset"].to_numpy() - words.bounds[:-1])[passage]

@@ -25,14 +25,10 @@ def mean_loss(tokens, corpus, vocabulary_size):
     return -sum(math.log2(chance(*pair)) for pair in pairwise(tokens)) / (len(tokens) - 1)
 
 
-def expected_scores(rows, max_vocabulary):
+def expected_scores(rows, min_count=2):
     texts = [(words_of(ascii_lower(text)), lang == "en") for _, text, lang in rows]
-    counts = Counter(word for words, chosen in texts if chosen for word in words if len(word) <= 48)
-    known = {
-        word
-        for word, count in counts.items()
-        if count >= 2 and sum(other >= count for other in counts.values()) <= max_vocabulary
-    }
+    counts = Counter(word for words, chosen in texts if chosen for word in words)
+    known = {word for word, count in counts.items() if count >= min_count}
     texts = [
         (["", *(word if word in known else " " for word in words), ""], chosen)
         for words, chosen in texts
@@ -44,21 +40,33 @@ def expected_scores(rows, max_vocabulary):
         yield rows[place][0], chosen, len(tokens) - 1, target, background, target - background
 
 
-@pytest.mark.parametrize("max_vocabulary", [5, 1000])
-def test_scores_over_many_blocks_equal_those_of_plain_counting(spark, max_vocabulary):
+@pytest.mark.parametrize(
+    ("min_count", "sizes"), [(2, {}), (25, {"block_bytes": 400, "fan_out": 3})]
+)
+def test_scores_over_many_blocks_equal_those_of_plain_counting(spark, min_count, sizes):
     chance = random.Random(1)
     texts = [" ".join(chance.choices("abcdEFGhijkl", range(1, 13), k=n)) for n in range(40)]
     rows = [(n % 45 or None, text, ("en", "de", None)[n % 3]) for n, text in enumerate(texts)]
     rows += [(50, text, "en") for text in ODD_TEXTS * 2]
     docs = with_clashing_columns(documents(spark, rows), "in_target", "block").repartition(3)
-    scores = cross_entropy_difference(docs, F.col("lang") == "en", max_vocabulary=max_vocabulary)
-    assert_rows(scores, expected_scores(rows, max_vocabulary))
+    scores = cross_entropy_difference(docs, F.col("lang") == "en", min_count=min_count, **sizes)
+    assert_rows(scores, expected_scores(rows, min_count))
+
+
+def test_a_vocabulary_of_over_a_million_words_is_kept_whole(spark):
+    size = 1_200_000
+    text = " ".join(map(str, range(size)))
+    docs = documents(spark, [(1, text, "en"), (2, text, "en"), (3, None, "de")])
+    scores = cross_entropy_difference(docs, F.col("lang") == "en")
+    end_alone = (2 + 1) / (2 * (size + 1) + size + 2)
+    loss = -math.log2(PRIOR_WEIGHT * end_alone / (2 + PRIOR_WEIGHT))
+    assert_rows(scores.where("doc_id = 3").select("target_loss"), [(loss,)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a b", "de"), (2, None, "de")]])
 def test_tables_without_target_documents(spark, rows):
     scores = cross_entropy_difference(documents(spark, rows), F.col("lang") == "en")
-    assert_rows(scores, expected_scores(rows, 10))
+    assert_rows(scores, expected_scores(rows))
 
 
 def test_documents_labelled_bad_score_worse_than_good_ones_outside_the_target(spark):

@@ -1,7 +1,7 @@
 """Corpus-wide totals for the keys that each block of a corpus has counted.
 
-A *table* has a line per key: its 64-bit hash, ascending, and then its counts. It travels as one
-compressed value, which takes a fraction of the bytes that a row per key would.
+A *table* has a line per key: its 64-bit hash, ascending, and then its counts. Its parts travel as
+compressed values, which take a fraction of the bytes that a row per key would.
 
 Each table is cut by hash range, the parts of one range are added up in one group, and the sums go
 back to the tables that the parts came from. A table is never cut into more than ``fan_out`` parts.
@@ -11,113 +11,122 @@ table, and a key that all blocks have is added up level by level instead of in o
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
-from itertools import count
+from dataclasses import dataclass, replace
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from curbline.llm.arrays import bounds_of, run_bounds
 from curbline.llm.tasks import ship_library
 
 # With blocks of 8 MB, one level serves 32 GB of text and two serve 128 TB.
 FAN_OUT = 4096
+PARTS = "block bigint, group bigint, lines binary"
 
-_PARTS = "block bigint, group bigint, table binary"
 
-
-def pack(table: np.ndarray) -> bytes:
-    """A matrix of unsigned numbers: its width, then one compressed byte plane after another."""
-    planes = np.ascontiguousarray(table, "<u8").view(np.uint8).T
-    return bytes([table.shape[1]]) + zstandard.compress(planes.tobytes(), 1)
+def pack(matrix: np.ndarray) -> bytes:
+    """A matrix of unsigned numbers: its layout, then its byte planes, compressed."""
+    planes = np.ascontiguousarray(matrix, f"<u{matrix.itemsize}").view(np.uint8).T
+    return bytes([matrix.shape[1], matrix.itemsize]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(value: pa.Scalar) -> np.ndarray:
     """The reverse of ``pack``."""
     packed = value.as_py()
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
-    return planes.reshape(8 * packed[0], -1).T.copy().view("<u8")
-
-
-def gather(answers: pa.Table) -> np.ndarray:
-    """One block's rows of ``corpus_totals`` as a matrix, with a line for each line of its table."""
-    return np.concatenate([*map(unpack, answers.sort_by("group")["table"])]).astype(np.int64)
-
-
-def _cut(
-    batches: Iterator[pa.RecordBatch], groups: int, fan: int, stride: int
-) -> Iterator[pa.RecordBatch]:
-    """Address each key to the group that has the next digit of its range, in base ``fan``."""
-    for batch in batches:
-        for block, group, packed in zip(batch["block"], batch["group"].to_pylist(), batch["table"]):
-            table = unpack(packed)
-            digits = ((table[:, 0] >> 32) * groups >> 32).astype(np.int64) // stride % fan
-            heads = run_bounds(digits)[:-1]
-            parts = {
-                "block": pa.repeat(block, len(heads)),
-                "group": group + (digits[heads] - group // stride % fan) * stride,
-                "table": [pack(part) for part in np.split(table, heads[1:])],
-            }
-            yield pa.record_batch(parts)
+    columns, size = packed[:2]
+    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8)
+    return planes.reshape(columns * size, -1).T.copy().view(f"<u{size}")
+
+
+def _pack_ranges(matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([pack(matrix[start:end]) for start, end in pairwise(bounds)], pa.binary())
+
+
+@dataclass(frozen=True)
+class Level:
+    """Groups by one digit, in base ``fan`` and worth ``stride``, of a key's range of hashes."""
+
+    ranges: int
+    fan: int
+    stride: int
+
+    @classmethod
+    def first(cls, blocks: int, fan_out: int = FAN_OUT) -> "Level":
+        """The coarsest of the levels that so many blocks need. No total depends on these sizes."""
+        if fan_out < 2:
+            raise ValueError("Tables must be cut into at least two parts.")
+        levels = next(levels for levels in count(1) if fan_out**levels >= blocks)
+        fan = min(fan_out, max(2, math.ceil(blocks ** (1 / levels))))
+        return cls(fan**levels, fan, fan ** (levels - 1))
+
+    def cut(self, block: int, table: np.ndarray, group: int | None = None) -> pa.Table:
+        """A table as ``PARTS``, for the groups that differ from its own in this level's digit."""
+        if group is None:
+            group = xxh64_intdigest(str(block).encode()) % self.ranges
+        digits = ((table[:, 0] >> 32) * self.ranges >> 32).view(np.int64) // self.stride % self.fan
+        bounds = run_bounds(digits)
+        parts = {
+            "block": np.full(len(bounds) - 1, block),
+            "group": group + (digits[bounds[:-1]] - group // self.stride % self.fan) * self.stride,
+            "lines": _pack_ranges(table, bounds),
+        }
+        return pa.table(parts)
 
 
 class _Group:
     """The parts that met in one group, and their distinct keys."""
 
     def __init__(self, parts: pa.Table):
-        tables = [*map(unpack, parts["table"])]
+        tables = [*map(unpack, parts["lines"])]
         self._addresses, self._lines = parts.select(["block", "group"]), np.concatenate(tables)
         self._bounds = bounds_of([len(table) for table in tables])
         self.keys, self._key_of_line = np.unique(self._lines[:, 0], return_inverse=True)
 
-    def sums(self) -> np.ndarray:
-        columns = [np.bincount(self._key_of_line, counts) for counts in self._lines.T[1:]]
-        return np.column_stack(columns).astype(np.uint64)
+    def sums(self) -> list[np.ndarray]:
+        columns = self._lines.T[1:]
+        return [np.bincount(self._key_of_line, counts).astype(np.uint64) for counts in columns]
 
     def answers(self, totals: np.ndarray) -> pa.Table:
-        """Each part's address, with the totals of its keys."""
-        parts = np.split(totals[self._key_of_line], self._bounds[1:-1])
-        return self._addresses.append_column("table", pa.array([*map(pack, parts)]))
-
+        """Each part's address, with the totals of its keys. A key's mark goes to one part only."""
+        heirs = np.empty(len(self.keys), np.int64)
+        heirs[self._key_of_line] = np.arange(len(self._lines))
+        lines = totals[self._key_of_line]
+        lines[:, -1] = 0
+        lines[heirs, -1] = totals[:, -1]
+        return self._addresses.append_column("lines", _pack_ranges(lines, self._bounds))
 
-def _answer(parts: pa.Table) -> pa.Table:
-    group = _Group(parts)
-    return group.answers(group.sums())
 
-
-def _pass_on(parts: pa.Table) -> pa.Table:
-    group, number = _Group(parts), parts["group"][:1]
-    table = pack(np.column_stack([group.keys, group.sums()]))
-    return pa.table({"block": number, "group": number, "table": [table]})
+def gather(answers: pa.Table) -> np.ndarray:
+    """One block's rows of ``corpus_totals`` as a matrix, with a line for each line of its table."""
+    return np.concatenate([*map(unpack, answers.sort_by("group")["lines"])]).view(np.int64)
 
 
-def _pass_back(parts: pa.Table, answers: pa.Table) -> pa.Table:
-    return _Group(parts).answers(gather(answers))
+def corpus_totals(parts: DataFrame, level: Level) -> DataFrame:
+    """Answer each of the parts that a level has cut with a row of the same block and group.
 
+    For each key of the part, the answer's ``lines`` hold the totals of its counts and then a mark.
+    The mark is 1 in just one of a key's answers, so the marked lines list every key's totals once.
+    """
+    finer = replace(level, stride=level.stride // level.fan)
 
-def _add_up(tables: DataFrame, groups: int, fan: int, stride: int) -> DataFrame:
-    cut = partial(_cut, groups=groups, fan=fan, stride=stride)
-    parts = tables.mapInArrow(cut, _PARTS).groupBy("group")
-    if stride == 1:
-        return parts.applyInArrow(_answer, _PARTS)
-    answers = _add_up(parts.applyInArrow(_pass_on, _PARTS), groups, fan, stride // fan)
-    return parts.cogroup(answers.groupBy("block")).applyInArrow(_pass_back, _PARTS)
+    def answer(met: pa.Table) -> pa.Table:
+        group = _Group(met)
+        return group.answers(np.column_stack([*group.sums(), np.ones_like(group.keys)]))
 
+    def pass_on(met: pa.Table) -> pa.Table:
+        group, number = _Group(met), met["group"][0].as_py()
+        return finer.cut(number, np.column_stack([group.keys, *group.sums()]), number)
 
-def corpus_totals(tables: DataFrame, blocks: int, fan_out: int = FAN_OUT) -> DataFrame:
-    """For rows of a unique ``block`` and its packed, non-empty ``table``, rows to ``gather``.
+    def pass_back(met: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Group(met).answers(gather(answers))
 
-    ``blocks`` is the number of rows. Like ``fan_out``, it sizes the groups and changes no total.
-    """
-    if fan_out < 2:
-        raise ValueError("Tables must be cut into at least two parts.")
-    ship_library(tables.sparkSession)
-    levels = next(levels for levels in count(1) if fan_out**levels >= blocks)
-    fan = min(fan_out, max(2, math.ceil(blocks ** (1 / levels))))
-    groups = fan**levels
-    placed = tables.select("block", F.pmod(F.xxhash64("block"), groups).alias("group"), "table")
-    return _add_up(placed, groups, fan, groups // fan)
+    ship_library(parts.sparkSession)
+    groups = parts.groupBy("group")
+    if level.stride == 1:
+        return groups.applyInArrow(answer, PARTS)
+    answers = corpus_totals(groups.applyInArrow(pass_on, PARTS), finer)
+    return groups.cogroup(answers.groupBy("block")).applyInArrow(pass_back, PARTS)

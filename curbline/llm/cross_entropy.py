@@ -11,13 +11,13 @@ are read once and stored as encoded blocks. Each block learns the corpus totals
 which say what is in the vocabulary, and then those of its own bigrams.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,7 +29,7 @@ from curbline.llm.arrays import (
     split_words,
     translate,
 )
-from curbline.llm.count_tables import FAN_OUT, corpus_totals, gather, pack, unpack
+from curbline.llm.count_tables import FAN_OUT, PARTS, Level, corpus_totals, gather, pack, unpack
 from curbline.llm.tasks import map_slices
 from curbline.storage import materialize
 
@@ -37,75 +37,68 @@ PRIOR_WEIGHT = 500.0
 BLOCK_BYTES = 8 << 20
 
 # The token that starts and ends each document, and the token for all words outside the vocabulary.
-_BOUNDARY, _UNKNOWN = (np.uint64(xxh64_intdigest(no_word)) for no_word in (b"", b" "))
+_BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
+_RESERVED_HASHES = np.array([xxh64_intdigest(no_word) for no_word in (b"", b" ")], np.uint64)
+# Counts are held in this order.
 _MODELS = ("target", "background")
 
-_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, table binary"
-_CENSUS = (
-    "vocabulary double, target_tokens bigint, background_tokens bigint, "
-    "target_unknown bigint, background_unknown bigint"
-)
+_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, hashes binary"
 _LOSSES = "target_loss double, background_loss double"
 _SCORES = f"doc_id bigint, in_target boolean, n_tokens bigint, {_LOSSES}"
 
 
-def _count_table(keys: np.ndarray, key_of_token: np.ndarray, in_target: np.ndarray) -> bytes:
-    """Ascending keys, with how often each model sees them."""
-    seen = (key_of_token[in_target], key_of_token)
-    counts = (np.bincount(tokens, minlength=len(keys)).astype(np.uint64) for tokens in seen)
-    return pack(np.column_stack([keys, *counts]))
+@dataclass(frozen=True)
+class _Census:
+    """The vocabulary's size, and each model's count of all tokens and of the two reserved ones."""
+
+    vocabulary_size: int
+    tokens: np.ndarray
+    reserved: np.ndarray
 
 
 def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """A slice of documents as one row: a ``table`` of its words, and each token's line in that."""
+    """A slice of documents as one row. Frequent words get small numbers, which compress well."""
     words = split_words(translate(docs["text"], LOWER_CASE))
     codes, hashes = words.hash_distinct()
-    keys, lines = np.unique(np.append(hashes, _BOUNDARY), return_inverse=True)
-    tokens = lines[np.insert(codes, words.bounds[1:], len(hashes))]
-    in_target = np.repeat(docs["in_target"].to_numpy(zero_copy_only=False), words.counts + 1)
+    frequent_first = np.argsort(-np.bincount(codes), kind="stable")
+    numbers = np.argsort(frequent_first).astype(np.uint32) + _FIRST_WORD
     whole = np.array([0, len(docs)])
     return pa.record_batch(
         {
             "doc_ids": lists(whole, docs["doc_id"]),
             "in_target": lists(whole, docs["in_target"]),
-            "tokens": [pack(tokens[:, None])],
-            "table": [_count_table(keys, tokens, in_target)],
+            "tokens": [pack(np.insert(numbers[codes], words.bounds[1:], _BOUNDARY)[:, None])],
+            "hashes": [pack(np.append(_RESERVED_HASHES, hashes[frequent_first])[:, None])],
         }
     )
 
 
-class _Words:
-    """A block's distinct words, with their counts in the block and in the corpus, per model."""
-
-    def __init__(self, row: pa.Table, answers: pa.Table, min_count: int):
-        table = unpack(row["table"][0])
-        self.keys, self.counts = table[:, 0], table[:, 1:].astype(np.int64)
-        self.totals = gather(answers.filter(pc.field("order") == 1))
-        self.known = (self.totals[:, 0] >= min_count) | (self.keys == _BOUNDARY)
+class _Block:
+    """An encoded block: its tokens, and the hash that each token's number stands for."""
 
+    def __init__(self, row: pa.RecordBatch | pa.Table):
+        self.number = row["block"][0].as_py()
+        self.tokens, self._hashes = (unpack(row[name][0]).ravel() for name in ("tokens", "hashes"))
+        self.bounds = np.concatenate([[0], np.flatnonzero(self.tokens == _BOUNDARY) + 1])
+        chosen = row["in_target"][0].values.to_numpy(zero_copy_only=False)
+        self.in_target = np.repeat(chosen, np.diff(self.bounds))
 
-def _census(row: pa.Table, answers: pa.Table, min_count: int) -> pa.Table:
-    """A block's share of the models' sizes. Blocks share a word as they share its occurrences."""
-    words = _Words(row, answers, min_count)
-    shares = {"vocabulary": (words.counts[:, 1] / words.totals[:, 1])[words.known].sum()}
-    for model, counts in zip(_MODELS, words.counts.T):
-        shares |= {f"{model}_tokens": counts.sum(), f"{model}_unknown": counts[~words.known].sum()}
-    return pa.Table.from_pylist([shares])
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes in ascending order, and each token number's place among them."""
+        return np.unique(self._hashes, return_inverse=True)
 
+    def bigrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct bigrams' hashes in ascending order, and the one that each token ends."""
+        hashes = self._hashes[self.tokens]
+        hashes += np.roll(hashes, 1) * HASH_MULTIPLIER
+        return np.unique(hashes, return_inverse=True)
 
-class _Block:
-    """A block's tokens and distinct bigrams. The unknown token is numbered after its words."""
-
-    def __init__(self, row: pa.Table, answers: pa.Table, min_count: int):
-        self.words = words = _Words(row, answers, min_count)
-        lines = unpack(row["tokens"][0]).ravel().astype(np.int32)
-        self.tokens = np.where(words.known[lines], lines, len(words.keys))
-        keys = np.append(words.keys, _UNKNOWN)[self.tokens]
-        self.bounds = np.concatenate([[0], np.flatnonzero(keys == _BOUNDARY) + 1])
-        chosen = row["in_target"][0].values.to_numpy(zero_copy_only=False)
-        self.in_target = np.repeat(chosen, np.diff(self.bounds))
-        pairs = np.roll(keys, 1) * HASH_MULTIPLIER + keys
-        self.bigrams, self.bigram_of_token = np.unique(pairs, return_inverse=True)
+    def apply_vocabulary(self, answers: pa.Table, min_count: int) -> np.ndarray:
+        """Make rare words the unknown token, and return the corpus totals of each token number."""
+        totals = gather(answers)[self.words()[1], : len(_MODELS)]
+        is_rare = totals[:, 0] < min_count
+        self.tokens[is_rare[self.tokens] & (self.tokens != _BOUNDARY)] = _UNKNOWN
+        return totals
 
     def counts_in_document(self, values: np.ndarray) -> np.ndarray:
         """For each token, how many tokens of its document have its value."""
@@ -114,38 +107,73 @@ class _Block:
         return counts.astype(np.int32)[groups]
 
 
-def _bigram_table(row: pa.Table, answers: pa.Table, min_count: int) -> pa.Table:
-    block = _Block(row, answers, min_count)
-    table = _count_table(block.bigrams, block.bigram_of_token, block.in_target)
-    return pa.table({"block": row["block"], "table": [table]})
+def _count_table(keys: np.ndarray, occurrences: np.ndarray, in_target: np.ndarray) -> np.ndarray:
+    """Keys with how often each model sees them. ``occurrences`` are places among the keys."""
+    seen = (occurrences[in_target], occurrences)
+    counts = (np.bincount(places, minlength=len(keys)).view(np.uint64) for places in seen)
+    return np.column_stack([keys, *counts])
+
+
+def _word_totals(blocks: DataFrame, level: Level) -> DataFrame:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (_Block(rows.slice(n, 1)) for rows in batches for n in range(len(rows))):
+            (keys, places), is_word = block.words(), block.tokens != _BOUNDARY
+            table = _count_table(keys, places[block.tokens[is_word]], block.in_target[is_word])
+            yield from level.cut(block.number, table).to_batches()
+
+    return corpus_totals(blocks.drop("doc_ids").mapInArrow(count_words, PARTS), level)
 
 
-def _score_block(
-    row: pa.Table, answers: pa.Table, min_count: int, census: Row, prior_weight: float
-) -> pa.Table:
+def _bigram_totals(blocks: DataFrame, words: DataFrame, level: Level, min_count: int) -> DataFrame:
+    def count_bigrams(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(row)
+        block.apply_vocabulary(answers, min_count)
+        return level.cut(block.number, _count_table(*block.bigrams(), block.in_target))
+
+    paired = blocks.groupBy("block").cogroup(words.groupBy("block"))
+    return corpus_totals(paired.applyInArrow(count_bigrams, PARTS), level)
+
+
+def _take_census(blocks: DataFrame, words: DataFrame, min_count: int) -> _Census:
+    names = ["known", *(f"{model}_{kind}" for kind in ("words", "unknown") for model in _MODELS)]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(names), np.int64)
+        for lines in (unpack(part).view(np.int64) for rows in batches for part in rows["lines"]):
+            totals = lines[lines[:, -1] == 1, :-1]
+            is_rare = totals[:, 0] < min_count
+            sums += [(~is_rare).sum(), *totals.sum(axis=0), *totals[is_rare].sum(axis=0)]
+        yield pa.record_batch([*sums[:, None]], names)
+
+    summaries = words.mapInArrow(summarise, ", ".join(f"{name} bigint" for name in names))
+    known, *sums = summaries.agg(*(F.zeroifnull(F.sum(name)) for name in names)).first()
+    all_words, unknown = np.reshape(sums, (2, len(_MODELS)))
+    chosen = blocks.select(F.explode("in_target").alias("in_target"))
+    documents = np.array(chosen.agg(F.count_if("in_target"), F.count("*")).first())
+    return _Census(known + _FIRST_WORD, all_words + documents, np.stack([documents, unknown]))
+
+
+def _losses(
+    block: _Block, answers: pa.Table, census: _Census, min_count: int, prior_weight: float
+) -> Iterator[tuple[str, np.ndarray]]:
     """Each document's mean loss under each model, with its own counts taken out of that model."""
-    block = _Block(row, answers, min_count)
-    bigram_totals, lengths = gather(answers.filter(pc.field("order") == 2)), np.diff(block.bounds)
-    own_words = block.counts_in_document(block.tokens)
-    own_bigrams = block.counts_in_document(block.bigram_of_token)
-    vocabulary_size = round(census["vocabulary"]) + 1
-    scores = {
-        "doc_id": row["doc_ids"][0].values,
-        "in_target": row["in_target"][0].values,
-        "n_tokens": lengths,
-    }
+    of_words, of_bigrams = (answers.filter(pc.equal(answers["order"], n)) for n in (1, 2))
+    totals, lengths = block.apply_vocabulary(of_words, min_count), np.diff(block.bounds)
+    totals[:_FIRST_WORD] = census.reserved
+    bigram = block.bigrams()[1].astype(np.int32)
+    own_words, own_bigrams = map(block.counts_in_document, (block.tokens, bigram))
+    bigram_totals = gather(of_bigrams)
     for column, model in enumerate(_MODELS):
         trained = block.in_target | (model == "background")
-        counts = np.append(block.words.totals[:, column], census[f"{model}_unknown"])
-        word = counts[block.tokens] - trained * own_words
-        total = census[f"{model}_tokens"] + vocabulary_size - trained * np.repeat(lengths, lengths)
-        chance = prior_weight * (word + 1) / total
-        chance += bigram_totals[block.bigram_of_token, column] - trained * own_bigrams
+        word = totals[block.tokens, column] - trained * own_words
+        smoothed_total = census.tokens[column] + census.vocabulary_size
+        chance = prior_weight * (word + 1)
+        chance /= smoothed_total - trained * np.repeat(lengths, lengths)
+        chance += bigram_totals[bigram, column] - trained * own_bigrams
         context = np.roll(word, 1)
         context[block.bounds[:-1]] = word[block.bounds[1:] - 1]
         chance /= context + prior_weight
-        scores[f"{model}_loss"] = -np.add.reduceat(np.log2(chance), block.bounds[:-1]) / lengths
-    return pa.table(scores)
+        yield f"{model}_loss", -np.add.reduceat(np.log2(chance), block.bounds[:-1]) / lengths
 
 
 def cross_entropy_difference(
@@ -173,23 +201,26 @@ def cross_entropy_difference(
     false; without target rows, that model is uniform. Ids are only passed through, and repeated
     rows each count. Other columns are ignored, and no rows give no rows.
     """
-
-    def per_block(rows: DataFrame, totals: DataFrame, step: Callable, returns: str) -> DataFrame:
-        paired = rows.groupBy("block").cogroup(totals.groupBy("block"))
-        return paired.applyInArrow(lambda row, answers: step(row, answers, min_count), returns)
-
+    if min_count < 1:
+        raise ValueError("A word must occur in the target to be in the vocabulary.")
     in_target = F.coalesce(in_target, F.lit(False)).alias("in_target")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", in_target)
     blocks = map_slices(docs, _encode_block, _BLOCKS, block_bytes)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    totals_of = partial(corpus_totals, blocks=blocks.count(), fan_out=fan_out)
-
-    words = materialize(totals_of(blocks).withColumn("order", F.lit(1)))
-    shares = per_block(blocks.select("block", "table"), words, _census, _CENSUS)
-    census = shares.agg(*(F.sum(name).alias(name) for name in shares.columns)).first()
+    level = Level.first(blocks.count(), fan_out)
+    words = materialize(_word_totals(blocks, level))
+    census = _take_census(blocks, words, min_count)
+    bigrams = _bigram_totals(blocks, words, level, min_count)
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(row)
+        documents = {
+            "doc_id": row["doc_ids"][0].values,
+            "in_target": row["in_target"][0].values,
+            "n_tokens": np.diff(block.bounds),
+        }
+        return pa.table(documents | dict(_losses(block, answers, census, min_count, prior_weight)))
 
-    tables = per_block(blocks, words, _bigram_table, "block bigint, table binary")
-    bigrams = totals_of(tables).withColumn("order", F.lit(2))
-    score = partial(_score_block, census=census, prior_weight=prior_weight)
-    scored = per_block(blocks, words.unionByName(bigrams), score, _SCORES)
+    totals = words.withColumn("order", F.lit(1)).union(bigrams.withColumn("order", F.lit(2)))
+    scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

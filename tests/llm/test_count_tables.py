@@ -7,8 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from curbline.llm.count_tables import corpus_totals, gather, pack, unpack
-from tests.support import frame
+from curbline.llm.count_tables import Level, corpus_totals, gather, pack, unpack
 
 EXTREME_KEYS = np.array([0, 2**63, 2**64 - 1], np.uint64)
 
@@ -19,7 +18,7 @@ def test_a_table_survives_packing():
 
 
 @pytest.mark.parametrize("fan_out", [3, 5, 100])
-def test_every_block_learns_the_totals_of_its_own_keys(spark, fan_out):
+def test_every_block_learns_the_totals_of_its_keys_and_each_key_is_marked_once(spark, fan_out):
     chance = np.random.default_rng(1)
     shared, tables, totals = chance.integers(2**64, size=300, dtype=np.uint64), {}, Counter()
     for block in range(20):
@@ -27,9 +26,14 @@ def test_every_block_learns_the_totals_of_its_own_keys(spark, fan_out):
         counts = chance.integers(2**40, size=len(keys), dtype=np.uint64)
         tables[block << 33] = np.column_stack([keys, counts])
         totals.update(dict(zip(keys.tolist(), counts.tolist())))
-    rows = [(block, pack(table)) for block, table in tables.items()]
-    answers = corpus_totals(frame(spark, "block bigint, table binary", rows), 20, fan_out).toArrow()
+
+    level, marked = Level.first(len(tables), fan_out), []
+    parts = pa.concat_tables(level.cut(block, table) for block, table in tables.items())
+    answers = corpus_totals(spark.createDataFrame(parts), level).toArrow()
     for block, table in tables.items():
-        parts = answers.filter(pc.field("block") == block)
-        assert len(parts) <= fan_out
-        assert gather(parts).ravel().tolist() == [totals[key] for key in table[:, 0].tolist()]
+        own = answers.filter(pc.field("block") == block)
+        found, marks = gather(own).T
+        assert len(own) <= fan_out
+        assert found.tolist() == [totals[key] for key in table[:, 0].tolist()]
+        marked += table[marks == 1, 0].tolist()
+    assert sorted(marked) == sorted(totals)

@@ -5,14 +5,24 @@ from datetime import date
 
 import pytest
 
+from curbline.analytics.bases import affiliation_groups
 from curbline.analytics.questions import count_on_date
 from curbline.cli.reports import QUERIES
 from curbline.quality.checks import Unique
 from curbline.schemas import FHV
 from curbline.session import session_settings
 from curbline.sources.tables import read_table
+from curbline.storage import materialize
 from tests.support import assert_rows, data_folder, physical_plan
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    # A hot key is split by the tasks that sent it, so stored tables need several files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 @pytest.fixture
 def plan_of(spark):
@@ -91,17 +101,31 @@ def test_the_model_tests_read_trips_that_were_deduplicated_once(plan_of, name):
 
 def test_the_rows_of_a_much_repeated_key_are_joined_by_several_tasks(spark):
     keys = spark.range(0, 50_000, 1, 8).selectExpr("id", "if(id % 20 = 0, id, -1) AS key")
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, as_if_large):
+    with session_settings(spark, AS_IF_LARGE):
         repeated = Unique("key").violations(keys)
         assert len(repeated.collect()) == 47_500
         assert "skew=true" in physical_plan(repeated)
 
 
+def test_a_hub_base_and_its_group_are_joined_by_several_tasks(spark, monkeypatch):
+    passes = []
+
+    def run_and_store(rows, location):
+        rows.collect()
+        passes.append(physical_plan(rows))
+        return materialize(rows, location)
+
+    monkeypatch.setattr("curbline.operators.graphs.materialize", run_and_store)
+    monkeypatch.setattr("curbline.operators.partitions._ONE_TASK_BYTES", 0)
+    trips = spark.range(20_000).selectExpr(
+        "format_string('B%05d', id) AS dispatching_base_num", "'B00001' AS affiliated_base_number"
+    )
+    with session_settings(spark, AS_IF_LARGE):
+        groups = affiliation_groups(trips)
+        assert {row[1:] for row in groups.collect()} == {("B00000", 20_000)}
+        assert "skew=true" in passes[-1] and "skew=true" in physical_plan(groups)
+
+
 def test_the_longest_trips_are_found_without_a_full_sort(plan_of):
     operators = steps(plan_of("longest_fhv_trips"))
     assert "TakeOrderedAndProject" in operators

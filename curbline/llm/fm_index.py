@@ -1,9 +1,10 @@
 """An FM-index over the passages of one shard, searched by many queries in step.
 
-The passages themselves are not kept. Their Burrows-Wheeler transform is held as a bit-packed
-wavelet tree, which is all that backward search needs. Matching statistics follow Ohlebusch, Gog and
-Kügel, "Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text Indexes"
-(2010): where a match cannot grow to the left, it is shortened to its enclosing suffix interval.
+Neither the passages nor their suffix array are kept. Their Burrows-Wheeler transform is held as a
+wavelet tree of about the words' entropy, which is all that backward search needs. Matching
+statistics follow Ohlebusch, Gog and Kügel, "Computing Matching Statistics and Maximal Exact Matches
+on Compressed Full-Text Indexes" (2010): where a match cannot grow to the left, it is shortened to
+its enclosing suffix interval.
 """
 
 import numpy as np
@@ -14,38 +15,78 @@ _SEPARATOR = 0
 _LOWER_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Non-negative numbers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max()))
+
+
+class _Level:
+    """One step down a wavelet tree, for the paths from ``first_path`` on; all others have ended.
+
+    The level's nodes lie side by side in one bit vector. Each of their children has an offset that
+    turns a count of zeros or ones in that vector into a position on the level below.
+    """
+
+    def __init__(self, paths: np.ndarray, first_path: int, shift: int, child_starts: np.ndarray):
+        self.first_path, self._shift, self._start = first_path, shift, child_starts[0]
+        goes_right = (paths >> shift & 1).astype(bool)
+        ones, node_starts = bounds_of(goes_right), child_starts[::2] - self._start
+        padded = np.pad(goes_right, (0, 64 - len(paths) % 64))
+        self.bits = np.packbits(padded, bitorder="little").view("<u8")
+        self._ones_before = _narrow(ones[::64])
+        self._offsets = child_starts.astype(np.int32)
+        self._offsets[0::2] -= node_starts - ones[node_starts]
+        self._offsets[1::2] -= ones[node_starts]
+
+    def descend(self, paths: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        child, place = (paths - self.first_path) >> self._shift, positions - self._start
+        word = place >> 6
+        within_word = np.bitwise_count(self.bits[word] & _LOWER_BITS[place & 63])
+        ones = np.add(self._ones_before[word], within_word, dtype=np.int64)
+        return np.where(child & 1, ones, place - ones) + self._offsets[child]
+
+
 class WaveletTree:
-    """A sequence of symbols as one bit vector per level of a balanced tree over the alphabet.
+    """A sequence of symbols as the bit vectors of a tree that is shaped by the symbols' counts.
 
-    The nodes of a level lie side by side. Each has an offset that turns a count of zeros or ones on
-    its parent's level into a position on its own.
+    A symbol's path is its canonical Shannon code. Frequent symbols leave the tree early, on its
+    left, and the vectors take less than one bit per symbol more than the sequence's entropy.
     """
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
-        height = max(1, (alphabet - 1).bit_length())
-        smaller = bounds_of(np.bincount(symbols, minlength=1 << height))[:-1]
-        places, self._levels = np.arange(len(symbols)), []
+        counts = np.bincount(symbols, minlength=alphabet)
+        weights = np.maximum(counts, 1)
+        depths = np.ceil(np.log2(weights.sum() / weights)).astype(np.int64)
+        leaves, height = np.argsort(depths, kind="stable"), int(depths.max())
+        depths, leaf_of_symbol = depths[leaves], np.argsort(leaves)
+        paths, leaf_starts = bounds_of(1 << height - depths)[:-1], bounds_of(counts[leaves])
+        self._paths = _narrow(paths[leaf_of_symbol])
+        self._to_sorted = (bounds_of(counts)[:-1] - leaf_starts[leaf_of_symbol]).astype(np.int32)
+        sequence, self._levels = self._paths[symbols], []
         for shift in reversed(range(height)):
-            child = symbols >> shift
-            goes_right = (child & 1).astype(bool)
-            ones, parent_starts = bounds_of(goes_right), smaller[:: 2 << shift]
-            offsets = smaller[:: 1 << shift].copy()
-            offsets[0::2] -= parent_starts - ones[parent_starts]
-            offsets[1::2] -= ones[parent_starts]
-            padded = np.pad(goes_right, (0, 64 - len(symbols) % 64))
-            bits = np.packbits(padded, bitorder="little").view("<u8")
-            self._levels.append((shift, bits, ones[::64].copy(), offsets))
-            below = np.empty_like(symbols)
-            below[np.where(goes_right, ones[:-1], places - ones[:-1]) + offsets[child]] = symbols
-            symbols = below
+            first_path = paths[np.searchsorted(depths, height - shift)]
+            children = np.arange(first_path >> shift, (paths[-1] >> shift | 1) + 1) << shift
+            child_starts = leaf_starts[np.searchsorted(paths, children)]
+            going_on = sequence[child_starts[0] :]
+            self._levels.append(_Level(going_on, first_path, shift, child_starts))
+            going_on[:] = going_on[np.argsort(going_on >> shift, kind="stable")]
+
+    @property
+    def bit_count(self) -> int:
+        """The length of all bit vectors."""
+        return sum(8 * level.bits.nbytes for level in self._levels)
 
     def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere, plus that of equal ones before the position."""
-        for shift, bits, ones_before, offsets in self._levels:
-            word, child = positions >> 6, symbols >> shift
-            ones = ones_before[word] + np.bitwise_count(bits[word] & _LOWER_BITS[positions & 63])
-            positions = np.where(child & 1, ones, positions - ones) + offsets[child]
-        return positions
+        paths = self._paths[symbols].astype(np.int64)
+        by_path = np.argsort(paths)
+        paths, reached = paths[by_path], positions.take(by_path, axis=-1)
+        for level in self._levels:
+            ended = paths.searchsorted(level.first_path)
+            reached[..., ended:] = level.descend(paths[ended:], reached[..., ended:])
+        ranks = np.empty_like(reached)
+        ranks[..., by_path] = reached
+        return ranks + self._to_sorted[symbols]
 
 
 class _RangeMinima:
@@ -111,8 +152,9 @@ class FMIndex:
         suffixes, common = _sort_suffixes(text)
         self._size = len(text)
         self._preceding = WaveletTree(text[suffixes - 1], alphabet)
-        self._owners = _RangeMinima(np.repeat(owners, np.diff(bounds) + 1)[suffixes])
-        self._common = np.pad(common, 1)
+        self._owner_numbers, ages = np.unique(owners, return_inverse=True)
+        self._owners = _RangeMinima(np.repeat(_narrow(ages), np.diff(bounds) + 1)[suffixes])
+        self._common = _narrow(np.pad(common, 1))
         self._wider_low = _previous_smaller(self._common)
         self._wider_high = self._size - _previous_smaller(self._common[::-1])[::-1]
 
@@ -124,7 +166,7 @@ class FMIndex:
         The queries are separate ranges of ``symbols``. Places outside them get zero.
         """
         lengths, symbols = np.zeros(len(symbols), np.int32), symbols.astype(np.int64)
-        nothing = np.zeros(len(starts), np.int64)
+        nothing, owners = np.zeros(len(starts), np.int64), self._owner_numbers.searchsorted(owners)
         state = np.stack([ends - 1, starts, owners, nothing, nothing, nothing + self._size])
         while (state := state[:, state[0] >= state[1]]).size:
             place, _, owner, matched, low, high = state

@@ -49,14 +49,24 @@ def assert_removal(docs, rows, window, routing=Routing()):
     assert_rows(cleaned.select("doc_id", "n_removed", "kept"), expected_rows(rows, window))
 
 
-@pytest.mark.parametrize("length, alphabet", [(1, 1), (64, 2), (300, 37)])
-def test_wavelet_ranks_equal_counting(length, alphabet):
-    sequence = np.random.default_rng(length).integers(0, alphabet, length)
+@pytest.mark.parametrize("skew", [1, 6])
+@pytest.mark.parametrize("length, alphabet", [(1, 1), (64, 2), (20, 50), (300, 37), (700, 5)])
+def test_wavelet_ranks_equal_counting(length, alphabet, skew):
+    sequence = (np.random.default_rng(length).random(length) ** (1 / skew) * alphabet).astype(int)
     symbols, positions = np.mgrid[:alphabet, : length + 1].reshape(2, -1)
     counted = [(sequence < s).sum() + (sequence[:p] == s).sum() for s, p in zip(symbols, positions)]
     assert WaveletTree(sequence, alphabet).sorted_rank(symbols, positions).tolist() == counted
 
 
+def test_the_wavelet_tree_takes_less_than_a_bit_per_symbol_above_the_entropy():
+    _, sequence, counts = np.unique(
+        np.random.default_rng(0).zipf(1.3, 100_000), return_inverse=True, return_counts=True
+    )
+    entropy = -(counts * np.log2(counts / len(sequence))).sum() / len(sequence)
+    bits = WaveletTree(sequence, len(counts)).bit_count / len(sequence)
+    assert entropy <= bits < entropy + 1 < 0.7 * np.log2(len(counts))
+
+
 @settings(deadline=None)
 @given(passages, passages)
 def test_matching_statistics_equal_scanning_the_earlier_passages(indexed, queried):

@@ -185,13 +185,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    The least ``doc_id`` stays, null last. A hash of the row decides between rows with that id.
+    The least ``doc_id`` stays, null last. A hash of the row decides between rows with that id, and
+    only rows that agree in both id and text have to meet for that.
     """
-    rank = F.struct(F.isnull("key.doc_id"), "key")
-    members = _members(docs, shingle_words, max_distance)
+    rank = F.struct(F.isnull("key.doc_id"), "key", "count")
+    members = _members(docs, shingle_words, max_distance).groupBy("component", "key").count()
+    leaders = members.groupBy("component").agg(F.min(rank).alias("leader"))
     key = free_name(docs)
-    leaders = materialize(members.groupBy("component").agg(F.min(rank)["key"].alias(key)))
-    chosen = docs.withColumn(key, document_key()).join(broadcast_if_small(leaders), key, "semi")
-    others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    place = free_name(chosen)
-    return top_k_per_group(chosen, [key], [others], 1, place).drop(key, place)
+    leaders = materialize(leaders.select(F.col("leader.key").alias(key), "leader.count"))
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.withColumn(key, document_key()).join(broadcast_if_small(chosen), key, "semi")
+
+    if leaders.where("count > 1").isEmpty():
+        return rows_of(leaders).drop(key)
+    single, repeated = rows_of(leaders.where("count = 1")), rows_of(leaders.where("count > 1"))
+    others, place = F.xxhash64(F.to_json(F.struct("*").dropFields("text"))), free_name(repeated)
+    return single.union(top_k_per_group(repeated, [key], [others], 1, place).drop(place)).drop(key)

@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_rows, data_folder, frame
+from tests.support import assert_rows, data_folder, frame, physical_plan
 
 ALL_BITS = (1 << 64) - 1
 
@@ -121,8 +121,15 @@ def test_one_whole_row_of_each_group_stays(spark, odd_rows):
     assert_rows(kept.select("doc_id"), zip([10, 13, 14, 15, 16, -4, None, 6, 6]))
 
 
-def test_no_rows_give_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).isEmpty()
+def test_texts_with_ids_of_their_own_are_kept_without_being_ranked(spark):
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n % 5, 30)) for n in range(20)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(5)]
+    assert "Window" not in physical_plan(kept).partition("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
+def test_no_rows_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).isEmpty()
 
 
 def test_the_query_matches_all_pairs(spark):

@@ -2,10 +2,13 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from curbline.functions.columns import quoted
 from curbline.operators.joins import known_zones, within_zones
 from curbline.operators.ranking import keep_first
 from curbline.plans.facts import taxi_facts
@@ -31,6 +34,24 @@ def latest_valid_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return taxi_facts(as_staged(keep_first(usable, TRIP_KEY, [F.desc("file_month"), *ties])), zones)
 
 
+def _paired(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each ``key`` with its ``old`` and ``new`` values, as structs; null for a side without it.
+
+    Spark ignores buckets in a join where null matches null, so only keys with a null take one.
+    """
+    parts = [f"key_{place}" for place in range(len(key))]
+    names = old.select(*key).columns
+    whole = F.struct(*(F.col(part).alias(name) for part, name in zip(parts, names, strict=True)))
+    has_null = reduce(or_, map(F.isnull, parts))
+    old, new = (
+        rows.select(*key, F.struct(*map(quoted, values))).toDF(*parts, side)
+        for rows, side in zip((old, new), _SIDES, strict=True)
+    )
+    complete = old.where(~has_null).join(new.where(~has_null), parts, "full")
+    old, new = (rows.where(has_null).withColumn("key", whole).drop(*parts) for rows in (old, new))
+    return complete.select(whole.alias("key"), *_SIDES).union(old.join(new, "key", "full"))
+
+
 def compare_builds(
     old: DataFrame,
     new: DataFrame,
@@ -43,27 +64,25 @@ def compare_builds(
     ``change_type`` is added, removed or changed, and ``changed_columns`` lists the differing ones,
     sorted and without the ``ignored``. A column that a build lacks is null there. Each ``shown``
     column comes as ``old_<name>`` and ``new_<name>``. The counts of all kinds of row are logged.
+
+    Builds stored with the same ``Buckets`` on the key are compared bucket by bucket. Any others are
+    shuffled, without the columns that are neither compared nor shown.
     """
     old = old.unionByName(new.limit(0), allowMissingColumns=True)
     new = old.limit(0).unionByName(new, allowMissingColumns=True)
     before, after = F.col("old"), F.col("new")
-    differing = (
-        F.when(~before[name].eqNullSafe(after[name]), name)
-        for name in sorted({*old.columns} - {*key, *ignored})
-    )
+    compared = sorted({*old.columns} - {*key, *ignored})
+    unused = old.drop(*compared, *shown).columns
+    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in compared)
     change_type = (
         F.when(before.isNull(), "added")
         .when(after.isNull(), "removed")
         .when(F.col("differing") != "", "changed")
         .otherwise("equal")
     )
-    old, new = (
-        rows.select(F.struct(*key).alias("key"), F.struct("*").alias(side))
-        for rows, side in zip((old, new), _SIDES, strict=True)
-    )
     kind, tally = F.col("change_type"), Observation()
     changes = materialize(
-        old.join(new, "key", "full")
+        _paired(old, new, key, [name for name in old.columns if name not in unused])
         .withColumn("differing", F.concat_ws(",", *differing))
         .withColumn("change_type", change_type)
         .observe(tally, *(F.count_if(kind == name).alias(name) for name in CHANGE_TYPES))

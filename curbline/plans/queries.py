@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from curbline.functions.times import month_start
 from curbline.operators.joins import union_all
 from curbline.plans import build, compare, data_tests, facts, marts
-from curbline.plans.staging import stage_for_hire_trips, stage_taxi_trips
+from curbline.plans.staging import TRIP_KEY, stage_for_hire_trips, stage_taxi_trips
 from curbline.plans.stored_views import store_staging_view
 from curbline.schemas import FHV, SERVICES, TAXIS
 from curbline.sinks.appends import AppendTable
-from curbline.sinks.warehouse import Warehouse
+from curbline.sinks.warehouse import Buckets, Warehouse
 from curbline.sources.tables import as_trips, read_table, read_trips, read_zones
 from curbline.storage import materialize, transient_folder
 
@@ -90,19 +90,26 @@ def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_models(warehouse, raw, select=["dim_zones"]).models["dim_zones"]
 
 
-def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of green and yellow trips between known zones."""
+def fact_trips(spark: SparkSession, data_dir: str, buckets: int = 0) -> DataFrame:
+    """Build the table of green and yellow trips between known zones, optionally in key buckets."""
     staged = stage_taxi_trips(read_trips(spark, data_dir, *TAXIS))
     rows = facts.taxi_facts(staged, read_zones(spark, data_dir))
-    return Warehouse.for_run(spark, "facts").replace_table("fact_trips", rows)
+    by_key = Buckets(TRIP_KEY, buckets) if buckets else None
+    return Warehouse.for_run(spark, "facts").replace_table("fact_trips", rows, buckets=by_key)
 
 
 def compare_model_builds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fact rows that would differ if each trip's latest usable delivery won."""
+    """List the fact rows that would differ if each trip's latest usable delivery won.
+
+    Deduplication groups the trips by key. Both builds are stored in those groups, as buckets, so
+    that comparing them does not shuffle the trips again.
+    """
     trips, zones = read_trips(spark, data_dir, *TAXIS), read_zones(spark, data_dir)
     proposed = compare.latest_valid_facts(trips, zones)
-    new = Warehouse.for_run(spark, "proposed").replace_table("fact_trips", proposed)
-    old, key = fact_trips(spark, data_dir), ["service_type", "vendorid", "pickup_datetime"]
+    warehouse, buckets = Warehouse.for_run(spark, "proposed"), Buckets.sized_for(trips, TRIP_KEY)
+    new = warehouse.replace_table("fact_trips", proposed, buckets=buckets)
+    old = fact_trips(spark, data_dir, buckets.count)
+    key = ["service_type", "vendorid", "pickup_datetime"]
     return compare.compare_builds(old, new, key, ignored=["tripid"], shown=["total_amount"])
 
 

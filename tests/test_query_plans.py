@@ -9,11 +9,11 @@ from curbline.analytics.bases import affiliation_groups
 from curbline.analytics.questions import count_on_date
 from curbline.cli.reports import QUERIES
 from curbline.quality.checks import Unique
-from curbline.schemas import FHV
+from curbline.schemas import FHV, GREEN
 from curbline.session import session_settings
 from curbline.sources.tables import read_table
 from curbline.storage import materialize
-from tests.support import assert_rows, data_folder, physical_plan
+from tests.support import assert_rows, data_folder, physical_plan, write_tables
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -126,6 +126,25 @@ def test_a_hub_base_and_its_group_are_joined_by_several_tasks(spark, monkeypatch
         assert "skew=true" in passes[-1] and "skew=true" in physical_plan(groups)
 
 
+def test_only_keys_with_a_null_are_shuffled_to_compare_two_builds(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def explain_and_store(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("curbline.plans.compare.materialize", explain_and_store)
+    usual = {"vendorid": 1, "pulocationid": 1, "dolocationid": 1, "file_month": "2019-01-01"}
+    backwards = {**usual, GREEN.pickup_column: "2019-01-05", GREEN.dropoff_column: "2019-01-04"}
+    zones = [(1, "North", "Quay", None)]
+    folder = write_tables(tmp_path, zone_lookup=zones, green_tripdata=[usual, backwards])
+    changes = QUERIES["compare_model_builds"](spark, folder)
+    assert_rows(changes.select("change_type"), [("removed",)])
+    reads = re.split(r"^\(\d+\) Scan", plans[-1], flags=re.MULTILINE)[1:]
+    whole = [read for read in reads if "IsNull(pickup_datetime)" not in read]
+    assert ["Exchange" in steps(read) for read in whole] == [False, False]
+
+
 def test_the_longest_trips_are_found_without_a_full_sort(plan_of):
     operators = steps(plan_of("longest_fhv_trips"))
     assert "TakeOrderedAndProject" in operators
